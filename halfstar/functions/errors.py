@@ -14,7 +14,7 @@ def rmse(error: Column) -> Column:
 
 def shifted_squares(n: Column, total: Column, squares: Column, shift: Column) -> Column:
     """The sum of `(x - shift)^2` over `n` values whose `total` and sum of `squares` are known."""
-    return F.coalesce(squares - 2 * shift * total + n * shift * shift, F.lit(0.0))
+    return squares - 2 * shift * total + n * shift * shift
 
 
 def percent_gain(old_error: Column, new_error: Column) -> Column:

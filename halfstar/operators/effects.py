@@ -104,30 +104,6 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn(MONTH.key, month_of_epoch("ts"))
 
 
-@dataclass(frozen=True)
-class KeyTotals:
-    """All that the first effect needs, at any shrinkage: `(key, n, excess)` and the mean.
-
-    `excess` is the total of `label - mu` over the key's `n` rows.
-    """
-
-    mu: float | None
-    n_rows: int
-    table: SizedTable
-
-    @classmethod
-    def of(cls, rows: DataFrame, key: str, label: str = "rating") -> "KeyTotals":
-        sums = rows.groupBy(key).agg(F.count("*").alias("n"), F.sum(label).alias("total"))
-        stored = materialize(sums, n=total("n"), mu=F.try_divide(F.sum("total"), F.sum("n")))
-        mu = stored.totals["mu"]
-        excess = F.col("total") - F.col("n") * F.lit(mu).cast("double")
-        return cls(mu, stored.totals["n"], stored.select(key, "n", excess.alias("excess")))
-
-    @staticmethod
-    def effect(lam: float) -> Column:
-        return F.col("excess") / (F.col("n") + lam)
-
-
 def fit(
     rows: DataFrame,
     lam: float = 0.0,
@@ -143,39 +119,74 @@ def fit_each(
     lams: Sequence[float],
     effects: Sequence[Effect] = STANDARD_EFFECTS,
     label: str = "rating",
+    subsets: Sequence[Column] | None = None,
 ) -> list[EffectsModel]:
-    """Fit one model for each of a few shrinkages, with a single scan per effect for all of them.
+    """Fit a model for each of a few shrinkages, with a single scan per effect for all of them.
 
-    To compare many shrinkages without keeping their models, see `grid.score_grid`.
+    `subsets`, if given, holds for each model the condition that its training rows meet. To compare
+    many shrinkages without keeping their models, see `grid.score_grid`.
     """
     check_shrinkages(lams)
-    totals = KeyTotals.of(rows, effects[0].key, label)
-    slots = [(f"_residual{slot}", f"_effect{slot}", float(lam)) for slot, lam in enumerate(lams)]
-    first = named({value: KeyTotals.effect(lam) for _, value, lam in slots})
-    tables = {effects[0]: totals.table.select(effects[0].key, "n", *first)}
+    labels = [F.when(it, F.col(label)) for it in subsets] if subsets else [F.col(label)] * len(lams)
+    slots = [_Slot(number, *pair) for number, pair in enumerate(zip(lams, labels, strict=True))]
+    tables = {effects[0]: _fit_first(rows, effects[0].key, slots)}
 
-    centred = F.col(label) - F.lit(totals.mu).cast("double")
     keys = [effect.key for effect in effects]
-    left = source = rows.select(*keys, *(centred.alias(residual) for residual, _, _ in slots))
+    left = source = rows.select(*keys, *((it.label - it.mean).alias(it.left) for it in slots))
     for done, effect in pairwise(effects):
         keys.remove(done.key)
-        left = lookup(left, tables[done], done.key, match_nulls=done.nullable, keys_from=source)
-        left = left.select(*keys, *named({r: F.col(r) - F.col(value) for r, value, _ in slots}))
-        if len(keys) > 1 and not tables[done].is_small:
+        values = tables[done].select(done.key, *(it.b for it in slots))
+        left = lookup(left, values, done.key, match_nulls=done.nullable, keys_from=source)
+        left = left.select(*keys, *((F.col(it.left) - F.col(it.b)).alias(it.left) for it in slots))
+        if len(keys) > 1 and not values.is_small:
             # Several effects are still to come, and none of them should repeat that shuffle.
             left = source = materialize(left).df
-        shrunken = {value: F.sum(residual) / (F.count("*") + lam) for residual, value, lam in slots}
-        fitted = left.groupBy(effect.key).agg(F.count("*").alias("n"), *named(shrunken))
+        fitted = left.groupBy(effect.key).agg(*(each for it in slots for each in it.shrunken()))
         tables[effect] = materialize(fitted)
+    return [slot.model(tables) for slot in slots]
 
-    def model(value: str, lam: float) -> EffectsModel:
-        own = {
-            effect: table.select(effect.key, "n", F.col(value).alias(effect.column))
-            for effect, table in tables.items()
-        }
-        return EffectsModel(totals.mu, lam, totals.n_rows, own)
 
-    return [model(value, lam) for _, value, lam in slots]
+class _Slot:
+    """One of the models that are fitted together, and its columns in the tables they share."""
+
+    def __init__(self, number: int, lam: float, label: Column) -> None:
+        self.lam, self.label = float(lam), label
+        self.n, self.b, self.left = f"_n{number}", f"_b{number}", f"_left{number}"
+        self.mu: float | None = None
+        self.n_train = 0
+
+    @property
+    def mean(self) -> Column:
+        return F.lit(self.mu).cast("double")
+
+    def shrunken(self) -> list[Column]:
+        n = F.count(self.left)
+        return named({self.n: n, self.b: F.try_divide(F.sum(self.left), n + self.lam)})
+
+    def model(self, shared: dict[Effect, SizedTable]) -> EffectsModel:
+        n, b = F.col(self.n), F.col(self.b)
+        tables = {
+            effect: table.where(n > 0).select(effect.key, n.alias("n"), b.alias(effect.column))
+            for effect, table in shared.items()
+        }
+        return EffectsModel(self.mu, self.lam, self.n_train, tables)
+
+
+def _fit_first(rows: DataFrame, key: str, slots: Sequence[_Slot]) -> SizedTable:
+    """The first effect needs only raw totals, so the same scan also yields each slot's mean."""
+    sums, overall = {}, {}
+    for it in slots:
+        sums |= {it.n: F.count(it.label), it.left: F.sum(it.label)}
+        overall |= {it.n: total(it.n), it.left: F.sum(it.left)}
+    stored = materialize(rows.groupBy(key).agg(*named(sums)), **overall)
+
+    columns = [key]
+    for it in slots:
+        it.n_train = stored.totals[it.n]
+        it.mu = stored.totals[it.left] / it.n_train if it.n_train else None
+        excess = F.col(it.left) - F.col(it.n) * it.mean
+        columns += [it.n, F.try_divide(excess, F.col(it.n) + it.lam).alias(it.b)]
+    return stored.select(*columns)
 
 
 def check_shrinkages(lams: Sequence[float]) -> None:

@@ -29,7 +29,7 @@ def _accuracy(model: EffectsModel, effects: list[Effect]) -> list[Column]:
     )
 
 
-def compare(models: Mapping[str, EffectsModel], rows: DataFrame) -> DataFrame:
+def compare(models: Mapping[str | int, EffectsModel], rows: DataFrame) -> DataFrame:
     """The `accuracy` of each named `model` on the same rows, with its `lam`, `n_train` and `mu`."""
     return union_all(
         accuracy(model, rows).select(

@@ -18,15 +18,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.errors import shifted_squares
-from halfstar.operators.effects import KeyTotals, check_shrinkages
-from halfstar.scale.frames import union_all
-from halfstar.scale.skew import KeyGroups, lookup
+from halfstar.operators.effects import MOVIE, EffectsModel, check_shrinkages, fit
+from halfstar.scale.frames import total, union_all
+from halfstar.scale.skew import KeyGroups
 
 # The name under which the training rows' own scores are returned.
 TRAIN = "train"
-# Two sums per value keep an aggregate within the 100 fields that Spark generates code for.
-MAX_VALUES_PER_PASS = 44
+
+# A slot is a pair of a movie and a user shrinkage. Longer grids take several passes, so that the
+# generated code stays small enough to be compiled.
+_Slot = tuple[float, float]
+MAX_SLOTS_PER_PASS = 48
 
 
 class Shrinkage(NamedTuple):
@@ -46,40 +48,31 @@ class Score:
 
     n: int = 0
     n_missing: int = 0
-    squared_error: float | None = 0.0
+    squared_error: float = 0.0
 
     @property
     def rmse(self) -> float | None:
         """None if there were no rows to score or none to fit on."""
-        if not self.n or self.squared_error is None:
+        if not self.n or math.isnan(self.squared_error):
             return None
         return math.sqrt(max(self.squared_error, 0.0) / self.n)
 
     def __add__(self, other: "Score") -> "Score":
-        errors = (self.squared_error, other.squared_error)
-        squared_error = None if None in errors else sum(errors)
+        squared_error = self.squared_error + other.squared_error
         return Score(self.n + other.n, self.n_missing + other.n_missing, squared_error)
 
 
 Curve = dict[GridPoint, Score]
 
 
-@dataclass(frozen=True)
-class GridScores:
-    """The number of training rows, and each scored set's `Curve` in the order of the grid."""
-
-    n_train: int
-    curves: dict[str, Curve]
-
-
 def score_grid(
     train: DataFrame,
     scored: Mapping[str, DataFrame],
     grid: Sequence[GridPoint],
     *,
     score_train: bool = False,
-) -> GridScores:
-    """Fit on `train` at every grid point and score each of the `scored` sets, which never inform a fit.
+) -> dict[str, Curve]:
+    """Fit on `train` alone at every grid point, and return each `scored` set's curve.
 
     A plain number is one shrinkage for all three effects. With `score_train`, the fitted rows are
     scored as well, under the name `TRAIN`. Only one score per set and point is collected.
@@ -88,32 +81,21 @@ def score_grid(
     check_shrinkages([lam for shrinkage in points.values() for lam in shrinkage])
     if TRAIN in scored:
         raise ValueError(f"the name {TRAIN!r} is reserved for the training rows")
-
-    totals = KeyTotals.of(train, "movie_id")
-    centred = (F.col("rating") - F.lit(totals.mu).cast("double")).alias("y")
     parts = {TRAIN: train, **scored}
-    rows = union_all(
-        part.select("user_id", "movie_id", "genres", centred, F.lit(number).alias("part"))
-        for number, part in enumerate(parts.values())
-    )
-    by_user = KeyGroups.of(rows, "user_id").transform(
-        lambda some: lookup(some, totals.table, "movie_id").drop("movie_id")
-    )
+    by_user = _grouped_by_user(list(parts.values()), fit(train, effects=[MOVIE]))
 
     scores: dict[tuple[int, Shrinkage], Score] = {}
     shrinkages = sorted(set(points.values()))
-    for slots in batched(sorted({each[:2] for each in shrinkages}), MAX_VALUES_PER_PASS):
+    for slots in batched(sorted({each[:2] for each in shrinkages}), MAX_SLOTS_PER_PASS):
         served = [each for each in shrinkages if each[:2] in slots]
         moments = _error_moments(by_user, slots, score_train)
         for part, point, *score in _scores(moments, slots, served).collect():
             scores[part, served[point]] = Score(*score)
-
-    curves = {
+    return {
         name: {point: scores.get((number, each), Score()) for point, each in points.items()}
         for number, name in enumerate(parts)
         if name != TRAIN or score_train
     }
-    return GridScores(totals.n_rows, curves)
 
 
 def _as_shrinkage(point: GridPoint) -> Shrinkage:
@@ -125,61 +107,78 @@ def _array(expressions: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(expressions)})")
 
 
-def _error_moments(
-    by_user: KeyGroups, slots: Sequence[tuple[float, float]], score_train: bool
-) -> DataFrame:
-    """Per genres value and part, sums of the errors that the movie and user effects leave.
+def _grouped_by_user(parts: Sequence[DataFrame], plain: EffectsModel) -> KeyGroups:
+    """The rows with the number of their `part`, 0 for training, and with `y = rating - mu`.
 
-    Arrays have one element per slot, a pair of a movie and a user shrinkage. The errors are spelt
-    out inside each sum: as columns of their own they would make one method too large for the JIT.
+    A row's movie has `n` training rows, whose `y` add up to `excess`. No number is left nullable,
+    which halves the code that is generated for each shrinkage.
     """
-    after_movie = [f"y - excess / (n + {lam!r}D)" for lam, _ in slots]
-    b_user = _array(
-        f"try_divide(sum({error}) FILTER (WHERE part = 0), count_if(part = 0) + {lam!r}D)"
-        for error, (_, lam) in zip(after_movie, slots, strict=True)
+    centred = F.coalesce(F.col("rating") - plain.mean, F.lit(math.nan)).alias("y")
+    rows = union_all(
+        part.select("user_id", "movie_id", "genres", centred, F.lit(number).alias("part"))
+        for number, part in enumerate(parts)
     )
-    errors = [f"{error} - b_user[{slot}]" for slot, error in enumerate(after_movie)]
-    only_scored = "" if score_train else " FILTER (WHERE part > 0)"
-    known = F.isnotnull("n") & F.col("b_user")[0].isNotNull()
-    return (
-        by_user.attach(b_user.alias("b_user"))
-        .groupBy("genres", "part")
-        .agg(
-            F.count("*").alias("n_all"),
-            F.count_if(known).alias("n_known"),
-            F.sum(F.pow("y", 2)).alias("all_at_mean"),
-            F.sum(F.pow("y", 2) * (~known).cast("int")).alias("unknown_at_mean"),
-            _array(f"sum({error})" for error in errors).alias("sums"),
-            _array(f"sum(pow({error}, 2)){only_scored}" for error in errors).alias("squares"),
+
+    def with_movie_totals(some: DataFrame) -> DataFrame:
+        return plain.attach(some, counts=True).selectExpr(
+            "user_id",
+            "genres",
+            "part",
+            "y",
+            "n_movie IS NOT NULL AS has_movie",
+            "coalesce(double(n_movie), 1D) AS n",
+            "coalesce(n_movie * b_movie, 0D) AS excess",
         )
+
+    return KeyGroups.of(rows, "user_id").transform(with_movie_totals)
+
+
+def _error_moments(by_user: KeyGroups, slots: Sequence[_Slot], score_train: bool) -> DataFrame:
+    """Sums of the first and second `power` of the errors that the movie and user effects leave.
+
+    There is a row per genres value, part, power and whether both effects are `known`, and `sums`
+    has an element per slot. The errors are spelt out inside each sum, because as columns of their
+    own they would make one generated method too large for the JIT compiler.
+    """
+    b_user = _array(
+        f"(sum(if(part = 0, y, 0D)) - sum(if(part = 0, excess, 0D) / (n + {movie!r}D)))"
+        f" / (greatest(count_if(part = 0), 1) + {user!r}D)"
+        for movie, user in slots
+    )
+    rows = by_user.attach(b_user.alias("b_user"), F.expr("count_if(part = 0) > 0 AS has_user"))
+    rows = rows.selectExpr(
+        "*",
+        "has_movie AND has_user AS known",
+        f"explode(if(part > 0 OR {score_train}, array(1D, 2D), array(1D))) AS power",
+    )
+    sums = _array(
+        f"sum(pow(y - excess / (n + {movie!r}D) - b_user[{slot}], power))"
+        for slot, (movie, _) in enumerate(slots)
+    )
+    return rows.groupBy("genres", "part", "known", "power").agg(
+        F.count("*").alias("n"), F.sum(F.pow("y", "power")).alias("at_mean"), sums.alias("sums")
     )
 
 
-def _scores(
-    moments: DataFrame, slots: Sequence[tuple[float, float]], points: Sequence[Shrinkage]
-) -> DataFrame:
+def _scores(moments: DataFrame, slots: Sequence[_Slot], points: Sequence[Shrinkage]) -> DataFrame:
     """`(part, point, n, n_missing, squared_error)`, where `point` is an index into `points`."""
-    is_train = F.col("part") == 0
-    same_genres = Window.partitionBy("genres")
-    with_fit = moments.withColumns(
-        {
-            f"train_{name}": F.first(F.when(is_train, F.col(name)), True).over(same_genres)
-            for name in ("n_all", "sums")
-        }
-    )
+    is_square = F.col("power") == 2
+    of_train = F.when((F.col("part") == 0) & ~is_square, F.struct("n", "sums"))
+    fitted = F.first(of_train, ignorenulls=True).over(Window.partitionBy("genres"))
     listed = _array(
         f"named_struct('point', {index}, 'slot', {slots.index(at[:2])}, 'lam', {at.genre!r}D)"
         for index, at in enumerate(points)
     )
-    slot = F.col("slot")
-    b_genre = F.col("train_sums")[slot] / (F.col("train_n_all") + F.col("lam"))
-    predicted = F.when(b_genre.isNull(), 0).otherwise(F.col("n_known"))
-    squared_error = F.when(b_genre.isNull(), F.col("all_at_mean")).otherwise(
-        F.col("unknown_at_mean")
-        + shifted_squares(F.col("n_known"), F.col("sums")[slot], F.col("squares")[slot], b_genre)
+    terms = moments.withColumn("fitted", fitted).select("*", F.inline(listed))
+
+    n, slot = F.col("n"), F.col("slot")
+    b_genre = F.col("fitted.sums")[slot] / (F.col("fitted.n") + F.col("lam"))
+    is_missing = ~F.col("known") | b_genre.isNull()
+    squared_error = (
+        F.when(is_missing, F.when(is_square, F.col("at_mean")))
+        .when(is_square, F.col("sums")[slot] + n * F.pow(b_genre, 2))
+        .otherwise(-2 * b_genre * F.col("sums")[slot])
     )
-    return (
-        with_fit.select("*", F.inline(listed))
-        .groupBy("part", "point")
-        .agg(F.sum("n_all"), F.sum(F.col("n_all") - predicted), F.sum(squared_error))
+    return terms.groupBy("part", "point").agg(
+        total(F.when(is_square, n)), total(F.when(is_square & is_missing, n)), F.sum(squared_error)
     )

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.chance import uniform
 from halfstar.functions.errors import SUMMATION_NOISE
-from halfstar.operators.effects import DEFAULT_SHRINKAGE
-from halfstar.operators.grid import TRAIN, Curve, GridScores, Score, Shrinkage, score_grid
+from halfstar.operators.effects import DEFAULT_SHRINKAGE, fit_each
+from halfstar.operators.evaluation import compare
+from halfstar.operators.grid import TRAIN, Curve, Score, Shrinkage, score_grid
 from halfstar.operators.splits import DEFAULT_SEED, DEFAULT_SHARE, time_cut
 from halfstar.scale.frames import side_by_side, small_frame
 from halfstar.scale.identity import ROW_ID, identify
@@ -24,7 +25,7 @@ LEARNING_PERCENTS = (25, 50, 75, 90, 100)
 
 def sweep(train: DataFrame, tuning: DataFrame, grid: Sequence[float] = SHRINKAGE_GRID) -> Curve:
     """The score on `tuning` of the model fitted on `train`, for each shrinkage."""
-    return score_grid(train, {"tuning": tuning}, grid).curves["tuning"]
+    return score_grid(train, {"tuning": tuning}, grid)["tuning"]
 
 
 def best_shrinkage(curve: Curve) -> float:
@@ -57,7 +58,7 @@ def validation_report(
     grid: Sequence[float] = SHRINKAGE_GRID,
 ) -> DataFrame:
     """The hold-out scores of the `plain` model and of the `final` one, tuned on `tuning` alone."""
-    curves = score_grid(train, {"tuning": tuning, "holdout": holdout}, [0.0, *grid]).curves
+    curves = score_grid(train, {"tuning": tuning, "holdout": holdout}, [0.0, *grid])
     best = best_shrinkage({lam: curves["tuning"][lam] for lam in grid})
     scores = curves["holdout"]
     return small_frame(
@@ -75,7 +76,7 @@ def per_effect_search(
 ) -> DataFrame:
     """The `rmse` on `tuning` for every choice of one of `values` for each of the three effects."""
     grid = [Shrinkage(*lams) for lams in product(map(float, values), repeat=3)]
-    curve = score_grid(train, {"tuning": tuning}, grid).curves["tuning"]
+    curve = score_grid(train, {"tuning": tuning}, grid)["tuning"]
     return small_frame(
         train.sparkSession,
         [(*shrinkage, score.rmse) for shrinkage, score in curve.items()],
@@ -87,7 +88,7 @@ def overfitting_gap(
     train: DataFrame, tuning: DataFrame, grid: Sequence[float] = SHRINKAGE_GRID
 ) -> DataFrame:
     """For each `lam`, the RMSE on the fitted rows and on unseen ones, and the `gap` between."""
-    curves = score_grid(train, {"tuning": tuning}, grid, score_train=True).curves
+    curves = score_grid(train, {"tuning": tuning}, grid, score_train=True)
     errors = small_frame(
         train.sparkSession,
         [(float(lam), curves[TRAIN][lam].rmse, curves["tuning"][lam].rmse) for lam in grid],
@@ -135,17 +136,10 @@ def learning_curve(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """`(pct, n_train, n, rmse)` for models fitted on nested random parts of `train`."""
-    spark, drawn = train.sparkSession, with_chance(train, seed)
-
-    def using(pct: int) -> GridScores:
-        return score_grid(drawn.where(F.col("chance") < pct / 100), {"tuning": tuning}, [lam])
-
-    results = side_by_side(spark, [partial(using, pct) for pct in percents])
-    report = []
-    for pct, result in zip(percents, results, strict=True):
-        score = result.curves["tuning"][lam]
-        report.append((pct, result.n_train, score.n, score.rmse))
-    return small_frame(spark, report, "pct INT, n_train BIGINT, n BIGINT, rmse DOUBLE")
+    subsets = [F.col("chance") < pct / 100 for pct in percents]
+    models = fit_each(with_chance(train, seed), [lam] * len(percents), subsets=subsets)
+    scores = compare(dict(zip(percents, models, strict=True)), tuning)
+    return scores.select(F.col("model").alias("pct"), "n_train", "n", "rmse")
 
 
 def backtest(
@@ -154,14 +148,9 @@ def backtest(
     newest_share: float = DEFAULT_SHARE,
 ) -> DataFrame:
     """Fit on the ratings up to `cut_ts` and score the later ones; undated rows take no part."""
-    cut = time_cut(rows, newest_share)
-    is_past = F.col("ts") <= F.lit(cut)
-    result = score_grid(rows.where(is_past), {"future": rows.where(~is_past)}, lams)
-    return small_frame(
-        rows.sparkSession,
-        [
-            (float(lam), cut, result.n_train, score.n, score.n_missing, score.rmse)
-            for lam, score in result.curves["future"].items()
-        ],
-        "lam DOUBLE, cut_ts BIGINT, n_train BIGINT, n_test BIGINT, n_missing BIGINT, rmse DOUBLE",
+    cut = F.lit(time_cut(rows, newest_share)).cast("bigint")
+    models = fit_each(rows.where(F.col("ts") <= cut), lams)
+    scores = compare(dict(enumerate(models)), rows.where(F.col("ts") > cut))
+    return scores.select(
+        "lam", cut.alias("cut_ts"), "n_train", F.col("n").alias("n_test"), "n_missing", "rmse"
     )

@@ -22,10 +22,10 @@ def report_figures(
     """
     spark = train.sparkSession
     scored = {"tuning": tuning, "holdout": holdout}
-    plain, grid = side_by_side(
+    plain, curves = side_by_side(
         spark, [lambda: fit(train), lambda: score_grid(train, scored, SHRINKAGE_GRID)]
     )
-    on_tuning, on_holdout = grid.curves["tuning"], grid.curves["holdout"]
+    on_tuning, on_holdout = curves["tuning"], curves["holdout"]
     best = best_shrinkage(on_tuning)
     figures = {
         "n_train": F.lit(plain.n_train).cast("bigint"),
