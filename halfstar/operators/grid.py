@@ -28,7 +28,7 @@ TRAIN = "train"
 # A slot is a pair of a movie and a user shrinkage. Longer grids take several passes, so that the
 # generated code stays small enough to be compiled.
 _Slot = tuple[float, float]
-MAX_SLOTS_PER_PASS = 48
+MAX_SLOTS_PER_PASS = 42
 
 
 class Shrinkage(NamedTuple):

@@ -144,10 +144,11 @@ class KeyGroups:
         """Every row with its key's aggregates, which `finish` may first extend or filter."""
 
         def per_key(rows: DataFrame) -> DataFrame:
-            # Reading every column keeps the two sides of the join alike, so they share a shuffle.
-            whole = F.call_function("count", *rows.columns).alias("_whole")
+            # The two sides of the join share one shuffle only if they read the same columns. This
+            # count is always 0, and is there to keep any of them from being pruned on this side.
+            whole = F.call_function("count", F.lit(None), *rows.columns).alias("_whole")
             summary = rows.groupBy(self.key).agg(*aggregates, whole)
-            return finish(summary.where(F.col("_whole") >= 0).drop("_whole"))
+            return finish(summary.where(F.col("_whole") == 0).drop("_whole"))
 
         together = self._together()
         attached = together.join(per_key(together).hint("merge"), self.key)
