@@ -64,17 +64,14 @@ class EffectsModel:
 
     def attach(self, rows: DataFrame, *, counts: bool = False) -> DataFrame:
         """Add each effect's `b_<name>`, and on request its `n_<name>`; null for an unseen key."""
-        attached = rows
+        tables = {}
         for effect, table in self.tables.items():
             extra = [F.col("n").alias(effect.count_column)] if counts else []
-            values = table.select(effect.key, effect.column, *extra)
-            attached = lookup(
-                attached, values, effect.key, match_nulls=effect.nullable, keys_from=rows
-            )
-        return attached
+            tables[effect] = table.select(effect.key, effect.column, *extra)
+        return _look_up_effects(rows, tables)
 
     def estimate(self, effects: Iterable[Effect] | None = None) -> Column:
-        """On attached rows: `mu` plus the given effects (all by default); null if one is missing."""
+        """On attached rows: `mu` plus the effects (all by default); null if one is missing."""
         chosen = self.tables if effects is None else effects
         return sum((F.col(effect.column) for effect in chosen), self.mean)
 
@@ -104,6 +101,64 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn(MONTH.key, month_of_epoch("ts"))
 
 
+@dataclass(frozen=True)
+class Member:
+    """One model of a `ModelFamily`, and where its values stand in the family's columns."""
+
+    number: int
+    lam: float
+    mu: float | None
+    n_train: int
+    effects: tuple[Effect, ...]
+
+    @property
+    def mean(self) -> Column:
+        return F.lit(self.mu).cast("double")
+
+    def column(self, effect: Effect) -> str:
+        return f"{effect.column}_{self.number}"
+
+    def count_column(self, effect: Effect) -> str:
+        return f"{effect.count_column}_{self.number}"
+
+    def estimate(self) -> Column:
+        """On rows that the family has attached: `mu` plus all effects; null if one is missing."""
+        return sum((F.col(self.column(effect)) for effect in self.effects), self.mean)
+
+
+@dataclass(frozen=True)
+class ModelFamily:
+    """Models that were fitted together. They share one table, and so one join, per effect."""
+
+    members: list[Member]
+    tables: dict[Effect, SizedTable]
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add every member's effects and counts."""
+        return _look_up_effects(rows, self.tables)
+
+    def model(self, number: int) -> EffectsModel:
+        """One member as a model of its own."""
+        member, tables = self.members[number], {}
+        for effect, table in self.tables.items():
+            n, value = F.col(member.count_column(effect)), F.col(member.column(effect))
+            own = named({"n": n, effect.column: value})
+            tables[effect] = table.where(n > 0).select(effect.key, *own)
+        return EffectsModel(member.mu, member.lam, member.n_train, tables)
+
+
+def _look_up_effects(rows: DataFrame, tables: dict[Effect, SizedTable]) -> DataFrame:
+    attached = rows
+    for effect, table in tables.items():
+        attached = lookup(attached, table, effect.key, match_nulls=effect.nullable, keys_from=rows)
+    return attached
+
+
+def shrunken(residual: Column, n: Column, lam: float) -> Column:
+    """The effect of `n` rows with this total residual; null if there are none."""
+    return residual / F.when(n > 0, n + lam)
+
+
 def fit(
     rows: DataFrame,
     lam: float = 0.0,
@@ -111,16 +166,16 @@ def fit(
     label: str = "rating",
 ) -> EffectsModel:
     """Fit `effects` in order on rows whose label is finite and whose required keys are set."""
-    return fit_each(rows, [lam], effects, label)[0]
+    return fit_family(rows, [lam], effects, label).model(0)
 
 
-def fit_each(
+def fit_family(
     rows: DataFrame,
     lams: Sequence[float],
     effects: Sequence[Effect] = STANDARD_EFFECTS,
     label: str = "rating",
     subsets: Sequence[Column] | None = None,
-) -> list[EffectsModel]:
+) -> ModelFamily:
     """Fit a model for each of a few shrinkages, with a single scan per effect for all of them.
 
     `subsets`, if given, holds for each model the condition that its training rows meet. To compare
@@ -128,65 +183,52 @@ def fit_each(
     """
     check_shrinkages(lams)
     labels = [F.when(it, F.col(label)) for it in subsets] if subsets else [F.col(label)] * len(lams)
-    slots = [_Slot(number, *pair) for number, pair in enumerate(zip(lams, labels, strict=True))]
-    tables = {effects[0]: _fit_first(rows, effects[0].key, slots)}
+    members, first_table = _fit_first(rows, tuple(effects), lams, labels)
+    tables = {effects[0]: first_table}
 
     keys = [effect.key for effect in effects]
-    left = source = rows.select(*keys, *((it.label - it.mean).alias(it.left) for it in slots))
+    left = {member: f"_left{member.number}" for member in members}
+    centred = {name: labels[it.number] - it.mean for it, name in left.items()}
+    residuals = source = rows.select(*keys, *named(centred))
     for done, effect in pairwise(effects):
         keys.remove(done.key)
-        values = tables[done].select(done.key, *(it.b for it in slots))
-        left = lookup(left, values, done.key, match_nulls=done.nullable, keys_from=source)
-        left = left.select(*keys, *((F.col(it.left) - F.col(it.b)).alias(it.left) for it in slots))
+        values = tables[done].select(done.key, *(it.column(done) for it in members))
+        joined = lookup(residuals, values, done.key, match_nulls=done.nullable, keys_from=source)
+        reduced = {name: F.col(name) - F.col(it.column(done)) for it, name in left.items()}
+        residuals = joined.select(*keys, *named(reduced))
         if len(keys) > 1 and not values.is_small:
             # Several effects are still to come, and none of them should repeat that shuffle.
-            left = source = materialize(left).df
-        fitted = left.groupBy(effect.key).agg(*(each for it in slots for each in it.shrunken()))
-        tables[effect] = materialize(fitted)
-    return [slot.model(tables) for slot in slots]
-
-
-class _Slot:
-    """One of the models that are fitted together, and its columns in the tables they share."""
-
-    def __init__(self, number: int, lam: float, label: Column) -> None:
-        self.lam, self.label = float(lam), label
-        self.n, self.b, self.left = f"_n{number}", f"_b{number}", f"_left{number}"
-        self.mu: float | None = None
-        self.n_train = 0
-
-    @property
-    def mean(self) -> Column:
-        return F.lit(self.mu).cast("double")
-
-    def shrunken(self) -> list[Column]:
-        n = F.count(self.left)
-        return named({self.n: n, self.b: F.try_divide(F.sum(self.left), n + self.lam)})
-
-    def model(self, shared: dict[Effect, SizedTable]) -> EffectsModel:
-        n, b = F.col(self.n), F.col(self.b)
-        tables = {
-            effect: table.where(n > 0).select(effect.key, n.alias("n"), b.alias(effect.column))
-            for effect, table in shared.items()
-        }
-        return EffectsModel(self.mu, self.lam, self.n_train, tables)
-
-
-def _fit_first(rows: DataFrame, key: str, slots: Sequence[_Slot]) -> SizedTable:
-    """The first effect needs only raw totals, so the same scan also yields each slot's mean."""
-    sums, overall = {}, {}
-    for it in slots:
-        sums |= {it.n: F.count(it.label), it.left: F.sum(it.label)}
-        overall |= {it.n: total(it.n), it.left: F.sum(it.left)}
-    stored = materialize(rows.groupBy(key).agg(*named(sums)), **overall)
-
-    columns = [key]
-    for it in slots:
-        it.n_train = stored.totals[it.n]
-        it.mu = stored.totals[it.left] / it.n_train if it.n_train else None
-        excess = F.col(it.left) - F.col(it.n) * it.mean
-        columns += [it.n, F.try_divide(excess, F.col(it.n) + it.lam).alias(it.b)]
-    return stored.select(*columns)
+            residuals = source = materialize(residuals).df
+
+        fitted = {}
+        for it, name in left.items():
+            fitted[it.count_column(effect)] = F.count(name)
+            fitted[it.column(effect)] = shrunken(F.sum(name), F.count(name), it.lam)
+        tables[effect] = materialize(residuals.groupBy(effect.key).agg(*named(fitted)))
+    return ModelFamily(members, tables)
+
+
+def _fit_first(
+    rows: DataFrame, effects: tuple[Effect, ...], lams: Sequence[float], labels: Sequence[Column]
+) -> tuple[list[Member], SizedTable]:
+    """The first effect needs only raw totals, so the same scan also yields each member's mean."""
+    first, sums = effects[0], {}
+    for number, label in enumerate(labels):
+        sums |= {f"_n{number}": F.count(label), f"_total{number}": F.sum(label.cast("double"))}
+    by_key = rows.groupBy(first.key).agg(*named(sums))
+    stored = materialize(by_key, **{name: total(name) for name in sums})
+
+    members, columns = [], {}
+    for number, lam in enumerate(map(float, lams)):
+        n, labelled = f"_n{number}", f"_total{number}"
+        n_train = stored.totals[n]
+        mu = stored.totals[labelled] / n_train if n_train else None
+        member = Member(number, lam, mu, n_train, effects)
+        excess = F.col(labelled) - F.col(n) * member.mean
+        columns[member.count_column(first)] = F.col(n)
+        columns[member.column(first)] = shrunken(excess, F.col(n), lam)
+        members.append(member)
+    return members, stored.select(first.key, *named(columns))
 
 
 def check_shrinkages(lams: Sequence[float]) -> None:

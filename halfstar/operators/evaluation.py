@@ -1,14 +1,14 @@
 """Scoring a fitted model on rated rows. Rows that fall back to the mean count in every RMSE."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.chance import uniform, unit_poisson
 from halfstar.functions.errors import SUMMATION_NOISE, percent_gain, rmse
-from halfstar.operators.effects import MOVIE, USER, Effect, EffectsModel
-from halfstar.scale.frames import named, union_all
+from halfstar.operators.effects import MOVIE, USER, Effect, EffectsModel, ModelFamily
+from halfstar.scale.frames import named, shuffle_partitions, stacked
 from halfstar.scale.identity import ROW_ID, identify
 
 BOOTSTRAP_RESAMPLES = 200
@@ -16,43 +16,43 @@ BOOTSTRAP_RESAMPLES = 200
 
 def accuracy(model: EffectsModel, rows: DataFrame) -> DataFrame:
     """One row: the `n` rows scored, the `n_missing` that got the mean alone, and the `rmse`."""
-    return model.attach(rows).agg(*_accuracy(model, list(model.tables)))
-
-
-def _accuracy(model: EffectsModel, effects: list[Effect]) -> list[Column]:
-    return named(
-        {
-            "n": F.count("*"),
-            "n_missing": F.count_if(model.estimate(effects).isNull()),
-            "rmse": rmse(model.error(effects)),
-        }
-    )
-
-
-def compare(models: Mapping[str | int, EffectsModel], rows: DataFrame) -> DataFrame:
-    """The `accuracy` of each named `model` on the same rows, with its `lam`, `n_train` and `mu`."""
-    return union_all(
-        accuracy(model, rows).select(
-            F.lit(name).alias("model"),
-            F.lit(model.lam).alias("lam"),
-            F.lit(model.n_train).cast("bigint").alias("n_train"),
-            model.mean.alias("mu"),
-            "*",
-        )
-        for name, model in models.items()
+    return model.attach(rows).agg(*_accuracy(model.estimate(), model.mean))
+
+
+def compare(family: ModelFamily, names: Sequence[str | int], rows: DataFrame) -> DataFrame:
+    """Each member's name as `model`, its `lam` and `n_train`, and its `accuracy` on the rows."""
+    return stacked(
+        family.attach(rows),
+        (
+            [
+                F.lit(name).alias("model"),
+                F.lit(member.lam).alias("lam"),
+                F.lit(member.n_train).cast("bigint").alias("n_train"),
+                *_accuracy(member.estimate(), member.mean),
+            ]
+            for name, member in zip(names, family.members, strict=True)
+        ),
     )
 
 
 def accuracy_by_effect(model: EffectsModel, rows: DataFrame) -> DataFrame:
-    """The `accuracy` of the mean alone and after adding each effect, from one scan of the rows."""
+    """The `accuracy` of the mean alone and after adding each effect, each named as `model`."""
     effects = list(model.tables)
 
-    def step(used: list[Effect]) -> Column:
+    def step(used: list[Effect]) -> list[Column]:
         name = "_".join(effect.name for effect in used) or "mean"
-        return F.struct(F.lit(name).alias("model"), *_accuracy(model, used))
+        return [F.lit(name).alias("model"), *_accuracy(model.estimate(used), model.mean)]
+
+    return stacked(model.attach(rows), (step(effects[:n]) for n in range(len(effects) + 1)))
 
-    steps = F.array(*(step(effects[:count]) for count in range(len(effects) + 1)))
-    return model.attach(rows).agg(steps.alias("steps")).select(F.inline("steps"))
+
+def _error(estimate: Column, mean: Column) -> Column:
+    return F.col("rating") - F.coalesce(estimate, mean)
+
+
+def _accuracy(estimate: Column, mean: Column) -> list[Column]:
+    missing, error = F.count_if(estimate.isNull()), rmse(_error(estimate, mean))
+    return named({"n": F.count("*"), "n_missing": missing, "rmse": error})
 
 
 def gain_of_last_effect(model: EffectsModel, rows: DataFrame) -> DataFrame:
@@ -85,29 +85,24 @@ def cold_start(model: EffectsModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def error_by_support(models: Mapping[str, EffectsModel], rows: DataFrame) -> DataFrame:
-    """`(kind, support, n, rmse_<name>...)` for models that were fitted on the same rows.
+def error_by_support(family: ModelFamily, names: Sequence[str], rows: DataFrame) -> DataFrame:
+    """`(kind, support, n, rmse_<name>...)` for members that were fitted on the same rows.
 
     Each row counts once for its movie and once for its user. `support` is that entity's number of
     training ratings, lowered to a power of ten, or 0 if it has none.
     """
 
     def support(effect: Effect) -> Column:
-        digits = F.length(F.col(effect.count_column).cast("string"))
+        digits = F.length(F.col(family.members[0].count_column(effect)).cast("string"))
         power = F.coalesce(F.pow(10, digits - 1).cast("bigint"), F.lit(0))
         return F.struct(F.lit(effect.name).alias("kind"), power.alias("support"))
 
-    def errors(name: str, model: EffectsModel) -> DataFrame:
-        supports = F.inline(F.array(support(MOVIE), support(USER)))
-        attached = model.attach(rows, counts=True)
-        return attached.select(supports, F.lit(name).alias("model"), model.error().alias("error"))
-
-    stacked = union_all(errors(name, model) for name, model in models.items())
-    own = {name: F.col("model") == name for name in models}
-    return stacked.groupBy("kind", "support").agg(
-        F.count_if(next(iter(own.values()))).alias("n"),
-        *(rmse(F.when(own[name], F.col("error"))).alias(f"rmse_{name}") for name in models),
-    )
+    errors = {
+        f"rmse_{name}": rmse(_error(member.estimate(), member.mean))
+        for name, member in zip(names, family.members, strict=True)
+    }
+    twice = family.attach(rows).select("*", F.inline(F.array(support(MOVIE), support(USER))))
+    return twice.groupBy("kind", "support").agg(F.count("*").alias("n"), *named(errors))
 
 
 def bootstrap_interval(
@@ -124,6 +119,8 @@ def bootstrap_interval(
     """
     identified = identify(rows)
     squared = model.attach(identified.df).select(ROW_ID, F.pow(model.error(), 2).alias("squared"))
+    # Each of these narrow rows is about to cause much work, so file sizes are no guide to tasks.
+    squared = squared.repartition(shuffle_partitions(rows.sparkSession), ROW_ID)
     # Number 0 stands for the rows as they are.
     drawn = squared.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
     drawn = drawn.withColumn("chance", uniform(ROW_ID, "resample", F.lit(seed)))

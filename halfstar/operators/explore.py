@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import is_finite, is_fractional_star, is_whole_star
-from halfstar.scale.frames import named, total, union_all
+from halfstar.scale.frames import named, stacked, total, union_all
 from halfstar.scale.ordering import number_rows
 
 WATCHED_RATINGS = (0.0, 3.0)
@@ -20,8 +20,7 @@ TOP_RATING_PLACES = 5
 
 def tally(rows: DataFrame, label: str, counts: dict[str | float, Column]) -> DataFrame:
     """One `(label, n)` row for each of the aggregates `counts`, all taken in one scan."""
-    pairs = (F.struct(F.lit(key).alias(label), n.alias("n")) for key, n in counts.items())
-    return rows.agg(F.array(*pairs).alias("counts")).select(F.inline("counts"))
+    return stacked(rows, (named({label: F.lit(key), "n": n}) for key, n in counts.items()))
 
 
 def movie_counts(rows: DataFrame, *attributes: str) -> DataFrame:

@@ -9,6 +9,8 @@ from halfstar.scale.scratch import SizedTable, materialize
 from halfstar.scale.skew import KeyGroups, lookup
 
 MIN_PARTNERS = 5
+# Further hops along a broadcast forest cost next to nothing, unlike further jobs.
+BROADCAST_HOPS = 4
 
 
 def supported_core(rows: DataFrame, min_partners: int = MIN_PARTNERS) -> DataFrame:
@@ -42,7 +44,7 @@ def supported_core(rows: DataFrame, min_partners: int = MIN_PARTNERS) -> DataFra
 
 
 def connected_groups(rows: DataFrame) -> DataFrame:
-    """`(group_id, n_users, n_movies, n_ratings)` of each connected group; its id is its least movie.
+    """`(group_id, n_users, n_movies, n_ratings)` of each group; its id is its least movie's.
 
     Each movie starts as a group. In every step, a group joins the smallest-numbered group that it
     shares a user with, and users left within a single group drop out. The number of unfinished
@@ -50,21 +52,28 @@ def connected_groups(rows: DataFrame) -> DataFrame:
     """
     links = rows.select("user_id", F.col("movie_id").alias("group_id"))
     sizes = _single_movie_sizes(links)
+    by_user = KeyGroups.of(links, "user_id")
+    # The first bridges are about as many as the ratings and are not worth storing; later ones are.
+    bridges = _bridges(by_user)
     while True:
-        by_user = KeyGroups.of(links, "user_id")
-        bridges = materialize(
-            by_user.distinct().attach(
-                F.min("group_id").alias("parent"),
-                F.count("*").alias("n_groups"),
-                finish=lambda users: users.where(F.col("n_groups") > 1).drop("n_groups"),
-            )
-        )
-        if not bridges.n_rows:
-            return _summed(sizes)
-        downward = bridges.df.where(F.col("parent") < F.col("group_id"))
+        downward = bridges.where(F.col("parent") < F.col("group_id"))
         roots = _roots(downward.groupBy("group_id").agg(F.min("parent").alias("parent")))
-        links = _merged(bridges.df.drop("parent"), roots)
         sizes = _merged(sizes, roots)
+        merged = by_user.transform(_merged, roots).transform(DataFrame.distinct)
+        remaining = materialize(_bridges(merged))
+        if not remaining.n_rows:
+            return _summed(sizes)
+        bridges = remaining.df
+        by_user = by_user.regroup(bridges.drop("parent"))
+
+
+def _bridges(by_user: KeyGroups) -> DataFrame:
+    """The links of users who are in several groups, each with the least of them as `parent`."""
+    return by_user.attach(
+        F.min("group_id").alias("parent"),
+        F.max("group_id").alias("last"),
+        finish=lambda users: users.where(F.col("parent") < F.col("last")).drop("last"),
+    )
 
 
 def _single_movie_sizes(links: DataFrame) -> DataFrame:
@@ -85,15 +94,14 @@ def _summed(sizes: DataFrame) -> DataFrame:
 
 
 def _roots(parents: DataFrame) -> SizedTable:
-    """Point each `group_id` of a forest at its root, by jumping to grandparents until none is left."""
+    """Point each `group_id` of a forest at its root. Each step cuts every path to a fraction."""
     forest = materialize(parents)
     while True:
         above = forest.select(F.col("group_id").alias("parent"), F.col("parent").alias("further"))
-        jumped = lookup(forest.df, above, "parent").select(
-            "group_id",
-            F.coalesce("further", "parent").alias("parent"),
-            F.isnotnull("further").alias("moved"),
-        )
+        step_up = {"parent": F.coalesce("further", "parent"), "moved": F.isnotnull("further")}
+        jumped = forest.df
+        for _ in range(BROADCAST_HOPS if forest.is_small else 1):
+            jumped = lookup(jumped, above, "parent").withColumns(step_up).drop("further")
         stored = materialize(jumped, moved=F.count_if("moved"))
         forest = stored.select("group_id", "parent")
         if not stored.totals["moved"]:

@@ -12,14 +12,15 @@ A whole grid costs about what one model does, because no effect table is built p
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.effects import MOVIE, EffectsModel, check_shrinkages, fit
-from halfstar.scale.frames import total, union_all
+from halfstar.operators.effects import MOVIE, Member, check_shrinkages, fit_family
+from halfstar.scale.frames import named, side_by_side, total, union_all
 from halfstar.scale.skew import KeyGroups
 
 # The name under which the training rows' own scores are returned.
@@ -77,25 +78,54 @@ def score_grid(
     A plain number is one shrinkage for all three effects. With `score_train`, the fitted rows are
     scored as well, under the name `TRAIN`. Only one score per set and point is collected.
     """
-    points = {point: _as_shrinkage(point) for point in grid}
-    check_shrinkages([lam for shrinkage in points.values() for lam in shrinkage])
     if TRAIN in scored:
         raise ValueError(f"the name {TRAIN!r} is reserved for the training rows")
     parts = {TRAIN: train, **scored}
-    by_user = _grouped_by_user(list(parts.values()), fit(train, effects=[MOVIE]))
+    rows = union_all(
+        part.select("user_id", "movie_id", "genres", "rating", F.lit(number).alias("part"))
+        for number, part in enumerate(parts.values())
+    )
+    plain = fit_family(train, [0.0], [MOVIE])
+    by_user = KeyGroups.of(rows, "user_id").transform(plain.attach)
+    by_user = by_user.transform(_terms, plain.members[0], F.col("part"))
+    curves = dict(zip(parts, _curves(by_user, len(parts), grid, score_train), strict=True))
+    return curves if score_train else {name: curves[name] for name in scored}
 
-    scores: dict[tuple[int, Shrinkage], Score] = {}
+
+def score_folds(rows: DataFrame, n_folds: int, grid: Sequence[GridPoint]) -> Curve:
+    """The curve over all rows, each predicted without its `fold`, which counts from 0.
+
+    The rows get every fold's movie totals and are grouped by user once, for all the folds.
+    """
+    fold = F.col("fold")
+    others = [fold != held for held in range(n_folds)]
+    plain = fit_family(rows, [0.0] * n_folds, [MOVIE], subsets=others)
+    with KeyGroups.of(rows, "user_id").transform(plain.attach).cached() as by_user:
+
+        def held_out(member: Member) -> Curve:
+            part = F.when(fold == member.number, 1).otherwise(0)
+            return _curves(by_user.transform(_terms, member, part), 2, grid, score_train=False)[1]
+
+        curves = side_by_side(rows.sparkSession, [partial(held_out, it) for it in plain.members])
+    return {point: sum((curve[point] for curve in curves), Score()) for point in grid}
+
+
+def _curves(
+    by_user: KeyGroups, n_parts: int, grid: Sequence[GridPoint], score_train: bool
+) -> list[Curve]:
+    points = {point: _as_shrinkage(point) for point in grid}
+    check_shrinkages([lam for shrinkage in points.values() for lam in shrinkage])
     shrinkages = sorted(set(points.values()))
+    scores: dict[tuple[int, Shrinkage], Score] = {}
     for slots in batched(sorted({each[:2] for each in shrinkages}), MAX_SLOTS_PER_PASS):
         served = [each for each in shrinkages if each[:2] in slots]
         moments = _error_moments(by_user, slots, score_train)
         for part, point, *score in _scores(moments, slots, served).collect():
             scores[part, served[point]] = Score(*score)
-    return {
-        name: {point: scores.get((number, each), Score()) for point, each in points.items()}
-        for number, name in enumerate(parts)
-        if name != TRAIN or score_train
-    }
+    return [
+        {point: scores.get((part, each), Score()) for point, each in points.items()}
+        for part in range(n_parts)
+    ]
 
 
 def _as_shrinkage(point: GridPoint) -> Shrinkage:
@@ -107,30 +137,21 @@ def _array(expressions: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(expressions)})")
 
 
-def _grouped_by_user(parts: Sequence[DataFrame], plain: EffectsModel) -> KeyGroups:
-    """The rows with the number of their `part`, 0 for training, and with `y = rating - mu`.
+def _terms(rows: DataFrame, plain: Member, part: Column) -> DataFrame:
+    """What a row adds to the sums: the number of its `part`, 0 for training, and `y = rating - mu`.
 
-    A row's movie has `n` training rows, whose `y` add up to `excess`. No number is left nullable,
+    Its movie has `n` training rows, whose `y` add up to `excess`. No number is left nullable,
     which halves the code that is generated for each shrinkage.
     """
-    centred = F.coalesce(F.col("rating") - plain.mean, F.lit(math.nan)).alias("y")
-    rows = union_all(
-        part.select("user_id", "movie_id", "genres", centred, F.lit(number).alias("part"))
-        for number, part in enumerate(parts)
-    )
-
-    def with_movie_totals(some: DataFrame) -> DataFrame:
-        return plain.attach(some, counts=True).selectExpr(
-            "user_id",
-            "genres",
-            "part",
-            "y",
-            "n_movie IS NOT NULL AS has_movie",
-            "coalesce(double(n_movie), 1D) AS n",
-            "coalesce(n_movie * b_movie, 0D) AS excess",
-        )
-
-    return KeyGroups.of(rows, "user_id").transform(with_movie_totals)
+    n, b_movie = F.col(plain.count_column(MOVIE)), F.col(plain.column(MOVIE))
+    terms = {
+        "part": part,
+        "y": F.coalesce(F.col("rating") - plain.mean, F.lit(math.nan)),
+        "has_movie": b_movie.isNotNull(),
+        "n": F.greatest(n, F.lit(1.0)),
+        "excess": F.coalesce(n * b_movie, F.lit(0.0)),
+    }
+    return rows.select("user_id", "genres", *named(terms))
 
 
 def _error_moments(by_user: KeyGroups, slots: Sequence[_Slot], score_train: bool) -> DataFrame:

@@ -117,7 +117,9 @@ def _draw(rows: IdentifiedRows, share: float, seed: int, label: str, purpose: st
     return _Draw(stratum, own_ticket <= highest)
 
 
-def _cover(rows: DataFrame, share: float, seed: int, label: str) -> tuple[IdentifiedRows, DataFrame]:
+def _cover(
+    rows: DataFrame, share: float, seed: int, label: str
+) -> tuple[IdentifiedRows, DataFrame]:
     """The development rows, and the validation rows with their `split` column."""
     _check_share(share)
     identified = identify(rows)

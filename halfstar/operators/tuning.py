@@ -1,7 +1,6 @@
 """Choosing the shrinkage, and studies of how the error depends on it and on the training data."""
 
 from collections.abc import Sequence
-from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +8,11 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.chance import uniform
 from halfstar.functions.errors import SUMMATION_NOISE
-from halfstar.operators.effects import DEFAULT_SHRINKAGE, fit_each
+from halfstar.operators.effects import DEFAULT_SHRINKAGE, fit_family
 from halfstar.operators.evaluation import compare
-from halfstar.operators.grid import TRAIN, Curve, Score, Shrinkage, score_grid
+from halfstar.operators.grid import TRAIN, Curve, Score, Shrinkage, score_folds, score_grid
 from halfstar.operators.splits import DEFAULT_SEED, DEFAULT_SHARE, time_cut
-from halfstar.scale.frames import side_by_side, small_frame
+from halfstar.scale.frames import small_frame
 from halfstar.scale.identity import ROW_ID, identify
 
 # The shrinkages that are tried: 0, 0.25, ..., 10.
@@ -112,17 +111,11 @@ def cross_validate(
     """`(lam, n, rmse, is_best)`, each of the `n` rows being predicted without its random fold."""
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, not {folds}")
-    spark, drawn = rows.sparkSession, with_chance(rows, seed)
-    fold = F.floor(F.col("chance") * folds)
-
-    def without(held: int) -> Curve:
-        return sweep(drawn.where(fold != held), drawn.where(fold == held), grid)
-
-    curves = side_by_side(spark, [partial(without, held) for held in range(folds)])
-    pooled = {lam: sum((curve[lam] for curve in curves), Score()) for lam in grid}
+    drawn = with_chance(rows, seed).withColumn("fold", F.floor(F.col("chance") * folds))
+    pooled = score_folds(drawn.drop("chance"), folds, grid)
     best = best_shrinkage(pooled)
     return small_frame(
-        spark,
+        rows.sparkSession,
         [(float(lam), score.n, score.rmse, lam == best) for lam, score in pooled.items()],
         "lam DOUBLE, n BIGINT, rmse DOUBLE, is_best BOOLEAN",
     )
@@ -137,8 +130,8 @@ def learning_curve(
 ) -> DataFrame:
     """`(pct, n_train, n, rmse)` for models fitted on nested random parts of `train`."""
     subsets = [F.col("chance") < pct / 100 for pct in percents]
-    models = fit_each(with_chance(train, seed), [lam] * len(percents), subsets=subsets)
-    scores = compare(dict(zip(percents, models, strict=True)), tuning)
+    family = fit_family(with_chance(train, seed), [lam] * len(percents), subsets=subsets)
+    scores = compare(family, percents, tuning)
     return scores.select(F.col("model").alias("pct"), "n_train", "n", "rmse")
 
 
@@ -149,8 +142,8 @@ def backtest(
 ) -> DataFrame:
     """Fit on the ratings up to `cut_ts` and score the later ones; undated rows take no part."""
     cut = F.lit(time_cut(rows, newest_share)).cast("bigint")
-    models = fit_each(rows.where(F.col("ts") <= cut), lams)
-    scores = compare(dict(enumerate(models)), rows.where(F.col("ts") > cut))
+    family = fit_family(rows.where(F.col("ts") <= cut), lams)
+    scores = compare(family, range(len(lams)), rows.where(F.col("ts") > cut))
     return scores.select(
         "lam", cut.alias("cut_ts"), "n_train", F.col("n").alias("n_test"), "n_missing", "rmse"
     )

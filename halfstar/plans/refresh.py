@@ -3,12 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from halfstar.operators import evaluation
 from halfstar.operators.catalog import GenreCatalog, usable
 from halfstar.operators.effects import DEFAULT_SHRINKAGE, EffectsModel, fit
 from halfstar.scale.frames import side_by_side, union_all
-from halfstar.scale.scratch import materialize
+from halfstar.scale.scratch import materialize, scratch_scope
 from halfstar.sources.models import as_content, as_model
 from halfstar.sources.tables import FEED_SCHEMA
 from halfstar.sources.versions import Content, VersionedFolder
@@ -50,13 +51,23 @@ def refresh_model(
             partial(stored_model, "model", additions, everything),
         ],
     )
-    scores = evaluation.compare({"before": before, "after": after}, catalog.model_rows(holdout))
-    return scores.select("model", "n_train", "mu", "n_missing", "rmse")
+    scored = catalog.model_rows(holdout)
+    return union_all(
+        evaluation.accuracy(model, scored).select(
+            F.lit(name).alias("model"),
+            F.lit(model.n_train).cast("bigint").alias("n_train"),
+            model.mean.alias("mu"),
+            "n_missing",
+            "rmse",
+        )
+        for name, model in (("before", before), ("after", after))
+    )
 
 
 def _store_new_events(feed: DataFrame, events: VersionedFolder) -> None:
     stored = events.read_all("events", FEED_SCHEMA)
     delivered = usable(feed).select(stored.columns).distinct()
-    fresh = materialize(delivered.join(stored.select("event_id"), "event_id", "anti"))
-    if fresh.n_rows:
-        events.publish(Content({"events": fresh.df}))
+    with scratch_scope(events.spark):
+        fresh = materialize(delivered.join(stored.select("event_id"), "event_id", "anti"))
+        if fresh.n_rows:
+            events.publish(Content({"events": fresh.df}))

@@ -8,6 +8,7 @@ from halfstar.operators.effects import GENRE, fit
 from halfstar.operators.grid import score_grid
 from halfstar.operators.tuning import SHRINKAGE_GRID, best_shrinkage, tuning_curve
 from halfstar.scale.frames import named, side_by_side
+from halfstar.scale.scratch import scratch_scope
 from halfstar.sources.versions import Content, VersionedFolder
 
 
@@ -20,6 +21,13 @@ def report_figures(
     gain between them, and the RMSE at the best shrinkage; on `holdout`, the RMSE of the plain and
     of the final model. All three inputs are usable ratings with their `genres`.
     """
+    spark = train.sparkSession
+    with scratch_scope(spark):
+        published = VersionedFolder(spark, output).publish(_report(train, tuning, holdout))
+    return published.read("figures")
+
+
+def _report(train: DataFrame, tuning: DataFrame, holdout: DataFrame) -> Content:
     spark = train.sparkSession
     scored = {"tuning": tuning, "holdout": holdout}
     plain, curves = side_by_side(
@@ -45,4 +53,4 @@ def report_figures(
         "effect_spread": diagnostics.spread(plain),
         "tuning_curve": tuning_curve(spark, on_tuning),
     }
-    return VersionedFolder(spark, output).publish(Content(tables)).read("figures")
+    return Content(tables)

@@ -6,6 +6,7 @@ from halfstar.operators.catalog import GenreCatalog
 from halfstar.operators.diagnostics import list_parameters
 from halfstar.operators.effects import fit
 from halfstar.operators.tuning import best_shrinkage, sweep
+from halfstar.scale.scratch import scratch_scope
 from halfstar.sources.models import as_model, load_model, save_model
 from halfstar.sources.versions import Content, VersionedFolder
 
@@ -15,8 +16,10 @@ def save_tuned_model(train: DataFrame, tuning: DataFrame, model_folder: str) ->
 
     Returns the model's parameters as they are read back from the folder.
     """
-    model = fit(train, best_shrinkage(sweep(train, tuning)))
-    return list_parameters(as_model(save_model(train.sparkSession, model, model_folder)))
+    spark = train.sparkSession
+    with scratch_scope(spark):
+        stored = save_model(spark, fit(train, best_shrinkage(sweep(train, tuning))), model_folder)
+    return list_parameters(as_model(stored))
 
 
 def score_ratings(model_folder: str, movies: DataFrame, rows: DataFrame, output: str) -> DataFrame:

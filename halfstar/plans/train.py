@@ -1,15 +1,13 @@
 """The whole modelling job: split the raw files, tune the shrinkage, fit and validate."""
 
-from functools import cache
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators import diagnostics, evaluation, tuning
-from halfstar.operators.effects import fit_each
+from halfstar.operators.effects import fit_family
 from halfstar.operators.splits import DEFAULT_SEED, train_test_split
 from halfstar.plans.prepare import store_splits
-from halfstar.sources.models import as_content, as_model
+from halfstar.sources.models import as_content
 from halfstar.sources.versions import Content, Version, VersionedFolder
 
 SPLITS = ("train", "test", "validation")
@@ -25,25 +23,18 @@ def train_tune_validate(
 
     - `splits`: `train`, `test`, `validation` and `rejected_lines`
     - `tuning`: the `curve` of the shrinkage, fitted on `train` and scored on `test`
-    - `plain_model` and `model`: the models without and with the best shrinkage, for `load_model`
-    - `report`: `scores` on `validation`, and the plain `effect_spread` and `genre_histogram`
+    - `model`: the final model, for `load_model`, with both models' `scores` on `validation` and
+      the plain model's `effect_spread` and `genre_histogram`
     """
 
     def stage(name: str) -> VersionedFolder:
         return VersionedFolder(spark, f"{output}/{name}")
 
-    splits = store_splits(stage("splits"), ratings_path, movies_path, train_test_split, SPLITS, seed)
+    paths = (ratings_path, movies_path)
+    splits = store_splits(stage("splits"), *paths, train_test_split, SPLITS, seed)
     tuned = stage("tuning").reuse_or_publish(splits.name, lambda: _tune(splits))
-
-    # The two models share their scans, which run only if one of them is not stored yet.
-    models = cache(lambda: fit_each(splits.read("train"), [0.0, tuned.facts["lam"]]))
-    plain = stage("plain_model").reuse_or_publish(splits.name, lambda: as_content(models()[0]))
-    final = stage("model").reuse_or_publish(tuned.name, lambda: as_content(models()[1]))
-
-    report = stage("report").reuse_or_publish(
-        [plain.name, final.name], lambda: _validate(splits, tuned, plain, final)
-    )
-    return report.read("scores")
+    fitted = stage("model").reuse_or_publish(tuned.name, lambda: _fit_and_validate(splits, tuned))
+    return fitted.read("scores")
 
 
 def _tune(splits: Version) -> Content:
@@ -54,10 +45,11 @@ def _tune(splits: Version) -> Content:
     )
 
 
-def _validate(splits: Version, tuned: Version, plain: Version, final: Version) -> Content:
-    models = {"plain": as_model(plain), "final": as_model(final)}
+def _fit_and_validate(splits: Version, tuned: Version) -> Content:
+    family = fit_family(splits.read("train"), [0.0, tuned.facts["lam"]])
+    plain, final = family.model(0), as_content(family.model(1))
     n_test = F.lit(tuned.facts["n_test"]).cast("bigint")
-    scores = evaluation.compare(models, splits.read("validation")).select(
+    scores = evaluation.compare(family, ["plain", "final"], splits.read("validation")).select(
         "model",
         "lam",
         (F.col("n_train") + n_test + F.col("n")).alias("n_rows"),
@@ -67,10 +59,9 @@ def _validate(splits: Version, tuned: Version, plain: Version, final: Version) -
         "n_missing",
         "rmse",
     )
-    return Content(
-        {
-            "scores": scores,
-            "effect_spread": diagnostics.spread(models["plain"]),
-            "genre_histogram": diagnostics.histogram(models["plain"]),
-        }
-    )
+    findings = {
+        "scores": scores,
+        "effect_spread": diagnostics.spread(plain),
+        "genre_histogram": diagnostics.histogram(plain),
+    }
+    return Content(final.tables | findings, final.facts)

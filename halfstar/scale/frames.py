@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import Any
 
@@ -37,12 +38,21 @@ def total(count: Column | str) -> Column:
     return F.coalesce(F.sum(count), F.lit(0))
 
 
+def stacked(rows: DataFrame, reports: Iterable[Sequence[Column]]) -> DataFrame:
+    """One row for each list of aggregates, even over no rows, all from a single scan."""
+    structs = F.array(*(F.struct(*columns) for columns in reports))
+    return rows.agg(structs.alias("reports")).select(F.inline("reports"))
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list:
     """Run independent Spark actions at once, so that one's last tasks leave no cores idle."""
     if len(actions) < 2:
         return [action() for action in actions]
     with ThreadPoolExecutor(min(len(actions), MAX_PARALLEL_ACTIONS)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [each.result() for each in running]
 
 

@@ -6,10 +6,14 @@ size is measured as it is written, and that size decides whether it may be broad
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 from functools import cache
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -23,7 +27,7 @@ from pyspark.sql.types import (
 )
 
 from halfstar.scale.frames import named, total
-from halfstar.sources import files
+from halfstar.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.halfstar.broadcastBytes"
@@ -33,10 +37,28 @@ DEFAULT_BROADCAST_BYTES = 128 * 2**20
 ROW_BYTES = 32
 FIELD_BYTES = 8
 
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared checkpoint folder; it is cleaned up when the application ends."""
-    return f"{_run_folder(spark, _checkpoint_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """An unused path that lasts as long as the current `scratch_scope`, or else the application."""
+    return f"{_current_folder(spark).path}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables that the block makes; collect or store its results inside it."""
+    folder = TemporaryFolder(spark.sparkContext, _current_folder(spark).path)
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
+
+
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scope.get() or _application_folder(spark.sparkContext, _checkpoint_folder(spark))
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -50,10 +72,8 @@ def _checkpoint_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _run_folder(spark: SparkSession, checkpoint_folder: str) -> str:
-    folder = f"{checkpoint_folder.rstrip('/')}/halfstar-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+def _application_folder(context: SparkContext, checkpoint_folder: str) -> TemporaryFolder:
+    return TemporaryFolder(context, checkpoint_folder)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

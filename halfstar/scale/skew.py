@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -98,30 +98,35 @@ class KeyGroups:
     """
 
     key: str
+    load: KeyLoad
     ordinary: DataFrame
-    hot: DataFrame | None
+    hot: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> "KeyGroups":
-        load = key_load(rows, key)
-        if not load.hot_values:
-            return cls(key, rows, None)
-        return cls(key, rows.where(~load.is_hot(key)), rows.where(load.is_hot(key)))
+        return cls(key, key_load(rows, key), rows).regroup(rows)
+
+    def regroup(self, rows: DataFrame) -> "KeyGroups":
+        """Group other rows, in which no further keys are hot, without looking for any."""
+        if not self.load.hot_values:
+            return replace(self, ordinary=rows)
+        is_hot = self.load.is_hot(self.key)
+        return replace(self, ordinary=rows.where(~is_hot), hot=rows.where(is_hot))
 
     def transform(self, step: Callable[..., DataFrame], *args) -> "KeyGroups":
-        """Apply a row-by-row `step(rows, *args)` that keeps the key."""
+        """Apply `step(rows, *args)`, which must keep the key and never mix rows of two keys."""
         hot = None if self.hot is None else step(self.hot, *args)
-        return KeyGroups(self.key, step(self.ordinary, *args), hot)
+        return replace(self, ordinary=step(self.ordinary, *args), hot=hot)
 
     def distinct(self) -> "KeyGroups":
         """Drop repeated rows, within the shuffle that groups the ordinary keys anyway."""
-        return KeyGroups(self.key, self._together(), self.hot).transform(DataFrame.distinct)
+        return replace(self, ordinary=self._together()).transform(DataFrame.distinct)
 
     @contextmanager
     def cached(self) -> Iterator["KeyGroups"]:
         """Keep the rows grouped for an iteration, whose passes then need not shuffle them."""
         ordinary = self._together().sortWithinPartitions(self.key)
-        kept = KeyGroups(self.key, ordinary, self.hot).transform(DataFrame.persist)
+        kept = replace(self, ordinary=ordinary).transform(DataFrame.persist)
         try:
             kept.rows().write.format("noop").mode("append").save()
             yield kept

@@ -1,12 +1,14 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
 import re
+import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _locate(spark: SparkSession | SparkContext, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -47,10 +49,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application exits."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A new folder with a random name. It is the only kind of thing that this library removes."""
+
+    def __init__(self, context: SparkContext, parent: str) -> None:
+        self.path = f"{parent.rstrip('/')}/halfstar-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(context, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now instead of when the application exits."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

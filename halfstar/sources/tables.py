@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 RATING_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT"
 MOVIE_SCHEMA = "movie_id BIGINT, title STRING, genres STRING"
-RATED_SCHEMA = f"{RATING_SCHEMA}, title STRING, genres STRING"
 FEED_SCHEMA = f"event_id BIGINT, {RATING_SCHEMA}, received_at TIMESTAMP"
 
 SCHEMAS = {

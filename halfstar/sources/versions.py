@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from halfstar.scale.frames import side_by_side, small_frame
+from halfstar.scale.scratch import scratch_scope
 from halfstar.sources import files
 
 MANIFEST = "_manifest.json"
@@ -89,12 +90,14 @@ class VersionedFolder:
     def reuse_or_publish(self, made_from: Any, compute: Callable[[], Content]) -> Version:
         """One restartable stage: the latest version if it was `made_from` the same, else a new one.
 
-        `made_from` is a JSON value that identifies the stage's inputs and parameters.
+        `made_from` is a JSON value that identifies the stage's inputs and parameters. The scratch
+        tables that `compute` makes are freed once its content is stored.
         """
         latest = self.latest()
         if latest and latest.manifest["made_from"] == json.loads(json.dumps(made_from)):
             return latest
-        return self.publish(compute(), made_from)
+        with scratch_scope(self.spark):
+            return self.publish(compute(), made_from)
 
     def write_once(self, number: int, compute: Callable[[], Content]) -> Version:
         """The version with this number, computed and written only if there is none yet."""

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from halfstar.functions.ratings import is_usable
@@ -16,7 +17,7 @@ from halfstar.streaming.running import RunningTable
 # Bounds the work that a restart has to repeat when there is a backlog.
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
-# Event ids are remembered for good, so by default they are kept on disk rather than in the heap.
+# Events are remembered for good, so by default they are kept on disk rather than in the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -48,14 +49,27 @@ def paced(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """Each event once, in the batch that first brings it; for a stream in update mode.
+
+    There is no watermark, because a copy may come however late. Unlike `dropDuplicates`, an
+    aggregation combines copies before the shuffle, so one event that floods the feed does no harm.
+    """
+    batch_time = F.col("_batch_time")
+    stamped = events.withColumn("_batch_time", F.current_timestamp())
+    is_new = (F.min(batch_time) == F.max(batch_time)).alias("_is_new")
+    return stamped.groupBy(events.columns).agg(is_new).where("_is_new").drop("_is_new")
+
+
 class FeedJob(ABC):
     """A job that keeps a `RunningTable` current from the feed, across restarts.
 
-    The feed delivers at least once and sometimes days late, so events are told apart by their
-    `event_id` with no watermark. Spark's checkpoint fixes what each batch holds, and the table
-    takes each batch once; together they count every event exactly once.
+    The feed delivers at least once. Spark's checkpoint fixes which new events each batch holds,
+    and the table takes each batch once; together they count every event exactly once.
     """
 
+    # The columns of an event that the job reads.
+    columns: ClassVar[tuple[str, ...]]
     # Whether counting an event twice would change the result.
     needs_distinct_events: ClassVar[bool] = True
 
@@ -77,10 +91,10 @@ class FeedJob(ABC):
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume where the last run stopped; see `paced` for `every`."""
-        events = feed.where(self.wanted())
+        events = feed.where(self.wanted()).select("event_id", *self.columns)
         if self.needs_distinct_events:
-            events = events.dropDuplicates(["event_id"])
-        writer = events.writeStream.foreachBatch(self._take_in)
+            events = first_deliveries(events)
+        writer = events.writeStream.outputMode("update").foreachBatch(self._take_in)
         with _by_default(feed.sparkSession, STATE_SETTINGS):
             return paced(writer, every).option("checkpointLocation", self._checkpoint).start()
 
@@ -92,7 +106,7 @@ class FeedJob(ABC):
     def _take_in(self, events: DataFrame, batch_id: int) -> None:
         events.persist()
         try:
-            # Reading the batch in full is what records its event ids, so a replay must do it too.
+            # Reading the batch in full is what records its events, so a replay must do it too.
             events.count()
             if not self._table.has(batch_id):
                 self._table.add(batch_id, self.changes(events))

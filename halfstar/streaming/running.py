@@ -1,9 +1,11 @@
 """A stored table that a stream keeps current without rewriting it for every batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from halfstar.scale.scratch import measure
 from halfstar.sources.versions import Content, VersionedFolder
 
 BATCHES_PER_SNAPSHOT = 32
@@ -14,7 +16,8 @@ class RunningTable:
 
     `merge` reduces rows to one per key and must give the same result in any order and grouping,
     as sums and maxima do; without it, rows are only appended. A batch writes no more than its own
-    rows, and every `batches_per_snapshot` batches the merged table is stored afresh.
+    rows, and every `batches_per_snapshot` batches the merged table is stored afresh. Naming the
+    `keys` of a large table, which must not be null, spares its unchanged rows the merge's shuffle.
     """
 
     def __init__(
@@ -23,6 +26,7 @@ class RunningTable:
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        keys: Sequence[str] = (),
         batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
     ) -> None:
         self.path = path
@@ -30,6 +34,7 @@ class RunningTable:
         self._changes = VersionedFolder(spark, f"{path}/changes")
         self._schema = schema
         self._merge = merge
+        self._keys = list(keys)
         self._batches_per_snapshot = batches_per_snapshot
 
     def start_from(self, rows: DataFrame) -> None:
@@ -49,7 +54,14 @@ class RunningTable:
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
         snapshot = self._snapshots.latest()
-        rows = self._changes.read_all("rows", self._schema, snapshot.number if snapshot else 0)
-        if snapshot:
-            rows = rows.unionByName(snapshot.read("rows"))
-        return self._merge(rows) if self._merge else rows
+        changes = self._changes.read_all("rows", self._schema, snapshot.number if snapshot else 0)
+        merge = self._merge or (lambda rows: rows)
+        if snapshot is None:
+            return merge(changes)
+        stored = snapshot.read("rows")
+        if self._keys and (changed := measure(changes.select(self._keys))).is_small:
+            untouched, touched = (
+                stored.join(F.broadcast(changed.df), self._keys, how) for how in ("anti", "semi")
+            )
+            return merge(changes.unionByName(touched)).unionByName(untouched)
+        return merge(changes.unionByName(stored))

@@ -13,6 +13,8 @@ from halfstar.streaming.running import RunningTable
 class FeedScorer(FeedJob):
     """Appends each event to a table with its `genres`, `prediction` and `fallback`."""
 
+    columns = ("user_id", "movie_id", "rating")
+
     def __init__(self, model: EffectsModel, movies: DataFrame, folder: str) -> None:
         schema = (
             "event_id BIGINT, user_id BIGINT, movie_id BIGINT, rating DOUBLE, "
@@ -22,12 +24,14 @@ class FeedScorer(FeedJob):
         self._model, self._catalog = model, GenreCatalog(movies)
 
     def changes(self, events: DataFrame) -> DataFrame:
-        return self._model.predict(self._catalog.with_genres(events.drop("ts", "received_at")))
+        return self._model.predict(self._catalog.with_genres(events))
 
 
 class DailyErrorMonitor(FeedJob):
     """`(received_day, n, n_missing, rmse)`: the model's error by the UTC day of arrival."""
 
+    columns = ("user_id", "movie_id", "rating", "received_at")
+
     def __init__(self, model: EffectsModel, movies: DataFrame, folder: str) -> None:
         schema = "received_day DATE, n BIGINT, n_missing BIGINT, squared_error DOUBLE"
         super().__init__(RunningTable(movies.sparkSession, folder, schema, self._merge))

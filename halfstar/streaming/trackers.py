@@ -10,12 +10,15 @@ from halfstar.operators.effects import DEFAULT_SHRINKAGE
 from halfstar.scale.frames import union_all
 from halfstar.scale.scratch import materialize
 from halfstar.scale.skew import lookup
+from halfstar.sources.tables import RATING_SCHEMA
 from halfstar.streaming.feed import FeedJob
 from halfstar.streaming.running import RunningTable
 
 
 class DailyRatingCounts(FeedJob):
-    """`(rating_day, rating, n)` by the sender's UTC day, which is null if that clock is unusable."""
+    """`(rating_day, rating, n)` by the sender's UTC day; null if that clock is unusable."""
+
+    columns = ("rating", "ts")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = "rating_day DATE, rating DOUBLE, n BIGINT"
@@ -39,6 +42,8 @@ class MovieEffectTracker(FeedJob):
     the effects follow from them when they are read.
     """
 
+    columns = ("movie_id", "rating")
+
     def __init__(self, history: DataFrame, folder: str, lam: float = DEFAULT_SHRINKAGE) -> None:
         schema = "movie_id BIGINT, n BIGINT, n_new BIGINT, stars DOUBLE"
         super().__init__(RunningTable(history.sparkSession, folder, schema, self._merge))
@@ -65,7 +70,9 @@ class MovieEffectTracker(FeedJob):
 
 
 class UnknownEntityTracker(FeedJob):
-    """`(kind, entity_id, n, first_received, last_received)` of users and movies new to `history`."""
+    """`(kind, entity_id, n, first_received, last_received)` of the ids that `history` lacks."""
+
+    columns = ("user_id", "movie_id", "received_at")
 
     def __init__(self, history: DataFrame, folder: str) -> None:
         schema = (
@@ -106,11 +113,12 @@ class LatestRatings(FeedJob):
     never overwrites a newer one, and redeliveries need no remembering.
     """
 
+    columns = ("user_id", "movie_id", "rating", "ts")
     needs_distinct_events = False
 
     def __init__(self, history: DataFrame, folder: str) -> None:
-        schema = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT"
-        super().__init__(RunningTable(history.sparkSession, folder, schema, self.changes))
+        spark, pair = history.sparkSession, ("user_id", "movie_id")
+        super().__init__(RunningTable(spark, folder, RATING_SCHEMA, self.changes, keys=pair))
         self._table.start_from(self.changes(usable(history)))
 
     def changes(self, events: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
+from halfstar.functions.errors import percent_gain
 from halfstar.ml import AdditiveEffects
 from halfstar.operators import diagnostics, evaluation
-from halfstar.operators.effects import GENRE, MOVIE, USER, fit, fit_each
-from halfstar.functions.errors import percent_gain
+from halfstar.operators.effects import GENRE, MOVIE, USER, fit, fit_family
 from halfstar.sources.models import load_model, save_model
 from tests import brute_force
 from tests.helpers import assert_same_rows, model_frame, rows_of
@@ -40,7 +40,8 @@ def _frame(spark, rows):
 
 @pytest.fixture(scope="module")
 def models(spark):
-    return fit_each(_frame(spark, TRAIN), list(WORKED_OUT))
+    family = fit_family(_frame(spark, TRAIN), list(WORKED_OUT))
+    return [family.model(number) for number in (0, 1)]
 
 
 @pytest.mark.parametrize("lam", WORKED_OUT)
@@ -65,10 +66,11 @@ def test_predictions_are_not_clipped(spark):
 def test_models_on_subsets_know_only_their_own_rows(spark, either_route):
     subsets = [F.col("user_id") < 10, F.col("movie_id") > 5]
     rules = [lambda row: row.user_id < 10, lambda row: row.movie_id > 5]
-    fitted = fit_each(model_frame(spark, brute_force.TRAIN), [0, 2], subsets=subsets)
-    for model, rule in zip(fitted, rules, strict=True):
+    family = fit_family(model_frame(spark, brute_force.TRAIN), [0, 2], subsets=subsets)
+    for number, rule in enumerate(rules):
+        model = family.model(number)
         wanted = brute_force.Model(list(filter(rule, brute_force.TRAIN)), model.lam)
-        expected = [(*row, wanted.predict(row), not wanted.knows(row)) for row in brute_force.TUNING]
+        expected = [(*it, wanted.predict(it), not wanted.knows(it)) for it in brute_force.TUNING]
         assert_same_rows(model.predict(model_frame(spark, brute_force.TUNING)), expected)
 
 

@@ -1,5 +1,5 @@
 import random
-from itertools import product
+from itertools import pairwise, product
 
 import pytest
 
@@ -21,7 +21,7 @@ def _pairs_in(spark, data_dir):
 
 
 def _chain(movies, first_user):
-    return [(first_user + at, movies[at + step]) for at in range(len(movies) - 1) for step in (0, 1)]
+    return [(user, movie) for user, two in enumerate(pairwise(movies), first_user) for movie in two]
 
 
 @pytest.mark.parametrize("dataset", ["sample_dir", "odd_dir"])

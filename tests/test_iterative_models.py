@@ -49,7 +49,8 @@ def test_joint_effects_would_hardly_move_if_refitted(spark, odd_dir):
     model = Model(TRAIN, 5)
     one_pass = model.objective()
     for kind, key in zip(("movie", "user", "genre"), KEYS, strict=True):
-        own = {it.genres if kind == "genre" else it.entity_id: it for it in found if it.kind == kind}
+        listed_under = "genres" if kind == "genre" else "entity_id"
+        own = {row[listed_under]: row for row in found if row.kind == kind}
         assert {value: it.n for value, it in own.items()} == Counter(getattr(r, key) for r in TRAIN)
         model.effects[key] = {value: row.b for value, row in own.items()}
     for key in KEYS:

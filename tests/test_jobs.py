@@ -120,7 +120,7 @@ def test_training_resumes_and_can_be_recomputed_from_its_splits(
     spark, raw_files, output, monkeypatch
 ):
     with monkeypatch.context() as first_run, pytest.raises(Stopped):
-        first_run.setattr(train, "fit_each", _stop)
+        first_run.setattr(train, "fit_family", _stop)
         train.train_tune_validate(spark, *raw_files, output)
     monkeypatch.setattr(train, "train_test_split", _stop)
     monkeypatch.setattr(train.tuning, "sweep", _stop)
@@ -145,10 +145,10 @@ def test_training_resumes_and_can_be_recomputed_from_its_splits(
     stored_curve = _latest(spark, output, "tuning").read("curve")
     assert_same_rows(stored_curve.select("lam", "rmse"), curve.items())
     assert load_model(spark, f"{output}/model").lam == best
-    assert _latest(spark, output, "report").read("effect_spread").count() == 3
-    assert _latest(spark, output, "report").read("genre_histogram").count() == 30
+    assert _latest(spark, output, "model").read("effect_spread").count() == 3
+    assert _latest(spark, output, "model").read("genre_histogram").count() == 30
 
-    monkeypatch.setattr(train, "fit_each", _stop)
+    monkeypatch.setattr(train, "fit_family", _stop)
     monkeypatch.setattr(train.evaluation, "compare", _stop)
     assert_same_rows(train.train_tune_validate(spark, *raw_files, output), expected)
 

@@ -40,7 +40,7 @@ def test_strata_and_sizes(spark, ratings):
 def test_the_seed_and_the_share_are_parameters(spark):
     frame = ratings_frame(spark, [(user, 1, 3.0, 0) for user in range(100)])
     first, second = (
-        {row.user_id for row in splits.stratified_split(frame, 0.07, seed).collect() if row.held_out}
+        set(splits.stratified_split(frame, 0.07, seed).where("held_out").collect())
         for seed in (1, 2)
     )
     assert len(first) == len(second) == 7

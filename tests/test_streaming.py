@@ -86,8 +86,8 @@ def test_a_stop_around_storing_a_batch_loses_and_repeats_nothing(
 
     _deliver(inbox, 0)
     _deliver(inbox, 1)
-    with monkeypatch.context() as first_run, pytest.raises(StreamingQueryException, match="stopped"):
-        _stop_at(first_run, 1, stored)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        _stop_at(patch, 1, stored)
         run()
     _deliver(inbox, 2)
     assert_matches_sql(run(), odd_dir, STATEMENTS[kind])
@@ -100,7 +100,8 @@ def test_effects_are_current_before_and_after_each_batch(spark, new_job, inbox,
     try:
         counted = []
         for part in range(3):
-            n_new, balance = job.current().selectExpr("sum(n_new)", "sum(b_movie * (n + 5))").first()
+            totals = job.current().selectExpr("sum(n_new)", "sum(b_movie * (n + 5))")
+            n_new, balance = totals.first()
             assert balance == pytest.approx(0, abs=1e-9)
             counted.append(n_new)
             _deliver(tmp_path, part)
