@@ -19,21 +19,18 @@ def supported_core(rows: DataFrame, min_partners: int = MIN_PARTNERS) -> DataFra
     Weak users and weak movies are dropped in turn until no more movies go. The pairs stay cached
     and grouped by user throughout; all that passes from step to step is the list of movies left.
     """
-    partners = F.count("*").alias("n_partners")
-
-    def supported(counts: DataFrame) -> DataFrame:
-        return counts.where(F.col("n_partners") >= min_partners)
-
+    partners, is_supported = F.count("*"), F.col("n_partners") >= min_partners
     with KeyGroups.of(rows.select("user_id", "movie_id"), "user_id").distinct().cached() as pairs:
         left, n_movies = pairs, None
         while True:
-            kept = left.attach(partners, finish=supported)
-            movies = materialize(supported(kept.groupBy("movie_id").agg(partners)))
+            kept = left.attach(n_partners=partners).where(is_supported)
+            counted = kept.groupBy("movie_id").agg(partners.alias("n_partners"))
+            movies = materialize(counted.where(is_supported))
             if movies.n_rows == n_movies:
                 break
             n_movies = movies.n_rows
             left = pairs.transform(lookup, movies.select("movie_id"), "movie_id", "semi")
-        users = materialize(supported(left.aggregate(partners)))
+        users = materialize(left.aggregate(n_partners=partners).where(is_supported))
 
     return union_all(
         members.df.select(
@@ -69,11 +66,8 @@ def connected_groups(rows: DataFrame) -> DataFrame:
 
 def _bridges(by_user: KeyGroups) -> DataFrame:
     """The links of users who are in several groups, each with the least of them as `parent`."""
-    return by_user.attach(
-        F.min("group_id").alias("parent"),
-        F.max("group_id").alias("last"),
-        finish=lambda users: users.where(F.col("parent") < F.col("last")).drop("last"),
-    )
+    spanned = by_user.attach(parent=F.min("group_id"), last=F.max("group_id"))
+    return spanned.where(F.col("parent") < F.col("last")).drop("last")
 
 
 def _single_movie_sizes(links: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 A whole grid costs about what one model does, because no effect table is built per shrinkage:
 
 1. A movie's count and total do not depend on the shrinkage, so they are joined to the rows once.
-2. Training and scored rows are grouped by user together. A user's effect is an array with one
-   value per shrinkage, computed and used in the same task.
+2. Training and scored rows are grouped by user together. A user's effects, one for each
+   shrinkage, are computed and used in the same task.
 3. The genre effect is never joined to a row. Within one genres value it shifts every error by the
    same amount, so the count, sum and sum of squares of the errors give the squared error exactly.
 """
@@ -161,21 +161,19 @@ def _error_moments(by_user: KeyGroups, slots: Sequence[_Slot], score_train: bool
     has an element per slot. The errors are spelt out inside each sum, because as columns of their
     own they would make one generated method too large for the JIT compiler.
     """
-    b_user = _array(
-        f"(sum(if(part = 0, y, 0D)) - sum(if(part = 0, excess, 0D) / (n + {movie!r}D)))"
-        f" / (greatest(count_if(part = 0), 1) + {user!r}D)"
-        for movie, user in slots
-    )
-    rows = by_user.attach(b_user.alias("b_user"), F.expr("count_if(part = 0) > 0 AS has_user"))
-    rows = rows.selectExpr(
+    of_user = {"n_user": "sum(if(part = 0, 1D, 0D))", "y_user": "sum(if(part = 0, y, 0D))"}
+    errors = []
+    for slot, (movie, user) in enumerate(slots):
+        of_user[f"movies{slot}"] = f"sum(if(part = 0, excess, 0D) / (n + {movie!r}D))"
+        b_user = f"(y_user - movies{slot}) / (greatest(n_user, 1D) + {user!r}D)"
+        errors.append(f"y - excess / (n + {movie!r}D) - {b_user}")
+
+    rows = by_user.attach(**{name: F.expr(text) for name, text in of_user.items()}).selectExpr(
         "*",
-        "has_movie AND has_user AS known",
+        "has_movie AND n_user > 0 AS known",
         f"explode(if(part > 0 OR {score_train}, array(1D, 2D), array(1D))) AS power",
     )
-    sums = _array(
-        f"sum(pow(y - excess / (n + {movie!r}D) - b_user[{slot}], power))"
-        for slot, (movie, _) in enumerate(slots)
-    )
+    sums = _array(f"sum(pow({error}, power))" for error in errors)
     return rows.groupBy("genres", "part", "known", "power").agg(
         F.count("*").alias("n"), F.sum(F.pow("y", "power")).alias("at_mean"), sums.alias("sums")
     )

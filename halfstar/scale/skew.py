@@ -5,10 +5,10 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.scale.frames import shuffle_partitions, union_all
+from halfstar.scale.frames import named, shuffle_partitions, union_all
 from halfstar.scale.scratch import SizedTable, measure
 
 # A key with fewer rows than this never burdens a task, whatever its share.
@@ -90,11 +90,11 @@ def lookup(
 
 @dataclass(frozen=True)
 class KeyGroups:
-    """Rows whose per-key aggregates are needed on the rows again, as a window would give them.
+    """Rows whose per-key aggregates are needed on the rows again: a window that tolerates skew.
 
-    Ordinary keys are brought together by one shuffle of the narrow rows, so their aggregates,
-    which may be wide, never travel. Rows of hot keys stay where they are, and the few aggregates
-    of those keys are broadcast to them. The key must not be null.
+    Only ordinary keys go through the window, after one shuffle of the narrow rows, so their
+    aggregates, which may be wide, never travel. Rows of hot keys stay where they are, and the
+    aggregates of those few keys are broadcast to them. The key must not be null.
     """
 
     key: str
@@ -125,8 +125,7 @@ class KeyGroups:
     @contextmanager
     def cached(self) -> Iterator["KeyGroups"]:
         """Keep the rows grouped for an iteration, whose passes then need not shuffle them."""
-        ordinary = self._together().sortWithinPartitions(self.key)
-        kept = replace(self, ordinary=ordinary).transform(DataFrame.persist)
+        kept = replace(self, ordinary=self._sorted()).transform(DataFrame.persist)
         try:
             kept.rows().write.format("noop").mode("append").save()
             yield kept
@@ -136,30 +135,24 @@ class KeyGroups:
     def rows(self) -> DataFrame:
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
-    def aggregate(self, *aggregates: Column) -> DataFrame:
+    def aggregate(self, **aggregates: Column) -> DataFrame:
         """One row per key."""
-        groups: list[GroupedData] = [self._together().groupBy(self.key)]
-        if self.hot is not None:
-            groups.append(self.hot.groupBy(self.key))
-        return union_all(each.agg(*aggregates) for each in groups)
-
-    def attach(
-        self, *aggregates: Column, finish: Callable[[DataFrame], DataFrame] = lambda df: df
-    ) -> DataFrame:
-        """Every row with its key's aggregates, which `finish` may first extend or filter."""
-
-        def per_key(rows: DataFrame) -> DataFrame:
-            # The two sides of the join share one shuffle only if they read the same columns. This
-            # count is always 0, and is there to keep any of them from being pruned on this side.
-            whole = F.call_function("count", F.lit(None), *rows.columns).alias("_whole")
-            summary = rows.groupBy(self.key).agg(*aggregates, whole)
-            return finish(summary.where(F.col("_whole") == 0).drop("_whole"))
-
-        together = self._together()
-        attached = together.join(per_key(together).hint("merge"), self.key)
+        parts = [self._together()] if self.hot is None else [self._together(), self.hot]
+        return union_all(part.groupBy(self.key).agg(*named(aggregates)) for part in parts)
+
+    def attach(self, **aggregates: Column) -> DataFrame:
+        """Every row with its key's `aggregates`, each of which is a single aggregate function."""
+        same_key = Window.partitionBy(self.key)
+        windowed = {name: aggregate.over(same_key) for name, aggregate in aggregates.items()}
+        attached = self._sorted().select("*", *named(windowed))
         if self.hot is None:
             return attached
-        return attached.unionByName(self.hot.join(F.broadcast(per_key(self.hot)), self.key))
+        of_hot_keys = self.hot.groupBy(self.key).agg(*named(aggregates))
+        return attached.unionByName(self.hot.join(F.broadcast(of_hot_keys), self.key))
 
     def _together(self) -> DataFrame:
         return self.ordinary.repartition(self.key)
+
+    def _sorted(self) -> DataFrame:
+        """Left to a window, the shuffle and the sort would come after the aggregates' inputs."""
+        return self._together().sortWithinPartitions(self.key)
