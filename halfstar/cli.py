@@ -14,9 +14,8 @@ from halfstar.plans.report import report_figures
 from halfstar.plans.scoring import save_tuned_model, score_ratings
 from halfstar.plans.train import train_tune_validate
 from halfstar.queries.index import analyses
-from halfstar.queries.inputs import Inputs
 from halfstar.sources.models import load_model
-from halfstar.sources.tables import MOVIE_SCHEMA, RATING_SCHEMA
+from halfstar.sources.tables import MOVIE_SCHEMA, RATING_SCHEMA, DataFolder
 from halfstar.streaming.feed import FeedJob, read_feed
 from halfstar.streaming.ingest import RatingFileIngest, read_arriving_lines
 from halfstar.streaming.scoring import DailyErrorMonitor, FeedScorer
@@ -79,15 +78,15 @@ def train(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("--data", "--output")
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """store the figures and the chart data of the model report"""
-    data = Inputs(spark, args.data)
-    return report_figures(data.train, data.tuning, data.holdout, args.output)
+    names = ("ratings", "movies", "tuning_ratings", "holdout_ratings")
+    return report_figures(*DataFolder(spark, args.data).read_each(*names), args.output)
 
 
 @_command("--data", "--model")
 def save_model(spark: SparkSession, args: Namespace) -> DataFrame:
     """fit the model at the best shrinkage and store it"""
-    data = Inputs(spark, args.data)
-    return save_tuned_model(data.train, data.tuning, args.model).groupBy("kind", "lam").count()
+    tables = DataFolder(spark, args.data).read_each("ratings", "movies", "tuning_ratings")
+    return save_tuned_model(*tables, args.model).groupBy("kind", "lam").count()
 
 
 @_command("--model", "--movies", "--ratings", "--output")
@@ -100,7 +99,7 @@ def score(spark: SparkSession, args: Namespace) -> DataFrame:
 def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """add the feed's new events to the training data and replace the stored model"""
     names = ("ratings", "movies", "rating_feed", "holdout_ratings")
-    return refresh_model(*map(Inputs(spark, args.data).read, names), args.output)
+    return refresh_model(*DataFolder(spark, args.data).read_each(*names), args.output)
 
 
 @_command("name", "--data", "--save-as")

@@ -18,7 +18,7 @@ def is_finite(column: str) -> Column:
 
 def is_usable() -> Column:
     """True for a row that a model can learn from: it has both ids and a finite rating."""
-    return F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & is_finite("rating")
+    return F.expr("user_id IS NOT NULL AND movie_id IS NOT NULL") & is_finite("rating")
 
 
 def is_whole_star() -> Column:

@@ -4,7 +4,8 @@ Nothing checks that catalog ids are unique, so a rating counts once for each cat
 movie, or once with null attributes if there is none. A null id matches nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import is_usable
 from halfstar.scale.scratch import materialize, measure
@@ -21,6 +22,23 @@ def usable(ratings: DataFrame) -> DataFrame:
     return ratings.where(is_usable())
 
 
+def with_listings(per_movie: DataFrame, movies: DataFrame) -> DataFrame:
+    """Join a table that has one row per movie to the catalog's `genres`, keeping all of both.
+
+    `n_listings` is how many times each rating of the movie counts, and `is_first_listing` is true
+    on one of its rows.
+    """
+    same_movie = Window.partitionBy("movie_id")
+    listings = movies.where(F.isnotnull("movie_id")).select(
+        "movie_id",
+        "genres",
+        F.count("*").over(same_movie).alias("n_listings"),
+        (F.row_number().over(same_movie.orderBy("genres")) == 1).alias("is_first_listing"),
+    )
+    joined = per_movie.join(listings, "movie_id", "full")
+    return joined.fillna({"n_listings": 1, "is_first_listing": True})
+
+
 class GenreCatalog:
     """The catalog's genres, measured once and then joined to any number of rating tables."""
 

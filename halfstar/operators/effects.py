@@ -7,13 +7,14 @@ effects that rest on few ratings towards zero, and `lam = 0` gives plain means.
 
 import math
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import month_of_epoch
+from halfstar.operators.catalog import with_listings
 from halfstar.scale.frames import named, total
 from halfstar.scale.scratch import SizedTable, materialize
 from halfstar.scale.skew import lookup
@@ -128,10 +129,15 @@ class Member:
 
 @dataclass(frozen=True)
 class ModelFamily:
-    """Models that were fitted together. They share one table, and so one join, per effect."""
+    """Models that were fitted together. They share one table, and so one join, per effect.
+
+    `listings` is the first effect's table with the `genres` of each catalog row, if the family was
+    fitted with a catalog, so that a single join gives ratings both; else it is just that table.
+    """
 
     members: list[Member]
     tables: dict[Effect, SizedTable]
+    listings: SizedTable
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add every member's effects and counts."""
@@ -164,9 +170,15 @@ def fit(
     lam: float = 0.0,
     effects: Sequence[Effect] = STANDARD_EFFECTS,
     label: str = "rating",
+    *,
+    movies: DataFrame | None = None,
 ) -> EffectsModel:
-    """Fit `effects` in order on rows whose label is finite and whose required keys are set."""
-    return fit_family(rows, [lam], effects, label).model(0)
+    """Fit `effects` in order on rows whose label is finite and whose required keys are set.
+
+    Rows without `genres` can take them from the catalog `movies`. That gives the same model as
+    joining it to the rows beforehand, and spares them that join.
+    """
+    return fit_family(rows, [lam], effects, label, movies=movies).model(0)
 
 
 def fit_family(
@@ -174,61 +186,79 @@ def fit_family(
     lams: Sequence[float],
     effects: Sequence[Effect] = STANDARD_EFFECTS,
     label: str = "rating",
+    *,
+    movies: DataFrame | None = None,
     subsets: Sequence[Column] | None = None,
 ) -> ModelFamily:
-    """Fit a model for each of a few shrinkages, with a single scan per effect for all of them.
+    """Like `fit` for each of a few shrinkages, with a single scan per effect for all of them.
 
     `subsets`, if given, holds for each model the condition that its training rows meet. To compare
     many shrinkages without keeping their models, see `grid.score_grid`.
     """
     check_shrinkages(lams)
-    labels = [F.when(it, F.col(label)) for it in subsets] if subsets else [F.col(label)] * len(lams)
-    members, first_table = _fit_first(rows, tuple(effects), lams, labels)
-    tables = {effects[0]: first_table}
+    if movies is not None and effects[0] != MOVIE:
+        raise ValueError("the catalog can supply the genres only if the movie effect comes first")
+    value = F.col(label).cast("double")
+    labels = [F.when(subset, value) for subset in subsets] if subsets else [value] * len(lams)
+    started = _fit_first(rows, tuple(effects), lams, labels, movies)
+    members, tables, latest = started.members, dict(started.tables), started.listings
 
     keys = [effect.key for effect in effects]
+    own_keys = [key for key in keys if movies is None or key != GENRE.key]
     left = {member: f"_left{member.number}" for member in members}
     centred = {name: labels[it.number] - it.mean for it, name in left.items()}
-    residuals = source = rows.select(*keys, *named(centred))
+    residuals = rows.select(*own_keys, *named(centred))
     for done, effect in pairwise(effects):
         keys.remove(done.key)
-        values = tables[done].select(done.key, *(it.column(done) for it in members))
-        joined = lookup(residuals, values, done.key, match_nulls=done.nullable, keys_from=source)
+        values = latest.derive(latest.df.drop(*(it.count_column(done) for it in members)))
+        joined = lookup(residuals, values, done.key, match_nulls=done.nullable)
         reduced = {name: F.col(name) - F.col(it.column(done)) for it, name in left.items()}
         residuals = joined.select(*keys, *named(reduced))
         if len(keys) > 1 and not values.is_small:
             # Several effects are still to come, and none of them should repeat that shuffle.
-            residuals = source = materialize(residuals).df
+            residuals = materialize(residuals).df
 
         fitted = {}
         for it, name in left.items():
-            fitted[it.count_column(effect)] = F.count(name)
-            fitted[it.column(effect)] = shrunken(F.sum(name), F.count(name), it.lam)
-        tables[effect] = materialize(residuals.groupBy(effect.key).agg(*named(fitted)))
-    return ModelFamily(members, tables)
+            n = fitted[it.count_column(effect)] = F.count(name)
+            fitted[it.column(effect)] = shrunken(F.sum(name), n, it.lam)
+        latest = tables[effect] = materialize(residuals.groupBy(effect.key).agg(*named(fitted)))
+    return replace(started, tables=tables)
 
 
 def _fit_first(
-    rows: DataFrame, effects: tuple[Effect, ...], lams: Sequence[float], labels: Sequence[Column]
-) -> tuple[list[Member], SizedTable]:
+    rows: DataFrame,
+    effects: tuple[Effect, ...],
+    lams: Sequence[float],
+    labels: Sequence[Column],
+    movies: DataFrame | None,
+) -> ModelFamily:
     """The first effect needs only raw totals, so the same scan also yields each member's mean."""
     first, sums = effects[0], {}
     for number, label in enumerate(labels):
-        sums |= {f"_n{number}": F.count(label), f"_total{number}": F.sum(label.cast("double"))}
+        sums |= {f"_n{number}": F.count(label), f"_total{number}": F.sum(label)}
     by_key = rows.groupBy(first.key).agg(*named(sums))
+    repeats = 1
+    if movies is not None:
+        by_key, repeats = with_listings(by_key, movies), F.col("n_listings")
     stored = materialize(by_key, **{name: total(name) for name in sums})
 
-    members, columns = [], {}
+    members, columns = [], [first.key]
     for number, lam in enumerate(map(float, lams)):
-        n, labelled = f"_n{number}", f"_total{number}"
-        n_train = stored.totals[n]
-        mu = stored.totals[labelled] / n_train if n_train else None
+        counted, summed = f"_n{number}", f"_total{number}"
+        n_train = stored.totals[counted]
+        mu = stored.totals[summed] / n_train if n_train else None
         member = Member(number, lam, mu, n_train, effects)
-        excess = F.col(labelled) - F.col(n) * member.mean
-        columns[member.count_column(first)] = F.col(n)
-        columns[member.column(first)] = shrunken(excess, F.col(n), lam)
+        n = F.col(counted) * repeats
+        value = shrunken(F.col(summed) * repeats - n * member.mean, n, lam)
+        columns += named({member.count_column(first): n, member.column(first): value})
         members.append(member)
-    return members, stored.select(first.key, *named(columns))
+
+    if movies is None:
+        table = stored.select(*columns)
+        return ModelFamily(members, {first: table}, listings=table)
+    table = stored.where(F.col("is_first_listing")).select(*columns)
+    return ModelFamily(members, {first: table}, listings=stored.select(*columns, "genres"))
 
 
 def check_shrinkages(lams: Sequence[float]) -> None:

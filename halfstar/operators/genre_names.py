@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import genre_names
-from halfstar.operators.effects import DEFAULT_SHRINKAGE, GENRE, fit
+from halfstar.operators.effects import GENRE, EffectsModel
 from halfstar.scale.frames import small_frame
 from halfstar.scale.scratch import SizedTable, materialize
 from halfstar.scale.skew import lookup
@@ -21,21 +21,22 @@ MAX_DIRECT_NAMES = 256
 ITERATIVE_PRECISION = 1e-8
 
 
-def single_genre_effects(
-    rows: DataFrame, lam: float = DEFAULT_SHRINKAGE, max_direct_names: int = MAX_DIRECT_NAMES
-) -> DataFrame:
-    """`(genre, n, b_genre)` for each name, where `n` counts the rows that have it."""
+def single_genre_effects(model: EffectsModel) -> DataFrame:
+    """`(genre, n, b_genre)` for each name, in place of the model's own genre effect.
+
+    `n` counts the rows that have the name, and the penalty is the model's shrinkage.
+    """
+    lam = model.lam
     if not lam > 0:
         raise ValueError(f"names that go together need a positive shrinkage, not {lam}")
-    combinations = fit(rows, lam).table(GENRE)
     residual = F.col("b_genre") * (F.col("n") + lam)
-    members = combinations.select(
+    members = model.table(GENRE).select(
         "genres", "n", residual.alias("residual"), genre_names().alias("names")
     ).withColumn("genre", F.explode("names"))
     names = materialize(
         members.groupBy("genre").agg(F.sum("n").alias("n"), F.sum("residual").alias("residual"))
     )
-    solve = _solve_directly if 0 < names.n_rows <= max_direct_names else _solve_iteratively
+    solve = _solve_directly if 0 < names.n_rows <= MAX_DIRECT_NAMES else _solve_iteratively
     return solve(members, names, lam)
 
 

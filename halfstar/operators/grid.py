@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.effects import MOVIE, Member, check_shrinkages, fit_family
 from halfstar.scale.frames import named, side_by_side, total, union_all
-from halfstar.scale.skew import KeyGroups
+from halfstar.scale.skew import KeyGroups, lookup
 
 # The name under which the training rows' own scores are returned.
 TRAIN = "train"
@@ -71,22 +71,27 @@ def score_grid(
     scored: Mapping[str, DataFrame],
     grid: Sequence[GridPoint],
     *,
+    movies: DataFrame | None = None,
     score_train: bool = False,
 ) -> dict[str, Curve]:
     """Fit on `train` alone at every grid point, and return each `scored` set's curve.
 
     A plain number is one shrinkage for all three effects. With `score_train`, the fitted rows are
-    scored as well, under the name `TRAIN`. Only one score per set and point is collected.
+    scored as well, under the name `TRAIN`. If the catalog `movies` is given, all rows take their
+    genres from it. Only one score per set and point is collected.
     """
     if TRAIN in scored:
         raise ValueError(f"the name {TRAIN!r} is reserved for the training rows")
     parts = {TRAIN: train, **scored}
+    columns = ["user_id", "movie_id", "rating"] + (["genres"] if movies is None else [])
     rows = union_all(
-        part.select("user_id", "movie_id", "genres", "rating", F.lit(number).alias("part"))
+        part.select(*columns, F.lit(number).alias("part"))
         for number, part in enumerate(parts.values())
     )
-    plain = fit_family(train, [0.0], [MOVIE])
-    by_user = KeyGroups.of(rows, "user_id").transform(plain.attach)
+    fit_movies = partial(fit_family, train, [0.0], [MOVIE], movies=movies)
+    find_hot_users = partial(KeyGroups.of, rows, "user_id")
+    plain, by_user = side_by_side(train.sparkSession, [fit_movies, find_hot_users])
+    by_user = by_user.transform(lookup, plain.listings, "movie_id")
     by_user = by_user.transform(_terms, plain.members[0], F.col("part"))
     curves = dict(zip(parts, _curves(by_user, len(parts), grid, score_train), strict=True))
     return curves if score_train else {name: curves[name] for name in scored}

@@ -1,4 +1,8 @@
-"""Choosing the shrinkage, and studies of how the error depends on it and on the training data."""
+"""Choosing the shrinkage, and studies of how the error depends on it and on the training data.
+
+All rows are usable ratings with their `genres`; where the catalog `movies` is passed, it supplies
+the genres instead.
+"""
 
 from collections.abc import Sequence
 from itertools import product
@@ -22,9 +26,15 @@ FOLDS = 5
 LEARNING_PERCENTS = (25, 50, 75, 90, 100)
 
 
-def sweep(train: DataFrame, tuning: DataFrame, grid: Sequence[float] = SHRINKAGE_GRID) -> Curve:
+def sweep(
+    train: DataFrame,
+    tuning: DataFrame,
+    grid: Sequence[float] = SHRINKAGE_GRID,
+    *,
+    movies: DataFrame | None = None,
+) -> Curve:
     """The score on `tuning` of the model fitted on `train`, for each shrinkage."""
-    return score_grid(train, {"tuning": tuning}, grid)["tuning"]
+    return score_grid(train, {"tuning": tuning}, grid, movies=movies)["tuning"]
 
 
 def best_shrinkage(curve: Curve) -> float:
@@ -55,9 +65,11 @@ def validation_report(
     tuning: DataFrame,
     holdout: DataFrame,
     grid: Sequence[float] = SHRINKAGE_GRID,
+    *,
+    movies: DataFrame | None = None,
 ) -> DataFrame:
     """The hold-out scores of the `plain` model and of the `final` one, tuned on `tuning` alone."""
-    curves = score_grid(train, {"tuning": tuning, "holdout": holdout}, [0.0, *grid])
+    curves = score_grid(train, {"tuning": tuning, "holdout": holdout}, [0.0, *grid], movies=movies)
     best = best_shrinkage({lam: curves["tuning"][lam] for lam in grid})
     scores = curves["holdout"]
     return small_frame(
@@ -71,11 +83,15 @@ def validation_report(
 
 
 def per_effect_search(
-    train: DataFrame, tuning: DataFrame, values: Sequence[float] = COARSE_GRID
+    train: DataFrame,
+    tuning: DataFrame,
+    values: Sequence[float] = COARSE_GRID,
+    *,
+    movies: DataFrame | None = None,
 ) -> DataFrame:
     """The `rmse` on `tuning` for every choice of one of `values` for each of the three effects."""
     grid = [Shrinkage(*lams) for lams in product(map(float, values), repeat=3)]
-    curve = score_grid(train, {"tuning": tuning}, grid)["tuning"]
+    curve = score_grid(train, {"tuning": tuning}, grid, movies=movies)["tuning"]
     return small_frame(
         train.sparkSession,
         [(*shrinkage, score.rmse) for shrinkage, score in curve.items()],
@@ -84,10 +100,14 @@ def per_effect_search(
 
 
 def overfitting_gap(
-    train: DataFrame, tuning: DataFrame, grid: Sequence[float] = SHRINKAGE_GRID
+    train: DataFrame,
+    tuning: DataFrame,
+    grid: Sequence[float] = SHRINKAGE_GRID,
+    *,
+    movies: DataFrame | None = None,
 ) -> DataFrame:
     """For each `lam`, the RMSE on the fitted rows and on unseen ones, and the `gap` between."""
-    curves = score_grid(train, {"tuning": tuning}, grid, score_train=True)
+    curves = score_grid(train, {"tuning": tuning}, grid, movies=movies, score_train=True)
     errors = small_frame(
         train.sparkSession,
         [(float(lam), curves[TRAIN][lam].rmse, curves["tuning"][lam].rmse) for lam in grid],
@@ -97,9 +117,10 @@ def overfitting_gap(
 
 
 def with_chance(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add `chance`: a repeatable uniform number below 1, independent even between exact copies."""
-    identified = identify(rows).df
-    return identified.select(*rows.columns, uniform(ROW_ID, F.lit(seed)).alias("chance"))
+    """The model's columns with `chance`: a repeatable uniform number, independent among copies."""
+    columns = ["user_id", "movie_id", "rating", "genres"]
+    identified = identify(rows.select(columns)).df
+    return identified.select(*columns, uniform(ROW_ID, F.lit(seed)).alias("chance"))
 
 
 def cross_validate(

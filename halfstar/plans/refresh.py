@@ -30,14 +30,14 @@ def refresh_model(
     and that on `history` alone to `<output>/history_model`. Returns their scores as `after` and
     `before`. The feed may come at once, in pieces or twice; a run with no news refits nothing.
     """
-    spark, catalog = history.sparkSession, GenreCatalog(movies)
+    spark = history.sparkSession
     events = VersionedFolder(spark, f"{output}/events")
     _store_new_events(feed, events)
 
     def stored_model(name: str, made_from: list[str], parts: list[DataFrame]) -> EffectsModel:
         def compute() -> Content:
             rows = union_all(part.select("user_id", "movie_id", "rating") for part in parts)
-            return as_content(fit(catalog.model_rows(rows), lam))
+            return as_content(fit(usable(rows), lam, movies=movies))
 
         folder = VersionedFolder(spark, f"{output}/{name}")
         return as_model(folder.reuse_or_publish({"lam": lam, "events": made_from}, compute))
@@ -51,7 +51,7 @@ def refresh_model(
             partial(stored_model, "model", additions, everything),
         ],
     )
-    scored = catalog.model_rows(holdout)
+    scored = GenreCatalog(movies).model_rows(holdout)
     return union_all(
         evaluation.accuracy(model, scored).select(
             F.lit(name).alias("model"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators import diagnostics, evaluation
+from halfstar.operators.catalog import GenreCatalog, usable
 from halfstar.operators.effects import GENRE, fit
 from halfstar.operators.grid import score_grid
 from halfstar.operators.tuning import SHRINKAGE_GRID, best_shrinkage, tuning_curve
@@ -13,25 +14,30 @@ from halfstar.sources.versions import Content, VersionedFolder
 
 
 def report_figures(
-    train: DataFrame, tuning: DataFrame, holdout: DataFrame, output: str
+    ratings: DataFrame, movies: DataFrame, tuning: DataFrame, holdout: DataFrame, output: str
 ) -> DataFrame:
     """Publish `figures`, `genre_histogram`, `effect_spread` and `tuning_curve`; return the first.
 
     `figures` is one row. On `tuning` it has the RMSE with two and with three plain effects, the
     gain between them, and the RMSE at the best shrinkage; on `holdout`, the RMSE of the plain and
-    of the final model. All three inputs are usable ratings with their `genres`.
+    of the final model. All models are fitted on `ratings`.
     """
-    spark = train.sparkSession
+    spark = ratings.sparkSession
     with scratch_scope(spark):
-        published = VersionedFolder(spark, output).publish(_report(train, tuning, holdout))
-    return published.read("figures")
+        report = _report(usable(ratings), movies, usable(tuning), usable(holdout))
+        return VersionedFolder(spark, output).publish(report).read("figures")
 
 
-def _report(train: DataFrame, tuning: DataFrame, holdout: DataFrame) -> Content:
+def _report(train: DataFrame, movies: DataFrame, tuning: DataFrame, holdout: DataFrame) -> Content:
     spark = train.sparkSession
     scored = {"tuning": tuning, "holdout": holdout}
-    plain, curves = side_by_side(
-        spark, [lambda: fit(train), lambda: score_grid(train, scored, SHRINKAGE_GRID)]
+    plain, curves, tuning_rows = side_by_side(
+        spark,
+        [
+            lambda: fit(train, movies=movies),
+            lambda: score_grid(train, scored, SHRINKAGE_GRID, movies=movies),
+            lambda: GenreCatalog(movies).with_genres(tuning),
+        ],
     )
     on_tuning, on_holdout = curves["tuning"], curves["holdout"]
     best = best_shrinkage(on_tuning)
@@ -48,7 +54,7 @@ def _report(train: DataFrame, tuning: DataFrame, holdout: DataFrame) -> Content:
         "rmse_final": F.lit(on_holdout[best].rmse).cast("double"),
     }
     tables = {
-        "figures": evaluation.gain_of_last_effect(plain, tuning).select(named(figures)),
+        "figures": evaluation.gain_of_last_effect(plain, tuning_rows).select(named(figures)),
         "genre_histogram": diagnostics.histogram(plain),
         "effect_spread": diagnostics.spread(plain),
         "tuning_curve": tuning_curve(spark, on_tuning),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from halfstar.operators.catalog import GenreCatalog
+from halfstar.operators.catalog import GenreCatalog, usable
 from halfstar.operators.diagnostics import list_parameters
 from halfstar.operators.effects import fit
 from halfstar.operators.tuning import best_shrinkage, sweep
@@ -11,14 +11,17 @@ from halfstar.sources.models import as_model, load_model, save_model
 from halfstar.sources.versions import Content, VersionedFolder
 
 
-def save_tuned_model(train: DataFrame, tuning: DataFrame, model_folder: str) -> DataFrame:
-    """Fit on `train` at the shrinkage that does best on `tuning`, and store the model.
+def save_tuned_model(
+    ratings: DataFrame, movies: DataFrame, tuning: DataFrame, model_folder: str
+) -> DataFrame:
+    """Fit on `ratings` at the shrinkage that does best on `tuning`, and store the model.
 
     Returns the model's parameters as they are read back from the folder.
     """
-    spark = train.sparkSession
+    spark, train = ratings.sparkSession, usable(ratings)
     with scratch_scope(spark):
-        stored = save_model(spark, fit(train, best_shrinkage(sweep(train, tuning))), model_folder)
+        lam = best_shrinkage(sweep(train, usable(tuning), movies=movies))
+        stored = save_model(spark, fit(train, lam, movies=movies), model_folder)
     return list_parameters(as_model(stored))
 
 

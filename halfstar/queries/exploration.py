@@ -11,13 +11,13 @@ from halfstar.queries.sql_parts import TRAIN
 
 def _catalogued_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
-    return explore.catalogued_counts(data.read("ratings"), data.read("movies"))
+    return explore.catalogued_counts(data.read("ratings"), data.movies)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of rows and columns of the enriched ratings, and the rating's type."""
     data = Inputs(spark, data_dir)
-    return explore.table_shape(data.read("ratings"), data.read("movies"))
+    return explore.table_shape(data.read("ratings"), data.movies)
 
 
 TABLE_SHAPE_SQL = f"""
@@ -28,7 +28,7 @@ TABLE_SHAPE_SQL = f"""
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of the enriched ratings, their numbers of movies and users, and the mean rating."""
     data = Inputs(spark, data_dir)
-    return explore.profile(data.read("ratings"), data.read("movies"))
+    return explore.profile(data.read("ratings"), data.movies)
 
 
 DATASET_PROFILE_SQL = f"""
@@ -114,7 +114,7 @@ GENRE_RATING_COUNTS_SQL = f"""
 def genre_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genres strings that become the model's categories, with their ratings and movies."""
     data = Inputs(spark, data_dir)
-    return explore.genre_combinations(explore.catalogued_counts(data.usable(), data.read("movies")))
+    return explore.genre_combinations(explore.catalogued_counts(data.train, data.movies))
 
 
 GENRE_COMBINATIONS_SQL = f"""
@@ -158,7 +158,7 @@ def most_rated_movie_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every enriched rating of the movie that has the most of them."""
     data = Inputs(spark, data_dir)
     wanted = explore.is_most_rated(_catalogued_counts(spark, data_dir))
-    return enrich(data.read("ratings").where(wanted), data.read("movies").where(wanted))
+    return enrich(data.read("ratings").where(wanted), data.movies.where(wanted))
 
 
 MOST_RATED_MOVIE_ROWS_SQL = f"""
@@ -173,7 +173,7 @@ MOST_RATED_MOVIE_ROWS_SQL = f"""
 def approx_distinct_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated users and movies of each genres string and of all ratings."""
     data = Inputs(spark, data_dir)
-    return sketches.distinct_audience(data.catalog.with_genres(data.read("ratings")))
+    return sketches.distinct_audience(data.with_genres("ratings"))
 
 
 def approx_popular_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,9 +183,9 @@ def approx_popular_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def well_supported_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and movies that have at least five partners which do too."""
-    return graph.supported_core(Inputs(spark, data_dir).usable())
+    return graph.supported_core(Inputs(spark, data_dir).train)
 
 
 def connected_rating_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of users and movies that share no rating; effects compare only within one."""
-    return graph.connected_groups(Inputs(spark, data_dir).usable())
+    return graph.connected_groups(Inputs(spark, data_dir).train)

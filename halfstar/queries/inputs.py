@@ -5,32 +5,37 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from halfstar.operators.catalog import GenreCatalog, usable
+from halfstar.operators.effects import EffectsModel, fit
 from halfstar.sources.tables import DataFolder
 
 
 class Inputs(DataFolder):
-    """Models are fitted on `ratings`, tuned on `tuning_ratings` and judged on `holdout_ratings`."""
-
-    def usable(self, table: str = "ratings") -> DataFrame:
-        return usable(self.read(table))
+    """Models are fitted on `train`, tuned on `tuning` and judged on `holdout`: the usable rows."""
 
     @cached_property
-    def catalog(self) -> GenreCatalog:
-        return GenreCatalog(self.read("movies"))
+    def train(self) -> DataFrame:
+        return usable(self.read("ratings"))
 
     @cached_property
-    def train(self) -> DataFrame:
-        """The usable ratings with their genres and without `ts`, which no standard effect uses."""
-        return self.catalog.model_rows(self.read("ratings").drop("ts"))
+    def tuning(self) -> DataFrame:
+        return usable(self.read("tuning_ratings"))
 
     @cached_property
-    def dated_train(self) -> DataFrame:
-        return self.catalog.model_rows(self.read("ratings"))
+    def holdout(self) -> DataFrame:
+        return usable(self.read("holdout_ratings"))
 
     @cached_property
-    def tuning(self) -> DataFrame:
-        return self.catalog.model_rows(self.read("tuning_ratings"))
+    def movies(self) -> DataFrame:
+        return self.read("movies")
 
     @cached_property
-    def holdout(self) -> DataFrame:
-        return self.catalog.model_rows(self.read("holdout_ratings"))
+    def catalog(self) -> GenreCatalog:
+        return GenreCatalog(self.movies)
+
+    def with_genres(self, table: str) -> DataFrame:
+        """The usable rows of a rating table with their genres."""
+        return self.catalog.with_genres(self.read(table))
+
+    def model(self, lam: float = 0.0) -> EffectsModel:
+        """The movie, user and genre effects of `train`."""
+        return fit(self.train, lam, movies=self.movies)

@@ -24,7 +24,8 @@ from halfstar.scale.scratch import scratch_path
 def model_report_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number that the model report quotes, in one row."""
     data = Inputs(spark, data_dir)
-    return report_figures(data.train, data.tuning, data.holdout, scratch_path(spark, "report"))
+    tables = data.read_each("ratings", "movies", "tuning_ratings", "holdout_ratings")
+    return report_figures(*tables, scratch_path(spark, "report"))
 
 
 MODEL_REPORT_FIGURES_SQL = f"""
@@ -41,8 +42,8 @@ MODEL_REPORT_FIGURES_SQL = f"""
 
 def save_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the model at the best shrinkage and return its parameters as read back."""
-    data = Inputs(spark, data_dir)
-    return save_tuned_model(data.train, data.tuning, scratch_path(spark, "model"))
+    tables = Inputs(spark, data_dir).read_each("ratings", "movies", "tuning_ratings")
+    return save_tuned_model(*tables, scratch_path(spark, "model"))
 
 
 SAVE_FINAL_MODEL_SQL = f"""
@@ -62,9 +63,9 @@ SAVE_FINAL_MODEL_SQL = f"""
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the tuned model, then predict the hold-out ratings from that folder alone."""
     data, model_folder = Inputs(spark, data_dir), scratch_path(spark, "model")
-    save_tuned_model(data.train, data.tuning, model_folder)
+    save_tuned_model(*data.read_each("ratings", "movies", "tuning_ratings"), model_folder)
     output = scratch_path(spark, "predictions")
-    return score_ratings(model_folder, data.read("movies"), data.read("holdout_ratings"), output)
+    return score_ratings(model_folder, data.movies, data.read("holdout_ratings"), output)
 
 
 SCORE_WITH_SAVED_MODEL_SQL = f"""
@@ -77,7 +78,7 @@ SCORE_WITH_SAVED_MODEL_SQL = f"""
 def refresh_model_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out scores of the model before and after the feed joins the training data."""
     data = Inputs(spark, data_dir)
-    tables = map(data.read, ("ratings", "movies", "rating_feed", "holdout_ratings"))
+    tables = data.read_each("ratings", "movies", "rating_feed", "holdout_ratings")
     return refresh_model(*tables, scratch_path(spark, "refresh"))
 
 

@@ -40,7 +40,7 @@ REJECTED_RATING_LINES_SQL = f"""
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with its movie's title and genres, which are null if it is not catalogued."""
     data = Inputs(spark, data_dir)
-    return enrich(data.read("ratings"), data.read("movies"))
+    return enrich(data.read("ratings"), data.movies)
 
 
 ENRICH_RATINGS_SQL = "SELECT r.*, title, genres FROM ratings r LEFT JOIN movies USING (movie_id)"
@@ -49,7 +49,7 @@ ENRICH_RATINGS_SQL = "SELECT r.*, title, genres FROM ratings r LEFT JOIN movies
 def input_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the ratings and the catalog break the model's assumptions."""
     data = Inputs(spark, data_dir)
-    return audit_inputs(data.read("ratings"), data.read("movies"))
+    return audit_inputs(data.read("ratings"), data.movies)
 
 
 INPUT_QUALITY_AUDIT_SQL = """

@@ -15,17 +15,17 @@ _FLAGGED_HOLDOUT = """(
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable ratings, with exactly a tenth of each rating stratum marked as held out."""
-    return splits.stratified_split(Inputs(spark, data_dir).usable())
+    return splits.stratified_split(Inputs(spark, data_dir).train)
 
 
 def covered_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable ratings as `dev` and a `validation` set whose users and movies `dev` all has."""
-    return splits.covered_holdout(Inputs(spark, data_dir).usable())
+    return splits.covered_holdout(Inputs(spark, data_dir).train)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable ratings as `train`, `test` and `validation`: about 81, 9 and 10 percent."""
-    return splits.train_test_split(Inputs(spark, data_dir).usable())
+    return splits.train_test_split(Inputs(spark, data_dir).train)
 
 
 def keep_known_entities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.operators.effects import DEFAULT_SHRINKAGE, fit
+from halfstar.operators.effects import DEFAULT_SHRINKAGE
 from halfstar.queries.inputs import Inputs
 from halfstar.queries.sql_parts import (
     DISTINCT_EVENTS,
@@ -98,8 +98,8 @@ STREAM_UPSERT_LATEST_RATINGS_SQL = f"""
 def stream_score_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed event as the history's model predicts it at the default shrinkage."""
     data = Inputs(spark, data_dir)
-    model = fit(data.train, DEFAULT_SHRINKAGE)
-    return _caught_up(FeedScorer(model, data.read("movies"), scratch_path(spark, "scored")), data)
+    model = data.model(DEFAULT_SHRINKAGE)
+    return _caught_up(FeedScorer(model, data.movies, scratch_path(spark, "scored")), data)
 
 
 STREAM_SCORE_RATINGS_SQL = f"""
@@ -112,8 +112,8 @@ STREAM_SCORE_RATINGS_SQL = f"""
 def stream_daily_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """That model's error and fallbacks on the feed, by the day of arrival."""
     data = Inputs(spark, data_dir)
-    model = fit(data.train, DEFAULT_SHRINKAGE)
-    job = DailyErrorMonitor(model, data.read("movies"), scratch_path(spark, "daily-error"))
+    model = data.model(DEFAULT_SHRINKAGE)
+    job = DailyErrorMonitor(model, data.movies, scratch_path(spark, "daily-error"))
     return _caught_up(job, data)
 
 

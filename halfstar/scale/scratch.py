@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
-    DataType,
     MapType,
     NumericType,
     StringType,
+    StructField,
     StructType,
 )
 
-from halfstar.scale.frames import named, total
+from halfstar.scale.frames import named
 from halfstar.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -127,18 +127,20 @@ def _sized(df: DataFrame, n_rows: int, n_bytes: int, **totals: Any) -> SizedTabl
 
 
 def _size(df: DataFrame) -> list[Column]:
-    row_bytes = sum((_bytes(df[each.name], each.dataType) for each in df.schema), ROW_BYTES)
-    return named({"n_rows": F.count("*"), "n_bytes": total(F.lit(row_bytes))})
+    fixed = ROW_BYTES + FIELD_BYTES * len(df.columns)
+    variable = filter(None, map(_variable_bytes, df.schema))
+    n_bytes = " + ".join([f"count(*) * {fixed}", *(f"coalesce(sum({it}), 0)" for it in variable)])
+    return [F.expr("count(*) AS n_rows"), F.expr(f"{n_bytes} AS n_bytes")]
 
 
-def _bytes(value: Column, kind: DataType) -> Column | int:
-    match kind:
+def _variable_bytes(column: StructField) -> str | None:
+    """SQL for what a value takes beyond its field; generous for nested values."""
+    name = "`" + column.name.replace("`", "``") + "`"
+    match column.dataType:
         case StringType() | BinaryType():
-            content = F.octet_length(value)
+            return f"octet_length({name})"
         case ArrayType(elementType=NumericType()):
-            content = F.array_size(value) * FIELD_BYTES
+            return f"array_size({name}) * {FIELD_BYTES}L"
         case ArrayType() | MapType() | StructType():
-            content = F.octet_length(F.to_json(value)) * FIELD_BYTES
-        case _:
-            return FIELD_BYTES
-    return FIELD_BYTES + F.coalesce(content, F.lit(0))
+            return f"octet_length(to_json({name})) * {FIELD_BYTES}L"
+    return None

@@ -31,3 +31,6 @@ class DataFolder:
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+
+    def read_each(self, *tables: str) -> list[DataFrame]:
+        return [self.read(table) for table in tables]

@@ -82,8 +82,9 @@ def test_single_genre_effects_are_a_ridge_regression(spark, odd_dir):
     assert_same_rows(fitting.single_genre_effects(spark, odd_dir), _single_genre_effects(TRAIN))
 
 
-def test_too_many_genre_names_are_solved_for_without_a_matrix(spark):
-    found = genre_names.single_genre_effects(model_frame(spark, TRAIN), max_direct_names=2)
+def test_too_many_genre_names_are_solved_for_without_a_matrix(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(genre_names, "MAX_DIRECT_NAMES", 2)
+    found = fitting.single_genre_effects(spark, odd_dir)
     assert_same_rows(found, _single_genre_effects(TRAIN), tolerance=1e-8)
 
 

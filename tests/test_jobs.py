@@ -155,7 +155,7 @@ def test_training_resumes_and_can_be_recomputed_from_its_splits(
 
 def test_the_report_stores_its_charts(spark, odd_dir, output):
     data = Inputs(spark, odd_dir)
-    report_figures(data.train, data.tuning, data.holdout, output)
+    report_figures(data.train, data.movies, data.tuning, data.holdout, output)
     stored = VersionedFolder(spark, output).latest()
     assert_matches_sql(stored.read("genre_histogram"), odd_dir, fitting.EFFECT_HISTOGRAM_SQL)
     assert_matches_sql(stored.read("effect_spread"), odd_dir, fitting.EFFECT_SPREAD_SQL)

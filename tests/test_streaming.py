@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from halfstar.operators.effects import fit
 from halfstar.queries import streams
 from halfstar.queries.inputs import Inputs
 from halfstar.scale.frames import small_frame
@@ -37,7 +36,7 @@ STATEMENTS = {
 @pytest.fixture(scope="module")
 def new_job(spark, odd_dir):
     data = Inputs(spark, odd_dir)
-    model = fit(data.train, 5)
+    model = data.model(5)
 
     def create(kind, folder):
         if kind is DailyRatingCounts:
