@@ -7,7 +7,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 
 from halfstar.functions.ratings import is_finite
-from halfstar.operators.effects import STANDARD_EFFECTS, Effect, EffectsModel, fit
+from halfstar.operators.effects import fit
+from halfstar.operators.model import STANDARD_EFFECTS, Effect, EffectsModel
 
 
 class _AdditiveEffectsParams(HasInputCols, HasLabelCol, HasPredictionCol, HasRegParam):

@@ -1,4 +1,4 @@
-"""The additive model: `rating = mu + movie effect + user effect + genre effect`.
+"""Fitting the additive model.
 
 Effects are fitted in one pass, each on what the earlier ones leave unexplained. The effect of a
 key with `n` rows is their total residual divided by `n + lam`, so the shrinkage `lam` pulls
@@ -6,8 +6,8 @@ effects that rest on few ratings towards zero, and `lam = 0` gives plain means.
 """
 
 import math
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import replace
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,16 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import month_of_epoch
 from halfstar.operators.catalog import with_listings
+from halfstar.operators.model import (
+    GENRE,
+    MONTH,
+    MOVIE,
+    STANDARD_EFFECTS,
+    Effect,
+    EffectsModel,
+    Member,
+    ModelFamily,
+)
 from halfstar.scale.frames import named, total
 from halfstar.scale.scratch import SizedTable, materialize
 from halfstar.scale.skew import lookup
@@ -22,76 +32,6 @@ from halfstar.scale.skew import lookup
 DEFAULT_SHRINKAGE = 5.0
 
 
-@dataclass(frozen=True)
-class Effect:
-    """One term of the model: a value for each distinct `key`, null too if it is `nullable`."""
-
-    name: str
-    key: str
-    nullable: bool = False
-
-    @property
-    def column(self) -> str:
-        return f"b_{self.name}"
-
-    @property
-    def count_column(self) -> str:
-        return f"n_{self.name}"
-
-
-MOVIE = Effect("movie", "movie_id")
-USER = Effect("user", "user_id")
-# The whole genres string is one category; it is never split, sorted or normalised.
-GENRE = Effect("genre", "genres", nullable=True)
-MONTH = Effect("month", "month_start", nullable=True)
-STANDARD_EFFECTS = (MOVIE, USER, GENRE)
-
-
-@dataclass(frozen=True)
-class EffectsModel:
-    """A fitted model. Each table is `(key, n, b_<name>)`; `mu` is None if nothing was fitted."""
-
-    mu: float | None
-    lam: float
-    n_train: int
-    tables: dict[Effect, SizedTable]
-
-    @property
-    def mean(self) -> Column:
-        return F.lit(self.mu).cast("double")
-
-    def table(self, effect: Effect) -> DataFrame:
-        return self.tables[effect].df
-
-    def attach(self, rows: DataFrame, *, counts: bool = False) -> DataFrame:
-        """Add each effect's `b_<name>`, and on request its `n_<name>`; null for an unseen key."""
-        tables = {}
-        for effect, table in self.tables.items():
-            extra = [F.col("n").alias(effect.count_column)] if counts else []
-            tables[effect] = table.select(effect.key, effect.column, *extra)
-        return _look_up_effects(rows, tables)
-
-    def estimate(self, effects: Iterable[Effect] | None = None) -> Column:
-        """On attached rows: `mu` plus the effects (all by default); null if one is missing."""
-        chosen = self.tables if effects is None else effects
-        return sum((F.col(effect.column) for effect in chosen), self.mean)
-
-    def prediction(self, effects: Iterable[Effect] | None = None) -> Column:
-        """The `estimate`, neither rounded nor clipped, or `mu` alone where there is none."""
-        return F.coalesce(self.estimate(effects), self.mean)
-
-    def error(self, effects: Iterable[Effect] | None = None) -> Column:
-        return F.col("rating") - self.prediction(effects)
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `prediction` and `fallback`, which is true where the prediction is `mu` alone."""
-        return self.attach(rows).select(
-            *rows.columns,
-            self.prediction().alias("prediction"),
-            self.estimate().isNull().alias("fallback"),
-        )
-
-
 def global_mean(rows: DataFrame, label: str = "rating") -> DataFrame:
     """One row: the number `n` of labels and their mean `mu`."""
     return rows.agg(F.count(label).alias("n"), F.avg(label).alias("mu"))
@@ -102,64 +42,6 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn(MONTH.key, month_of_epoch("ts"))
 
 
-@dataclass(frozen=True)
-class Member:
-    """One model of a `ModelFamily`, and where its values stand in the family's columns."""
-
-    number: int
-    lam: float
-    mu: float | None
-    n_train: int
-    effects: tuple[Effect, ...]
-
-    @property
-    def mean(self) -> Column:
-        return F.lit(self.mu).cast("double")
-
-    def column(self, effect: Effect) -> str:
-        return f"{effect.column}_{self.number}"
-
-    def count_column(self, effect: Effect) -> str:
-        return f"{effect.count_column}_{self.number}"
-
-    def estimate(self) -> Column:
-        """On rows that the family has attached: `mu` plus all effects; null if one is missing."""
-        return sum((F.col(self.column(effect)) for effect in self.effects), self.mean)
-
-
-@dataclass(frozen=True)
-class ModelFamily:
-    """Models that were fitted together. They share one table, and so one join, per effect.
-
-    `listings` is the first effect's table with the `genres` of each catalog row, if the family was
-    fitted with a catalog, so that a single join gives ratings both; else it is just that table.
-    """
-
-    members: list[Member]
-    tables: dict[Effect, SizedTable]
-    listings: SizedTable
-
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add every member's effects and counts."""
-        return _look_up_effects(rows, self.tables)
-
-    def model(self, number: int) -> EffectsModel:
-        """One member as a model of its own."""
-        member, tables = self.members[number], {}
-        for effect, table in self.tables.items():
-            n, value = F.col(member.count_column(effect)), F.col(member.column(effect))
-            own = named({"n": n, effect.column: value})
-            tables[effect] = table.where(n > 0).select(effect.key, *own)
-        return EffectsModel(member.mu, member.lam, member.n_train, tables)
-
-
-def _look_up_effects(rows: DataFrame, tables: dict[Effect, SizedTable]) -> DataFrame:
-    attached = rows
-    for effect, table in tables.items():
-        attached = lookup(attached, table, effect.key, match_nulls=effect.nullable, keys_from=rows)
-    return attached
-
-
 def shrunken(residual: Column, n: Column, lam: float) -> Column:
     """The effect of `n` rows with this total residual; null if there are none."""
     return residual / F.when(n > 0, n + lam)
@@ -200,30 +82,24 @@ def fit_family(
         raise ValueError("the catalog can supply the genres only if the movie effect comes first")
     value = F.col(label).cast("double")
     labels = [F.when(subset, value) for subset in subsets] if subsets else [value] * len(lams)
-    started = _fit_first(rows, tuple(effects), lams, labels, movies)
-    members, tables, latest = started.members, dict(started.tables), started.listings
+    family = _fit_first(rows, tuple(effects), lams, labels, movies)
 
-    keys = [effect.key for effect in effects]
-    own_keys = [key for key in keys if movies is None or key != GENRE.key]
-    left = {member: f"_left{member.number}" for member in members}
-    centred = {name: labels[it.number] - it.mean for it, name in left.items()}
-    residuals = rows.select(*own_keys, *named(centred))
+    keys = [effect.key for effect in effects if movies is None or effect != GENRE]
+    centred = {_residual(it): labels[it.number] - it.mean for it in family.members}
+    residuals, latest = rows.select(*keys, *named(centred)), family.listings
     for done, effect in pairwise(effects):
-        keys.remove(done.key)
-        values = latest.derive(latest.df.drop(*(it.count_column(done) for it in members)))
-        joined = lookup(residuals, values, done.key, match_nulls=done.nullable)
-        reduced = {name: F.col(name) - F.col(it.column(done)) for it, name in left.items()}
-        residuals = joined.select(*keys, *named(reduced))
-        if len(keys) > 1 and not values.is_small:
+        residuals = _take_out(residuals, done, latest, family.members)
+        if effect != effects[-1] and not latest.is_small:
             # Several effects are still to come, and none of them should repeat that shuffle.
             residuals = materialize(residuals).df
+        latest = _fit_next(residuals, effect, family.members)
+        family = replace(family, tables=family.tables | {effect: latest})
+    return family
 
-        fitted = {}
-        for it, name in left.items():
-            n = fitted[it.count_column(effect)] = F.count(name)
-            fitted[it.column(effect)] = shrunken(F.sum(name), n, it.lam)
-        latest = tables[effect] = materialize(residuals.groupBy(effect.key).agg(*named(fitted)))
-    return replace(started, tables=tables)
+
+def check_shrinkages(lams: Sequence[float]) -> None:
+    if not lams or not all(0 <= lam < math.inf for lam in lams):
+        raise ValueError(f"expected one or more finite shrinkages of at least 0, not {lams}")
 
 
 def _fit_first(
@@ -261,6 +137,24 @@ def _fit_first(
     return ModelFamily(members, {first: table}, listings=stored.select(*columns, "genres"))
 
 
-def check_shrinkages(lams: Sequence[float]) -> None:
-    if not lams or not all(0 <= lam < math.inf for lam in lams):
-        raise ValueError(f"expected one or more finite shrinkages of at least 0, not {lams}")
+def _residual(member: Member) -> str:
+    return f"_residual{member.number}"
+
+
+def _take_out(
+    residuals: DataFrame, effect: Effect, table: SizedTable, members: Sequence[Member]
+) -> DataFrame:
+    """Subtract a fitted effect from each member's residual, and drop its key."""
+    values = table.derive(table.df.drop(*(it.count_column(effect) for it in members)))
+    reduced = {_residual(it): F.col(_residual(it)) - F.col(it.column(effect)) for it in members}
+    joined = lookup(residuals, values, effect.key, match_nulls=effect.nullable)
+    return joined.withColumns(reduced).drop(effect.key, *(it.column(effect) for it in members))
+
+
+def _fit_next(residuals: DataFrame, effect: Effect, members: Sequence[Member]) -> SizedTable:
+    columns = {}
+    for member in members:
+        n, left = F.count(_residual(member)), F.sum(_residual(member))
+        columns[member.count_column(effect)] = n
+        columns[member.column(effect)] = shrunken(left, n, member.lam)
+    return materialize(residuals.groupBy(effect.key).agg(*named(columns)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.chance import uniform, unit_poisson
 from halfstar.functions.errors import SUMMATION_NOISE, percent_gain, rmse
-from halfstar.operators.effects import MOVIE, USER, Effect, EffectsModel, ModelFamily
+from halfstar.operators.model import MOVIE, USER, Effect, EffectsModel, ModelFamily
 from halfstar.scale.frames import named, shuffle_partitions, stacked
 from halfstar.scale.identity import ROW_ID, identify
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import genre_names
-from halfstar.operators.effects import GENRE, EffectsModel
+from halfstar.operators.model import GENRE, EffectsModel
 from halfstar.scale.frames import small_frame
 from halfstar.scale.scratch import SizedTable, materialize
 from halfstar.scale.skew import lookup

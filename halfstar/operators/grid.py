@@ -1,6 +1,6 @@
 """Fitting and scoring the movie, user and genre model at many shrinkages at once.
 
-A whole grid costs about what one model does, because no effect table is built per shrinkage:
+A whole grid shuffles no more than one model does, because no table is built per shrinkage:
 
 1. A movie's count and total do not depend on the shrinkage, so they are joined to the rows once.
 2. Training and scored rows are grouped by user together. A user's effects, one for each
@@ -19,7 +19,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.effects import MOVIE, Member, check_shrinkages, fit_family
+from halfstar.operators.effects import check_shrinkages, fit_family
+from halfstar.operators.model import MOVIE, Member
 from halfstar.scale.frames import named, side_by_side, total, union_all
 from halfstar.scale.skew import KeyGroups, lookup
 
@@ -185,7 +186,10 @@ def _error_moments(by_user: KeyGroups, slots: Sequence[_Slot], score_train: bool
 
 
 def _scores(moments: DataFrame, slots: Sequence[_Slot], points: Sequence[Shrinkage]) -> DataFrame:
-    """`(part, point, n, n_missing, squared_error)`, where `point` is an index into `points`."""
+    """`(part, point, n, n_missing, squared_error)`, where `point` is an index into `points`.
+
+    The sum of `(error - b_genre)^2` is expanded, and each power's row adds its own terms.
+    """
     is_square = F.col("power") == 2
     of_train = F.when((F.col("part") == 0) & ~is_square, F.struct("n", "sums"))
     fitted = F.first(of_train, ignorenulls=True).over(Window.partitionBy("genres"))

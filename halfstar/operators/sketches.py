@@ -12,8 +12,10 @@ from halfstar.scale.frames import total
 DISTINCT_SKETCH_BITS = 14
 ERROR_PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 # A quantile's rank is off by at most the number of rows divided by this.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_500
 POPULAR_SHARE = 0.002
+# The scan's sketches are first merged into this many, so that no task has to merge them all.
+MERGE_GROUPS = 512
 
 
 def distinct_audience(rows: DataFrame) -> DataFrame:
@@ -66,9 +68,11 @@ def popular_movies(ratings: DataFrame, share: float = POPULAR_SHARE) -> DataFram
     # A frequent-items sketch with m counters is off by at most 3.5 / m of the rows.
     counters = math.ceil(4 * 3.5 / share)
     most_listed = math.ceil(2 / share)
-    sketch = F.call_function("approx_top_k", "movie_id", F.lit(most_listed), F.lit(counters))
-    summary = ratings.where(F.isnotnull("movie_id")).agg(
-        sketch.alias("frequent"), F.count("*").alias("n_total")
+    groups = ratings.where(F.isnotnull("movie_id")).groupBy(F.spark_partition_id() % MERGE_GROUPS)
+    sketches = groups.agg(
+        F.expr(f"approx_top_k_accumulate(movie_id, {counters}) AS sketch"), F.count("*").alias("n")
     )
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_listed})"
+    summary = sketches.agg(F.expr(frequent).alias("frequent"), F.sum("n").alias("n_total"))
     estimates = summary.select(F.inline("frequent").alias("movie_id", "n"), "n_total")
     return estimates.where(F.col("n") >= 0.75 * share * F.col("n_total"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from halfstar.operators import evaluation
 from halfstar.operators.catalog import GenreCatalog, usable
-from halfstar.operators.effects import DEFAULT_SHRINKAGE, EffectsModel, fit
+from halfstar.operators.effects import DEFAULT_SHRINKAGE, fit
+from halfstar.operators.model import EffectsModel
 from halfstar.scale.frames import side_by_side, union_all
 from halfstar.scale.scratch import materialize, scratch_scope
 from halfstar.sources.models import as_content, as_model
@@ -25,10 +26,12 @@ def refresh_model(
 ) -> DataFrame:
     """Add the feed's new events to the training data, refit, and compare on `holdout`.
 
-    The training data is `history`, which is never copied and must not change between runs, plus
-    the events stored under `<output>/events`. The model on all of it goes to `<output>/model`,
-    and that on `history` alone to `<output>/history_model`. Returns their scores as `after` and
-    `before`. The feed may come at once, in pieces or twice; a run with no news refits nothing.
+    The training data is `history`, which is never copied, plus the events stored under
+    `<output>/events`. The model on all of it goes to `<output>/model`, and that on `history` alone
+    to `<output>/history_model`. Returns their scores as `after` and `before`.
+
+    The feed may come at once, in pieces or twice. A run without new events refits nothing, so
+    another history or catalog calls for another `output`.
     """
     spark = history.sparkSession
     events = VersionedFolder(spark, f"{output}/events")

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from halfstar.operators import diagnostics, evaluation
 from halfstar.operators.catalog import GenreCatalog, usable
-from halfstar.operators.effects import GENRE, fit
+from halfstar.operators.effects import fit
 from halfstar.operators.grid import score_grid
+from halfstar.operators.model import GENRE
 from halfstar.operators.tuning import SHRINKAGE_GRID, best_shrinkage, tuning_curve
 from halfstar.scale.frames import named, side_by_side
 from halfstar.scale.scratch import scratch_scope

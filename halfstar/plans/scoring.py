@@ -28,6 +28,7 @@ def save_tuned_model(
 def score_ratings(model_folder: str, movies: DataFrame, rows: DataFrame, output: str) -> DataFrame:
     """Predict the usable `rows` with the stored model; publish and return the `predictions`."""
     spark = rows.sparkSession
-    predictions = load_model(spark, model_folder).predict(GenreCatalog(movies).with_genres(rows))
-    published = VersionedFolder(spark, output).publish(Content({"predictions": predictions}))
+    with scratch_scope(spark):
+        predictions = load_model(spark, model_folder).predict(GenreCatalog(movies).model_rows(rows))
+        published = VersionedFolder(spark, output).publish(Content({"predictions": predictions}))
     return published.read("predictions")

@@ -173,7 +173,7 @@ MOST_RATED_MOVIE_ROWS_SQL = f"""
 def approx_distinct_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated users and movies of each genres string and of all ratings."""
     data = Inputs(spark, data_dir)
-    return sketches.distinct_audience(data.with_genres("ratings"))
+    return sketches.distinct_audience(data.catalog.with_genres(data.train))
 
 
 def approx_popular_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from halfstar.operators.catalog import GenreCatalog, usable
-from halfstar.operators.effects import EffectsModel, fit
+from halfstar.operators.effects import fit
+from halfstar.operators.model import EffectsModel
 from halfstar.sources.tables import DataFolder
 
 
@@ -32,9 +33,9 @@ class Inputs(DataFolder):
     def catalog(self) -> GenreCatalog:
         return GenreCatalog(self.movies)
 
-    def with_genres(self, table: str) -> DataFrame:
-        """The usable rows of a rating table with their genres."""
-        return self.catalog.with_genres(self.read(table))
+    def model_rows(self, table: str) -> DataFrame:
+        """The usable rows of a rating table with their genres, fit to be read several times."""
+        return self.catalog.model_rows(self.read(table))
 
     def model(self, lam: float = 0.0) -> EffectsModel:
         """The movie, user and genre effects of `train`."""

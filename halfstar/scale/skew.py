@@ -38,19 +38,17 @@ def key_load(rows: DataFrame, key: str) -> KeyLoad:
     There are at most twice as many of them as there are partitions. They are estimated from a
     sample, which only chooses each row's route: every row is processed, whichever it takes.
     """
-    most = 2 * shuffle_partitions(rows.sparkSession)
+    most, least = 2 * shuffle_partitions(rows.sparkSession), MIN_HOT_ROWS * PROBED_SHARE
     counts = rows.select(key).sample(PROBED_SHARE, seed=0).rollup(key)
     counts = counts.agg(F.count("*").alias("_count"), F.grouping(key).alias("_is_total"))
-    largest = counts.orderBy(F.desc("_is_total"), F.desc("_count")).take(most + 1)
-    if not largest:
-        return KeyLoad(0, (), 1)
-    overall, *values = largest
-    limit = max(overall["_count"] / most, MIN_HOT_ROWS * PROBED_SHARE)
-    return KeyLoad(
-        estimated_rows=overall["_count"] / PROBED_SHARE,
-        hot_values=tuple(value[key] for value in values if value["_count"] > limit),
-        pieces=math.ceil(values[0]["_count"] / limit),
-    )
+    notable = counts.where(f"_is_total = 1 OR _count > {least}")
+    largest = notable.orderBy(F.desc("_is_total"), F.desc("_count")).take(most + 1)
+
+    n_probed = largest[0]["_count"] if largest else 0
+    limit = max(n_probed / most, least)
+    hot = {value: count for value, count, _ in largest[1:] if count > limit}
+    pieces = math.ceil(max(hot.values(), default=limit) / limit)
+    return KeyLoad(n_probed / PROBED_SHARE, tuple(hot), pieces)
 
 
 def lookup(

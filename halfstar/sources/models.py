@@ -8,7 +8,7 @@ from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
-from halfstar.operators.effects import Effect, EffectsModel
+from halfstar.operators.model import Effect, EffectsModel
 from halfstar.scale.scratch import SizedTable
 from halfstar.sources.versions import Content, Version, VersionedFolder
 

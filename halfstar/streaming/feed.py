@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from halfstar.functions.ratings import is_usable
+from halfstar.scale.scratch import scratch_scope
 from halfstar.sources import files
 from halfstar.sources.tables import FEED_SCHEMA
 from halfstar.streaming.running import RunningTable
@@ -109,7 +110,8 @@ class FeedJob(ABC):
             # Reading the batch in full is what records its events, so a replay must do it too.
             events.count()
             if not self._table.has(batch_id):
-                self._table.add(batch_id, self.changes(events))
+                with scratch_scope(events.sparkSession):
+                    self._table.add(batch_id, self.changes(events))
         finally:
             events.unpersist()
 

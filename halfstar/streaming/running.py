@@ -18,6 +18,7 @@ class RunningTable:
     as sums and maxima do; without it, rows are only appended. A batch writes no more than its own
     rows, and every `batches_per_snapshot` batches the merged table is stored afresh. Naming the
     `keys` of a large table, which must not be null, spares its unchanged rows the merge's shuffle.
+    Versions numbered below the latest snapshot are never read again and may be retired.
     """
 
     def __init__(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import day_of_timestamp
 from halfstar.operators.catalog import GenreCatalog
-from halfstar.operators.effects import EffectsModel
+from halfstar.operators.model import EffectsModel
 from halfstar.streaming.feed import FeedJob
 from halfstar.streaming.running import RunningTable
 
@@ -24,7 +24,7 @@ class FeedScorer(FeedJob):
         self._model, self._catalog = model, GenreCatalog(movies)
 
     def changes(self, events: DataFrame) -> DataFrame:
-        return self._model.predict(self._catalog.with_genres(events))
+        return self._model.predict(self._catalog.model_rows(events))
 
 
 class DailyErrorMonitor(FeedJob):
@@ -38,7 +38,7 @@ class DailyErrorMonitor(FeedJob):
         self._model, self._catalog = model, GenreCatalog(movies)
 
     def changes(self, events: DataFrame) -> DataFrame:
-        errors = self._model.predict(self._catalog.with_genres(events)).select(
+        errors = self._model.predict(self._catalog.model_rows(events)).select(
             day_of_timestamp("received_at").alias("received_day"),
             F.lit(1).alias("n"),
             F.col("fallback").cast("int").alias("n_missing"),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.errors import percent_gain
 from halfstar.ml import AdditiveEffects
 from halfstar.operators import diagnostics, evaluation
-from halfstar.operators.effects import GENRE, MOVIE, USER, fit, fit_family
+from halfstar.operators.effects import fit, fit_family
+from halfstar.operators.model import GENRE, MOVIE, USER
 from halfstar.sources.models import load_model, save_model
 from tests import brute_force
 from tests.helpers import assert_same_rows, model_frame, rows_of

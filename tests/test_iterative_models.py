@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from halfstar.operators import backfitting, factors, genre_names
-from halfstar.operators.effects import GENRE, MOVIE, USER
+from halfstar.operators.model import GENRE, MOVIE, USER
 from halfstar.queries import fitting, prediction, shrinkage
 from tests import brute_force, odd_site
 from tests.brute_force import KEYS, TRAIN, TUNING, Model, ModelRow
