@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.chance import uniform, unit_poisson
 from halfstar.functions.errors import SUMMATION_NOISE, percent_gain, rmse
 from halfstar.operators.model import MOVIE, USER, Effect, EffectsModel, ModelFamily
-from halfstar.scale.frames import named, shuffle_partitions, stacked
+from halfstar.scale.frames import named, partitions_for, stacked
 from halfstar.scale.identity import ROW_ID, identify
 
 BOOTSTRAP_RESAMPLES = 200
@@ -119,8 +119,8 @@ def bootstrap_interval(
     """
     identified = identify(rows)
     squared = model.attach(identified.df).select(ROW_ID, F.pow(model.error(), 2).alias("squared"))
-    # Each of these narrow rows is about to cause much work, so file sizes are no guide to tasks.
-    squared = squared.repartition(shuffle_partitions(rows.sparkSession), ROW_ID)
+    n_draws = identified.n_rows * resamples
+    squared = squared.repartition(partitions_for(rows.sparkSession, n_draws), ROW_ID)
     # Number 0 stands for the rows as they are.
     drawn = squared.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
     drawn = drawn.withColumn("chance", uniform(ROW_ID, "resample", F.lit(seed)))

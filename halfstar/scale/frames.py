@@ -1,5 +1,6 @@
-"""Small helpers for putting DataFrames together."""
+"""Small helpers for building DataFrames and for spreading their work."""
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -14,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_PARALLEL_ACTIONS = 5
+MIN_ROWS_PER_TASK = 20_000
+USUAL_ROWS_PER_TASK = 1_000_000
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -60,3 +63,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts out with in this session."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(spark: SparkSession, n_rows: float) -> int:
+    """How many partitions to give rows whose cost is in their number rather than in their bytes.
+
+    Enough to use every core and to keep tasks short, but no tiny ones and no more than the
+    session's shuffles have.
+    """
+    for_all_cores = min(spark.sparkContext.defaultParallelism, n_rows / MIN_ROWS_PER_TASK)
+    wanted = math.ceil(max(2, for_all_cores, n_rows / USUAL_ROWS_PER_TASK))
+    return min(wanted, shuffle_partitions(spark))

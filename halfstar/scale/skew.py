@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.scale.frames import named, shuffle_partitions, union_all
+from halfstar.scale.frames import named, partitions_for, shuffle_partitions, union_all
 from halfstar.scale.scratch import SizedTable, measure
 
 # A key with fewer rows than this never burdens a task, whatever its share.
@@ -149,7 +149,8 @@ class KeyGroups:
         return attached.unionByName(self.hot.join(F.broadcast(of_hot_keys), self.key))
 
     def _together(self) -> DataFrame:
-        return self.ordinary.repartition(self.key)
+        partitions = partitions_for(self.ordinary.sparkSession, self.load.estimated_rows)
+        return self.ordinary.repartition(partitions, self.key)
 
     def _sorted(self) -> DataFrame:
         """Left to a window, the shuffle and the sort would come after the aggregates' inputs."""
