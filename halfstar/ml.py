@@ -3,12 +3,22 @@
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasPredictionCol, HasRegParam
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
 from pyspark.sql import DataFrame
 
 from halfstar.functions.ratings import is_finite
 from halfstar.operators.effects import fit
 from halfstar.operators.model import STANDARD_EFFECTS, Effect, EffectsModel
+from halfstar.sources.models import load_model, save_model
 
 
 class _AdditiveEffectsParams(HasInputCols, HasLabelCol, HasPredictionCol, HasRegParam):
@@ -18,8 +28,8 @@ class _AdditiveEffectsParams(HasInputCols, HasLabelCol, HasPredictionCol, HasReg
         self._setDefault(inputCols=keys, labelCol="rating", regParam=0.0)
 
 
-class AdditiveEffectsModel(Model, _AdditiveEffectsParams):
-    """Adds the prediction column. `fitted` holds the effects, and is what `save_model` stores."""
+class AdditiveEffectsModel(Model, _AdditiveEffectsParams, MLReadable, MLWritable):
+    """Adds the prediction column; `fitted` holds the mean and the effect tables."""
 
     def __init__(self, fitted: EffectsModel) -> None:
         super().__init__()
@@ -29,6 +39,27 @@ class AdditiveEffectsModel(Model, _AdditiveEffectsParams):
         prediction = self.fitted.prediction().alias(self.getPredictionCol())
         return self.fitted.attach(dataset).select(*dataset.columns, prediction)
 
+    def write(self) -> MLWriter:
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _ModelReader()
+
+
+class _ModelWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        save_model(self.sparkSession, self.instance.fitted, f"{path}/effects")
+
+
+class _ModelReader(MLReader):
+    def load(self, path: str) -> AdditiveEffectsModel:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        model = AdditiveEffectsModel(load_model(self.sparkSession, f"{path}/effects"))
+        DefaultParamsReader.getAndSetParams(model._resetUid(metadata["uid"]), metadata)
+        return model
+
 
 class AdditiveEffects(
     Estimator, _AdditiveEffectsParams, DefaultParamsReadable, DefaultParamsWritable

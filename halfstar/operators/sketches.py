@@ -73,6 +73,8 @@ def popular_movies(ratings: DataFrame, share: float = POPULAR_SHARE) -> DataFram
         F.expr(f"approx_top_k_accumulate(movie_id, {counters}) AS sketch"), F.count("*").alias("n")
     )
     frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_listed})"
-    summary = sketches.agg(F.expr(frequent).alias("frequent"), F.sum("n").alias("n_total"))
+    # Spark cannot combine no sketches at all, and with a grouping key it does not try to.
+    everything = sketches.groupBy(F.lit("all"))
+    summary = everything.agg(F.expr(frequent).alias("frequent"), F.sum("n").alias("n_total"))
     estimates = summary.select(F.inline("frequent").alias("movie_id", "n"), "n_total")
     return estimates.where(F.col("n") >= 0.75 * share * F.col("n_total"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.operators import explore
 from halfstar.operators.splits import DEFAULT_SEED
 from halfstar.plans.prepare import prepare_dataset
+from halfstar.scale.scratch import scratch_scope
 from halfstar.sources.versions import Content, VersionedFolder
 
 
@@ -18,6 +19,11 @@ def explore_dataset(
     development set (`n_dev`), which shows that holding rows out has not changed the picture.
     """
     rated = prepare_dataset(spark, ratings_path, movies_path, output, seed)
+    with scratch_scope(spark):
+        return VersionedFolder(spark, f"{output}/answers").publish(_answers(rated)).read("measures")
+
+
+def _answers(rated: DataFrame) -> Content:
     dev = rated.where(F.col("split") == "dev").drop("drawn", "split")
     overall = explore.headline_counts(rated).withColumnRenamed("n", "n_all")
     of_dev = explore.headline_counts(dev).withColumnRenamed("n", "n_dev")
@@ -28,4 +34,4 @@ def explore_dataset(
         "rating_distribution": explore.rating_distribution(dev),
         "top_rating_values": explore.top_rating_values(dev),
     }
-    return VersionedFolder(spark, f"{output}/answers").publish(Content(answers)).read("measures")
+    return Content(answers)

@@ -7,6 +7,7 @@ import pytest
 
 from halfstar.queries.index import analyses
 from halfstar.scale.frames import side_by_side
+from tests import odd_site
 from tests.helpers import assert_matches_sql
 
 ANALYSES = analyses()
@@ -40,3 +41,15 @@ def test_analysis_matches_its_sql(spark, sample_dir, odd_dir, name):
 @pytest.mark.parametrize("name", JOIN_HEAVY)
 def test_salted_joins_give_the_same_answer(spark, odd_dir, at_scale, name):
     assert_matches_sql(ANALYSES[name](spark, odd_dir), odd_dir, STATEMENTS[name])
+
+
+def test_every_analysis_copes_with_empty_tables(spark, tmp_path):
+    data_dir = odd_site.write(dict.fromkeys(odd_site.TABLES, []), tmp_path)
+
+    def check(name):
+        for row in ANALYSES[name](spark, data_dir).collect():
+            values = row.asDict()
+            assert values.get("n", 0) == 0 and values.get("rmse") is None, name
+            assert "user_id" not in values and "movie_id" not in values, name
+
+    side_by_side(spark, [partial(check, name) for name in ANALYSES])

@@ -1,7 +1,7 @@
 """The additive model on an example that was worked out by hand in fractions."""
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
@@ -10,6 +10,7 @@ from halfstar.ml import AdditiveEffects
 from halfstar.operators import diagnostics, evaluation
 from halfstar.operators.effects import fit, fit_family
 from halfstar.operators.model import GENRE, MOVIE, USER
+from halfstar.queries.inputs import Inputs
 from halfstar.sources.models import load_model, save_model
 from tests import brute_force
 from tests.helpers import assert_same_rows, model_frame, rows_of
@@ -75,6 +76,16 @@ def test_models_on_subsets_know_only_their_own_rows(spark, either_route):
         assert_same_rows(model.predict(model_frame(spark, brute_force.TUNING)), expected)
 
 
+def test_a_catalog_passed_to_the_fit_counts_like_one_joined_beforehand(spark, odd_dir):
+    data = Inputs(spark, odd_dir)
+    joined = fit(data.model_rows("ratings"), 2)
+    passed = fit(data.train, 2, movies=data.movies)
+    parameters = diagnostics.list_parameters
+    assert_same_rows(parameters(passed), rows_of(parameters(joined)))
+    with pytest.raises(ValueError, match="comes first"):
+        fit(data.train, effects=[USER, MOVIE, GENRE], movies=data.movies)
+
+
 @pytest.mark.parametrize("lam", [-1, float("nan"), float("inf")])
 def test_impossible_shrinkages_are_refused(spark, lam):
     with pytest.raises(ValueError, match="shrinkage"):
@@ -110,11 +121,12 @@ def test_a_stored_model_predicts_the_same_and_is_replaced_as_a_whole(spark, mode
         assert sorted(loaded.predict(test).collect()) == sorted(model.predict(test).collect())
 
 
-def test_the_estimator_works_in_a_pipeline_on_other_column_names(spark):
+def test_the_estimator_works_in_a_saved_pipeline_on_other_column_names(spark, tmp_path):
     names = ("reader", "book", "shelf", "stars")
     train, test = _frame(spark, TRAIN).toDF(*names), _frame(spark, TEST).toDF(*names)
     stage = AdditiveEffects(inputCols=["book", "reader", "shelf"], labelCol="stars")
-    predicted = Pipeline(stages=[stage]).fit(train, {stage.regParam: 1.0}).transform(test)
+    Pipeline(stages=[stage]).fit(train, {stage.regParam: 1.0}).save(str(tmp_path / "stages"))
+    predicted = PipelineModel.load(str(tmp_path / "stages")).transform(test)
     assert predicted.columns == [*names, "prediction"]
     rmse = RegressionEvaluator(labelCol="stars").evaluate(predicted)
     assert rmse == pytest.approx(WORKED_OUT[1]["rmse"])

@@ -105,6 +105,7 @@ def test_effects_are_current_before_and_after_each_batch(spark, new_job, inbox,
             counted.append(n_new)
             _deliver(tmp_path, part)
             (inbox / f"{part}.parquet").hardlink_to(tmp_path / f"{part}.parquet")
+            # The first wait may end on a listing that was taken before the file arrived.
             query.processAllAvailable()
             query.processAllAvailable()
     finally:
