@@ -97,8 +97,8 @@ class _Draw:
 
 def _draw(rows: IdentifiedRows, share: float, seed: int, label: str, purpose: str) -> _Draw:
     """Draw `share` of each stratum. Draws for different purposes are independent."""
-    above = ((F.col(label) > bound).cast("int") for bound in stratum_breaks(rows.df, label))
-    stratum = sum(above, F.lit(0))
+    breaks = stratum_breaks(rows.df, label)
+    stratum = sum(((F.col(label) > bound).cast("int") for bound in breaks), F.lit(0))
     own_ticket = ticket(ROW_ID, F.lit(seed).cast("bigint"), F.lit(purpose))
 
     # Tickets are uniform, so the highest winning one lies close to `share` of their range.
@@ -111,10 +111,9 @@ def _draw(rows: IdentifiedRows, share: float, seed: int, label: str, purpose: st
         likely=(max(low, 0), min(high, TICKETS - 1)),
         group=stratum,
     )
-    highest = F.lit(-1)
-    for number, by_rank in winning.items():
-        highest = F.when(stratum == number, max(by_rank.values())).otherwise(highest)
-    return _Draw(stratum, own_ticket <= highest)
+    # A stratum between two interpolated quartiles may be empty; nothing wins in it.
+    highest = (max(winning.get(it, {}).values(), default=-1) for it in range(len(breaks) + 1))
+    return _Draw(stratum, own_ticket <= F.array(*map(F.lit, highest))[stratum])
 
 
 def _cover(

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.scale.frames import shuffle_partitions
+from halfstar.scale.frames import shuffle_partitions, total
 from halfstar.scale.scratch import materialize
 
 ROW_ID = "_row_id"
-MIN_COPIES_PER_TASK = 10_000
+# A row with more copies than this is stored once, and written out in slices when it is read.
+MAX_COPIES_AT_ONCE = 10_000
 
 
 @dataclass(frozen=True)
@@ -28,26 +29,27 @@ def identify(rows: DataFrame) -> IdentifiedRows:
     independently. Copies are counted before the shuffle and written out again afterwards, those
     of a very frequent row by many tasks.
     """
-    columns = rows.columns
-    # The hash function skips nulls, so it is also told where they are.
-    digest = F.xxhash64(*columns, *map(F.isnull, columns))
-    counted = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    distinct = materialize(
-        counted.withColumn(ROW_ID, digest), n=F.sum("_copies"), most=F.max("_copies")
-    )
-    copies, one = F.col("_copies"), F.lit(1)
+    columns, copies, one = rows.columns, F.col("_copies"), F.lit(1)
 
-    def expand(groups: DataFrame, first: Column, last: Column) -> DataFrame:
+    def written_out(groups: DataFrame, first: Column, last: Column) -> DataFrame:
+        # The hash function skips nulls, so it is also told where they are.
+        row_id = F.xxhash64(*columns, *map(F.isnull, columns), "_copy").alias(ROW_ID)
         numbered = groups.withColumn("_copy", F.explode(F.sequence(first, last)))
-        return numbered.select(*columns, F.xxhash64(ROW_ID, "_copy").alias(ROW_ID))
+        return numbered.select(*columns, row_id, copies)
 
-    most = distinct.totals["most"] or 0
-    step = max(MIN_COPIES_PER_TASK, math.isqrt(most))
-    identified = expand(distinct.df.where(copies <= step), one, copies)
-    if most > step:
+    is_huge = copies > MAX_COPIES_AT_ONCE
+    counted = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    stored = materialize(
+        written_out(counted, one, F.when(is_huge, one).otherwise(copies)),
+        n=total(F.when(is_huge, copies).otherwise(one)),
+        most=F.max(F.when(is_huge, copies)),
+    )
+    identified = stored.df
+    if most := stored.totals["most"]:
+        step = math.isqrt(most)
         first = F.explode(F.sequence(one, copies, F.lit(step)))
-        slices = distinct.df.where(copies > step).withColumn("_first", first)
+        slices = stored.df.where(is_huge).withColumn("_first", first)
         slices = slices.repartition(shuffle_partitions(rows.sparkSession), ROW_ID, "_first")
-        last = F.least(F.col("_first") + (step - 1), copies)
-        identified = identified.unionByName(expand(slices, F.col("_first"), last))
-    return IdentifiedRows(identified, distinct.totals["n"] or 0)
+        huge = written_out(slices, F.col("_first"), F.least(F.col("_first") + (step - 1), copies))
+        identified = stored.df.where(~is_huge).unionByName(huge)
+    return IdentifiedRows(identified.drop("_copies"), stored.totals["n"])
