@@ -5,31 +5,26 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import ENTITY_KEYS
 from halfstar.scale.frames import union_all
-from halfstar.scale.scratch import materialize
+from halfstar.scale.scratch import SizedTable, materialize
 from halfstar.scale.skew import lookup
 
 
-def per_entity(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    """`(kind, entity_id, *aggregates)` for every user and every movie among the rows."""
-    return union_all(
-        rows.groupBy(F.lit(kind).alias("kind"), F.col(key).alias("entity_id")).agg(*aggregates)
-        for kind, key in ENTITY_KEYS.items()
-    )
-
+def unknown_entities(rows: DataFrame, in_pool: Column) -> SizedTable:
+    """`(kind, entity_id)` of the users and movies that have no row for which `in_pool` holds.
 
-def flag_unknown(candidates: DataFrame, pool: DataFrame) -> DataFrame:
-    """Add `unknown_user` and `unknown_movie`: whether the id is null or absent from `pool`.
-
-    The candidates are joined to the unknown ids, which are far fewer than the known ones.
+    They are far fewer than the known ones, and so the cheaper side to look up.
     """
-    keys = list(ENTITY_KEYS.values())
-    sightings = union_all(
-        rows.select(*keys, F.lit(in_pool).alias("in_pool"))
-        for rows, in_pool in ((pool, True), (candidates, False))
+    entities = union_all(
+        rows.groupBy(F.col(key).alias("entity_id"))
+        .agg(F.bool_or(in_pool).alias("is_known"))
+        .withColumn("kind", F.lit(kind))
+        for kind, key in ENTITY_KEYS.items()
     )
-    entities = per_entity(sightings, F.bool_or("in_pool").alias("in_pool"))
-    unknown = materialize(entities.where(~F.col("in_pool")).drop("in_pool"))
+    return materialize(entities.where(~F.col("is_known")).select("kind", "entity_id"))
 
+
+def flag_unknown(candidates: DataFrame, unknown: SizedTable) -> DataFrame:
+    """Add `unknown_user` and `unknown_movie`: whether the id is null or in `unknown_entities`."""
     flagged = candidates
     for kind, key in ENTITY_KEYS.items():
         flag = f"unknown_{kind}"
@@ -47,14 +42,22 @@ def is_unknown() -> Column:
 
 def keep_known(candidates: DataFrame, pool: DataFrame) -> DataFrame:
     """The candidates whose user and movie both occur in `pool`, not necessarily on one row."""
-    return flag_unknown(candidates, pool).where(~is_unknown()).select(candidates.columns)
+    return _flagged(candidates, pool).where(~is_unknown()).select(candidates.columns)
 
 
 def removed(candidates: DataFrame, pool: DataFrame) -> DataFrame:
     """The candidates that `keep_known` drops, with the flags that say why."""
-    return flag_unknown(candidates, pool).where(is_unknown())
+    return _flagged(candidates, pool).where(is_unknown())
 
 
 def append_removed(candidates: DataFrame, pool: DataFrame) -> DataFrame:
     """The pool with the dropped candidates given back to it; repeats stay."""
     return pool.unionByName(removed(candidates, pool).select(pool.columns))
+
+
+def _flagged(candidates: DataFrame, pool: DataFrame) -> DataFrame:
+    both = union_all(
+        rows.select(*ENTITY_KEYS.values(), F.lit(in_pool).alias("in_pool"))
+        for rows, in_pool in ((pool, True), (candidates, False))
+    )
+    return flag_unknown(candidates, unknown_entities(both, F.col("in_pool")))

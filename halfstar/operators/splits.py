@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.chance import TICKETS, ticket
-from halfstar.operators.coverage import flag_unknown, is_unknown
+from halfstar.operators.coverage import flag_unknown, is_unknown, unknown_entities
 from halfstar.scale.identity import ROW_ID, IdentifiedRows, identify
 from halfstar.scale.ordering import order_statistics
 from halfstar.scale.scratch import materialize
@@ -125,7 +125,8 @@ def _cover(
     drawn = _draw(identified, share, seed, label, "held out").drawn
     pool = identified.df.where(~drawn).withColumn("drawn", F.lit(False))
     candidates = identified.df.where(drawn).withColumn("drawn", F.lit(True))
-    flagged = materialize(flag_unknown(candidates, pool), kept=F.count_if(~is_unknown()))
+    unknown = unknown_entities(identified.df, ~drawn)
+    flagged = materialize(flag_unknown(candidates, unknown), kept=F.count_if(~is_unknown()))
 
     dev = pool.unionByName(flagged.df.where(is_unknown()).select(pool.columns))
     validation = flagged.df.where(~is_unknown()).select(pool.columns)

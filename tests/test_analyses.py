@@ -1,6 +1,7 @@
 """Each ready-made analysis against the SQL statement beside it."""
 
 import inspect
+import re
 from functools import partial
 
 import pytest
@@ -17,6 +18,12 @@ STATEMENTS = {
     if (statement := getattr(inspect.getmodule(analysis), f"{name.upper()}_SQL", None))
 }
 
+# Joins without a key, Python on the executors, and windows that gather all rows in one task.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow"
+    r"|Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition"
+)
+
 # Between them, these use every kind of lookup that the others do.
 JOIN_HEAVY = [
     "enrich_ratings",
@@ -43,7 +50,24 @@ def test_salted_joins_give_the_same_answer(spark, odd_dir, at_scale, name):
     assert_matches_sql(ANALYSES[name](spark, odd_dir), odd_dir, STATEMENTS[name])
 
 
-def test_every_analysis_copes_with_empty_tables(spark, tmp_path):
+@pytest.fixture
+def plans(spark, monkeypatch) -> list[str]:
+    """Records the physical plan of every result that is collected or written to scratch."""
+    recorded, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def run(df, *args):
+            recorded.append(df._jdf.queryExecution().executedPlan().toString())
+            return action(df, *args)
+
+        return run
+
+    for name in ("collect", "observe", "toArrow"):
+        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
+    return recorded
+
+
+def test_every_analysis_has_a_scalable_plan_and_copes_with_empty_tables(spark, tmp_path, plans):
     data_dir = odd_site.write(dict.fromkeys(odd_site.TABLES, []), tmp_path)
 
     def check(name):
@@ -53,3 +77,12 @@ def test_every_analysis_copes_with_empty_tables(spark, tmp_path):
             assert "user_id" not in values and "movie_id" not in values, name
 
     side_by_side(spark, [partial(check, name) for name in ANALYSES])
+    assert len(plans) > len(ANALYSES)
+    assert not [plan for plan in plans if UNSCALABLE.search(plan)]
+
+
+def test_unscalable_plans_would_be_noticed(spark, plans):
+    rows = spark.range(20)
+    rows.crossJoin(rows).collect()
+    rows.selectExpr("rank() OVER (ORDER BY id)").collect()
+    assert [bool(UNSCALABLE.search(plan)) for plan in plans] == [True, True]

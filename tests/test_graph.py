@@ -41,6 +41,22 @@ def test_weakness_spreads_along_a_chain(spark, either_route):
     assert_same_rows(graph.supported_core(_frame(spark, pairs), 2), expected)
 
 
+def test_an_iteration_survives_losing_its_cache_and_its_shuffles(spark, sample_dir, monkeypatch):
+    store, context = graph.materialize, spark.sparkContext._jsc
+
+    def store_then_lose_the_executor(df):
+        table = store(df)
+        blocks = context.sc().env().blockManager()
+        context.sc().env().mapOutputTracker().removeOutputsOnExecutor(blocks.executorId())
+        for cached in list(context.getPersistentRDDs()):
+            blocks.master().removeRdd(cached, True)
+        return table
+
+    monkeypatch.setattr(graph, "materialize", store_then_lose_the_executor)
+    expected = brute_force.supported_core(_pairs_in(spark, sample_dir), 5)
+    assert_same_rows(exploration.well_supported_core(spark, sample_dir), expected)
+
+
 def test_the_core_may_be_empty(spark):
     pairs = list(product(range(5), range(5)))[1:]
     assert graph.supported_core(_frame(spark, pairs)).count() == 0
