@@ -91,7 +91,7 @@ def save_model(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("--model", "--movies", "--ratings", "--output")
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
-    """predict a table of ratings with the stored model"""
+    """predict a table of users and movies, rated or not, with the stored model"""
     return score_ratings(args.model, _movies(spark, args), _ratings(spark, args), args.output)
 
 

@@ -46,8 +46,8 @@ class GenreCatalog:
         self._genres = measure(movies.select("movie_id", "genres"))
 
     def with_genres(self, ratings: DataFrame) -> DataFrame:
-        """The usable ratings with their `genres`."""
-        return lookup(usable(ratings), self._genres, "movie_id")
+        """The ratings with their `genres`."""
+        return lookup(ratings, self._genres, "movie_id")
 
     def model_rows(self, ratings: DataFrame) -> DataFrame:
         """The same for reading several times: a join that takes a shuffle is done only once."""

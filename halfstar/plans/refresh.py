@@ -54,7 +54,7 @@ def refresh_model(
             partial(stored_model, "model", additions, everything),
         ],
     )
-    scored = GenreCatalog(movies).model_rows(holdout)
+    scored = GenreCatalog(movies).model_rows(usable(holdout))
     return union_all(
         evaluation.accuracy(model, scored).select(
             F.lit(name).alias("model"),

@@ -26,7 +26,10 @@ def save_tuned_model(
 
 
 def score_ratings(model_folder: str, movies: DataFrame, rows: DataFrame, output: str) -> DataFrame:
-    """Predict the usable `rows` with the stored model; publish and return the `predictions`."""
+    """Predict `rows` with the stored model; publish and return the table `predictions`.
+
+    The rows need a `user_id` and a `movie_id`, but no rating.
+    """
     spark = rows.sparkSession
     with scratch_scope(spark):
         predictions = load_model(spark, model_folder).predict(GenreCatalog(movies).model_rows(rows))

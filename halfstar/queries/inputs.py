@@ -35,7 +35,7 @@ class Inputs(DataFolder):
 
     def model_rows(self, table: str) -> DataFrame:
         """The usable rows of a rating table with their genres, fit to be read several times."""
-        return self.catalog.model_rows(self.read(table))
+        return self.catalog.model_rows(usable(self.read(table)))
 
     def model(self, lam: float = 0.0) -> EffectsModel:
         """The movie, user and genre effects of `train`."""

@@ -65,7 +65,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     data, model_folder = Inputs(spark, data_dir), scratch_path(spark, "model")
     save_tuned_model(*data.read_each("ratings", "movies", "tuning_ratings"), model_folder)
     output = scratch_path(spark, "predictions")
-    return score_ratings(model_folder, data.movies, data.read("holdout_ratings"), output)
+    return score_ratings(model_folder, data.movies, data.holdout, output)
 
 
 SCORE_WITH_SAVED_MODEL_SQL = f"""
