@@ -5,6 +5,7 @@ with the same genres string have the same names, so the regression runs on one r
 """
 
 import math
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import genre_names
 from halfstar.operators.model import GENRE, EffectsModel
-from halfstar.scale.frames import small_frame
+from halfstar.scale.frames import small_frame, total
 from halfstar.scale.scratch import SizedTable, materialize
 from halfstar.scale.skew import lookup
 
@@ -40,6 +41,21 @@ def single_genre_effects(model: EffectsModel) -> DataFrame:
     return solve(members, names, lam)
 
 
+def with_single_genres(model: EffectsModel, movies: DataFrame) -> EffectsModel:
+    """The model with a genre effect for every genres value of the catalog, fitted or not.
+
+    A value's effect is the sum of its names' `single_genre_effects`; an unseen name adds nothing.
+    """
+    names = materialize(single_genre_effects(model).drop("n"))
+    uncatalogued = small_frame(movies.sparkSession, [(None,)], "genres STRING")
+    listed = movies.select("genres").unionByName(uncatalogued).withColumn("n", F.lit(0))
+    values = listed.unionByName(model.table(GENRE).drop("b_genre"))
+    values = values.groupBy("genres").agg(F.sum("n").alias("n"))
+    parts = lookup(values.withColumn("genre", F.explode_outer(genre_names())), names, "genre")
+    summed = parts.groupBy("genres", "n").agg(total("b_genre").alias("b_genre"))
+    return replace(model, tables=model.tables | {GENRE: materialize(summed)})
+
+
 def _solve_directly(members: DataFrame, names: SizedTable, lam: float) -> DataFrame:
     """Sum up each name's row of the normal equations in Spark, then solve the small system."""
     genres, counts, residuals = zip(*names.df.collect(), strict=True)

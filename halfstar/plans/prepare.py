@@ -50,12 +50,12 @@ def store_splits(
         tables = {name: labelled.where(F.col("split") == name) for name in names}
         return Content(tables | {REJECTED: rejected_lines(lines)})
 
-    inputs = [_fingerprint(spark, path) for path in (ratings_path, movies_path)]
-    return folder.reuse_or_publish({"inputs": inputs, "seed": seed}, compute)
+    paths = [ratings_path, movies_path]
+    made_from = {"paths": paths, "files": _fingerprint(spark, paths), "seed": seed}
+    return folder.reuse_or_publish(made_from, compute)
 
 
-def _fingerprint(spark: SparkSession, path: str) -> dict:
-    """Changes when a file under `path` is added, dropped or rewritten. No content is read."""
-    listing = spark.read.format("binaryFile").load(path)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return {"path": path, "files": listing.agg(digest).first()[0]}
+def _fingerprint(spark: SparkSession, paths: list[str]) -> int | None:
+    """Changes when a file under `paths` is added, dropped or rewritten. No content is read."""
+    listing = spark.read.format("binaryFile").load(paths)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

@@ -11,6 +11,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
 from functools import cache
+from queue import Empty, SimpleQueue
+from threading import Thread
 from typing import Any
 
 from pyspark import SparkContext
@@ -32,6 +34,7 @@ from halfstar.sources.files import TemporaryFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.halfstar.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
+OBSERVATION_SECONDS = 2
 
 # What a join's hash table spends on each row and on each field, beyond variable-length data.
 ROW_BYTES = 32
@@ -112,14 +115,26 @@ class SizedTable:
 def materialize(df: DataFrame, **totals: Column) -> SizedTable:
     """Write `df` to a scratch table, taking its size and the aggregates `totals` on the way."""
     path = scratch_path(df.sparkSession, "table")
-    observed = Observation()
-    df.observe(observed, *_size(df), *named(totals)).write.parquet(path)
-    return _sized(df.sparkSession.read.schema(df.schema).parquet(path), **observed.get)
+    observation = Observation()
+    df.observe(observation, *_size(df), *named(totals)).write.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    observed = _wait_for(observation)
+    return _sized(stored, **observed) if observed else measure(stored, **totals)
 
 
-def measure(df: DataFrame) -> SizedTable:
-    """Take the size of a DataFrame that is cheap to read again, without copying it."""
-    return _sized(df, **df.agg(*_size(df)).first().asDict())
+def measure(df: DataFrame, **totals: Column) -> SizedTable:
+    """Take the size and `totals` of a DataFrame that is cheap to read again, without copying it."""
+    return _sized(df, **df.agg(*_size(df), *named(totals)).first().asDict())
+
+
+def _wait_for(observation: Observation) -> dict[str, Any] | None:
+    """Observed values come by an event that a busy application may drop, so do not wait long."""
+    values = SimpleQueue()
+    Thread(target=lambda: values.put(observation.get), daemon=True).start()
+    try:
+        return values.get(timeout=OBSERVATION_SECONDS)
+    except Empty:
+        return None
 
 
 def _sized(df: DataFrame, n_rows: int, n_bytes: int, **totals: Any) -> SizedTable:

@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 
 from halfstar.operators import backfitting, factors, genre_names
+from halfstar.operators.effects import fit
 from halfstar.operators.model import GENRE, MOVIE, USER
 from halfstar.queries import fitting, prediction, shrinkage
+from halfstar.scale.frames import small_frame
 from tests import brute_force, odd_site
 from tests.brute_force import KEYS, TRAIN, TUNING, Model, ModelRow
 from tests.helpers import assert_same_rows, model_frame
@@ -71,9 +73,13 @@ def test_a_tight_tolerance_reaches_the_exact_minimum(spark):
     assert found == pytest.approx(exact, abs=1e-4)
 
 
+def _names(row) -> set[str]:
+    return {piece.strip(" ") for piece in (row.genres or "").split("|")} - {""}
+
+
 def _single_genre_effects(rows):
     model = Model(rows, 5, TWO_EFFECTS)
-    names = [{piece.strip(" ") for piece in (row.genres or "").split("|")} - {""} for row in rows]
+    names = [_names(row) for row in rows]
     effects = _ridge(names, [row.rating - model.predict(row) for row in rows], 5)
     return [(name, sum(name in own for own in names), b) for name, b in effects.items()]
 
@@ -88,6 +94,25 @@ def test_too_many_genre_names_are_solved_for_without_a_matrix(spark, odd_dir, mo
     assert_same_rows(found, _single_genre_effects(TRAIN), tolerance=1e-8)
 
 
+def test_single_genres_predict_by_adding_up_their_names(spark, odd_dir):
+    model = Model(TRAIN, 5, TWO_EFFECTS)
+    effects = {name: b for name, _, b in _single_genre_effects(TRAIN)}
+    expected = []
+    for row in TUNING:
+        added = sum(effects[name] for name in _names(row)) if model.knows(row) else 0.0
+        expected.append((*row, model.predict(row) + added, not model.knows(row)))
+    found = prediction.predict_single_genres(spark, odd_dir)
+    assert_same_rows(found.select(*ModelRow._fields, "prediction", "fallback"), expected)
+
+
+def test_a_new_combination_of_names_gets_an_effect(spark):
+    effects = {name: b for name, _, b in _single_genre_effects(TRAIN)}
+    movies = small_frame(spark, [("Comedy|Unheard|Thriller",)], "genres STRING")
+    model = genre_names.with_single_genres(fit(model_frame(spark, TRAIN), 5), movies)
+    expected = [("Comedy|Unheard|Thriller", 0, effects["Comedy"] + effects["Thriller"])]
+    assert_same_rows(model.table(GENRE).where("n = 0"), expected)
+
+
 def test_tastes_beat_the_additive_model_on_unseen_ratings(spark, sample_dirs):
     rows = prediction.residual_factor_model(spark, str(sample_dirs / "sf0.01")).collect()
     baseline, personal = (
