@@ -142,14 +142,14 @@ def movies_by_popularity(counts: DataFrame) -> DataFrame:
     return number_rows(_summed(counts, "title"), order, "place").df
 
 
-def headline_counts(rated: DataFrame) -> DataFrame:
-    """`(measure, n)`: the twelve counts that sum up a table of enriched, usable ratings."""
+def headline_counts(rated: DataFrame, counts: DataFrame) -> DataFrame:
+    """`(measure, n)`: twelve counts that sum up usable ratings, given their `movie_counts`."""
     conditions = {f"rating_{value:g}": F.col("rating") == value for value in WATCHED_RATINGS}
     conditions |= {"whole_stars": is_whole_star(), "half_stars": is_fractional_star()}
     of_rows = {"rows": F.count("*")} | {name: F.count_if(it) for name, it in conditions.items()}
 
-    per_movie = movie_counts(rated, "genres").groupBy("movie_id")
-    per_movie = per_movie.agg(*named({"n": total("n")} | _containing(WATCHED_GENRES)))
+    sums = {"n": total("n")} | _containing(WATCHED_GENRES)
+    per_movie = counts.groupBy("movie_id").agg(*named(sums))
     of_movies = {
         "movies": F.count("*"),
         "top_movie_rows": F.coalesce(F.max("n"), F.lit(0)),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.operators import explore
 from halfstar.operators.splits import DEFAULT_SEED
 from halfstar.plans.prepare import prepare_dataset
-from halfstar.scale.scratch import scratch_scope
+from halfstar.scale.scratch import materialize, scratch_scope
 from halfstar.sources.versions import Content, VersionedFolder
 
 
@@ -24,13 +24,15 @@ def explore_dataset(
 
 
 def _answers(rated: DataFrame) -> Content:
-    dev = rated.where(F.col("split") == "dev").drop("drawn", "split")
-    overall = explore.headline_counts(rated).withColumnRenamed("n", "n_all")
-    of_dev = explore.headline_counts(dev).withColumnRenamed("n", "n_dev")
+    counts = materialize(explore.movie_counts(rated, "title", "genres", "split")).df
+    is_dev = F.col("split") == "dev"
+    dev, dev_counts = rated.where(is_dev).drop("drawn", "split"), counts.where(is_dev)
+    overall = explore.headline_counts(rated, counts).withColumnRenamed("n", "n_all")
+    of_dev = explore.headline_counts(dev, dev_counts).withColumnRenamed("n", "n_dev")
     answers = {
         "measures": overall.join(of_dev, "measure"),
-        "movies_by_popularity": explore.movies_by_popularity(explore.movie_counts(dev, "title")),
-        "most_rated_movie_rows": dev.where(explore.is_most_rated(explore.movie_counts(dev))),
+        "movies_by_popularity": explore.movies_by_popularity(dev_counts),
+        "most_rated_movie_rows": dev.where(explore.is_most_rated(dev_counts)),
         "rating_distribution": explore.rating_distribution(dev),
         "top_rating_values": explore.top_rating_values(dev),
     }

@@ -11,7 +11,7 @@ from halfstar.sources.tables import DataFolder
 
 
 class Inputs(DataFolder):
-    """Models are fitted on `train`, tuned on `tuning` and judged on `holdout`: the usable rows."""
+    """Models are fitted on `train`, tuned on `tuning` and scored on `holdout`: the usable rows."""
 
     @cached_property
     def train(self) -> DataFrame:

@@ -53,8 +53,9 @@ def paced(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
 def first_deliveries(events: DataFrame) -> DataFrame:
     """Each event once, in the batch that first brings it; for a stream in update mode.
 
-    There is no watermark, because a copy may come however late. Unlike `dropDuplicates`, an
-    aggregation combines copies before the shuffle, so one event that floods the feed does no harm.
+    An event is new if all its deliveries so far bear the same batch's time. There is no watermark,
+    because a copy may come however late. Unlike `dropDuplicates`, an aggregation combines copies
+    before the shuffle, so one event that floods the feed does no harm.
     """
     batch_time = F.col("_batch_time")
     stamped = events.withColumn("_batch_time", F.current_timestamp())
