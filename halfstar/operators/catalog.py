@@ -4,7 +4,7 @@ Nothing checks that catalog ids are unique, so a rating counts once for each cat
 movie, or once with null attributes if there is none. A null id matches nothing.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import is_usable
@@ -23,20 +23,25 @@ def usable(ratings: DataFrame) -> DataFrame:
 
 
 def with_listings(per_movie: DataFrame, movies: DataFrame) -> DataFrame:
-    """Join a table that has one row per movie to the catalog's `genres`, keeping all of both.
+    """Join a table that has one row per movie to each movie's distinct `genres`, keeping all rows.
 
-    `n_listings` is how many times each rating of the movie counts, and `is_first_listing` is true
-    on one of its rows.
+    `copies` counts the catalog rows that give the movie those genres and `n_listings` all of its
+    catalog rows; both are 1 if it has none. `is_first_listing` is true on one row of each movie.
     """
+    distinct = movies.where(F.isnotnull("movie_id")).groupBy("movie_id", "genres")
     same_movie = Window.partitionBy("movie_id")
-    listings = movies.where(F.isnotnull("movie_id")).select(
-        "movie_id",
-        "genres",
-        F.count("*").over(same_movie).alias("n_listings"),
+    listings = distinct.agg(F.count("*").alias("copies")).select(
+        "*",
+        F.sum("copies").over(same_movie).alias("n_listings"),
         (F.row_number().over(same_movie.orderBy("genres")) == 1).alias("is_first_listing"),
     )
     joined = per_movie.join(listings, "movie_id", "full")
-    return joined.fillna({"n_listings": 1, "is_first_listing": True})
+    return joined.fillna({"copies": 1, "n_listings": 1, "is_first_listing": True})
+
+
+def weight_of(rows: DataFrame) -> Column:
+    """How many times each row counts: its `copies` if it has been joined to listings, else once."""
+    return F.coalesce("copies", F.lit(1)) if "copies" in rows.columns else F.lit(1)
 
 
 class GenreCatalog:

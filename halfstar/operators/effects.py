@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import month_of_epoch
-from halfstar.operators.catalog import with_listings
+from halfstar.operators.catalog import weight_of, with_listings
 from halfstar.operators.model import (
     GENRE,
     MONTH,
@@ -117,7 +117,7 @@ def _fit_first(
     repeats = 1
     if movies is not None:
         by_key, repeats = with_listings(by_key, movies), F.col("n_listings")
-    stored = materialize(by_key, **{name: total(name) for name in sums})
+    stored = materialize(by_key, **{name: total(F.col(name) * weight_of(by_key)) for name in sums})
 
     members, columns = [], [first.key]
     for number, lam in enumerate(map(float, lams)):
@@ -134,7 +134,8 @@ def _fit_first(
         table = stored.select(*columns)
         return ModelFamily(members, {first: table}, listings=table)
     table = stored.where(F.col("is_first_listing")).select(*columns)
-    return ModelFamily(members, {first: table}, listings=stored.select(*columns, "genres"))
+    listings = stored.select(*columns, "genres", "copies")
+    return ModelFamily(members, {first: table}, listings)
 
 
 def _residual(member: Member) -> str:
@@ -152,9 +153,10 @@ def _take_out(
 
 
 def _fit_next(residuals: DataFrame, effect: Effect, members: Sequence[Member]) -> SizedTable:
-    columns = {}
+    weight, columns = weight_of(residuals), {}
     for member in members:
-        n, left = F.count(_residual(member)), F.sum(_residual(member))
+        residual = F.col(_residual(member))
+        n, left = F.sum(F.when(residual.isNotNull(), weight)), F.sum(weight * residual)
         columns[member.count_column(effect)] = n
         columns[member.column(effect)] = shrunken(left, n, member.lam)
     return materialize(residuals.groupBy(effect.key).agg(*named(columns)))

@@ -1,11 +1,13 @@
 """The ratings as a graph of users and movies: what is connected, and what is well supported."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import ENTITY_KEYS
 from halfstar.scale.frames import union_all
-from halfstar.scale.scratch import SizedTable, materialize
+from halfstar.scale.scratch import SizedTable, materialize, measure
 from halfstar.scale.skew import KeyGroups, lookup
 
 MIN_PARTNERS = 5
@@ -17,26 +19,35 @@ def supported_core(rows: DataFrame, min_partners: int = MIN_PARTNERS) -> DataFra
     """`(kind, entity_id, n_partners)`: the largest set in which all have `min_partners` or more.
 
     Weak users and weak movies are dropped in turn until no more movies go. The pairs stay cached
-    and grouped by user throughout; all that passes from step to step is the list of movies left.
+    and grouped by user, and each step filters them by the list of movies dropped so far.
     """
     partners, is_supported = F.count("*"), F.col("n_partners") >= min_partners
-    with KeyGroups.of(rows.select("user_id", "movie_id"), "user_id").distinct().cached() as pairs:
-        left, n_movies = pairs, None
+    distinct = KeyGroups.of(rows.select("user_id", "movie_id"), "user_id").distinct()
+    with ExitStack() as cache:
+        left = pairs = cache.enter_context(distinct.cached())
+        dropped, n_dropped = [], 0
         while True:
             kept = left.attach(n_partners=partners).where(is_supported)
             counted = kept.groupBy("movie_id").agg(partners.alias("n_partners"))
-            movies = materialize(counted.where(is_supported))
-            if movies.n_rows == n_movies:
+            movies = materialize(union_all([counted, *dropped]), weak=F.count_if(~is_supported))
+            if movies.totals["weak"] == n_dropped:
                 break
-            n_movies = movies.n_rows
-            left = pairs.transform(lookup, movies.select("movie_id"), "movie_id", "semi")
+            dropped, n_dropped = [movies.df.where(~is_supported)], movies.totals["weak"]
+            weak = measure(dropped[0].select("movie_id"))
+            left = pairs.transform(lookup, weak, "movie_id", "anti")
+            if not weak.is_small:
+                # Later steps drop few movies, and should not have to repeat this one's shuffles.
+                stored = left.regroup(materialize(left.rows()).df)
+                cache.close()
+                left = pairs = cache.enter_context(stored.cached())
+                dropped, n_dropped = [], 0
         users = materialize(left.aggregate(n_partners=partners).where(is_supported))
 
     return union_all(
         members.df.select(
             F.lit(kind).alias("kind"), F.col(ENTITY_KEYS[kind]).alias("entity_id"), "n_partners"
         )
-        for kind, members in (("user", users), ("movie", movies))
+        for kind, members in (("user", users), ("movie", movies.where(is_supported)))
     )
 
 

@@ -19,6 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.operators.catalog import weight_of
 from halfstar.operators.effects import check_shrinkages, fit_family
 from halfstar.operators.model import MOVIE, Member
 from halfstar.scale.frames import named, side_by_side, total, union_all
@@ -103,7 +104,7 @@ def score_folds(rows: DataFrame, n_folds: int, grid: Sequence[GridPoint]) -> Cur
 
     The rows get every fold's movie totals and are grouped by user once, for all the folds.
     """
-    fold = F.col("fold")
+    rows, fold = rows.select("user_id", "movie_id", "genres", "rating", "fold"), F.col("fold")
     others = [fold != held for held in range(n_folds)]
     plain = fit_family(rows, [0.0] * n_folds, [MOVIE], subsets=others)
     with KeyGroups.of(rows, "user_id").transform(plain.attach).cached() as by_user:
@@ -152,6 +153,7 @@ def _terms(rows: DataFrame, plain: Member, part: Column) -> DataFrame:
     n, b_movie = F.col(plain.count_column(MOVIE)), F.col(plain.column(MOVIE))
     terms = {
         "part": part,
+        "weight": weight_of(rows),
         "y": F.coalesce(F.col("rating") - plain.mean, F.lit(math.nan)),
         "has_movie": b_movie.isNotNull(),
         "n": F.greatest(n, F.lit(1.0)),
@@ -167,10 +169,11 @@ def _error_moments(by_user: KeyGroups, slots: Sequence[_Slot], score_train: bool
     has an element per slot. The errors are spelt out inside each sum, because as columns of their
     own they would make one generated method too large for the JIT compiler.
     """
-    of_user = {"n_user": "sum(if(part = 0, 1D, 0D))", "y_user": "sum(if(part = 0, y, 0D))"}
+    fitted = "if(part = 0, double(weight), 0D)"
+    of_user = {"n_user": f"sum({fitted})", "y_user": f"sum({fitted} * y)"}
     errors = []
     for slot, (movie, user) in enumerate(slots):
-        of_user[f"movies{slot}"] = f"sum(if(part = 0, excess, 0D) / (n + {movie!r}D))"
+        of_user[f"movies{slot}"] = f"sum({fitted} * excess / (n + {movie!r}D))"
         b_user = f"(y_user - movies{slot}) / (greatest(n_user, 1D) + {user!r}D)"
         errors.append(f"y - excess / (n + {movie!r}D) - {b_user}")
 
@@ -179,9 +182,11 @@ def _error_moments(by_user: KeyGroups, slots: Sequence[_Slot], score_train: bool
         "has_movie AND n_user > 0 AS known",
         f"explode(if(part > 0 OR {score_train}, array(1D, 2D), array(1D))) AS power",
     )
-    sums = _array(f"sum(pow({error}, power))" for error in errors)
+    sums = _array(f"sum(weight * pow({error}, power))" for error in errors)
     return rows.groupBy("genres", "part", "known", "power").agg(
-        F.count("*").alias("n"), F.sum(F.pow("y", "power")).alias("at_mean"), sums.alias("sums")
+        F.sum("weight").alias("n"),
+        F.expr("sum(weight * pow(y, power))").alias("at_mean"),
+        sums.alias("sums"),
     )
 
 

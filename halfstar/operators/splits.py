@@ -137,7 +137,7 @@ def _cover(
 
 
 def _exact(share: float) -> Fraction:
-    """The share as it was written: in doubles, a tenth of 70 is a little more than 7."""
+    """The share as it was written: in doubles, 0.07 times 100 is a little more than 7."""
     return Fraction(str(share))
 
 

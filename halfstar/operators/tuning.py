@@ -133,7 +133,7 @@ def cross_validate(
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, not {folds}")
     drawn = with_chance(rows, seed).withColumn("fold", F.floor(F.col("chance") * folds))
-    pooled = score_folds(drawn.drop("chance"), folds, grid)
+    pooled = score_folds(drawn, folds, grid)
     best = best_shrinkage(pooled)
     return small_frame(
         rows.sparkSession,

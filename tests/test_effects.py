@@ -86,6 +86,12 @@ def test_a_catalog_passed_to_the_fit_counts_like_one_joined_beforehand(spark, od
         fit(data.train, effects=[USER, MOVIE, GENRE], movies=data.movies)
 
 
+def test_catalog_copies_weigh_ratings_without_multiplying_them(spark):
+    movies = spark.range(1_000_000).selectExpr("1L AS movie_id", "'Drama' AS genres")
+    rows = spark.range(100_000).selectExpr("id % 10 AS user_id", "1L AS movie_id", "4D AS rating")
+    assert_same_rows(fit(rows, 5, movies=movies).table(GENRE), [("Drama", 10**11, 0.0)])
+
+
 @pytest.mark.parametrize("lam", [-1, float("nan"), float("inf")])
 def test_impossible_shrinkages_are_refused(spark, lam):
     with pytest.raises(ValueError, match="shrinkage"):

@@ -44,8 +44,8 @@ def test_weakness_spreads_along_a_chain(spark, either_route):
 def test_an_iteration_survives_losing_its_cache_and_its_shuffles(spark, sample_dir, monkeypatch):
     store, context = graph.materialize, spark.sparkContext._jsc
 
-    def store_then_lose_the_executor(df):
-        table = store(df)
+    def store_then_lose_the_executor(df, **totals):
+        table = store(df, **totals)
         blocks = context.sc().env().blockManager()
         context.sc().env().mapOutputTracker().removeOutputsOnExecutor(blocks.executorId())
         for cached in list(context.getPersistentRDDs()):
@@ -57,6 +57,14 @@ def test_an_iteration_survives_losing_its_cache_and_its_shuffles(spark, sample_d
     assert_same_rows(exploration.well_supported_core(spark, sample_dir), expected)
 
 
+def test_the_core_of_a_random_graph_near_its_threshold(spark, either_route):
+    chance = random.Random(4)
+    pairs = [(chance.randrange(60), chance.randrange(60)) for _ in range(230)]
+    expected = brute_force.supported_core(pairs, 3)
+    assert 0 < len(expected) < 90
+    assert_same_rows(graph.supported_core(_frame(spark, pairs), 3), expected)
+
+
 def test_the_core_may_be_empty(spark):
     pairs = list(product(range(5), range(5)))[1:]
     assert graph.supported_core(_frame(spark, pairs)).count() == 0

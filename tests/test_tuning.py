@@ -64,7 +64,7 @@ def test_the_holdout_has_no_say_in_the_choice(spark):
 
 
 def test_cross_validation_predicts_each_row_without_its_fold(spark, odd_dir):
-    rows = tuning.with_chance(Inputs(spark, odd_dir).with_genres("ratings")).collect()
+    rows = tuning.with_chance(Inputs(spark, odd_dir).model_rows("ratings")).collect()
     folds = [[row for row in rows if int(row.chance * 5) == fold] for fold in range(5)]
     assert all(abs(len(fold) - len(TRAIN) / 5) < 4 * math.sqrt(len(TRAIN) / 5) for fold in folds)
 
@@ -82,7 +82,7 @@ def test_cross_validation_predicts_each_row_without_its_fold(spark, odd_dir):
 
 
 def test_the_learning_curve_fits_on_nested_samples(spark, odd_dir):
-    rows = tuning.with_chance(Inputs(spark, odd_dir).with_genres("ratings")).collect()
+    rows = tuning.with_chance(Inputs(spark, odd_dir).model_rows("ratings")).collect()
     expected = []
     for pct in tuning.LEARNING_PERCENTS:
         sample = [row for row in rows if row.chance < pct / 100]
