@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import ENTITY_KEYS
-from halfstar.scale.frames import union_all
+from halfstar.scale.frames import sums, union_all
 from halfstar.scale.scratch import SizedTable, materialize, measure
 from halfstar.scale.skew import KeyGroups, lookup
 
@@ -70,7 +70,7 @@ def connected_groups(rows: DataFrame) -> DataFrame:
         merged = by_user.transform(_merged, roots).transform(DataFrame.distinct)
         remaining = materialize(_bridges(merged))
         if not remaining.n_rows:
-            return _summed(sizes)
+            return sizes.groupBy("group_id").agg(*sums("n_users", "n_movies", "n_ratings"))
         bridges = remaining.df
         by_user = by_user.regroup(bridges.drop("parent"))
 
@@ -93,11 +93,6 @@ def _single_movie_sizes(links: DataFrame) -> DataFrame:
     return materialize(movies.unionByName(users)).df
 
 
-def _summed(sizes: DataFrame) -> DataFrame:
-    counts = ("n_users", "n_movies", "n_ratings")
-    return sizes.groupBy("group_id").agg(*(F.sum(name).alias(name) for name in counts))
-
-
 def _roots(parents: DataFrame) -> SizedTable:
     """Point each `group_id` of a forest at its root. Each step cuts every path to a fraction."""
     forest = materialize(parents)

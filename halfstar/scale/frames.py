@@ -41,6 +41,11 @@ def total(count: Column | str) -> Column:
     return F.coalesce(F.sum(count), F.lit(0))
 
 
+def sums(*names: str) -> list[Column]:
+    """Aggregates: the sum of each column, under that column's name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def stacked(rows: DataFrame, reports: Iterable[Sequence[Column]]) -> DataFrame:
     """One row for each list of aggregates, even over no rows, all from a single scan."""
     structs = F.array(*(F.struct(*columns) for columns in reports))

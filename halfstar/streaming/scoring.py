@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import day_of_timestamp
 from halfstar.operators.catalog import GenreCatalog
 from halfstar.operators.model import EffectsModel
+from halfstar.scale.frames import sums
 from halfstar.streaming.feed import FeedJob
 from halfstar.streaming.running import RunningTable
 
@@ -52,5 +53,4 @@ class DailyErrorMonitor(FeedJob):
 
     @staticmethod
     def _merge(errors: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("n", "n_missing", "squared_error"))
-        return errors.groupBy("received_day").agg(*sums)
+        return errors.groupBy("received_day").agg(*sums("n", "n_missing", "squared_error"))

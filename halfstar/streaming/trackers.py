@@ -7,7 +7,7 @@ from halfstar.functions.dates import day_of_epoch
 from halfstar.functions.ratings import ENTITY_KEYS, is_finite
 from halfstar.operators.catalog import usable
 from halfstar.operators.effects import DEFAULT_SHRINKAGE
-from halfstar.scale.frames import union_all
+from halfstar.scale.frames import sums, union_all
 from halfstar.scale.scratch import materialize
 from halfstar.scale.skew import lookup
 from halfstar.sources.tables import RATING_SCHEMA
@@ -65,8 +65,7 @@ class MovieEffectTracker(FeedJob):
 
     @staticmethod
     def _merge(totals: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("n", "n_new", "stars"))
-        return totals.groupBy("movie_id").agg(*sums)
+        return totals.groupBy("movie_id").agg(*sums("n", "n_new", "stars"))
 
 
 class UnknownEntityTracker(FeedJob):

@@ -1,6 +1,7 @@
 """The streams, fed in shuffled batches and stopped at the worst moments."""
 
 import random
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -21,7 +22,7 @@ from halfstar.streaming.trackers import (
 )
 from tests import odd_site
 from tests.brute_force import parse_rating_line
-from tests.helpers import assert_matches_sql, assert_same_rows
+from tests.helpers import assert_matches_sql, assert_same_rows, ratings_frame
 
 STATEMENTS = {
     DailyRatingCounts: streams.STREAM_RATING_DISTRIBUTION_SQL,
@@ -113,6 +114,28 @@ def test_effects_are_current_before_and_after_each_batch(spark, new_job, inbox,
     assert 0 == counted[0] < counted[1] < counted[2]
 
 
+def test_a_flood_of_one_event_counts_once_however_late_it_returns(spark, inbox, tmp_path):
+    received = datetime(2025, 1, 1, tzinfo=UTC)
+    event = (1, 5, 6, 4.0, 0, received)
+    lookalike = (2, 5, 6, 4.0, 0, received + timedelta(days=900))
+    job = DailyRatingCounts(spark, str(tmp_path / "job"))
+    for number, events in enumerate(([event] * 50_000, [lookalike], [event])):
+        odd_site.write_table("rating_feed", events, inbox / f"{number}.parquet")
+        counts = job.catch_up(read_feed(spark, str(inbox)))
+    assert_same_rows(counts, [(date(1970, 1, 1), 4.0, 2)])
+
+
+def test_a_late_event_does_not_overwrite_a_newer_rating(spark, inbox, tmp_path, either_route):
+    history = [(1, 1, 2.0, 100), (1, 2, 2.0, 100), (1, 3, 5.0, None), (1, 4, 3.0, 1)]
+    news = [(1, 1, 5.0, 99), (1, 2, 2.5, 100), (1, 3, 1.0, -7), (2, 1, 4.0, None)]
+    received = datetime(2025, 1, 1, tzinfo=UTC)
+    events = [(number, *row, received) for number, row in enumerate(news)]
+    odd_site.write_table("rating_feed", events, inbox / "news.parquet")
+    job = LatestRatings(ratings_frame(spark, history), str(tmp_path / "job"))
+    current = job.catch_up(read_feed(spark, str(inbox)))
+    assert_same_rows(current, [history[0], history[3], *news[1:]])
+
+
 def test_a_snapshot_takes_the_place_of_the_changes_before_it(spark, tmp_path):
     def rows(n):
         return small_frame(spark, [(n,)], "n BIGINT")
