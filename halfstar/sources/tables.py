@@ -27,7 +27,7 @@ class DataFolder:
     folder: str
 
     def path(self, table: str) -> str:
-        return f"{self.folder.rstrip('/')}/{table}.parquet"
+        return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
