@@ -11,6 +11,8 @@ from halfstar.functions.ratings import is_usable
 from halfstar.scale.scratch import materialize, measure
 from halfstar.scale.skew import lookup
 
+WEIGHT = "_catalog_rows"
+
 
 def enrich(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rating with the other columns of `movies`; no rating is lost."""
@@ -25,23 +27,23 @@ def usable(ratings: DataFrame) -> DataFrame:
 def with_listings(per_movie: DataFrame, movies: DataFrame) -> DataFrame:
     """Join a table that has one row per movie to each movie's distinct `genres`, keeping all rows.
 
-    `copies` counts the catalog rows that give the movie those genres and `n_listings` all of its
+    `WEIGHT` counts the catalog rows that give the movie those genres and `n_listings` all of its
     catalog rows; both are 1 if it has none. `is_first_listing` is true on one row of each movie.
     """
     distinct = movies.where(F.isnotnull("movie_id")).groupBy("movie_id", "genres")
     same_movie = Window.partitionBy("movie_id")
-    listings = distinct.agg(F.count("*").alias("copies")).select(
+    listings = distinct.agg(F.count("*").alias(WEIGHT)).select(
         "*",
-        F.sum("copies").over(same_movie).alias("n_listings"),
+        F.sum(WEIGHT).over(same_movie).alias("n_listings"),
         (F.row_number().over(same_movie.orderBy("genres")) == 1).alias("is_first_listing"),
     )
     joined = per_movie.join(listings, "movie_id", "full")
-    return joined.fillna({"copies": 1, "n_listings": 1, "is_first_listing": True})
+    return joined.fillna({WEIGHT: 1, "n_listings": 1, "is_first_listing": True})
 
 
 def weight_of(rows: DataFrame) -> Column:
-    """How many times each row counts: its `copies` if it has been joined to listings, else once."""
-    return F.coalesce("copies", F.lit(1)) if "copies" in rows.columns else F.lit(1)
+    """How many times each row counts: its `WEIGHT` if it has been joined to listings, else once."""
+    return F.coalesce(WEIGHT, F.lit(1)) if WEIGHT in rows.columns else F.lit(1)
 
 
 class GenreCatalog:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import month_of_epoch
-from halfstar.operators.catalog import weight_of, with_listings
+from halfstar.operators.catalog import WEIGHT, weight_of, with_listings
 from halfstar.operators.model import (
     GENRE,
     MONTH,
@@ -134,7 +134,7 @@ def _fit_first(
         table = stored.select(*columns)
         return ModelFamily(members, {first: table}, listings=table)
     table = stored.where(F.col("is_first_listing")).select(*columns)
-    listings = stored.select(*columns, "genres", "copies")
+    listings = stored.select(*columns, "genres", WEIGHT)
     return ModelFamily(members, {first: table}, listings)
 
 

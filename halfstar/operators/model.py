@@ -108,7 +108,7 @@ class ModelFamily:
     """Models that were fitted together. They share one table, and so one join, per effect.
 
     `listings` is the first effect's table. If the family was fitted with a catalog, it also has the
-    `genres` and `copies` of `catalog.with_listings`, so that one join gives ratings all of these.
+    `genres` and `WEIGHT` of `catalog.with_listings`, so that one join gives ratings all of these.
     """
 
     members: list[Member]

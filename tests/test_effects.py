@@ -128,9 +128,9 @@ def test_a_stored_model_predicts_the_same_and_is_replaced_as_a_whole(spark, mode
 
 
 def test_the_estimator_works_in_a_saved_pipeline_on_other_column_names(spark, tmp_path):
-    names = ("reader", "book", "shelf", "stars")
+    names = ("reader", "book", "copies", "stars")
     train, test = _frame(spark, TRAIN).toDF(*names), _frame(spark, TEST).toDF(*names)
-    stage = AdditiveEffects(inputCols=["book", "reader", "shelf"], labelCol="stars")
+    stage = AdditiveEffects(inputCols=["book", "reader", "copies"], labelCol="stars")
     Pipeline(stages=[stage]).fit(train, {stage.regParam: 1.0}).save(str(tmp_path / "stages"))
     predicted = PipelineModel.load(str(tmp_path / "stages")).transform(test)
     assert predicted.columns == [*names, "prediction"]
