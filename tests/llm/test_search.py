@@ -74,7 +74,7 @@ def test_clusters_of_unequal_lengths_with_a_third_of_the_rows_being_copies(spark
 
     assert recall(found, wanted) >= 0.93
     assert approximate.measure_recall(index, queries, result, 10) == pytest.approx(recall(found, wanted))
-    assert [row.vec_id for row in sorted(found) if row.query_id == 0] == list(range(3, 33, 3))
+    assert [row[:3] for row in sorted(found)[:10]] == [row[:3] for row in wanted[:10]]
     assert index.rows.groupBy("shard").count().agg(F.max("count")).first()[0] < 150
 
 
