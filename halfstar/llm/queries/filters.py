@@ -2,8 +2,10 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from halfstar.llm.filters import quality, toxicity
 from halfstar.llm.filters.url_rules import ALLOW, BLOCK, judge_urls, rule_table
 from halfstar.llm.filters.urls import alias_links
 from halfstar.llm.queries.tables import read
@@ -43,3 +45,26 @@ FROM located LEFT JOIN LATERAL (
     ORDER BY length(rule) DESC LIMIT 1
 ) ON true
 """
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good. A fifth of the labels is held out for evaluation."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    model = quality.train(docs, labels.where(~_is_held_out()))
+    return _predictions(quality.with_quality(docs, model))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic. A fifth of the labels is held out for evaluation."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    model = toxicity.train(docs, labels.where(~_is_held_out()))
+    return _predictions(toxicity.with_toxicity(docs.select("doc_id", "text"), model, drop=["text"]))
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
+
+
+def _predictions(scored: DataFrame) -> DataFrame:
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)

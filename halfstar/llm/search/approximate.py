@@ -21,8 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.search.dimension_scan import Space, rescored, scan_lists
-from halfstar.llm.search.vectors import as_matrix, is_finite, one_per_id, ranked, scan_shards
-from halfstar.llm.support.arrays import offsets_of, ranges, runs, steps, to_lists
+from halfstar.llm.search.vectors import is_finite, one_per_id, ranked, scan_shards
+from halfstar.llm.support.arrays import (
+    as_matrix,
+    matrix_rows,
+    offsets_of,
+    ranges,
+    runs,
+    steps,
+    to_lists,
+)
 from halfstar.llm.support.batches import Batches, pieces, with_computed
 from halfstar.llm.support.steps import bounded_sample, slot, store
 from halfstar.scale.scratch import SizedTable
@@ -63,9 +71,8 @@ def build_index(
 
     def filed(embeddings: pa.Array) -> list:
         directions, lengths = space.place(embeddings)
-        blocks = (directions[:, block] for block in space.blocks.values())
-        columns = (to_lists(it.ravel(), np.full(len(it), it.shape[1])) for it in blocks)
-        return [lengths, _nearest(directions, centroids), *columns]
+        blocks = (matrix_rows(directions[:, block]) for block in space.blocks.values())
+        return [lengths, _nearest(directions, centroids), *blocks]
 
     fields = ["length DOUBLE", "list_id BIGINT", *(f"{it} ARRAY<FLOAT>" for it in space.blocks)]
     rows = store(with_computed(usable.df, filed, ["embedding"], ", ".join(fields))).df

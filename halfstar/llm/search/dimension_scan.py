@@ -11,8 +11,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from halfstar.llm.search.vectors import as_matrix, best_pairs
-from halfstar.llm.support.arrays import from_lists, row_numbers, steps
+from halfstar.llm.search.vectors import best_pairs
+from halfstar.llm.support.arrays import as_matrix, from_lists, row_numbers, steps
 
 # Far more than single precision can get a squared distance between unit vectors wrong.
 _ROUNDING = 1e-4

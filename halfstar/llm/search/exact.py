@@ -23,15 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.search.vectors import (
-    as_matrix,
-    best_pairs,
-    is_finite,
-    one_per_id,
-    ranked,
-    scan_shards,
-)
-from halfstar.llm.support.arrays import from_lists, runs, steps, to_lists
+from halfstar.llm.search.vectors import best_pairs, is_finite, one_per_id, ranked, scan_shards
+from halfstar.llm.support.arrays import as_matrix, from_lists, runs, steps, to_lists
 from halfstar.llm.support.steps import every_slot, slot, store
 from halfstar.scale.scratch import SizedTable
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.support.arrays import from_lists, ranges, row_numbers, runs
+from halfstar.llm.support.arrays import ranges, runs
 from halfstar.llm.support.steps import every_slot, slot, store
 from halfstar.scale.scratch import SizedTable
 
@@ -28,17 +28,6 @@ def one_per_id(vectors: DataFrame) -> SizedTable:
     return store(distinct.agg(F.max("embedding").alias("embedding")), dimension=longest)
 
 
-def as_matrix(vectors: pa.Array, dimension: int, dtype: type = np.float64) -> np.ndarray:
-    """One row per vector, filled up with zeros or cut to `dimension` components."""
-    values, lengths = from_lists(vectors)
-    if (lengths == dimension).all():
-        return values.astype(dtype).reshape(-1, dimension)
-    matrix, column = np.zeros((len(lengths), dimension), dtype), ranges(0, lengths)
-    fits = column < dimension
-    matrix[row_numbers(lengths)[fits], column[fits]] = values[fits]
-    return matrix
-
-
 def best_pairs(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int) -> pa.Table:
     """The `k` highest scores of each query; ties go to the smaller id."""
     order = np.lexsort((vec_ids, -scores, query_ids))

@@ -74,6 +74,22 @@ def from_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.asarray(pc.list_flatten(lists)), list_lengths(lists)
 
 
+def as_matrix(vectors: pa.Array, dimension: int, dtype: type = np.float64) -> np.ndarray:
+    """One row per vector, filled up with zeros or cut to `dimension` components."""
+    values, lengths = from_lists(vectors)
+    if (lengths == dimension).all():
+        return values.astype(dtype).reshape(-1, dimension)
+    matrix, column = np.zeros((len(lengths), dimension), dtype), ranges(0, lengths)
+    fits = column < dimension
+    matrix[row_numbers(lengths)[fits], column[fits]] = values[fits]
+    return matrix
+
+
+def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
+    """An Arrow list per row of the matrix."""
+    return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
 def to_strings(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     """The byte strings that `offsets` delimit in `data`."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from halfstar.llm.support.arrays import list_lengths, offsets_of, runs
+from halfstar.llm.support.steps import quoted
 
 # Array code needs a few dozen bytes of memory for each byte of input.
 PIECE_BYTES = 3 * 2**20
@@ -28,7 +29,7 @@ def pieces(batches: Batches, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatc
 def _row_bytes(column: pa.Array) -> np.ndarray:
     if pa.types.is_list(column.type):
         return 8 * list_lengths(column)
-    if column.type in (pa.string(), pa.large_string()):
+    if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
         return np.asarray(pc.binary_length(column).fill_null(0), np.int64)
     return np.full(len(column), 8)
 
@@ -46,9 +47,8 @@ def with_computed(
     """
     added = StructType.fromDDL(fields)
     kept = rows.drop(*drop, *added.names).columns
-    quoted = ["`" + name.replace("`", "``") + "`" for name in kept]
     # An argument that is kept as well travels only once.
-    sent, places = list(quoted), []
+    sent, places = list(map(quoted, kept)), []
     for argument in arguments:
         is_kept = isinstance(argument, str) and argument in kept
         places.append(kept.index(argument) if is_kept else len(sent))

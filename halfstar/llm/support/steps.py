@@ -40,17 +40,23 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def quoted(name: str) -> str:
+    """A column's name, whatever characters it has, as Spark's expressions refer to it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def attach(rows: DataFrame, results: DataFrame, **keys: Column) -> DataFrame:
     """Every row with the other columns of the result whose key columns equal the row's `keys`.
 
     Null keys match each other. Results replace columns of the same name, and are null if missing.
     """
     name = unused_name()
-    result = F.col(name)
-    same = [own.eqNullSafe(result[key]) for key, own in keys.items()]
-    joined = rows.join(results.select(F.struct(*results.columns).alias(name)), same, "left")
-    added = {column: result[column] for column in results.columns if column not in keys}
-    return joined.withColumns(added).drop(name)
+    # Keys are worked out before the join, so that a text needed only for its key is not shuffled.
+    own = {name + key: value for key, value in keys.items()}
+    packed = results.select(F.struct(*results.columns).alias(name))
+    same = [F.col(name + key).eqNullSafe(F.col(name)[key]) for key in keys]
+    added = {column: F.col(name)[column] for column in results.columns if column not in keys}
+    return rows.withColumns(own).join(packed, same, "left").withColumns(added).drop(name, *own)
 
 
 def slot(identity: Column | str, n_slots: Column | int) -> Column:

@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.support.arrays import (
@@ -22,6 +22,7 @@ from halfstar.llm.support.arrays import (
 WORD = r"[^\x20\x09-\x0D]+"
 LOWER_CASE = bytes(range(256)).lower()
 
+_BYTES_PER_WORD = 5
 _STRIDE = 8
 _ODD_FACTOR = 0x9E3779B97F4A7C15
 
@@ -31,6 +32,11 @@ def word_count(text: Column | str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
+def estimated_words(docs: DataFrame) -> float:
+    """About how many words all of `text` has, from its bytes; only for sizing partitions."""
+    return (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _BYTES_PER_WORD
+
+
 @dataclass(frozen=True)
 class Words:
     """Texts laid end to end in `data` at `offsets`, each followed by `PADDING`.
