@@ -114,8 +114,8 @@ def _described(texts: DataFrame, threshold: Threshold, width: int) -> DataFrame:
         counts = np.unique(shared["owner"], return_counts=True)
         return np.asarray(np.rec.fromarrays(counts, names="owner,n_shared")), unsettled
 
-    extract = partial(_low_shingles, width, highest)
-    found = sieve(texts.select("owner", "text"), _HELD, extract, lambda it: it["key"] % n_groups, sift)
+    owned, extract = texts.select("owner", "text"), partial(_low_shingles, width, highest)
+    found = sieve(owned, _HELD, extract, lambda held: held["key"] % n_groups, sift)
     shared = store(found.groupBy("owner").agg(*sums("n_shared"))).df
     described = with_computed(
         texts.join(shared, "owner", "left"),
@@ -136,7 +136,8 @@ def _low_shingles(width: int, highest: int, owners: pa.Array, texts: pa.Array) -
     owners, texts = one_text_per_owner(owners, texts)
     shingles, sizes = _shingles(texts, width)
     is_low = shingles <= highest
-    return np.asarray(np.rec.fromarrays([shingles[is_low], np.repeat(owners, sizes)[is_low]], _HELD))
+    fields = [shingles[is_low], np.repeat(owners, sizes)[is_low]]
+    return np.asarray(np.rec.fromarrays(fields, _HELD))
 
 
 def _describe(
@@ -147,7 +148,8 @@ def _describe(
     n_unique = row_sums(shingles <= highest, sizes) - np.asarray(n_shared)
     may_link = threshold.links(sizes - n_unique, sizes, sizes - n_unique)
     fingerprints = [
-        hashlib.sha256(shingles[start:end]).digest()[:16] for start, end in pairwise(offsets_of(sizes))
+        hashlib.sha256(shingles[start:end]).digest()[:16]
+        for start, end in pairwise(offsets_of(sizes))
     ]
     entering = to_lists(shingles[np.repeat(may_link, sizes)].view(np.int64), sizes * may_link)
     return [sizes, pa.array(fingerprints, pa.binary()), entering]

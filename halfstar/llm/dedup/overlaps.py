@@ -67,7 +67,7 @@ def overlaps(one: Tile, other: Tile) -> np.ndarray:
 
 
 def compare_tiles(threshold: Threshold, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Rows of `LINKS_SCHEMA` for pairs of tiles: one for each member that links, not for each link."""
+    """Rows of `LINKS_SCHEMA` for pairs of tiles: one per member that links, not one per link."""
     for batch in batches:
         found = [np.zeros((3, 0), np.int64)]
         for one, other in zip(*batch.columns, strict=True):

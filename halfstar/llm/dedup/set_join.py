@@ -9,7 +9,7 @@ from the pivots'. Large families are cut into tiles, and no pair of sets ever be
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.dedup.overlaps import LINKS_SCHEMA, compare_tiles
@@ -47,8 +47,9 @@ def linked_sets(sets: DataFrame, threshold: Threshold, count_links: bool) -> Dat
     pairs = store(candidate_families(members, threshold).unionByName(with_itself)).df
     tile_pairs = _tile_pairs(pairs, families, _tiles(members, ranked))
     compared = tile_pairs.mapInArrow(partial(compare_tiles, threshold), LINKS_SCHEMA)
-    cores = members.where("is_core").selectExpr("set_id", "all_copies - copies AS n_links", "anchor")
-    return store(compared.unionByName(cores.where("n_links > 0"))).df
+    cores = members.where("is_core AND all_copies > copies")
+    within_cores = cores.selectExpr("set_id", "all_copies - copies AS n_links", "anchor")
+    return store(compared.unionByName(within_cores)).df
 
 
 def _ranked(sets: DataFrame, threshold: Threshold) -> DataFrame:
@@ -68,7 +69,9 @@ def _ranked(sets: DataFrame, threshold: Threshold) -> DataFrame:
     shared, size, n_shared = F.col("shared"), F.col("size"), F.size("shared").cast("bigint")
     median = shared[F.shiftright(F.size(shared), 1)]["frequency"]
     typical = F.filter(shared, lambda it: it["frequency"].between(median / 2, median * 2))
-    support = F.aggregate(shared, F.lit(0.0), lambda so_far, it: so_far + F.least(it["frequency"], median))
+    support = F.aggregate(
+        shared["frequency"], F.lit(0.0), lambda so_far, it: so_far + F.least(it, median)
+    )
     sized = ordered.join(sets.drop("shingles"), "set_id")
     ranked = sized.where(threshold.links(n_shared, size, n_shared)).select(
         "set_id",
@@ -83,22 +86,24 @@ def _ranked(sets: DataFrame, threshold: Threshold) -> DataFrame:
 
 def _pivots(ranked: DataFrame) -> DataFrame:
     """`(landmark, pivot)`: the most central holder of each shingle that is some set's first."""
-    offers = ranked.select("set_id", "centrality", F.posexplode("landmarks").alias("at", "landmark"))
+    offers = ranked.select("*", F.posexplode("landmarks").alias("at", "landmark"))
     winners = offers.groupBy("landmark").agg(
         F.max(F.struct("centrality", "set_id"))["set_id"].alias("set_id"), F.min("at").alias("at")
     )
     chosen = winners.where("at = 0").join(ranked, "set_id")
-    return store(chosen.select("landmark", F.struct("set_id", "size", "shingles").alias("pivot"))).df
+    return store(chosen.select("landmark", _as_pivot().alias("pivot"))).df
+
+
+def _as_pivot() -> Column:
+    return F.struct("set_id", "size", "shingles")
 
 
 def _members(ranked: DataFrame, threshold: Threshold, count_links: bool) -> DataFrame:
     """Each set as a member of its `family`. One that is not like its pivot is its own."""
-    pivot, base, shingles, size = F.col("pivot"), F.col("pivot.shingles"), F.col("shingles"), F.col("size")
+    pivot, base, shingles, size = map(F.col, ["pivot", "pivot.shingles", "shingles", "size"])
     offered = ranked.withColumn("landmark", F.col("landmarks")[0]).join(_pivots(ranked), "landmark")
     is_alike = 3 * F.size(F.array_intersect(shingles, base)) >= F.size(shingles) + F.size(base)
-    settled = offered.withColumn(
-        "pivot", F.when(is_alike, pivot).otherwise(F.struct("set_id", "size", "shingles"))
-    )
+    settled = offered.withColumn("pivot", F.when(is_alike, pivot).otherwise(_as_pivot()))
     changed = settled.withColumns(
         {"added": F.array_except(shingles, base), "removed": F.array_except(base, shingles)}
     )
@@ -109,7 +114,7 @@ def _members(ranked: DataFrame, threshold: Threshold, count_links: bool) -> Data
         # At worst, two members remove different shingles and add different ones.
         is_core = threshold.links(overlap - n_removed, size, size)
     else:
-        is_core = threshold.links(overlap, size, pivot["size"]) | (pivot["set_id"] == F.col("set_id"))
+        is_core = threshold.links(overlap, size, pivot["size"]) | F.expr("set_id = pivot.set_id")
     share_missable = f"{threshold.denominator - threshold.numerator} div {threshold.denominator}"
     n_unique = size - F.size(shingles)
     prefix_length = F.expr(f"size * {share_missable}") + 1 - n_unique
@@ -134,7 +139,7 @@ def _tiles(members: DataFrame, ranked: DataFrame) -> DataFrame:
 
 
 def _tile_pairs(pairs: DataFrame, families: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Each tile of `one` family beside each of the `other`. They are paired by number, then loaded."""
+    """Each tile of `one` family beside each of the `other`: paired by number, then loaded."""
     sides = ("one", "other")
     for side in sides:
         sized = pairs.join(families.select(F.col("family").alias(side), "n_tiles"), side)

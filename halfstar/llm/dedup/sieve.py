@@ -68,7 +68,8 @@ def sieve(
 
     no_findings, _ = sift(np.zeros(0, record))
     parcels = rows.mapInArrow(scatter, "group BIGINT, records BINARY")
-    return parcels.groupBy("group").applyInArrow(gather, from_arrow_schema(_columns(no_findings).schema))
+    schema = from_arrow_schema(_columns(no_findings).schema)
+    return parcels.groupBy("group").applyInArrow(gather, schema)
 
 
 def owner_id(*columns: str) -> Column:

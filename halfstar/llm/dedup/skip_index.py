@@ -29,7 +29,7 @@ def candidate_families(members: DataFrame, threshold: Threshold) -> DataFrame:
 
     `members` has `family`, `size`, and the `prefix` of shingles that follows `n_unique` others.
     """
-    listed = members.select("family", "size", "n_unique", F.posexplode("prefix").alias("at", "shingle"))
+    listed = members.select("*", F.posexplode("prefix").alias("at", "shingle"))
     # Whatever passes the test at a position passes it at an earlier one.
     earliest = F.min(F.col("n_unique") + F.col("at")).alias("position")
     entries = listed.groupBy("shingle", "family", "size").agg(earliest)
@@ -49,7 +49,9 @@ def candidate_families(members: DataFrame, threshold: Threshold) -> DataFrame:
     return _lists(entries).mapInArrow(probe_all, "one BIGINT, other BIGINT").distinct()
 
 
-def probe(entries: Iterable[tuple[int, int, int]], threshold: Threshold) -> Iterator[tuple[int, int]]:
+def probe(
+    entries: Iterable[tuple[int, int, int]], threshold: Threshold
+) -> Iterator[tuple[int, int]]:
     """Match one list's sorted `(size, position, family)` against its blocks of no larger size."""
     blocks = []
     for size, block in groupby(entries, key=itemgetter(0)):

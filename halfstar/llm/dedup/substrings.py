@@ -34,7 +34,9 @@ MIN_WORDS = 50
 
 _ANCHOR = np.dtype([("key", "u8"), ("owner", "i8"), ("start", "i4"), ("end", "i4")])
 _PASSAGE = "doc_id BIGINT, owner BIGINT, start INT, words ARRAY<BIGINT>"
-_RESULT = "text STRING, n_words BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start: INT, end: INT>>"
+_RESULT = """
+    text STRING, n_words BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start: INT, end: INT>>
+"""
 
 
 def remove_repeats(
@@ -58,7 +60,7 @@ def remove_repeats(
 def without_repeats(
     docs: DataFrame, min_words: int = MIN_WORDS, group_size: int = GROUP_SIZE
 ) -> DataFrame:
-    """The columns of `docs`, cut as by `remove_repeats`, less the rows that lose their last word."""
+    """The columns of `docs`, cut as by `remove_repeats`, less the rows that lose every word."""
     spans, is_spent = unused_name(), unused_name()
 
     def cut(texts: pa.Array, removed: pa.ListArray) -> list:
@@ -66,7 +68,8 @@ def without_repeats(
         return [kept, (n_removed == n_words) & (n_words > 0)]
 
     marked = _with_repeats(docs, spans, min_words, group_size)
-    shortened = with_computed(marked, cut, ["text", spans], f"text STRING, {is_spent} BOOLEAN", [spans])
+    fields = f"text STRING, {is_spent} BOOLEAN"
+    shortened = with_computed(marked, cut, ["text", spans], fields, drop=[spans])
     return shortened.where(~F.col(is_spent)).select(*map(quoted, docs.columns))
 
 
@@ -80,7 +83,8 @@ def _with_repeats(docs: DataFrame, column: str, min_words: int, group_size: int)
     suspects = texts.join(_gathered(_anchored_spans(texts, min_words), "owner"), "owner")
     passages = store(suspects.mapInArrow(_passages, _PASSAGE), n_words=total(F.size("words")))
     repeats = repeated_spans(passages.df, passages.totals["n_words"], min_words, group_size)
-    return attach(docs, _gathered(repeats, *identity).withColumnRenamed("spans", column), **identity)
+    by_document = _gathered(repeats, *identity).withColumnRenamed("spans", column)
+    return attach(docs, by_document, **identity)
 
 
 def _gathered(spans: DataFrame, *keys: str) -> DataFrame:
@@ -97,8 +101,8 @@ def _anchored_spans(texts: DataFrame, min_words: int) -> DataFrame:
         shared, unsettled = split_shared(anchors)
         return merged_spans(shared["start"], shared["end"], owner=shared["owner"]), unsettled
 
-    extract = partial(_anchors, min_words)
-    return sieve(texts.select("owner", "text"), _ANCHOR, extract, lambda it: it["key"] % n_groups, sift)
+    owned, extract = texts.select("owner", "text"), partial(_anchors, min_words)
+    return sieve(owned, _ANCHOR, extract, lambda anchors: anchors["key"] % n_groups, sift)
 
 
 def _anchors(min_words: int, owners: pa.Array, texts: pa.Array) -> np.ndarray:

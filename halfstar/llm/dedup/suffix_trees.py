@@ -101,9 +101,8 @@ class SuffixTree:
         is_later = deep["doc_id"] > np.repeat(deep["doc_id"][starts], sizes)
 
         later = deep.compress(is_later)
-        spans = merged_spans(
-            later["start"], later["start"] + self.depth, doc_id=later["doc_id"], owner=later["owner"]
-        )
+        whose = {name: later[name] for name in ("doc_id", "owner")}
+        spans = merged_spans(later["start"], later["start"] + self.depth, **whose)
         earliest = deep.compress(~is_later & run_starts(node, deep["owner"], deep["start"]))
         return spans, np.concatenate([np.delete(leaves, below), earliest])
 

@@ -35,7 +35,7 @@ class CharacterModel:
 
     @classmethod
     def learn(cls, docs: DataFrame) -> "CharacterModel":
-        """Count every character of every `text`. Tasks send on their counts, which have a fixed size."""
+        """Count every character of every `text`. A task sends on only a table of fixed size."""
         return cls.from_counts(summed(docs.select("text"), count_grams, N_CONTEXTS * N_SYMBOLS))
 
     @classmethod
@@ -45,8 +45,10 @@ class CharacterModel:
         for n_forgotten in reversed(range(ORDER)):
             seen = counts.sum(axis=tuple(range(n_forgotten)))
             variety = np.maximum((seen > 0).sum(axis=-1, keepdims=True), 1)
-            by_order.append((seen + variety * by_order[-1]) / (seen.sum(axis=-1, keepdims=True) + variety))
-        return cls(-np.log(by_order[ORDER]).astype(np.float32).ravel(), by_order[2].diagonal().copy())
+            n_seen = seen.sum(axis=-1, keepdims=True)
+            by_order.append((seen + variety * by_order[-1]) / (n_seen + variety))
+        costs = -np.log(by_order[ORDER]).astype(np.float32)
+        return cls(costs.ravel(), by_order[2].diagonal().copy())
 
 
 def count_grams(texts: pa.Array) -> np.ndarray:
@@ -54,7 +56,8 @@ def count_grams(texts: pa.Array) -> np.ndarray:
     data, _ = from_strings(texts, b" ")
     as_symbols = bytes(symbol_of(chr(byte)) for byte in range(256))
     # A character of several bytes is counted at its first.
-    symbols = np.frombuffer(data.tobytes().translate(as_symbols, bytes(range(0x80, 0xC0))), np.uint8)
+    letters = data.tobytes().translate(as_symbols, delete=bytes(range(0x80, 0xC0)))
+    symbols = np.frombuffer(letters, np.uint8)
     grams, earlier = symbols.astype(np.int32), np.roll(symbols, 1)
     for distance in range(1, ORDER):
         grams += earlier * np.int32(N_SYMBOLS**distance)

@@ -13,7 +13,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from halfstar.llm.filters.characters import BOUNDARY, N_CONTEXTS, N_SYMBOLS, CharacterModel, symbol_of
+from halfstar.llm.filters.characters import (
+    BOUNDARY,
+    N_CONTEXTS,
+    N_SYMBOLS,
+    CharacterModel,
+    symbol_of,
+)
 from halfstar.llm.support.arrays import row_numbers, row_sums, run_starts, to_lists, to_strings
 from halfstar.llm.support.words import Words
 
@@ -49,7 +55,8 @@ def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
     is_noisy = pc.match_substring_regex(distinct, _traces(model))
     meant = [most_likely(unit, model) for unit in distinct.filter(is_noisy).to_pylist()]
     restored = pc.replace_with_mask(distinct, is_noisy, pa.array(meant, pa.string()))
-    return pc.ascii_rtrim_whitespace(pc.binary_join(to_lists(restored.take(coded.indices), counts), ""))
+    by_text = to_lists(restored.take(coded.indices), counts)
+    return pc.ascii_rtrim_whitespace(pc.binary_join(by_text, ""))
 
 
 def most_likely(noisy: str, model: CharacterModel) -> str:
@@ -109,7 +116,10 @@ def _traces(model: CharacterModel) -> str:
     """A pattern for the units that the channel may have changed."""
     signs = re.escape("".join(LEET).replace("!", ""))
     doubled = "|".join(2 * letter for letter in ascii_lowercase)
-    repeated = (it * (2 if model.doubling[symbol_of(it)] < RARE_DOUBLING else 3) for it in ascii_lowercase)
+    repeated = (
+        letter * (2 if model.doubling[symbol_of(letter)] < RARE_DOUBLING else 3)
+        for letter in ascii_lowercase
+    )
     leet = rf"[{signs}!]\pL|\pL[{signs}]"
     spaced = rf"[\pL{signs}][*._-]+[\pL{signs}]|\S\s+\S\s+\S"
     return "|".join([leet, spaced, f"(?:{doubled}){{3}}", *repeated])

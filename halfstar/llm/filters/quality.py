@@ -7,7 +7,7 @@ confident of, and its partner learns from those. Both are calibrated, and finall
 part of the labelled sample that neither was fitted on.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -81,9 +81,9 @@ def train(
     }
     pseudo_labels = []
     for _ in range(exchanges):
-        teachers = calibrating.calibrated(weights)
+        teach = partial(_pseudo_evidence, calibrating.calibrated(weights), confidence)
         for _ in range(STEPS_PER_EXCHANGE):
-            weights, counts = _learn_from_partners(weights, teachers, confidence, fitting, unlabelled)
+            weights, counts = _learn_from_partners(weights, teach, fitting, unlabelled)
         pseudo_labels.append(counts)
     weights = calibrating.calibrated(weights)
     return QualityModel(tuple(metadata), weights, calibrating.blend(weights), pseudo_labels)
@@ -127,7 +127,8 @@ class _Labelled:
     def blend(self, weights: PerView) -> np.ndarray:
         """Starts from independent views, whose log-odds add up less those of the base rate."""
         base_rate = np.log((self.labels.sum() + 1) / ((1 - self.labels).sum() + 1))
-        log_odds = logistic.with_intercept(*(self.features[it] @ own for it, own in weights.items()))
+        of_views = (self.features[view] @ own for view, own in weights.items())
+        log_odds = logistic.with_intercept(*of_views)
         return logistic.fit(log_odds, self.labels, CALIBRATION_PENALTY, (-base_rate, 1, 1))
 
 
@@ -156,22 +157,25 @@ def _labelled_parts(viewed: DataFrame) -> list[_Labelled]:
     """The labelled sample, as a part for fitting and a part for calibrating."""
     example = F.max(F.struct("label", *PENALTIES)).alias("example")
     examples = viewed.dropna(subset="label").groupBy("doc_id").agg(example)
-    sample = examples.select(F.xxhash64("doc_id").alias("draw"), "example.*").toArrow().sort_by("draw")
+    drawn = examples.select(F.xxhash64("doc_id").alias("draw"), "example.*")
+    sample = drawn.toArrow().sort_by("draw")
     n_signals = text_signals(pa.array([], pa.string())).shape[1]
     widths = {"content": 1 + n_signals, "page": 1 + _N_LAYOUT + METADATA_SLOTS}
     calibrates = np.arange(1, len(sample) + 1) % CALIBRATION_EVERY == 0
-    return [
-        _Labelled({it: as_matrix(part[it], widths[it]) for it in PENALTIES}, np.asarray(part["label"]))
-        for part in (sample.filter(~calibrates), sample.filter(calibrates))
-    ]
+
+    def labelled(part: pa.Table) -> _Labelled:
+        features = {view: as_matrix(part[view], width) for view, width in widths.items()}
+        return _Labelled(features, np.asarray(part["label"]))
+
+    return [labelled(sample.filter(~calibrates)), labelled(sample.filter(calibrates))]
 
 
 def _learn_from_partners(
-    weights: PerView, teachers: PerView, confidence: float, fitting: _Labelled, unlabelled: DataFrame
+    weights: PerView, teach: Callable[..., np.ndarray], fitting: _Labelled, unlabelled: DataFrame
 ) -> tuple[PerView, dict[str, int]]:
     """One Newton step for both views, from one pass. Pseudo-labels never outweigh the real ones."""
     sizes = [1 + (len(own) + 1) * len(own) for own in weights.values()]
-    totals = summed(unlabelled, partial(_pseudo_evidence, weights, teachers, confidence), sum(sizes))
+    totals = summed(unlabelled, partial(teach, weights), sum(sizes))
     improved, counts = {}, {}
     for (view, own), total in zip(weights.items(), np.split(totals, sizes[:1]), strict=True):
         counts[view] = int(total[0])
@@ -183,10 +187,13 @@ def _learn_from_partners(
 
 
 def _pseudo_evidence(
-    weights: PerView, teachers: PerView, confidence: float, *columns: pa.Array
+    teachers: PerView, confidence: float, weights: PerView, *columns: pa.Array
 ) -> np.ndarray:
     """For each view, how many labels its partner gives it, and their `logistic.evidence`."""
-    features = {it: as_matrix(rows, len(weights[it])) for it, rows in zip(weights, columns, strict=True)}
+    features = {
+        view: as_matrix(rows, len(own))
+        for (view, own), rows in zip(weights.items(), columns, strict=True)
+    }
     chances = {view: logistic.sigmoid(features[view] @ teachers[view]) for view in weights}
     # 1 for surely good, -1 for surely bad, else 0.
     votes = {view: 1 * (it >= confidence) - (it <= 1 - confidence) for view, it in chances.items()}
@@ -194,5 +201,6 @@ def _pseudo_evidence(
     for view, own in weights.items():
         vote = votes[_PARTNER[view]]
         given = (vote != 0) & (vote != -votes[view])
-        parts += [[given.sum()], logistic.evidence(features[view][given], vote[given] > 0, own).ravel()]
+        evidence = logistic.evidence(features[view][given], vote[given] > 0, own)
+        parts += [[given.sum()], evidence.ravel()]
     return np.concatenate(parts)

@@ -55,14 +55,17 @@ class ToxicityModel:
 def train(
     docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, max_markers: int = 256
 ) -> ToxicityModel:
-    """Learn characters from all `docs`, and markers from at most `max_labelled` with a `toxic` label.
+    """Learn characters from all `docs`, and markers from at most `max_labelled` `toxic` labels.
 
     A repeated `doc_id` is one example, with its greatest text. Without labels, all score one half.
     """
     characters = CharacterModel.learn(docs)
-    labelled = docs.select("doc_id", "text").join(label_sample(labels, "toxic", max_labelled), "doc_id")
+    labelled = docs.select("doc_id", "text").join(
+        label_sample(labels, "toxic", max_labelled), "doc_id"
+    )
     examples = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    examples = store(with_restored(examples, characters, ["doc_id", "text"]), n_toxic=total("label"))
+    examples = with_restored(examples, characters, drop=["doc_id", "text"])
+    examples = store(examples, n_toxic=total("label"))
     markers = _markers(examples, max_markers)
 
     def densities(restored: pa.Array) -> list[pa.Array]:
@@ -70,13 +73,14 @@ def train(
 
     rows = with_computed(examples.df, densities, ["restored"], "restored ARRAY<FLOAT>").toArrow()
     features = as_matrix(rows["restored"], 1 + len(markers), np.float32)
-    return ToxicityModel(characters, markers, logistic.fit(features, np.asarray(rows["label"]), PENALTY))
+    weights = logistic.fit(features, np.asarray(rows["label"]), PENALTY)
+    return ToxicityModel(characters, markers, weights)
 
 
-def with_restored(docs: DataFrame, characters: CharacterModel, drop: Sequence[str] = ()) -> DataFrame:
+def with_restored(docs: DataFrame, model: CharacterModel, drop: Sequence[str] = ()) -> DataFrame:
     """Add, or replace, `restored`: the `text` as it was most likely meant."""
     text = F.make_valid_utf8("text")
-    return with_computed(docs, lambda it: [restore(it, characters)], [text], "restored STRING", drop)
+    return with_computed(docs, lambda it: [restore(it, model)], [text], "restored STRING", drop)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, drop: Sequence[str] = ()) -> DataFrame:
@@ -141,7 +145,8 @@ def _count_texts(batches: Batches) -> Iterator[pa.RecordBatch]:
         number, markers = pd.factorize(marker)
         pairs = np.sort(number * len(piece) + text)
         number, text = np.divmod(pairs[run_starts(pairs)], len(piece))
-        cells = np.bincount(2 * number + np.asarray(piece["label"])[text], minlength=2 * len(markers))
+        labels = np.asarray(piece["label"])[text]
+        cells = np.bincount(2 * number + labels, minlength=2 * len(markers))
         clean, toxic = cells.reshape(-1, 2).T.copy()
         yield pa.record_batch({"marker": markers.view(np.int64), "toxic": toxic, "clean": clean})
 

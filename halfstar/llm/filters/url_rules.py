@@ -40,7 +40,8 @@ def judge_urls(
     links = store(links.select("url", "target").dropna()).df
     ends = links.select(F.explode(F.array("url", "target")).alias("url"))
     ruled = _with_best_rule(pages.select("url").dropna().unionByName(ends), rules)
-    components = connected_components(links.select(address("url"), address("target")).toDF("a", "b"))
+    edges = links.withColumns({end: address(end) for end in links.columns})
+    components = connected_components(edges)
     addressed = ruled.withColumn("class", address("url"))
     classed = store(to_roots(addressed.dropna(subset="class"), "class", components)).df
 
@@ -74,7 +75,8 @@ def _with_best_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
         raise ValueError(f"a rule must allow or block, not {parsed.totals['unknown']!r}")
 
     located = urls.select("url", host("url").alias("host"), path("url").alias("path"))
-    endings = located.withColumn("ending", F.explode(_endings("host", parsed.totals["labels"] or 1)))
+    max_labels = parsed.totals["labels"] or 1
+    endings = located.withColumn("ending", F.explode(_endings("host", max_labels)))
     fits = (F.col("ending") == F.col("domain")) & F.startswith("path", "prefix")
     merit = F.struct(F.length("rule"), F.col("action") == ALLOW, "rule", "action")
     best = endings.join(parsed.df, fits, "left").groupBy("url").agg(F.max(merit).alias("best"))

@@ -18,12 +18,13 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NEAR_DUPLICATE_CLASSES_SQL = f"""
-WITH RECURSIVE split AS (
-    SELECT doc_id,
-           regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD}') AS w
-    FROM documents
+WITH RECURSIVE lowered AS (
+    SELECT doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS text FROM documents
+), split AS (
+    SELECT doc_id, regexp_extract_all(text, '{WORD}') AS w FROM lowered
 ), held AS (
-    SELECT DISTINCT doc_id, unnest([w[i:i + 4] FOR i IN range(1, greatest(len(w) - 3, 2))]) AS shingle
+    SELECT DISTINCT doc_id,
+           unnest([w[i:i + 4] FOR i IN range(1, greatest(len(w) - 3, 2))]) AS shingle
     FROM split WHERE len(w) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN held USING (doc_id) GROUP BY doc_id
@@ -47,7 +48,7 @@ FROM sizes
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses to 50-word repeats, and a digest of those that it keeps."""
+    """How many words each document loses to 50-word repeats, and a digest of those it keeps."""
     cut = remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
     kept = F.concat_ws(" ", F.regexp_extract_all("text", F.lit(WORD), 0))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))

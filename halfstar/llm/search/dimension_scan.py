@@ -45,7 +45,7 @@ class Space:
     def place(self, vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's rotated direction, and its length."""
         matrix = as_matrix(vectors, self.dimension)
-        lengths = np.maximum(np.linalg.norm(matrix, axis=1), np.finfo(np.float32).smallest_subnormal)
+        lengths = np.maximum(np.linalg.norm(matrix, axis=1), np.finfo(np.float64).tiny ** 0.5)
         return (matrix / lengths[:, None]).astype(np.float32) @ self.rotation, lengths
 
     def critical_shares(self, significance: float) -> np.ndarray:
@@ -113,7 +113,7 @@ def surviving_pairs(
         gaps -= second.take(vector, axis=0)
         distance = distance + np.einsum("ij,ij->i", gaps, gaps)
         alive = np.flatnonzero(distance <= share * radius + _ROUNDING)
-        query, vector, distance, radius = query[alive], vector[alive], distance[alive], radius[alive]
+        query, vector, distance, radius = (it[alive] for it in (query, vector, distance, radius))
     return query, vector, distance
 
 

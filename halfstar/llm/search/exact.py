@@ -96,7 +96,8 @@ def _inverted(rows: pa.Table, dimension: int) -> pa.Table:
         [impact[starts], column[starts], to_lists(vector[order].astype(np.int32), lengths)],
         ["impact", "dimension", "postings"],
     )
-    parts = {"vec_ids": np.asarray(rows["vec_id"]), "components": matrix.ravel(), "segments": segments}
+    vec_ids = np.asarray(rows["vec_id"])
+    parts = {"vec_ids": vec_ids, "components": matrix.ravel(), "segments": segments}
     in_one_row = {name: to_lists(values, np.array([len(values)])) for name, values in parts.items()}
     return pa.table({"shard": rows["shard"][:1]} | in_one_row)
 
@@ -109,7 +110,8 @@ def _scan_shard(dimension: int, k: int, shard: pa.Table, queries: pa.Table) -> p
     vec_ids, _ = from_lists(shard["vec_ids"])
     vectors = from_lists(shard["components"])[0].reshape(-1, dimension)
     bands = list(_bands(shard["segments"].combine_chunks().flatten(), vectors))
-    query_ids, asked = np.asarray(queries["vec_id"]), as_matrix(queries["embedding"], dimension, np.int64)
+    query_ids = np.asarray(queries["vec_id"])
+    asked = as_matrix(queries["embedding"], dimension, np.int64)
 
     found = []
     for some in steps(len(asked), _QUERIES_AT_ONCE):
@@ -122,7 +124,9 @@ def _scan_shard(dimension: int, k: int, shard: pa.Table, queries: pa.Table) -> p
     return pa.concat_tables(found)
 
 
-def _bands(segments: pa.StructArray, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _bands(
+    segments: pa.StructArray, vectors: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Runs of segments whose impacts have the same bit length; a proof is attempted after each.
 
     Yields their postings as a matrix, and the length of what each vector has left after them.

@@ -1,4 +1,4 @@
-"""What both searches share: usable vectors, blocks of queries against parts of an index, ranking."""
+"""What both searches share: usable vectors, blocks of queries against shards, and ranking."""
 
 from collections.abc import Callable
 

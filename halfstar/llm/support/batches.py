@@ -41,7 +41,7 @@ def with_computed(
     fields: str,
     drop: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the columns `fields`, for which `compute` returns an array each from those of `arguments`.
+    """Add the columns `fields`; `compute` returns an array for each from those of `arguments`.
 
     A new column replaces an old one of its name. Columns in `drop` are not sent back by the tasks.
     """

@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining.n_rows:
         forest = _flattened(remaining.df.groupBy("node").agg(F.min("root").alias("root")))
         forests.append(forest)
-        remaining = store(_downward(to_roots(to_roots(remaining.df, "node", forest), "root", forest)))
+        shrunk = to_roots(to_roots(remaining.df, "node", forest), "root", forest)
+        remaining = store(_downward(shrunk))
 
     def beneath(later: DataFrame, earlier: DataFrame) -> DataFrame:
         return to_roots(earlier, "root", later).unionByName(later)

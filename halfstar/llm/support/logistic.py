@@ -41,7 +41,7 @@ def newton_step(
 
 
 def fit(features: np.ndarray, labels: np.ndarray, penalty: float, prior=0.0) -> np.ndarray:
-    """The weights for a sample held in memory. They are drawn to `prior`, and equal it without rows."""
+    """The weights for a sample in memory. They are drawn to `prior`, and equal it without rows."""
     weights = np.zeros(features.shape[1]) + prior
     for _ in range(MAX_STEPS):
         before = weights

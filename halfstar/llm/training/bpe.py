@@ -38,7 +38,8 @@ class Vocabulary:
         described = json.loads(tokenizer.to_str())
         model, decoder = described["model"], (described["decoder"] or {}).get("type")
         options = ("dropout", "continuing_subword_prefix", "ignore_merges", "byte_fallback")
-        if model["type"] != "BPE" or any(map(model.get, options)) or decoder not in (None, "ByteLevel"):
+        is_plain = model["type"] == "BPE" and not any(map(model.get, options))
+        if not is_plain or decoder not in (None, "ByteLevel"):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
 
         ids, word_end, letters = model["vocab"], model["end_of_word_suffix"] or "", _byte_letters()
@@ -112,8 +113,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, drop: Sequence[str] = ()) ->
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, drop: Sequence[str] = ()) -> DataFrame:
-    """Add `decoded`, the text of `ids` with special tokens kept. Null and unknown ids add nothing."""
-    return with_computed(rows, lambda ids: [vocabulary.decode(ids)], ["ids"], "decoded STRING", drop)
+    """Add `decoded`, the text of `ids` with its special tokens. Null and unknown ids add none."""
+    return with_computed(rows, lambda it: [vocabulary.decode(it)], ["ids"], "decoded STRING", drop)
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, drop: Sequence[str] = ()) -> DataFrame:

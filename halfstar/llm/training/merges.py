@@ -23,7 +23,8 @@ class Merges:
         """The token ids of each fragment; `symbols` has the ids of all fragments' single bytes."""
         fragment, offsets = row_numbers(lengths), offsets_of(lengths)
         is_short = (lengths <= MAX_LENGTH_IN_STEP)[fragment]
-        finished = [(symbols[:0], fragment[:0]), *self._in_step(symbols[is_short], fragment[is_short])]
+        finished = [(symbols[:0], fragment[:0])]
+        finished += self._in_step(symbols[is_short], fragment[is_short])
 
         if len(long := np.flatnonzero(lengths > MAX_LENGTH_IN_STEP)):
             ranks = {pair: rank for rank, pair in enumerate(self._pairs.tolist())}

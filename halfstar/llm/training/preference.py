@@ -118,7 +118,9 @@ def _parts(chosen: DataFrame, rejected: DataFrame, turns_per_part: int) -> DataF
 
 def _parts_after_fork(parts: DataFrame) -> DataFrame:
     """The parts that follow one in which the sides differ. Only a flag per part is windowed."""
-    flags = parts.select("conv_id", "part", (F.col("chosen") != F.col("rejected")).alias("differs"))
-    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    flagged = flags.select("conv_id", "part", F.bool_or("differs").over(earlier).alias("is_after_fork"))
+    in_order = Window.partitionBy("conv_id").orderBy("part")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    flags = parts.selectExpr("conv_id", "part", "chosen <> rejected AS differs")
+    is_after_fork = F.bool_or("differs").over(earlier).alias("is_after_fork")
+    flagged = flags.select("conv_id", "part", is_after_fork)
     return flagged.where("is_after_fork")

@@ -1,4 +1,4 @@
-"""What a `tokenizers` file does before byte-pair merging: special tokens, normalising, splitting."""
+"""What a `tokenizers` file does before merging: special tokens, normalising and splitting."""
 
 import unicodedata
 from itertools import chain

@@ -65,7 +65,8 @@ def test_an_empty_table_mixes_to_nothing(spark):
 
 def test_the_sample_mixture_counts_every_word(spark, sample_dir):
     found = source_mixture(spark, sample_dir).collect()
-    sizes = {doc["doc_id"]: len(words_of(doc["text"])) for doc in table_rows(sample_dir, "documents")}
+    docs = table_rows(sample_dir, "documents")
+    sizes = {doc["doc_id"]: len(words_of(doc["text"])) for doc in docs}
     assert {row.doc_id: row.size for row in found} == sizes
     assert all(row.taken in (0, row.size, 2 * row.size) for row in found)
     assert all(row.target <= 2 * row.source_size for row in found)

@@ -48,7 +48,8 @@ def corpus() -> list[tuple]:
         original + invented_words(rng, 500),
     ]
     texts = [" ".join(words) for words in sequences]
-    texts += [None, None, "", " \n", "Two words", "two\tWORDS ", "two words more", "É", "é", "ha " * 90, "ha " * 5]
+    texts += [None, None, "", " \n", "Two words", "two\tWORDS ", "two words more", "É", "é"]
+    texts += ["ha " * 90, "ha " * 5]
     rng.shuffle(texts)
     rows = list(enumerate(texts, start=-3))
     return [*rows, *rows[:9], (7, texts[30]), (None, texts[31]), (None, "no id"), (None, "No ID")]
@@ -96,13 +97,15 @@ def test_one_row_of_each_class_stays(spark, small_tiles_and_lists):
 
     results, classes = brute_force(rows, 80, 5)
     places = [rows.index(row[:2]) for row in kept.collect()]
-    assert sorted(min(classes[n]) for n in places) == sorted({min(classes[rows.index(it)]) for it in rows})
+    every_class = {min(classes[rows.index(row)]) for row in rows}
+    assert sorted(min(classes[n]) for n in places) == sorted(every_class)
     assert all(rows[n][0] == results[n][3] for n in places)
 
 
 def test_classes_of_the_sample_documents(spark, sample_dirs):
     data_dir = str(sample_dirs / "sf0.01")
-    assert_matches_sql(near_duplicate_classes(spark, data_dir), data_dir, NEAR_DUPLICATE_CLASSES_SQL)
+    classes = near_duplicate_classes(spark, data_dir)
+    assert_matches_sql(classes, data_dir, NEAR_DUPLICATE_CLASSES_SQL)
 
 
 @given(st.sets(st.tuples(st.integers(15, 30), st.integers(0, 7), st.integers(0, 20))))
@@ -130,4 +133,5 @@ def test_overlaps_derived_from_pivots_are_the_true_ones(one, other):
         whole = pa.struct({"base": shingles, "members": pa.list_(member)})
         return Tile.of(pa.scalar((list(pivot), members), whole))
 
-    assert np.array_equal(overlaps(tile(one), tile(other)), [[len(a & b) for b in other] for a in one])
+    wanted = [[len(a & b) for b in other] for a in one]
+    assert np.array_equal(overlaps(tile(one), tile(other)), wanted)

@@ -14,7 +14,8 @@ from tests.llm.helpers import invented_words, prose, with_clashing_columns, word
 
 def write_tables(spark, folder, **tables):
     for name, rows in tables.items():
-        pq.write_table(small_frame(spark, rows, SCHEMAS[name]).toArrow(), folder / f"{name}.parquet")
+        table = small_frame(spark, rows, SCHEMAS[name]).toArrow()
+        pq.write_table(table, folder / f"{name}.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -65,8 +66,9 @@ def test_the_mixture_repeats_whole_documents_at_most_twice(stages):
 
 def test_every_row_of_the_mixture_is_encoded(stages):
     ids = standard_vocabulary().encode(pa.array(row.text for row in stages["mixture"])).to_pylist()
-    wanted = [(row.doc_id, tuple(it), len(it)) for row, it in zip(stages["mixture"], ids, strict=True)]
-    assert Counter((it.doc_id, tuple(it.ids), it.n_tokens) for it in stages["tokens"]) == Counter(wanted)
+    encoded = zip(stages["mixture"], ids, strict=True)
+    wanted = Counter((row.doc_id, tuple(it), len(it)) for row, it in encoded)
+    assert Counter((it.doc_id, tuple(it.ids), it.n_tokens) for it in stages["tokens"]) == wanted
 
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):

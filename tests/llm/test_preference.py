@@ -40,8 +40,8 @@ def test_equal_shorter_unpaired_and_wholly_different_conversations(spark):
     chosen = [row for conv_id in (1, 2, 3, 4) for row in numbered(conv_id, OPENING[1:3])]
     rejected = numbered(1, OPENING[1:3]) + numbered(2, OPENING[1:2])
     rejected += numbered(4, [("system", "Hi 👋"), ("assistant", "Hello")])
-    found = formatted(spark, chosen, rejected).select("prompt", "chosen", "rejected", "is_trainable")
-    assert found.collect() == [
+    found = formatted(spark, chosen, rejected)
+    assert found.select("prompt", "chosen", "rejected", "is_trainable").collect() == [
         ("[user:Hi 👋][assistant:Hello]", "", "", False),
         ("[user:Hi 👋]", "[assistant:Hello]", "", False),
         ("", "[user:Hi 👋][assistant:Hello]", "", False),
@@ -51,7 +51,8 @@ def test_equal_shorter_unpaired_and_wholly_different_conversations(spark):
 
 def test_nulls_repeats_ties_and_a_long_text(spark):
     long = "word " * 300_000
-    shared = [(1, None, None, "first"), (1, 2, "user", None), (1, 5, "user", "b"), (1, 5, "user", "a")]
+    shared = [(1, None, None, "first"), (1, 2, "user", None)]
+    shared += [(1, 5, "user", "b"), (1, 5, "user", "a")]
     chosen = [*shared, *shared, (1, 9, "assistant", long), (None, 0, "user", "lost")]
     [row] = formatted(spark, chosen, [*shared, (1, 7, "assistant", "")]).collect()
     assert row.prompt == "[unknown:first][user:][user:a][user:b]"

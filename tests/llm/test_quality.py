@@ -54,7 +54,8 @@ def test_odd_rows_and_odd_labels_get_defined_scores(spark):
     rows = [(n, text, None, "en") for n, text in enumerate(texts)]
     rows += [*rows[:2], (None, prose(rng, 50), "a", None), (80, prose(rng, 20_000), None, None)]
     rows += [(81, None, None, None), (82, "", "a", "en"), (83, " \n", "a", "en")]
-    labels = [(n, n % 2) for n in range(60)] + [(1, 0), (None, 1), (61, None), (62, 7), (81, 1), (999, 0)]
+    labels = [(n, n % 2) for n in range(60)]
+    labels += [(1, 0), (None, 1), (61, None), (62, 7), (81, 1), (999, 0)]
     docs = with_clashing_columns(small_frame(spark, rows, DOCS))
     docs = docs.withColumns({"score": docs["lang"], "label": docs["lang"], "page": docs["lang"]})
     model = quality.train(docs, small_frame(spark, labels, LABELS), exchanges=1)

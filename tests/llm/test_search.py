@@ -48,13 +48,15 @@ def brute_force(rows, every, k):
 
 
 def recall(found, wanted):
-    return len({(row[0], row[2]) for row in found} & {(it[0], it[2]) for it in wanted}) / len(wanted)
+    found, wanted = ({(row[0], row[2]) for row in rows} for rows in (found, wanted))
+    return len(found & wanted) / len(wanted)
 
 
 def test_approximate_neighbours_of_the_sample_reach_the_recall(spark, sample_dirs):
     data_dir = str(sample_dirs / "sf0.1")
     rows = {row["vec_id"]: row["embedding"] for row in table_rows(data_dir, "embeddings")}
-    found, wanted = approximate_neighbours(spark, data_dir).collect(), brute_force(rows.items(), 20, 20)
+    found = approximate_neighbours(spark, data_dir).collect()
+    wanted = brute_force(rows.items(), 20, 20)
     assert sorted(row[:2] for row in found) == sorted(row[:2] for row in wanted)
     assert recall(found, wanted) >= 0.93
     for row in found:
@@ -64,7 +66,8 @@ def test_approximate_neighbours_of_the_sample_reach_the_recall(spark, sample_dir
 def test_clusters_of_unequal_lengths_with_a_third_of_the_rows_being_copies(spark, monkeypatch):
     monkeypatch.setattr(vectors, "QUERIES_PER_BLOCK", 32)
     rng = np.random.default_rng(0)
-    matrix = rng.normal(size=(12, 40))[rng.integers(12, size=1500)] + rng.normal(size=(1500, 40)) / 2
+    centres = rng.normal(size=(12, 40))
+    matrix = centres[rng.integers(12, size=1500)] + rng.normal(size=(1500, 40)) / 2
     matrix *= rng.lognormal(sigma=0.5, size=(1500, 1))
     matrix[::3] = 5 * matrix[0]
     table = frame(spark, numbered(matrix))
@@ -73,7 +76,8 @@ def test_clusters_of_unequal_lengths_with_a_third_of_the_rows_being_copies(spark
     found, wanted = result.collect(), brute_force(numbered(matrix), 10, 10)
 
     assert recall(found, wanted) >= 0.93
-    assert approximate.measure_recall(index, queries, result, 10) == pytest.approx(recall(found, wanted))
+    measured = approximate.measure_recall(index, queries, result, 10)
+    assert measured == pytest.approx(recall(found, wanted))
     assert [row[:3] for row in sorted(found)[:10]] == [row[:3] for row in wanted[:10]]
     assert index.rows.groupBy("shard").count().agg(F.max("count")).first()[0] < 150
 
@@ -83,7 +87,8 @@ def test_the_first_block_abandons_far_vectors_but_hardly_any_near_one():
     gaps = rng.normal(size=(4000, 128))
     gaps *= np.repeat([0.99, 2.0], 2000)[:, None] / np.linalg.norm(gaps, axis=1, keepdims=True)
     stored = [gaps[:, block] for block in space.blocks.values()]
-    asked, radius, shares = [np.zeros((1, 16))] * 8, np.ones((1, 4000)), space.critical_shares(0.003)
+    asked, radius = [np.zeros((1, 16))] * 8, np.ones((1, 4000))
+    shares = space.critical_shares(0.003)
     _, after_one, _ = surviving_pairs(asked[:1], stored[:1], radius, shares[:1])
     _, after_all, _ = surviving_pairs(asked, stored, radius, shares)
     assert (after_one >= 2000).sum() < 200
@@ -119,7 +124,8 @@ def test_exact_search_with_ties_zeros_and_wide_ranges(spark, monkeypatch, compon
     table = frame(spark, [*usable, *usable[:5], *UNUSABLE, (720, [1e30])])
     index = exact.build_index(table, 256, components_per_shard)
     whole = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in usable]
-    assert_same_rows(exact.search(index, table.where("vec_id % 10 = 0"), 5), brute_force(whole, 10, 5))
+    found = exact.search(index, table.where("vec_id % 10 = 0"), 5)
+    assert_same_rows(found, brute_force(whole, 10, 5))
 
 
 def test_reading_stops_once_the_highest_impacts_prove_the_result():

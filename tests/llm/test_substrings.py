@@ -26,7 +26,8 @@ def corpus(width: int) -> list[tuple]:
     passage, long = invented_words(rng, 2 * width), invented_words(rng, 50_000)
 
     def framed(words):
-        return invented_words(rng, rng.randint(0, 9)) + words + invented_words(rng, rng.randint(0, 9))
+        before, after = (invented_words(rng, rng.randint(0, 9)) for _ in range(2))
+        return before + words + after
 
     sequences = [
         *(framed(passage) for _ in range(60)),
@@ -76,7 +77,8 @@ def test_removed_words_equal_brute_force_with_many_small_subtrees(spark, monkeyp
 
 
 def test_other_text_stays_as_it_is_and_spent_documents_go(spark):
-    rows = [(1, " a b c\n"), (2, "é  a\tb c\n\ny a b c"), (3, "a b c"), (4, None), (5, " "), (6, "a b")]
+    texts = [" a b c\n", "é  a\tb c\n\ny a b c", "a b c", None, " ", "a b"]
+    rows = list(enumerate(texts, start=1))
     kept = without_repeats(texts_frame(spark, rows).select("text", "doc_id"), 3)
     assert kept.columns == ["text", "doc_id"]
     assert_same_rows(kept, [(" a b c\n", 1), ("é  y ", 2), (None, 4), (" ", 5), ("a b", 6)])
@@ -84,8 +86,9 @@ def test_other_text_stays_as_it_is_and_spent_documents_go(spark):
 
 def test_prefixes_grow_until_every_subtree_is_small_enough(spark):
     rng = random.Random(0)
-    rows = [(n, n, 0, [rng.choice([1, 1, rng.getrandbits(60)]) for _ in range(200)]) for n in range(40)]
-    passages = small_frame(spark, rows, "doc_id BIGINT, owner BIGINT, start INT, words ARRAY<BIGINT>")
+    words = [[rng.choice([1, 1, rng.getrandbits(60)]) for _ in range(200)] for _ in range(40)]
+    schema = "doc_id BIGINT, owner BIGINT, start INT, words ARRAY<BIGINT>"
+    passages = small_frame(spark, [(n, n, 0, it) for n, it in enumerate(words)], schema)
     tree = partitioned_tree(passages, depth=50, largest=100)
     prefixes, _ = tree.prefixes(tree.leaves(*passages.toArrow().columns))
     assert len(tree.crowded) >= 3

@@ -39,7 +39,8 @@ def test_shingle_sets_overlap_like_sets_of_word_tuples(sequences, width):
         for words in sequences
     ]
     assert sizes.tolist() == list(map(len, wanted))
-    assert [len(a & b) for a in found for b in found] == [len(a & b) for a in wanted for b in wanted]
+    for one, same in zip(found, wanted, strict=True):
+        assert [len(one & other) for other in found] == [len(same & other) for other in wanted]
 
 
 def test_pieces_are_bounded_and_lose_no_row():

@@ -9,7 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from halfstar.llm.filters import toxicity
-from halfstar.llm.filters.characters import N_CONTEXTS, N_SYMBOLS, CharacterModel, count_grams, symbol_of
+from halfstar.llm.filters.characters import (
+    N_CONTEXTS,
+    N_SYMBOLS,
+    CharacterModel,
+    count_grams,
+    symbol_of,
+)
 from halfstar.llm.filters.deobfuscation import most_likely, readings, restore
 from halfstar.llm.queries.filters import toxicity_scores
 from halfstar.scale.frames import small_frame
@@ -66,7 +72,8 @@ def test_grams_are_counted_within_words(texts):
 
 
 def test_the_chances_after_every_context_add_up_to_one():
-    assert np.exp(-MODEL.costs.reshape(N_CONTEXTS, N_SYMBOLS)).sum(axis=1) == pytest.approx(1, abs=1e-5)
+    chances = np.exp(-MODEL.costs.reshape(N_CONTEXTS, N_SYMBOLS))
+    assert chances.sum(axis=1) == pytest.approx(1, abs=1e-5)
 
 
 @settings(deadline=None)
@@ -84,7 +91,8 @@ def test_disguises_are_undone_and_plain_text_is_left_alone():
     plain = [text.lower() for text in made_up_texts()[:50]] + ["in 2024, 1.5 of 1000!", "é è 日本"]
     noisy = [f"Bade {disguise}  nopu" for disguise in DISGUISES]
     restored = restore(pa.array([None, "", " ", *plain, *noisy]), MODEL).to_pylist()
-    assert restored == ["", "", "", *plain, *(f"bade {meant}  nopu" for meant in DISGUISES.values())]
+    meant = [f"bade {insult}  nopu" for insult in DISGUISES.values()]
+    assert restored == ["", "", "", *plain, *meant]
 
 
 def test_disguised_insults_are_caught_without_having_been_seen(spark):

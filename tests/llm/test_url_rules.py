@@ -35,7 +35,8 @@ def test_the_longest_fitting_rule_decides(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    rows = judged(spark, [*wanted, *wanted], [*URL_RULES, ("block", "example.net/en/"), ("block", None)])
+    rules = [*URL_RULES, ("block", "example.net/en/"), ("block", None)]
+    rows = judged(spark, [*wanted, *wanted], rules)
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in rows} == wanted
 
 
