@@ -21,7 +21,7 @@ from halfstar.llm.dedup.threshold import Threshold
 from halfstar.llm.support.arrays import offsets_of, row_sums, to_lists
 from halfstar.llm.support.batches import with_computed
 from halfstar.llm.support.components import connected_components, to_roots
-from halfstar.llm.support.steps import attach, store, unused_name
+from halfstar.llm.support.steps import attach, store, store_result, unused_name
 from halfstar.llm.support.words import LOWER_CASE, Words, estimated_words, shingle_sets
 from halfstar.scale.frames import named, sums
 
@@ -42,7 +42,8 @@ def with_classes(
     null or blank one has none and links with nothing. Each row is judged by its own text, even if
     its `doc_id` is repeated or null; a class with only null ids has a null `component_id`.
     """
-    classes = _classes(docs, Threshold.of(similarity), width, count_links=True)
+    find = partial(_classes, docs, Threshold.of(similarity), width, count_links=True)
+    classes = store_result(docs.sparkSession, find)
     results = classes.select(
         *_identity(), "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links"
     )
@@ -57,7 +58,8 @@ def drop_near_duplicates(
     Null ids come last. Of rows with one `doc_id` and one text, a hash of their other columns
     picks one, also if the text is blank.
     """
-    classes = _classes(docs, Threshold.of(similarity), width, count_links=False)
+    find = partial(_classes, docs, Threshold.of(similarity), width, count_links=False)
+    classes = store_result(docs.sparkSession, find)
     key, place = unused_name(), unused_name()
     kept = classes.where(F.col("first") == _precedence()).select(F.struct(*_identity()).alias(key))
 
@@ -93,13 +95,12 @@ def _classes(docs: DataFrame, threshold: Threshold, width: int, count_links: boo
         links.groupBy("set_id").agg(*sums("n_links")), "set_id", "left"
     )
     rows = described.drop("shingles").distinct()
-    classes = rows.join(to_roots(counted, "first", components), "fingerprint", "left").select(
+    return rows.join(to_roots(counted, "first", components), "fingerprint", "left").select(
         *_identity(),
         F.col("size").alias("n_shingles"),
         F.coalesce("first", _precedence()).alias("first"),
         (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
     )
-    return store(classes).df
 
 
 def _described(texts: DataFrame, threshold: Threshold, width: int) -> DataFrame:

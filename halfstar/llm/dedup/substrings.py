@@ -26,7 +26,7 @@ from halfstar.llm.dedup.spans import merged_spans, spans_by_row, without_spans
 from halfstar.llm.dedup.suffix_trees import repeated_spans
 from halfstar.llm.support.arrays import offsets_of, ranges, row_numbers, runs, scramble, to_lists
 from halfstar.llm.support.batches import Batches, pieces, with_computed
-from halfstar.llm.support.steps import attach, quoted, store, unused_name
+from halfstar.llm.support.steps import attach, quoted, store, store_result, unused_name
 from halfstar.llm.support.words import Words, doubling_widths, estimated_words
 from halfstar.scale.frames import named, total
 
@@ -79,17 +79,19 @@ def _with_repeats(docs: DataFrame, column: str, min_words: int, group_size: int)
         raise ValueError(f"a repeat must have at least one word, not {min_words}")
     identity = {"doc_id": F.col("doc_id").cast("bigint"), "owner": owner_id("doc_id", "text")}
     texts = docs.select(*named(identity), "text").dropna()
+    repeats = store_result(docs.sparkSession, partial(_repeats, texts, min_words, group_size))
+    return attach(docs, repeats.withColumnRenamed("spans", column), **identity)
 
-    suspects = texts.join(_gathered(_anchored_spans(texts, min_words), "owner"), "owner")
+
+def _repeats(texts: DataFrame, min_words: int, group_size: int) -> DataFrame:
+    suspects = texts.join(store(_gathered(_anchored_spans(texts, min_words), "owner")).df, "owner")
     passages = store(suspects.mapInArrow(_passages, _PASSAGE), n_words=total(F.size("words")))
     repeats = repeated_spans(passages.df, passages.totals["n_words"], min_words, group_size)
-    by_document = _gathered(repeats, *identity).withColumnRenamed("spans", column)
-    return attach(docs, by_document, **identity)
+    return _gathered(repeats, "doc_id", "owner")
 
 
 def _gathered(spans: DataFrame, *keys: str) -> DataFrame:
-    listed = F.collect_set(F.struct("start", "end")).alias("spans")
-    return store(spans.groupBy(*keys).agg(listed)).df
+    return spans.groupBy(*keys).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def _anchored_spans(texts: DataFrame, min_words: int) -> DataFrame:

@@ -23,6 +23,7 @@ from halfstar.llm.support.arrays import as_matrix, matrix_rows
 from halfstar.llm.support.batches import summed, with_computed
 from halfstar.llm.support.steps import store, unused_name
 from halfstar.llm.support.words import WORD
+from halfstar.scale.scratch import scratch_scope
 
 # The content view's features are small shares; the page view's are flags and logarithms.
 PENALTIES = {"content": 0.01, "page": 3.0}
@@ -71,22 +72,9 @@ def train(
         "content ARRAY<FLOAT>, page ARRAY<FLOAT>",
         drop=["text"],
     )
-    viewed = store(viewed.join(label_sample(labels, "quality", max_labelled), "doc_id", "left")).df
-    unlabelled = viewed.where(F.isnull("label")).select(*PENALTIES)
-    fitting, calibrating = _labelled_parts(viewed)
-
-    weights = {
-        view: logistic.fit(fitting.features[view], fitting.labels, penalty)
-        for view, penalty in PENALTIES.items()
-    }
-    pseudo_labels = []
-    for _ in range(exchanges):
-        teach = partial(_pseudo_evidence, calibrating.calibrated(weights), confidence)
-        for _ in range(STEPS_PER_EXCHANGE):
-            weights, counts = _learn_from_partners(weights, teach, fitting, unlabelled)
-        pseudo_labels.append(counts)
-    weights = calibrating.calibrated(weights)
-    return QualityModel(tuple(metadata), weights, calibrating.blend(weights), pseudo_labels)
+    with scratch_scope(docs.sparkSession):
+        viewed = store(viewed.join(label_sample(labels, "quality", max_labelled), "doc_id", "left"))
+        return _co_train(viewed.df, tuple(metadata), exchanges, confidence)
 
 
 def with_quality(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
@@ -109,6 +97,26 @@ def keep_good(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> D
     return with_quality(docs, model, score).where(F.col(score) >= min_score).drop(score)
 
 
+def _co_train(
+    viewed: DataFrame, metadata: tuple[str, ...], exchanges: int, confidence: float
+) -> QualityModel:
+    unlabelled = viewed.where(F.isnull("label")).select(*PENALTIES)
+    fitting, calibrating = _labelled_parts(viewed)
+
+    weights = {
+        view: logistic.fit(fitting.features[view], fitting.labels, penalty)
+        for view, penalty in PENALTIES.items()
+    }
+    pseudo_labels = []
+    for _ in range(exchanges):
+        teach = partial(_pseudo_evidence, calibrating.calibrated(weights), confidence)
+        for _ in range(STEPS_PER_EXCHANGE):
+            weights, counts = _learn_from_partners(weights, teach, fitting, unlabelled)
+        pseudo_labels.append(counts)
+    weights = calibrating.calibrated(weights)
+    return QualityModel(metadata, weights, calibrating.blend(weights), pseudo_labels)
+
+
 @dataclass(frozen=True)
 class _Labelled:
     features: PerView

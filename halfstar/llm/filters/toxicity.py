@@ -30,7 +30,7 @@ from halfstar.llm.support.batches import Batches, pieces, with_computed
 from halfstar.llm.support.steps import store
 from halfstar.llm.support.words import Words
 from halfstar.scale.frames import sums, total
-from halfstar.scale.scratch import SizedTable
+from halfstar.scale.scratch import SizedTable, scratch_scope
 
 # The lengths, in bytes, of the word beginnings that can be markers.
 SHORTEST_STEM, LONGEST_STEM = 3, 12
@@ -60,19 +60,21 @@ def train(
     A repeated `doc_id` is one example, with its greatest text. Without labels, all score one half.
     """
     characters = CharacterModel.learn(docs)
-    labelled = docs.select("doc_id", "text").join(
-        label_sample(labels, "toxic", max_labelled), "doc_id"
-    )
-    examples = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    examples = with_restored(examples, characters, drop=["doc_id", "text"])
-    examples = store(examples, n_toxic=total("label"))
-    markers = _markers(examples, max_markers)
-
-    def densities(restored: pa.Array) -> list[pa.Array]:
-        return [matrix_rows(_densities(restored, markers))]
-
-    rows = with_computed(examples.df, densities, ["restored"], "restored ARRAY<FLOAT>").toArrow()
-    features = as_matrix(rows["restored"], 1 + len(markers), np.float32)
+    with scratch_scope(docs.sparkSession):
+        sample = label_sample(labels, "toxic", max_labelled)
+        labelled = docs.select("doc_id", "text").join(sample, "doc_id")
+        distinct = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+        restored = with_restored(distinct, characters, drop=["doc_id", "text"])
+        examples = store(restored, n_toxic=total("label"))
+        markers = _markers(examples, max_markers)
+
+        def densities(texts: pa.Array) -> list[pa.Array]:
+            return [matrix_rows(_densities(texts, markers))]
+
+        rows = with_computed(
+            examples.df, densities, ["restored"], "features ARRAY<FLOAT>", drop=["restored"]
+        ).toArrow()
+    features = as_matrix(rows["features"], 1 + len(markers), np.float32)
     weights = logistic.fit(features, np.asarray(rows["label"]), PENALTY)
     return ToxicityModel(characters, markers, weights)
 

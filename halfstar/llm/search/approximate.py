@@ -167,7 +167,8 @@ def _probes_needed(index: ListIndex, trial: pa.Table, k: int, target_recall: flo
 def _routed(index: ListIndex, queries: DataFrame, n_probes: int) -> DataFrame:
     """A row for each query and each shard that holds some of its lists, naming those `probes`."""
     space, centroids, offsets = index.space, index.centroids, offsets_of(index.list_sizes)
-    first_shard, last_shard = offsets[:-1] // index.shard_size, (offsets[1:] - 1) // index.shard_size
+    first_shard = offsets[:-1] // index.shard_size
+    last_shard = (offsets[1:] - 1) // index.shard_size
     n_shards = np.where(index.list_sizes > 0, last_shard - first_shard + 1, 0)
     # Sized for the worst case, in which each query visits every shard.
     queries_at_once = max(1, 2**22 // (space.dimension * int(last_shard[-1] + 2) + len(centroids)))
@@ -180,9 +181,12 @@ def _routed(index: ListIndex, queries: DataFrame, n_probes: int) -> DataFrame:
         shard = ranges(first_shard[probes], n_shards[probes])
         starts, lengths = runs(query, shard)
         visits = some.take(query[starts]).append_column("shard", pa.array(shard[starts]))
-        return visits.append_column("probes", to_lists(np.repeat(probes, n_shards[probes]), lengths))
+        probes = np.repeat(probes, n_shards[probes])
+        return visits.append_column("probes", to_lists(probes, lengths))
 
     def route_all(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return (route(batch[some]) for batch in batches for some in steps(len(batch), queries_at_once))
+        for batch in batches:
+            yield from (route(batch[some]) for some in steps(len(batch), queries_at_once))
 
-    return queries.mapInArrow(route_all, f"{queries.schema.toDDL()}, shard BIGINT, probes ARRAY<BIGINT>")
+    schema = f"{queries.schema.toDDL()}, shard BIGINT, probes ARRAY<BIGINT>"
+    return queries.mapInArrow(route_all, schema)

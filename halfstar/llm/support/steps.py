@@ -1,12 +1,14 @@
 """Storing the steps of a long job, and bringing results back to the rows they are about."""
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.chance import uniform
-from halfstar.scale.scratch import SizedTable, materialize
+from halfstar.scale.scratch import SizedTable, materialize, scratch_path, scratch_scope
 
 _WHILE_STORING = {
     # The stored table takes the place of the shuffles that made it, so their disk space is freed.
@@ -24,15 +26,30 @@ def store(rows: DataFrame, **totals: Column) -> SizedTable:
     Spark splits the hot keys of a join only if neither side is aggregated in the same stage, so
     per-key aggregates are stored before they are joined back to their rows.
     """
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _WHILE_STORING}
+    with _storing(rows.sparkSession):
+        return materialize(rows, **totals)
+
+
+def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `compute` returns, and free all the steps that it has stored on the way."""
+    path = scratch_path(spark, "result")
+    with scratch_scope(spark):
+        result = compute()
+        with _storing(spark):
+            result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
+@contextmanager
+def _storing(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _WHILE_STORING}
     try:
         for name, value in _WHILE_STORING.items():
-            settings.set(name, value)
-        return materialize(rows, **totals)
+            spark.conf.set(name, value)
+        yield
     finally:
         for name, value in before.items():
-            settings.set(name, value)
+            spark.conf.set(name, value)
 
 
 def unused_name() -> str:
