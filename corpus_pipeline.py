@@ -5,6 +5,8 @@ folder of the corpus's tables. All but the last return the columns that they wer
 becomes of nulls, blank texts and repeated rows is stated by the operator that each one calls.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from halfstar.llm.dedup.substrings import without_repeats
 from halfstar.llm.filters import quality
 from halfstar.llm.queries.tables import read
 from halfstar.llm.queries.training import standard_mixture, standard_vocabulary
-from halfstar.llm.support.steps import store
+from halfstar.llm.support.steps import store_result
 from halfstar.llm.training import bpe, mixing
 
 
@@ -53,9 +55,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Put the folder's `documents` through all stages, storing each result for the next to read."""
-    docs = read(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
-    for _, stage in earlier:
-        docs = store(stage(spark, docs, sf_dir)).df
-    return last(spark, docs, sf_dir)
+    """Put the folder's `documents` through all stages.
+
+    Each result is written as Parquet for the next stage to read, and freed once that has run.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        *earlier, (_, stage) = stages
+        if not earlier:
+            return stage(spark, read(spark, sf_dir, "documents"), sf_dir)
+        return stage(spark, store_result(spark, lambda: result_of(earlier)), sf_dir)
+
+    return result_of(STAGES)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the tokens")
+    options = parser.parse_args()
+    run(SparkSession.builder.getOrCreate(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
