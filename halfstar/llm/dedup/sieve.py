@@ -67,7 +67,9 @@ def sieve(
         yield _columns(sift(np.concatenate(held))[0])
 
     no_findings, _ = sift(np.zeros(0, record))
-    parcels = rows.mapInArrow(scatter, "group BIGINT, records BINARY")
+    # What a piece settles depends on its rows, so a repeated task must cut the same pieces.
+    ordered = rows.sortWithinPartitions("owner")
+    parcels = ordered.mapInArrow(scatter, "group BIGINT, records BINARY")
     schema = from_arrow_schema(_columns(no_findings).schema)
     return parcels.groupBy("group").applyInArrow(gather, schema)
 

@@ -60,6 +60,8 @@ def scan_lists(
     space: Space, shares: np.ndarray, k: int, rows: pa.Table, queries: pa.Table
 ) -> pa.Table:
     """The `k` best of `rows` for each query, among the others in the lists that it `probes`."""
+    # The order of the scan decides what is abandoned, so it must not be left to the shuffle.
+    rows = rows.sort_by("vec_id")
     directions, query_lengths = space.place(queries["embedding"])
     asked = [np.ascontiguousarray(directions[:, block]) for block in space.blocks.values()]
     stored = [
