@@ -5,9 +5,10 @@ from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from halfstar.llm.support.arrays import from_strings
+from halfstar.llm.support.arrays import from_strings, offsets_of
 from halfstar.llm.support.batches import summed
 
 ORDER = 4
@@ -27,11 +28,9 @@ class CharacterModel:
     """`costs[context * N_SYMBOLS + symbol]` is minus the log of the symbol's chance to come next.
 
     A context has the word's last symbols as its digits, and is 0 at the start of a word.
-    `doubling` has each symbol's chance to follow itself.
     """
 
     costs: np.ndarray
-    doubling: np.ndarray
 
     @classmethod
     def learn(cls, docs: DataFrame) -> "CharacterModel":
@@ -41,18 +40,30 @@ class CharacterModel:
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> "CharacterModel":
         counts = counts.reshape((N_SYMBOLS,) * ORDER)
-        by_order = [np.full(N_SYMBOLS, 1 / N_SYMBOLS)]
+        chances = np.full(N_SYMBOLS, 1 / N_SYMBOLS)
         for n_forgotten in reversed(range(ORDER)):
             seen = counts.sum(axis=tuple(range(n_forgotten)))
             variety = np.maximum((seen > 0).sum(axis=-1, keepdims=True), 1)
-            n_seen = seen.sum(axis=-1, keepdims=True)
-            by_order.append((seen + variety * by_order[-1]) / (n_seen + variety))
-        costs = -np.log(by_order[ORDER]).astype(np.float32)
-        return cls(costs.ravel(), by_order[2].diagonal().copy())
+            chances = (seen + variety * chances) / (seen.sum(axis=-1, keepdims=True) + variety)
+        return cls(-np.log(chances).astype(np.float32).ravel())
+
+    def worst_costs(self, texts: pa.Array) -> np.ndarray:
+        """The cost of the least likely character of each text, none of which may be null."""
+        starts = offsets_of(np.asarray(pc.utf8_length(texts)) + 1)[:-1]
+        grams = _grams(texts)
+        return np.maximum.reduceat(self.costs[grams] * (grams != BOUNDARY), starts)
 
 
 def count_grams(texts: pa.Array) -> np.ndarray:
     """How often each symbol follows each context."""
+    counts = np.bincount(_grams(texts), minlength=N_CONTEXTS * N_SYMBOLS)
+    # A boundary after a boundary is no word.
+    counts[BOUNDARY] = 0
+    return counts
+
+
+def _grams(texts: pa.Array) -> np.ndarray:
+    """Each character, and the end of each text, as a symbol with its context."""
     data, _ = from_strings(texts, b" ")
     as_symbols = bytes(symbol_of(chr(byte)) for byte in range(256))
     # A character of several bytes is counted at its first.
@@ -62,7 +73,4 @@ def count_grams(texts: pa.Array) -> np.ndarray:
     for distance in range(1, ORDER):
         grams += earlier * np.int32(N_SYMBOLS**distance)
         earlier = np.roll(symbols, distance + 1) * (earlier != BOUNDARY)
-    counts = np.bincount(grams, minlength=N_CONTEXTS * N_SYMBOLS)
-    # A boundary after a boundary is no word.
-    counts[BOUNDARY] = 0
-    return counts
+    return grams

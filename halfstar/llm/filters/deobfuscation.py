@@ -7,7 +7,7 @@ Costs are minus natural logarithms of chances.
 """
 
 import re
-from string import ascii_lowercase
+from string import ascii_lowercase, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -32,19 +32,20 @@ LEET = {
 SEPARATORS = " \t*-._"
 VOWELS = "aeiou"
 
-LEET_COST = 1.5
+LEET_COST = 1.0
 HIDDEN_VOWEL_COST = 2.5
-SEPARATOR_COST = 0.5
-DOUBLING_COST = 3.0
-# Whoever has just repeated a letter is likely to repeat it again, or the next one.
-FURTHER_REPEAT_COST = 0.1
 # A digit or sign that is meant as such, although it stands among letters, and each one after it.
-STRAY_SIGN_COST = 6.0
-FURTHER_SIGN_COST = 2.3
-# A letter that follows itself less often than this is suspect when it does.
-RARE_DOUBLING = 0.002
+STRAY_SIGN_COST = 11.0
+FURTHER_SIGN_COST = 5.0
+# Between single characters a separator is rarely meant; between longer parts it mostly is.
+UNUSUAL_SEPARATOR_COST = 4.0
+# A double letter is mostly meant, unless a third follows or the letter before was repeated too.
+DOUBLING_COST = 5.0
+FURTHER_REPEAT_COST = 0.1
+# A double letter is suspect in a word that has a character this unlikely.
+SUSPECT_COST = 8.0
 
-_SENTENCE_MARKS = b"!,.:;?"
+_SENTENCE_MARKS = "!,.:;?"
 
 
 def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
@@ -52,7 +53,7 @@ def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
     units, counts = _units(Words.of(pc.utf8_lower(texts)))
     coded = units.dictionary_encode()
     distinct = coded.dictionary
-    is_noisy = pc.match_substring_regex(distinct, _traces(model))
+    is_noisy = _shows_traces(distinct, model)
     meant = [most_likely(unit, model) for unit in distinct.filter(is_noisy).to_pylist()]
     restored = pc.replace_with_mask(distinct, is_noisy, pa.array(meant, pa.string()))
     by_text = to_lists(restored.take(coded.indices), counts)
@@ -61,7 +62,7 @@ def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
 
 def most_likely(noisy: str, model: CharacterModel) -> str:
     """The cheapest path through the lattice of `noisy`; a path's state is its model context."""
-    core, costs = noisy.rstrip(), memoryview(model.costs)
+    core, costs = noisy.rstrip(whitespace + _SENTENCE_MARKS), memoryview(model.costs)
     if not any(map(str.isalpha, core)):
         return noisy
     paths = {0: (0.0, None)}
@@ -87,39 +88,44 @@ def most_likely(noisy: str, model: CharacterModel) -> str:
 
 def readings(noisy: str, at: int) -> list[tuple[str, float]]:
     """The arcs of the lattice: what the character `at` may stand for, and the channel's cost."""
-    seen, before, after = noisy[at], noisy[at - 1 : at], noisy[at + 1 : at + 2]
+    seen, behind, ahead = noisy[at], noisy[max(at - 3, 0) : at][::-1], noisy[at + 1 : at + 3]
+    before, after = behind[:1], ahead[:1]
+    if seen in SEPARATORS and before and after:
+        is_spacing = not (behind[1:2] + ahead[1:]).strip(SEPARATORS + _SENTENCE_MARKS)
+        usual, unusual = ("", seen) if is_spacing else (seen, "")
+        hidden = VOWELS if seen == "*" and before.isalpha() and after.isalpha() else ""
+        vowels = [(vowel, HIDDEN_VOWEL_COST) for vowel in hidden]
+        return [(usual, 0.0), (unusual, UNUSUAL_SEPARATOR_COST), *vowels]
+
     arcs = [(seen, 0.0)]
-    if seen in LEET and (seen != "!" or after not in ("", "!")):
+    if seen in LEET:
         arcs = [(seen, FURTHER_SIGN_COST if before in LEET else STRAY_SIGN_COST)]
         arcs += [(letter, LEET_COST) for letter in LEET[seen]]
-    if seen == "*" and before.isalpha() and after.isalpha():
-        arcs += [(vowel, HIDDEN_VOWEL_COST) for vowel in VOWELS]
-    if seen in SEPARATORS:
-        arcs.append(("", SEPARATOR_COST))
-    elif seen == before:
-        follows_repeat = at >= 2 and noisy[at - 2] in (seen, noisy[at - 3 : at - 2])
-        arcs.append(("", FURTHER_REPEAT_COST if follows_repeat else DOUBLING_COST))
+    if seen == before:
+        is_habit = after == seen or (len(behind) > 1 and behind[1] in (seen, behind[2:]))
+        arcs.append(("", FURTHER_REPEAT_COST if is_habit else DOUBLING_COST))
     return arcs
 
 
 def _units(words: Words) -> tuple[pa.Array, np.ndarray]:
     """The words with the white space after them; a run of single characters is one unit."""
     n_bytes = words.ends - words.starts
-    is_marked = np.isin(words.data[words.ends - 1], list(_SENTENCE_MARKS))
+    is_marked = np.isin(words.data[words.ends - 1], list(_SENTENCE_MARKS.encode()))
     is_single = n_bytes - is_marked - (words.data[words.starts] >= 0xC0) <= 1
     starts_unit = ~is_single | run_starts(is_single, row_numbers(words.counts))
     units = to_strings(words.data, np.append(words.starts[starts_unit], len(words.data)))
     return units.cast(pa.binary()).view(pa.string()), row_sums(starts_unit, words.counts)
 
 
-def _traces(model: CharacterModel) -> str:
-    """A pattern for the units that the channel may have changed."""
+def _shows_traces(units: pa.Array, model: CharacterModel) -> np.ndarray:
+    """Whether the channel may have changed each unit."""
     signs = re.escape("".join(LEET).replace("!", ""))
-    doubled = "|".join(2 * letter for letter in ascii_lowercase)
-    repeated = (
-        letter * (2 if model.doubling[symbol_of(letter)] < RARE_DOUBLING else 3)
-        for letter in ascii_lowercase
-    )
+    doubled, tripled = ("|".join(n * letter for letter in ascii_lowercase) for n in (2, 3))
     leet = rf"[{signs}!]\pL|\pL[{signs}]"
     spaced = rf"[\pL{signs}][*._-]+[\pL{signs}]|\S\s+\S\s+\S"
-    return "|".join([leet, spaced, f"(?:{doubled}){{3}}", *repeated])
+    is_noisy, has_double = (
+        np.array(pc.match_substring_regex(units, pattern))
+        for pattern in (f"{leet}|{spaced}|{tripled}", doubled)
+    )
+    is_noisy[has_double] |= model.worst_costs(units.filter(has_double)) > SUSPECT_COST
+    return is_noisy

@@ -39,6 +39,8 @@ DISGUISES = {
     "s_t_u_p_1_d": "stupid",
     "idiooooot": "idiot",
     "lloosseerr": "loser",
+    "stuppid": "stupid",
+    "id!!!ot": "idiot",
     "st*pid": "stupid",
     "1 0 s 3 r": "loser",
     "s t u p i d m o r o n": "stupid moron",
