@@ -99,7 +99,7 @@ def search(
     """
     usable = _usable(queries)
     trial = bounded_sample(usable, "vec_id", max_trial_queries).toArrow()
-    routed = store(_routed(index, usable.df, _probes_needed(index, trial, k, target_recall))).df
+    routed = store(_routed(index, usable.df, _probes_needed(index, trial, k, target_recall), k)).df
     scan = partial(scan_lists, index.space, index.space.critical_shares(significance), k)
     return ranked(scan_shards(index.rows, routed, scan, "DOUBLE"), k)
 
@@ -164,20 +164,26 @@ def _probes_needed(index: ListIndex, trial: pa.Table, k: int, target_recall: flo
     return int(np.quantile(needed, target_recall, method="higher"))
 
 
-def _routed(index: ListIndex, queries: DataFrame, n_probes: int) -> DataFrame:
-    """A row for each query and each shard that holds some of its lists, naming those `probes`."""
-    space, centroids, offsets = index.space, index.centroids, offsets_of(index.list_sizes)
+def _routed(index: ListIndex, queries: DataFrame, n_probes: int, k: int) -> DataFrame:
+    """A row for each query and each shard that holds some of its lists, naming those `probes`.
+
+    A query whose `n_probes` nearest lists have too few vectors for `k` results goes on to the next.
+    """
+    space, centroids, sizes = index.space, index.centroids, index.list_sizes
+    offsets = offsets_of(sizes)
     first_shard = offsets[:-1] // index.shard_size
     last_shard = (offsets[1:] - 1) // index.shard_size
-    n_shards = np.where(index.list_sizes > 0, last_shard - first_shard + 1, 0)
+    n_shards = np.where(sizes > 0, last_shard - first_shard + 1, 0)
     # Sized for the worst case, in which each query visits every shard.
     queries_at_once = max(1, 2**22 // (space.dimension * int(last_shard[-1] + 2) + len(centroids)))
 
     def route(some: pa.RecordBatch) -> pa.RecordBatch:
         nearness = space.place(some["embedding"])[0] @ centroids.T
-        probes = np.argsort(-nearness, kind="stable")[:, :n_probes]
-        probes = np.sort(probes).ravel()
-        query = np.repeat(np.arange(len(probes)) // n_probes, n_shards[probes])
+        order = np.argsort(-nearness, kind="stable")
+        is_wanted = np.cumsum(sizes[order], axis=1) - sizes[order] <= k
+        is_wanted[:, :n_probes] = True
+        query, probes = np.nonzero(np.take_along_axis(is_wanted, np.argsort(order), axis=1))
+        query = np.repeat(query, n_shards[probes])
         shard = ranges(first_shard[probes], n_shards[probes])
         starts, lengths = runs(query, shard)
         visits = some.take(query[starts]).append_column("shard", pa.array(shard[starts]))

@@ -82,6 +82,12 @@ def test_clusters_of_unequal_lengths_with_a_third_of_the_rows_being_copies(spark
     assert index.rows.groupBy("shard").count().agg(F.max("count")).first()[0] < 150
 
 
+def test_every_query_gets_k_results_even_where_its_lists_are_short(spark):
+    table = frame(spark, numbered(np.random.default_rng(4).normal(size=(200, 8))))
+    found = approximate.search(approximate.build_index(table), table, k=60, target_recall=0.01)
+    assert found.count() == 200 * 60
+
+
 def test_the_first_block_abandons_far_vectors_but_hardly_any_near_one():
     rng, space = np.random.default_rng(1), Space.random(128, 16, seed=0)
     gaps = rng.normal(size=(4000, 128))
