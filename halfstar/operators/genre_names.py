@@ -7,38 +7,40 @@ with the same genres string have the same names, so the regression runs on one r
 import math
 from dataclasses import replace
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import genre_names
 from halfstar.operators.model import GENRE, EffectsModel
-from halfstar.scale.frames import small_frame, total
+from halfstar.scale.frames import named, partitions_for, small_frame, sums, total
 from halfstar.scale.scratch import SizedTable, materialize
 from halfstar.scale.skew import lookup
 
-# Up to this many names, the normal equations are small enough to collect and solve directly.
-MAX_DIRECT_NAMES = 256
-ITERATIVE_PRECISION = 1e-8
+PRECISION = 1e-9
+MAX_STEPS = 500
 
 
-def single_genre_effects(model: EffectsModel) -> DataFrame:
+def single_genre_effects(model: EffectsModel, max_steps: int = MAX_STEPS) -> DataFrame:
     """`(genre, n, b_genre)` for each name, in place of the model's own genre effect.
 
-    `n` counts the rows that have the name, and the penalty is the model's shrinkage.
+    `n` counts the rows that have the name, and the penalty is the model's shrinkage. It is an
+    error if `max_steps` do not bring every effect within `PRECISION`.
     """
     lam = model.lam
     if not lam > 0:
         raise ValueError(f"names that go together need a positive shrinkage, not {lam}")
-    residual = F.col("b_genre") * (F.col("n") + lam)
-    members = model.table(GENRE).select(
-        "genres", "n", residual.alias("residual"), genre_names().alias("names")
-    ).withColumn("genre", F.explode("names"))
-    names = materialize(
-        members.groupBy("genre").agg(F.sum("n").alias("n"), F.sum("residual").alias("residual"))
-    )
-    solve = _solve_directly if 0 < names.n_rows <= MAX_DIRECT_NAMES else _solve_iteratively
-    return solve(members, names, lam)
+    strings = model.tables[GENRE]
+    residual = (F.col("b_genre") * (F.col("n") + lam)).alias("residual")
+    members = strings.df.select("genres", "n", residual, F.explode(genre_names()).alias("genre"))
+    names = materialize(members.groupBy("genre").agg(*sums("n", "residual")))
+
+    n_partitions = partitions_for(members.sparkSession, strings.n_rows)
+    links = members.drop("residual").repartition(n_partitions, "genres")
+    links = links.sortWithinPartitions("genres").persist()
+    try:
+        return _solve(links, names, lam, max_steps)
+    finally:
+        links.unpersist()
 
 
 def with_single_genres(model: EffectsModel, movies: DataFrame) -> EffectsModel:
@@ -56,51 +58,46 @@ def with_single_genres(model: EffectsModel, movies: DataFrame) -> EffectsModel:
     return replace(model, tables=model.tables | {GENRE: materialize(summed)})
 
 
-def _solve_directly(members: DataFrame, names: SizedTable, lam: float) -> DataFrame:
-    """Sum up each name's row of the normal equations in Spark, then solve the small system."""
-    genres, counts, residuals = zip(*names.df.collect(), strict=True)
-    has = F.transform(F.lit(list(genres)), lambda other: F.array_contains("names", other))
-    shared = ", ".join(f"sum(if(has[{at}], n, 0))" for at in range(len(genres)))
-    equations = members.withColumn("has", has).groupBy("genre").agg(F.expr(f"array({shared})"))
-    rows_shared = dict(equations.collect())
-    matrix = np.array([rows_shared[genre] for genre in genres]) + lam * np.eye(len(genres))
-    effects = np.linalg.solve(matrix, residuals).tolist()
-    return small_frame(
-        members.sparkSession,
-        zip(genres, counts, effects, strict=True),
-        "genre STRING, n BIGINT, b_genre DOUBLE",
-    )
-
-
-def _solve_iteratively(members: DataFrame, names: SizedTable, lam: float) -> DataFrame:
-    """Preconditioned conjugate gradients on tables with one row per name; no matrix is formed."""
-    links = materialize(members.select("genres", "n", "genre")).df
-    residual, direction = F.col("residual"), F.col("direction")
-    scaled = residual / (F.col("n") + lam)
-
-    def store(state: DataFrame) -> SizedTable:
-        return materialize(state, size=F.sum(residual * scaled), left=F.sum(residual * residual))
-
-    def with_image(state: SizedTable) -> SizedTable:
-        """Add `image`, the normal matrix times `direction`."""
-        spread = lookup(links, state.select("genre", "direction"), "genre")
-        moved = spread.groupBy("genres").agg(F.sum(F.col("n") * direction).alias("moved"))
-        gathered = links.join(moved, "genres").groupBy("genre").agg(F.sum("moved").alias("moved"))
-        image = (F.col("moved") + lam * direction).alias("image")
-        both = state.df.join(gathered, "genre").select(*state.df.columns, image)
-        return materialize(both, curvature=F.sum(direction * F.col("image")))
-
-    state = store(names.df.withColumns({"b_genre": F.lit(0.0), "direction": F.lit(0.0)}))
-    size_before = math.inf
-    # No eigenvalue of the matrix is below `lam`, which bounds the error by the residual's length.
-    while math.sqrt(state.totals["left"] or 0.0) > lam * ITERATIVE_PRECISION:
-        size = state.totals["size"]
-        turned = state.df.withColumn("direction", scaled + size / size_before * direction)
-        probed = with_image(state.derive(turned))
-        step = size / probed.totals["curvature"]
-        moves = {
+def _solve(links: DataFrame, names: SizedTable, lam: float, max_steps: int) -> DataFrame:
+    """Preconditioned conjugate gradients on a table with one row per name; no matrix is formed.
+
+    In the form of Chronopoulos and Gear, both sums that a step needs come from one pass. `descent`
+    is the preconditioned residual, and an `image` is the normal matrix times a vector.
+    """
+    residual, descent = F.col("residual"), F.col("descent")
+    at_rest = dict.fromkeys(["b_genre", "direction", "direction_image"], F.lit(0.0))
+    state, size, step = names.df.withColumns(at_rest), math.inf, 1.0
+    for _ in range(max_steps):
+        state = state.withColumn("descent", residual / (F.col("n") + lam))
+        probed = materialize(
+            _with_descent_image(links, names.derive(state), lam),
+            size=total(residual * descent),
+            curvature=total(descent * F.col("descent_image")),
+            left=total(residual * residual),
+        )
+        # No eigenvalue of the matrix is below `lam`, so the residual's length bounds the error.
+        if math.sqrt(probed.totals["left"]) <= lam * PRECISION:
+            return probed.df.select("genre", "n", "b_genre")
+
+        size, turn = probed.totals["size"], probed.totals["size"] / size
+        step = size / (probed.totals["curvature"] - turn * size / step)
+        direction = descent + turn * F.col("direction")
+        image = F.col("descent_image") + turn * F.col("direction_image")
+        moved = {
+            "residual": residual - step * image,
             "b_genre": F.col("b_genre") + step * direction,
-            "residual": residual - step * F.col("image"),
+            "direction": direction,
+            "direction_image": image,
         }
-        state, size_before = store(probed.df.withColumns(moves).drop("image")), size
-    return state.df.select("genre", "n", "b_genre")
+        state = probed.df.select("genre", "n", *named(moved))
+    raise ArithmeticError(f"the genre effects did not converge in {max_steps} steps")
+
+
+def _with_descent_image(links: DataFrame, state: SizedTable, lam: float) -> DataFrame:
+    """Each genres string adds up its names' `descent` and hands that sum back to all of them."""
+    spread = lookup(links, state.select("genre", "descent"), "genre")
+    of_string = F.col("n") * F.sum("descent").over(Window.partitionBy("genres"))
+    shares = spread.select("genre", of_string.alias("descent_image"))
+    own = state.df.withColumn("descent_image", lam * F.col("descent"))
+    both = own.unionByName(shares, allowMissingColumns=True)
+    return both.groupBy("genre").agg(*sums(*own.drop("genre").columns))

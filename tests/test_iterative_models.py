@@ -1,7 +1,9 @@
 """The models that go beyond one pass, against dense linear algebra and plain loops."""
 
 import math
+import random
 from collections import Counter
+from itertools import cycle
 
 import numpy as np
 import pytest
@@ -88,10 +90,21 @@ def test_single_genre_effects_are_a_ridge_regression(spark, odd_dir):
     assert_same_rows(fitting.single_genre_effects(spark, odd_dir), _single_genre_effects(TRAIN))
 
 
-def test_too_many_genre_names_are_solved_for_without_a_matrix(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(genre_names, "MAX_DIRECT_NAMES", 2)
-    found = fitting.single_genre_effects(spark, odd_dir)
-    assert_same_rows(found, _single_genre_effects(TRAIN), tolerance=1e-8)
+@pytest.mark.parametrize("n_names", [20, 300])
+def test_few_and_many_genre_names_match_a_dense_ridge_solve(spark, n_names):
+    chance, names = random.Random(n_names), [f"Genre {number}" for number in range(n_names)]
+    rows = [
+        row._replace(genres="|".join([name, *chance.sample(names, chance.randrange(3))]))
+        for row, name in zip(TRAIN, cycle(names))
+    ]
+    expected = _single_genre_effects(rows)
+    assert len(expected) == n_names
+    assert_same_rows(genre_names.single_genre_effects(fit(model_frame(spark, rows), 5)), expected)
+
+
+def test_unfinished_genre_effects_are_an_error(spark):
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        genre_names.single_genre_effects(fit(model_frame(spark, TRAIN), 5), max_steps=2)
 
 
 def test_single_genres_predict_by_adding_up_their_names(spark, odd_dir):
@@ -113,8 +126,9 @@ def test_a_new_combination_of_names_gets_an_effect(spark):
     assert_same_rows(model.table(GENRE).where("n = 0"), expected)
 
 
-def test_tastes_beat_the_additive_model_on_unseen_ratings(spark, sample_dirs):
-    rows = prediction.residual_factor_model(spark, str(sample_dirs / "sf0.01")).collect()
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_tastes_beat_the_additive_model_on_unseen_ratings(spark, sample_dirs, scale):
+    rows = prediction.residual_factor_model(spark, str(sample_dirs / scale)).collect()
     baseline, personal = (
         math.dist([row.rating for row in rows], [row[column] for row in rows])
         for column in ("baseline", "prediction")
