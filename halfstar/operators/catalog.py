@@ -4,19 +4,45 @@ Nothing checks that catalog ids are unique, so a rating counts once for each cat
 movie, or once with null attributes if there is none. A null id matches nothing.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import is_usable
+from halfstar.scale.frames import side_by_side
+from halfstar.scale.identity import ROW_ID, IdentifiedRows, identify
 from halfstar.scale.scratch import materialize, measure
-from halfstar.scale.skew import lookup
+from halfstar.scale.skew import lookup_all
 
 WEIGHT = "_catalog_rows"
 
 
 def enrich(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rating with the other columns of `movies`; no rating is lost."""
-    return lookup(ratings, measure(movies), "movie_id")
+    return lookup_all(ratings, measure(movies), "movie_id")
+
+
+def identify_enriched(
+    ratings: DataFrame, movies: DataFrame, **conditions: Column
+) -> IdentifiedRows:
+    """Like `identify` on the enriched ratings, without ever shuffling a rating with its title.
+
+    Ratings and catalog rows are identified apart, and a joined row's id is a hash of their two.
+    """
+    narrow, catalog = side_by_side(
+        ratings.sparkSession,
+        [
+            partial(identify, ratings),
+            lambda: measure(identify(movies).df.withColumnRenamed(ROW_ID, "_listing_id")),
+        ],
+    )
+    joined = lookup_all(narrow.df, catalog, "movie_id")
+    joined = joined.withColumn(ROW_ID, F.xxhash64(ROW_ID, "_listing_id")).drop("_listing_id")
+    counts = {name: F.count_if(holds) for name, holds in conditions.items()}
+    # A draw reads the rows several times, and should not repeat a join that takes a shuffle.
+    sized = (measure if catalog.is_small else materialize)(joined, **counts)
+    return IdentifiedRows(sized.df, sized.n_rows, sized.totals)
 
 
 def usable(ratings: DataFrame) -> DataFrame:
@@ -54,7 +80,7 @@ class GenreCatalog:
 
     def with_genres(self, ratings: DataFrame) -> DataFrame:
         """The ratings with their `genres`."""
-        return lookup(ratings, self._genres, "movie_id")
+        return lookup_all(ratings, self._genres, "movie_id")
 
     def model_rows(self, ratings: DataFrame) -> DataFrame:
         """The same for reading several times: a join that takes a shuffle is done only once."""

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import is_finite, is_fractional_star, is_whole_star
+from halfstar.operators.catalog import WEIGHT, weight_of
 from halfstar.scale.frames import named, stacked, total, union_all
 from halfstar.scale.ordering import number_rows
 
@@ -29,8 +30,15 @@ def movie_counts(rows: DataFrame, *attributes: str) -> DataFrame:
 
 
 def catalogued_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The `movie_counts` of the enriched ratings, with one row for each catalog row of a movie."""
-    return movie_counts(ratings).join(movies, "movie_id", "left")
+    """The `movie_counts` of the enriched ratings, by every column that `movies` has."""
+    return _times_catalog_rows(movie_counts(ratings), movies, "n")
+
+
+def _times_catalog_rows(per_movie: DataFrame, movies: DataFrame, *totals: str) -> DataFrame:
+    """Join each distinct catalog row once, and multiply the `totals` by its number of copies."""
+    distinct = movies.groupBy(movies.columns).agg(F.count("*").alias(WEIGHT))
+    joined = per_movie.join(distinct, "movie_id", "left")
+    return joined.withColumns({it: F.col(it) * weight_of(joined) for it in totals}).drop(WEIGHT)
 
 
 def distinct_count(rows: DataFrame, key: str) -> DataFrame:
@@ -40,7 +48,7 @@ def distinct_count(rows: DataFrame, key: str) -> DataFrame:
 
 def table_shape(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """One row: `n_rows`, `n_cols` and `rating_type` of the enriched ratings."""
-    return catalogued_counts(ratings, movies).agg(*_shape(ratings, movies))
+    return catalogued_counts(ratings, movies.select("movie_id")).agg(*_shape(ratings, movies))
 
 
 def profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -49,7 +57,8 @@ def profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     per_movie = ratings.groupBy("movie_id").agg(
         F.count("*").alias("n"), F.count(finite).alias("n_finite"), F.sum(finite).alias("stars")
     )
-    summary = per_movie.join(movies.select("movie_id"), "movie_id", "left").agg(
+    listed = _times_catalog_rows(per_movie, movies.select("movie_id"), "n", "n_finite", "stars")
+    summary = listed.agg(
         *_shape(ratings, movies),
         F.count_distinct("movie_id").alias("n_movies"),
         F.try_divide(F.sum("stars"), F.sum("n_finite")).alias("mean_rating"),

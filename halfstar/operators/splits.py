@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.chance import TICKETS, ticket
+from halfstar.operators.catalog import identify_enriched
 from halfstar.operators.coverage import flag_unknown, is_unknown, unknown_entities
 from halfstar.scale.identity import ROW_ID, IdentifiedRows, identify
 from halfstar.scale.ordering import order_statistics
@@ -21,6 +22,8 @@ from halfstar.scale.scratch import materialize
 DEFAULT_SHARE = 0.1
 DEFAULT_SEED = 1
 STRATUM_QUANTILES = tuple(Fraction(quarter, 4) for quarter in range(5))
+# Rows below and up to these labels are counted in passing; quartiles among them need no scan.
+USUAL_LABELS = tuple(halves / 2 for halves in range(1, 11))
 
 
 def stratified_split(
@@ -31,7 +34,7 @@ def stratified_split(
     The strata are the right-closed ranges between the distinct quartiles of `label`.
     """
     _check_share(share)
-    identified = identify(rows)
+    identified = identify(rows, **_label_bounds(label))
     draw = _draw(identified, share, seed, label, "held out")
     return identified.df.select(
         *rows.columns, draw.stratum.alias("stratum"), draw.drawn.alias("held_out")
@@ -39,25 +42,36 @@ def stratified_split(
 
 
 def covered_holdout(
-    rows: DataFrame, share: float = DEFAULT_SHARE, seed: int = DEFAULT_SEED, label: str = "rating"
+    rows: DataFrame,
+    share: float = DEFAULT_SHARE,
+    seed: int = DEFAULT_SEED,
+    label: str = "rating",
+    *,
+    movies: DataFrame | None = None,
 ) -> DataFrame:
     """Add `drawn` and `split`, which is `validation` or `dev`.
 
     Rows are drawn as `stratified_split` draws them. A drawn row goes back to `dev` unless both
     its user and its movie occur among the undrawn rows, so `dev` holds every user and movie.
+    If the catalog `movies` is given, the enriched rows are drawn from and returned.
     """
-    dev, validation = _cover(rows, share, seed, label)
+    dev, validation = _cover(rows, share, seed, label, movies)
     return dev.df.withColumn("split", F.lit("dev")).unionByName(validation).drop(ROW_ID)
 
 
 def train_test_split(
-    rows: DataFrame, share: float = DEFAULT_SHARE, seed: int = DEFAULT_SEED, label: str = "rating"
+    rows: DataFrame,
+    share: float = DEFAULT_SHARE,
+    seed: int = DEFAULT_SEED,
+    label: str = "rating",
+    *,
+    movies: DataFrame | None = None,
 ) -> DataFrame:
     """Like `covered_holdout`, with `dev` divided into `test` and `train` by a second draw.
 
     The second draw has its own strata and gives no rows back, so `test` may hold unknown ids.
     """
-    dev, validation = _cover(rows, share, seed, label)
+    dev, validation = _cover(rows, share, seed, label, movies)
     split = F.when(_draw(dev, share, seed, label, "test").drawn, "test").otherwise("train")
     return dev.df.withColumn("split", split).unionByName(validation).drop(ROW_ID)
 
@@ -73,22 +87,42 @@ def time_cut(rows: DataFrame, newest_share: float = DEFAULT_SHARE) -> int | None
 def stratum_breaks(rows: DataFrame, label: str = "rating") -> list[float]:
     """The distinct, linearly interpolated quartiles of `label` strictly inside its range."""
 
-    def positions(n: int) -> list[Fraction]:
-        return [1 + quantile * (n - 1) for quantile in STRATUM_QUANTILES]
-
     def ranks(n: int) -> set[int]:
-        return {nearest(at) for at in positions(n) for nearest in (math.floor, math.ceil)}
+        return {nearest(at) for at in _positions(n) for nearest in (math.floor, math.ceil)}
 
     values = order_statistics(rows, F.col(label).cast("double"), ranks, (0.0, 5.0)).get(0)
     if not values:
         return []
     quantiles = set()
-    for at in positions(max(values)):
+    for at in _positions(max(values)):
         lower, upper = values[math.floor(at)], values[math.ceil(at)]
         quantiles.add(lower + float(at % 1) * (upper - lower))
     return sorted(quantiles)[1:-1]
 
 
+def _positions(n_rows: int) -> list[Fraction]:
+    return [1 + quantile * (n_rows - 1) for quantile in STRATUM_QUANTILES]
+
+
+def _label_bounds(label: str) -> dict[str, Column]:
+    bounds = {}
+    for place, value in enumerate(USUAL_LABELS):
+        bounds |= {f"below{place}": F.col(label) < value, f"up_to{place}": F.col(label) <= value}
+    return bounds
+
+
+def _breaks(rows: IdentifiedRows, label: str) -> list[float]:
+    """The `stratum_breaks`, read off the counts of `_label_bounds` where those hold them."""
+    breaks, open_positions = [], set(_positions(rows.n_rows)[1:-1])
+    for place, value in enumerate(USUAL_LABELS):
+        first, last = rows.counts[f"below{place}"] + 1, rows.counts[f"up_to{place}"]
+        held = {at for at in open_positions if first <= at <= last}
+        open_positions -= held
+        if held and first > 1 and last < rows.n_rows:
+            breaks.append(value)
+    return stratum_breaks(rows.df, label) if open_positions else breaks
+
+
 @dataclass(frozen=True)
 class _Draw:
     stratum: Column
@@ -97,7 +131,7 @@ class _Draw:
 
 def _draw(rows: IdentifiedRows, share: float, seed: int, label: str, purpose: str) -> _Draw:
     """Draw `share` of each stratum. Draws for different purposes are independent."""
-    breaks = stratum_breaks(rows.df, label)
+    breaks = _breaks(rows, label)
     stratum = sum(((F.col(label) > bound).cast("int") for bound in breaks), F.lit(0))
     own_ticket = ticket(ROW_ID, F.lit(seed).cast("bigint"), F.lit(purpose))
 
@@ -117,21 +151,28 @@ def _draw(rows: IdentifiedRows, share: float, seed: int, label: str, purpose: st
 
 
 def _cover(
-    rows: DataFrame, share: float, seed: int, label: str
+    rows: DataFrame, share: float, seed: int, label: str, movies: DataFrame | None
 ) -> tuple[IdentifiedRows, DataFrame]:
     """The development rows, and the validation rows with their `split` column."""
     _check_share(share)
-    identified = identify(rows)
+    bounds = _label_bounds(label)
+    if movies is None:
+        identified = identify(rows, **bounds)
+    else:
+        identified = identify_enriched(rows, movies, **bounds)
     drawn = _draw(identified, share, seed, label, "held out").drawn
     pool = identified.df.where(~drawn).withColumn("drawn", F.lit(False))
     candidates = identified.df.where(drawn).withColumn("drawn", F.lit(True))
     unknown = unknown_entities(identified.df, ~drawn)
-    flagged = materialize(flag_unknown(candidates, unknown), kept=F.count_if(~is_unknown()))
+    is_kept = ~is_unknown()
+    kept = {name: F.count_if(is_kept & holds) for name, holds in bounds.items()}
+    flagged = materialize(flag_unknown(candidates, unknown), kept=F.count_if(is_kept), **kept)
+    counts = {name: count - flagged.totals[name] for name, count in identified.counts.items()}
 
     dev = pool.unionByName(flagged.df.where(is_unknown()).select(pool.columns))
     validation = flagged.df.where(~is_unknown()).select(pool.columns)
     return (
-        IdentifiedRows(dev, identified.n_rows - flagged.totals["kept"]),
+        IdentifiedRows(dev, identified.n_rows - flagged.totals["kept"], counts),
         validation.withColumn("split", F.lit("validation")),
     )
 

@@ -9,9 +9,9 @@ from halfstar.queries.loading import ENRICH_RATINGS_SQL
 from halfstar.queries.sql_parts import TRAIN
 
 
-def _catalogued_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = Inputs(spark, data_dir)
-    return explore.catalogued_counts(data.read("ratings"), data.movies)
+def _catalogued_counts(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
+    ratings, movies = Inputs(spark, data_dir).read_each("ratings", "movies")
+    return explore.catalogued_counts(ratings, movies.select("movie_id", *attributes))
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ TOP_RATING_VALUES_SQL = """
 
 def genre_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of ratings of dramas, comedies, thrillers and romances."""
-    return explore.genre_counts(_catalogued_counts(spark, data_dir))
+    return explore.genre_counts(_catalogued_counts(spark, data_dir, "genres"))
 
 
 GENRE_RATING_COUNTS_SQL = f"""
@@ -114,7 +114,8 @@ GENRE_RATING_COUNTS_SQL = f"""
 def genre_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genres strings that become the model's categories, with their ratings and movies."""
     data = Inputs(spark, data_dir)
-    return explore.genre_combinations(explore.catalogued_counts(data.train, data.movies))
+    genres = data.movies.select("movie_id", "genres")
+    return explore.genre_combinations(explore.catalogued_counts(data.train, genres))
 
 
 GENRE_COMBINATIONS_SQL = f"""
@@ -144,7 +145,7 @@ MOST_RATED_MOVIE_SQL = f"SELECT movie_id, n FROM ({RATINGS_PER_MOVIE_SQL}) WHERE
 
 def movies_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rated movies with their titles, placed by their numbers of ratings."""
-    return explore.movies_by_popularity(_catalogued_counts(spark, data_dir))
+    return explore.movies_by_popularity(_catalogued_counts(spark, data_dir, "title"))
 
 
 MOVIES_BY_POPULARITY_SQL = f"""

@@ -1,6 +1,7 @@
-"""A repeatable identity for the rows of a table that has no key."""
+"""A repeatable identity for a table, and for the rows of one that has no key."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,33 +17,41 @@ MAX_COPIES_AT_ONCE = 10_000
 
 @dataclass(frozen=True)
 class IdentifiedRows:
-    """Rows that carry the column `ROW_ID`, and their number."""
+    """Rows that carry the column `ROW_ID`, their number, and how many meet some conditions."""
 
     df: DataFrame
     n_rows: int
+    counts: dict[str, int]
 
 
-def identify(rows: DataFrame) -> IdentifiedRows:
+def fingerprint(rows: DataFrame) -> str:
+    """Changes if a row is added, dropped or altered, but not with row order or file layout."""
+    added = F.sum(_content_hash(rows.columns).cast("decimal(20, 0)"))
+    return "{} rows, sum of hashes {}".format(*rows.agg(F.count("*"), added).first())
+
+
+def identify(rows: DataFrame, **conditions: Column) -> IdentifiedRows:
     """Give each row a 64-bit hash of its values and of which of its exact copies it is.
 
     Draws made from this id do not depend on row order or partitioning, and still treat copies
     independently. Copies are counted before the shuffle and written out again afterwards, those
-    of a very frequent row by many tasks.
+    of a very frequent row by many tasks. The rows that meet the `conditions` are counted too.
     """
     columns, copies, one = rows.columns, F.col("_copies"), F.lit(1)
 
     def written_out(groups: DataFrame, first: Column, last: Column) -> DataFrame:
-        # The hash function skips nulls, so it is also told where they are.
-        row_id = F.xxhash64(*columns, *map(F.isnull, columns), "_copy").alias(ROW_ID)
+        row_id = _content_hash(columns, "_copy").alias(ROW_ID)
         numbered = groups.withColumn("_copy", F.explode(F.sequence(first, last)))
         return numbered.select(*columns, row_id, copies)
 
     is_huge = copies > MAX_COPIES_AT_ONCE
+    stands_for = F.when(is_huge, copies).otherwise(one)
     counted = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
     stored = materialize(
         written_out(counted, one, F.when(is_huge, one).otherwise(copies)),
-        n=total(F.when(is_huge, copies).otherwise(one)),
+        n=total(stands_for),
         most=F.max(F.when(is_huge, copies)),
+        **{name: total(F.when(holds, stands_for)) for name, holds in conditions.items()},
     )
     identified = stored.df
     if most := stored.totals["most"]:
@@ -52,4 +61,10 @@ def identify(rows: DataFrame) -> IdentifiedRows:
         slices = slices.repartition(shuffle_partitions(rows.sparkSession), ROW_ID, "_first")
         huge = written_out(slices, F.col("_first"), F.least(F.col("_first") + (step - 1), copies))
         identified = stored.df.where(~is_huge).unionByName(huge)
-    return IdentifiedRows(identified.drop("_copies"), stored.totals["n"])
+    counts = {name: stored.totals[name] for name in conditions}
+    return IdentifiedRows(identified.drop("_copies"), stored.totals["n"], counts)
+
+
+def _content_hash(columns: Sequence[str], *more: str) -> Column:
+    # The hash function skips nulls, so it is also told where they are.
+    return F.xxhash64(*columns, *map(F.isnull, columns), *more)

@@ -8,13 +8,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.scale.frames import named, partitions_for, shuffle_partitions, union_all
-from halfstar.scale.scratch import SizedTable, measure
+from halfstar.scale.frames import named, partitions_for, shuffle_partitions, total, union_all
+from halfstar.scale.scratch import SizedTable, materialize, measure
 
 # A key with fewer rows than this never burdens a task, whatever its share.
 MIN_HOT_ROWS = 20_000
 # A key of `MIN_HOT_ROWS` rows is expected a hundred times among the rows that are probed.
 PROBED_SHARE = 100 / MIN_HOT_ROWS
+# Cells are dealt to partitions by hash, which comes out even only if they are much smaller.
+CELLS_PER_PIECE = 4
 
 
 @dataclass(frozen=True)
@@ -86,6 +88,52 @@ def lookup(
     return rows.join(side, same, how).drop("_key", "_salt", "_side_salt")
 
 
+def lookup_all(rows: DataFrame, table: SizedTable, key: str) -> DataFrame:
+    """A left `lookup` in a table that may repeat a key, which then multiplies that key's rows.
+
+    In a shuffle, a key is hot by the product of its rows on the two sides. Each hot key gets a grid
+    of cells; a row goes to all cells of one line, and a row of the table to all of one column.
+    """
+    if table.is_small:
+        return lookup(rows, table, key)
+    listed = table.df.where(F.isnotnull(key))
+    grids = F.broadcast(_hot_grids(rows, listed, key))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        sized = side.join(grids, F.col(key).eqNullSafe(F.col("_hot")), "left").drop("_hot")
+        n_own, n_other = (F.coalesce(F.col("_grid")[axis], F.lit(1)) for axis in (own, other))
+        # The partition number also separates exact copies, and a retried task gets the same one.
+        draw = F.xxhash64(F.to_json(F.struct("*")), F.spark_partition_id())
+        placed = sized.withColumn(own, F.when(n_own > 1, F.pmod(draw, n_own)).otherwise(0))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
+
+    names = {key: "_key", "_line": "_key_line", "_column": "_key_column"}
+    side = dealt(listed, "_column", "_line").drop("_grid").withColumnsRenamed(names)
+    same = [F.col(own) == F.col(other) for own, other in names.items()]
+    joined = dealt(rows, "_line", "_column").join(side, same, "left")
+    # A key with several columns has its matches in some of them, so an empty one adds no row.
+    is_spare = F.isnull("_key") & (F.coalesce("_grid._column", F.lit(1)) > 1)
+    return joined.where(~is_spare).drop("_grid", "_line", "_column", *names.values())
+
+
+def _hot_grids(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Each `_hot` key with the size of its `_grid`. There are at most two for each partition."""
+    sides = [rows.selectExpr(key, "true AS is_left"), table.selectExpr(key, "false AS is_left")]
+    is_left = F.col("is_left")
+    n_left, n_right = (F.greatest(F.count_if(it), F.lit(1.0)) for it in (is_left, ~is_left))
+    sizes = union_all(sides).groupBy(F.col(key).alias("_hot"))
+    sizes = sizes.agg((n_left * n_right).alias("output"), (n_left / n_right).alias("aspect"))
+    sizes = materialize(sizes, output=total("output"))
+
+    limit = max(sizes.totals["output"] / (2 * shuffle_partitions(rows.sparkSession)), MIN_HOT_ROWS)
+    n_cells = F.ceil(F.col("output") * CELLS_PER_PIECE / limit)
+    # Square cells need the fewest copies of rows.
+    n_lines = F.least(F.ceil(F.sqrt(n_cells * F.col("aspect"))), n_cells)
+    hot = sizes.df.where(F.col("output") > limit)
+    grid = F.struct(n_lines.alias("_line"), F.ceil(n_cells / n_lines).alias("_column"))
+    return hot.select("_hot", grid.alias("_grid"))
+
+
 @dataclass(frozen=True)
 class KeyGroups:
     """Rows whose per-key aggregates are needed on the rows again: a window that tolerates skew.
