@@ -59,3 +59,22 @@ def at_scale(spark, monkeypatch):
 def either_route(request):
     if request.param == "shuffled":
         request.getfixturevalue("at_scale")
+
+
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """Records the physical plan of every result that is collected or written anywhere."""
+    recorded, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def run(df):
+            recorded.append(df._jdf.queryExecution().executedPlan().toString())
+            return action(df)
+
+        return run
+
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield recorded

@@ -8,6 +8,7 @@ import pytest
 
 from halfstar.queries.index import analyses
 from halfstar.scale.frames import side_by_side
+from halfstar.sources.versions import Content, VersionedFolder
 from tests import odd_site
 from tests.helpers import assert_matches_sql
 
@@ -50,23 +51,6 @@ def test_salted_joins_give_the_same_answer(spark, odd_dir, at_scale, name):
     assert_matches_sql(ANALYSES[name](spark, odd_dir), odd_dir, STATEMENTS[name])
 
 
-@pytest.fixture
-def plans(spark, monkeypatch) -> list[str]:
-    """Records the physical plan of every result that is collected or written to scratch."""
-    recorded, frame = [], type(spark.range(0))
-
-    def recording(action):
-        def run(df, *args):
-            recorded.append(df._jdf.queryExecution().executedPlan().toString())
-            return action(df, *args)
-
-        return run
-
-    for name in ("collect", "observe", "toArrow"):
-        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
-    return recorded
-
-
 def test_every_analysis_has_a_scalable_plan_and_copes_with_empty_tables(spark, tmp_path, plans):
     data_dir = odd_site.write(dict.fromkeys(odd_site.TABLES, []), tmp_path)
 
@@ -81,8 +65,19 @@ def test_every_analysis_has_a_scalable_plan_and_copes_with_empty_tables(spark, t
     assert not [plan for plan in plans if UNSCALABLE.search(plan)]
 
 
-def test_unscalable_plans_would_be_noticed(spark, plans):
+def test_every_analysis_has_a_scalable_plan_when_nothing_can_be_broadcast(
+    spark, odd_dir, at_scale, plans
+):
+    def check(name):
+        assert ANALYSES[name](spark, odd_dir).collect(), name
+
+    side_by_side(spark, [partial(check, name) for name in ANALYSES])
+    assert any("_salt" in plan for plan in plans)
+    assert not [plan for plan in plans if UNSCALABLE.search(plan)]
+
+
+def test_unscalable_plans_would_be_noticed(spark, tmp_path, plans):
     rows = spark.range(20)
-    rows.crossJoin(rows).collect()
+    VersionedFolder(spark, str(tmp_path)).publish(Content({"all": rows.crossJoin(rows.toDF("b"))}))
     rows.selectExpr("rank() OVER (ORDER BY id)").collect()
     assert [bool(UNSCALABLE.search(plan)) for plan in plans] == [True, True]
