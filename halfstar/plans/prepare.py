@@ -5,9 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators.catalog import enrich
 from halfstar.operators.splits import DEFAULT_SEED, covered_holdout
-from halfstar.sources.delimited import parse_ratings, read_lines, read_movies, rejected_lines
+from halfstar.scale.scratch import materialize
+from halfstar.sources.delimited import parse_or_reject, read_lines, read_movies, rejected_lines
 from halfstar.sources.versions import Content, Version, VersionedFolder
 
 REJECTED = "rejected_lines"
@@ -45,16 +45,25 @@ def store_splits(
     spark = folder.spark
 
     def compute() -> Content:
-        lines = read_lines(spark.read, ratings_path)
-        labelled = split(enrich(parse_ratings(lines), read_movies(spark, movies_path)), seed=seed)
+        ratings, rejected = _parse_once(read_lines(spark.read, ratings_path))
+        labelled = split(ratings, seed=seed, movies=read_movies(spark, movies_path))
         tables = {name: labelled.where(F.col("split") == name) for name in names}
-        return Content(tables | {REJECTED: rejected_lines(lines)})
+        return Content(tables | {REJECTED: rejected})
 
     paths = [ratings_path, movies_path]
     made_from = {"paths": paths, "files": _fingerprint(spark, paths), "seed": seed}
     return folder.reuse_or_publish(made_from, compute)
 
 
+def _parse_once(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ratings and the rejected lines, from one scan of the text. Only bad lines are stored."""
+    is_bad = F.isnotnull("reason")
+    if_bad = {name: F.when(is_bad, F.col(name)) for name in lines.columns}
+    parsed = materialize(parse_or_reject(lines).withColumns(if_bad)).df
+    ratings = parsed.where(~is_bad).drop(*lines.columns, "reason")
+    return ratings, parsed.where(is_bad).select(*lines.columns, "reason")
+
+
 def _fingerprint(spark: SparkSession, paths: list[str]) -> int | None:
     """Changes when a file under `paths` is added, dropped or rewritten. No content is read."""
     listing = spark.read.format("binaryFile").load(paths)

@@ -10,6 +10,7 @@ from halfstar.operators.catalog import GenreCatalog, usable
 from halfstar.operators.effects import DEFAULT_SHRINKAGE, fit
 from halfstar.operators.model import EffectsModel
 from halfstar.scale.frames import side_by_side, union_all
+from halfstar.scale.identity import fingerprint
 from halfstar.scale.scratch import materialize, scratch_scope
 from halfstar.sources.models import as_content, as_model
 from halfstar.sources.tables import FEED_SCHEMA
@@ -30,20 +31,26 @@ def refresh_model(
     `<output>/events`. The model on all of it goes to `<output>/model`, and that on `history` alone
     to `<output>/history_model`. Returns their scores as `after` and `before`.
 
-    The feed may come at once, in pieces or twice. A run without new events refits nothing, so
-    another history or catalog calls for another `output`.
+    The feed may come at once, in pieces or twice. A model is refitted only if `lam`, the history,
+    the catalog or its events have changed.
     """
     spark = history.sparkSession
     events = VersionedFolder(spark, f"{output}/events")
     _store_new_events(feed, events)
+    columns = ("user_id", "movie_id", "rating")
+    sources = {
+        "lam": lam,
+        "history": fingerprint(usable(history).select(*columns)),
+        "catalog": fingerprint(movies.select("movie_id", "genres")),
+    }
 
     def stored_model(name: str, made_from: list[str], parts: list[DataFrame]) -> EffectsModel:
         def compute() -> Content:
-            rows = union_all(part.select("user_id", "movie_id", "rating") for part in parts)
+            rows = union_all(part.select(*columns) for part in parts)
             return as_content(fit(usable(rows), lam, movies=movies))
 
         folder = VersionedFolder(spark, f"{output}/{name}")
-        return as_model(folder.reuse_or_publish({"lam": lam, "events": made_from}, compute))
+        return as_model(folder.reuse_or_publish(sources | {"events": made_from}, compute))
 
     additions = [version.name for version in events.versions()]
     everything = [history, events.read_all("events", FEED_SCHEMA)]

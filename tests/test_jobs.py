@@ -182,3 +182,25 @@ def test_a_refresh_takes_the_feed_in_pieces_after_a_stop_and_twice(
     again = run(feed)
     assert_matches_sql(again, odd_dir, jobs.REFRESH_MODEL_FROM_FEED_SQL)
     assert load_model(spark, f"{output}/model").n_train == max(it.n_train for it in again.collect())
+
+
+def test_a_refresh_follows_a_changed_history_and_a_changed_catalog(spark, odd_dir, output):
+    tables = ("ratings", "movies", "rating_feed", "holdout_ratings")
+    history, movies, *others = Inputs(spark, odd_dir).read_each(*tables)
+    seen = [rows_of(refresh.refresh_model(history, movies, *others, output))]
+    half = history.where("user_id % 2 = 1")
+    for number, changed in enumerate([(half, movies), (half, movies.where("movie_id <> 3"))]):
+        fresh = rows_of(refresh.refresh_model(*changed, *others, f"{output}-{number}"))
+        assert fresh[0][1] not in [rows[0][1] for rows in seen]
+        assert_same_rows(refresh.refresh_model(*changed, *others, output), fresh)
+        seen.append(fresh)
+
+
+def test_preparing_reads_the_rating_text_once_and_shuffles_no_rating_with_text(
+    spark, raw_files, output, plans
+):
+    prepare.prepare_dataset(spark, *raw_files, output)
+    lines = [line for plan in plans for line in plan.splitlines()]
+    assert sum("FileScan text" in line and "/ratings" in line for line in lines) == 1
+    by_rating = [line for line in lines if "Exchange hashpartitioning(user_id" in line]
+    assert by_rating and not any("title" in line or "genres" in line for line in by_rating)
