@@ -1,8 +1,6 @@
 """The rating feed as a stream, and what all jobs that follow it have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from halfstar.functions.ratings import is_usable
+from halfstar.scale.frames import session_settings
 from halfstar.scale.scratch import scratch_scope
 from halfstar.sources import files
 from halfstar.sources.tables import FEED_SCHEMA
@@ -97,7 +96,10 @@ class FeedJob(ABC):
         if self.needs_distinct_events:
             events = first_deliveries(events)
         writer = events.writeStream.outputMode("update").foreachBatch(self._take_in)
-        with _by_default(feed.sparkSession, STATE_SETTINGS):
+        spark = feed.sparkSession
+        # The session's own choices stand. A query copies the settings when it starts.
+        chosen = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        with session_settings(spark, chosen):
             return paced(writer, every).option("checkpointLocation", self._checkpoint).start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
@@ -115,16 +117,3 @@ class FeedJob(ABC):
                     self._table.add(batch_id, self.changes(events))
         finally:
             events.unpersist()
-
-
-@contextmanager
-def _by_default(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open; a query copies them when it starts."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)

@@ -1,24 +1,59 @@
-"""A stored table that a stream keeps current without rewriting it for every batch."""
+"""A stored table that a stream keeps current, at a cost that follows the changes."""
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from halfstar.scale.frames import small_frame, union_all
 from halfstar.scale.scratch import measure
-from halfstar.sources.versions import Content, VersionedFolder
+from halfstar.sources import files
+from halfstar.sources.versions import Content, Version, VersionedFolder
 
-BATCHES_PER_SNAPSHOT = 32
+FAN_IN = 8
+BUCKETS = 32
+# A bucket is rewritten once its changes come to this share of its settled rows, a few at a time.
+SETTLING_SHARE = 0.25
+BUCKETS_AT_ONCE = 4
+# Changes of this many rows are worth a folder of their own, and are not merged with later ones.
+FULL_ROWS = 100_000_000
+STATES_PER_FOLDER = 1000
+
+
+@dataclass(frozen=True)
+class _Part:
+    """A Parquet folder, and how many of its rows still count in each bucket.
+
+    A part of changes has been merged `tier` times. A settled part has no tier and one row per key.
+    """
+
+    name: str
+    n_rows: list[int]
+    tier: int | None
+
+    @property
+    def buckets(self) -> list[int]:
+        return [bucket for bucket, n in enumerate(self.n_rows) if n]
+
+    def only(self, buckets: Iterable[int]) -> "_Part":
+        kept = set(buckets)
+        return replace(self, n_rows=[n * (bucket in kept) for bucket, n in enumerate(self.n_rows)])
 
 
 class RunningTable:
-    """The latest snapshot, merged with the changes that later batches have added.
+    """Settled rows and later changes, in parts that a small state lists after each batch.
 
     `merge` reduces rows to one per key and must give the same result in any order and grouping,
-    as sums and maxima do; without it, rows are only appended. A batch writes no more than its own
-    rows, and every `batches_per_snapshot` batches the merged table is stored afresh. Naming the
-    `keys` of a large table, which must not be null, spares its unchanged rows the merge's shuffle.
-    Versions numbered below the latest snapshot are never read again and may be retired.
+    as sums and maxima do; without it, rows are only appended. A batch writes its own rows as a new
+    part, and every `fan_in` parts of one tier are merged into one of the next. A large table names
+    its `keys`, which must not be null. It is then kept in hash buckets, each rewritten only when
+    enough of it has changed, and a read spares unchanged rows the merge's shuffle.
+
+    Parts that the latest state does not list are never read again and may be retired.
     """
 
     def __init__(
@@ -28,41 +63,124 @@ class RunningTable:
         schema: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
         keys: Sequence[str] = (),
-        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        fan_in: int = FAN_IN,
     ) -> None:
+        if fan_in < 2:
+            raise ValueError(f"a merge takes at least two parts, not {fan_in}")
         self.path = path
-        self._snapshots = VersionedFolder(spark, f"{path}/snapshots")
-        self._changes = VersionedFolder(spark, f"{path}/changes")
+        self._spark = spark
         self._schema = schema
+        self._columns = StructType.fromDDL(schema).names
         self._merge = merge
         self._keys = list(keys)
-        self._batches_per_snapshot = batches_per_snapshot
+        self._buckets = range(BUCKETS if keys else 1)
+        self._fan_in = fan_in
+
+    def start_from(self, origin: str, rows: DataFrame | None = None) -> None:
+        """Store the merged `rows` that precede the first batch, unless an earlier run has done so.
 
-    def start_from(self, rows: DataFrame) -> None:
-        """Store the content before the first batch, unless an earlier run has done so."""
-        self._snapshots.write_once(0, lambda: Content({"rows": rows}))
+        `origin` says what the table builds on. It is an error if an earlier run had another.
+        """
+
+        def first_state() -> Content:
+            parts = [] if rows is None else [self._write(rows, tier=None)]
+            return Content({}, {"origin": origin, "parts": list(map(asdict, parts))})
+
+        recorded = self._states(0).write_once(0, first_state).facts["origin"]
+        if recorded != origin:
+            raise ValueError(f"{self.path} was started from other data: {recorded}, not {origin}")
 
     def has(self, batch_id: int) -> bool:
-        return self._changes.get(batch_id + 1) is not None
+        return self._state(batch_id + 1) is not None
 
     def add(self, batch_id: int, rows: DataFrame) -> None:
         """Take in one batch's rows; a batch that is replayed changes nothing."""
-        n_batches = batch_id + 1
-        self._changes.write_once(n_batches, lambda: Content({"rows": rows}))
-        if self._merge and n_batches % self._batches_per_snapshot == 0:
-            self._snapshots.write_once(n_batches, lambda: Content({"rows": self.read()}))
+
+        def next_state() -> Content:
+            before = self._state(batch_id)
+            if batch_id and before is None:
+                raise ValueError(f"{self.path} lacks the batches before number {batch_id}")
+            parts = self._compacted([*_parts_of(before), self._write(rows, tier=0)])
+            return Content({}, {"parts": [asdict(part) for part in parts if part.buckets]})
+
+        self._states(batch_id + 1).write_once(batch_id + 1, next_state)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        snapshot = self._snapshots.latest()
-        changes = self._changes.read_all("rows", self._schema, snapshot.number if snapshot else 0)
-        merge = self._merge or (lambda rows: rows)
-        if snapshot is None:
-            return merge(changes)
-        stored = snapshot.read("rows")
+        folders = reversed(files.find(self._spark, f"{self.path}/states", "*"))
+        states = (VersionedFolder(self._spark, folder).latest() for folder in folders)
+        return self._merged(_parts_of(next(filter(None, states), None)))
+
+    def _states(self, n_batches: int) -> VersionedFolder:
+        """States are filed by the thousand, so that finding one never lists them all."""
+        folder = f"{self.path}/states/{n_batches // STATES_PER_FOLDER:06d}"
+        return VersionedFolder(self._spark, folder)
+
+    def _state(self, n_batches: int) -> Version | None:
+        return self._states(n_batches).get(n_batches)
+
+    def _compacted(self, parts: list[_Part]) -> list[_Part]:
+        def alike(tier: int) -> list[_Part]:
+            return [it for it in parts if it.tier == tier and 0 < sum(it.n_rows) < FULL_ROWS]
+
+        if self._merge and (len(alike(0)) >= self._fan_in or sum(parts[-1].n_rows) >= FULL_ROWS):
+            parts = self._settled(parts)
+        tier = 0
+        while len(due := alike(tier)) >= self._fan_in:
+            tier += 1
+            merged = self._write(self._merged(due).hint("rebalance"), tier)
+            parts = [*(part for part in parts if part not in due), merged]
+        return parts
+
+    def _settled(self, parts: list[_Part]) -> list[_Part]:
+        """Rewrite the buckets that have changed most, if they have changed enough."""
+        excess = Counter()
+        for part in parts:
+            for bucket, n in enumerate(part.n_rows):
+                excess[bucket] += -SETTLING_SHARE * n if part.tier is None else n
+        due = {bucket for bucket, _ in (+excess).most_common(BUCKETS_AT_ONCE)}
+        if not due:
+            return parts
+        settled = self._write(self._merged([part.only(due) for part in parts]), tier=None)
+        return [settled, *(part.only(set(self._buckets) - due) for part in parts)]
+
+    def _merged(self, parts: list[_Part]) -> DataFrame:
+        if self._merge is None:
+            return self._rows(parts)
+        settled = self._rows(part for part in parts if part.tier is None)
+        changes = self._rows(part for part in parts if part.tier is not None)
         if self._keys and (changed := measure(changes.select(self._keys))).is_small:
             untouched, touched = (
-                stored.join(F.broadcast(changed.df), self._keys, how) for how in ("anti", "semi")
+                settled.join(F.broadcast(changed.df), self._keys, how) for how in ("anti", "semi")
             )
-            return merge(changes.unionByName(touched)).unionByName(untouched)
-        return merge(changes.unionByName(stored))
+            return self._merge(changes.unionByName(touched)).unionByName(untouched)
+        return self._merge(changes.unionByName(settled))
+
+    def _rows(self, parts: Iterable[_Part]) -> DataFrame:
+        """The rows that still count, with one scan for all parts that have the same buckets."""
+        by_buckets = {}
+        for part in parts:
+            by_buckets.setdefault(tuple(part.buckets), []).append(part.name)
+        scans = [
+            self._scan(*names).where(F.col("_bucket").isin(*buckets)).drop("_bucket")
+            for buckets, names in by_buckets.items()
+            if buckets
+        ]
+        return union_all(scans) if scans else small_frame(self._spark, [], self._schema)
+
+    def _scan(self, *names: str) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._schema}, _bucket INT")
+        return reader.parquet(*(f"{self.path}/parts/{name}" for name in names))
+
+    def _write(self, rows: DataFrame, tier: int | None) -> _Part:
+        name = uuid.uuid4().hex
+        bucket = F.pmod(F.xxhash64(*self._keys), F.lit(BUCKETS)) if self._keys else F.lit(0)
+        bucketed = rows.select(*self._columns, bucket.cast("int").alias("_bucket"))
+        # Sorted, so that a scan for some buckets can skip the others by Parquet's statistics.
+        bucketed.sortWithinPartitions("_bucket").write.parquet(f"{self.path}/parts/{name}")
+        counts = dict(self._scan(name).groupBy("_bucket").count().collect())
+        return _Part(name, [counts.get(bucket, 0) for bucket in self._buckets], tier)
+
+
+def _parts_of(state: Version | None) -> list[_Part]:
+    return [_Part(**part) for part in state.facts["parts"]] if state else []

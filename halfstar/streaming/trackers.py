@@ -1,4 +1,7 @@
-"""Feed jobs that keep counts, effects and ratings current."""
+"""Feed jobs that keep counts, effects and ratings current.
+
+A job that builds on a `history` records which one, and refuses to be restarted on another.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +11,7 @@ from halfstar.functions.ratings import ENTITY_KEYS, is_finite
 from halfstar.operators.catalog import usable
 from halfstar.operators.effects import DEFAULT_SHRINKAGE
 from halfstar.scale.frames import sums, union_all
+from halfstar.scale.identity import fingerprint
 from halfstar.scale.scratch import materialize
 from halfstar.scale.skew import lookup
 from halfstar.sources.tables import RATING_SCHEMA
@@ -47,7 +51,7 @@ class MovieEffectTracker(FeedJob):
     def __init__(self, history: DataFrame, folder: str, lam: float = DEFAULT_SHRINKAGE) -> None:
         schema = "movie_id BIGINT, n BIGINT, n_new BIGINT, stars DOUBLE"
         super().__init__(RunningTable(history.sparkSession, folder, schema, self._merge))
-        self._table.start_from(self._totals(usable(history), is_new=False))
+        self._table.start_from(_origin(history), self._totals(usable(history), is_new=False))
         self._lam = lam
 
     def changes(self, events: DataFrame) -> DataFrame:
@@ -79,6 +83,7 @@ class UnknownEntityTracker(FeedJob):
             "first_received TIMESTAMP, last_received TIMESTAMP"
         )
         super().__init__(RunningTable(history.sparkSession, folder, schema, self._merge))
+        self._table.start_from(_origin(history))
         self._known = {
             key: materialize(usable(history).select(key).distinct()) for key in ENTITY_KEYS.values()
         }
@@ -118,9 +123,13 @@ class LatestRatings(FeedJob):
     def __init__(self, history: DataFrame, folder: str) -> None:
         spark, pair = history.sparkSession, ("user_id", "movie_id")
         super().__init__(RunningTable(spark, folder, RATING_SCHEMA, self.changes, keys=pair))
-        self._table.start_from(self.changes(usable(history)))
+        self._table.start_from(_origin(history, "ts"), self.changes(usable(history)))
 
     def changes(self, events: DataFrame) -> DataFrame:
         newest = F.max(F.struct("ts", "rating")).alias("newest")
         latest = events.groupBy("user_id", "movie_id").agg(newest)
         return latest.select("user_id", "movie_id", "newest.rating", "newest.ts")
+
+
+def _origin(history: DataFrame, *more_columns: str) -> str:
+    return fingerprint(usable(history).select("user_id", "movie_id", "rating", *more_columns))

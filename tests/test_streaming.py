@@ -5,11 +5,9 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from halfstar.queries import streams
 from halfstar.queries.inputs import Inputs
-from halfstar.scale.frames import small_frame
 from halfstar.streaming.feed import STATE_SETTINGS, read_feed
 from halfstar.streaming.ingest import RatingFileIngest, read_arriving_lines
 from halfstar.streaming.running import RunningTable
@@ -136,20 +134,13 @@ def test_a_late_event_does_not_overwrite_a_newer_rating(spark, inbox, tmp_path,
     assert_same_rows(current, [history[0], history[3], *news[1:]])
 
 
-def test_a_snapshot_takes_the_place_of_the_changes_before_it(spark, tmp_path):
-    def rows(n):
-        return small_frame(spark, [(n,)], "n BIGINT")
-
-    def merge(counts):
-        return counts.agg(F.sum("n").alias("n"))
-
-    table = RunningTable(spark, str(tmp_path), "n BIGINT", merge, batches_per_snapshot=2)
-    table.start_from(rows(1000))
-    for batch_id in (0, 1, 1, 2):
-        table.add(batch_id, rows(10**batch_id))
-    table.start_from(rows(5))
-    assert_same_rows(table.read(), [(1111,)])
-    assert len({name.split("/")[-3] for name in table.read().inputFiles()}) == 2
+@pytest.mark.parametrize("kind", [MovieEffectTracker, UnknownEntityTracker, LatestRatings])
+def test_a_tracker_refuses_to_restart_on_another_history(spark, tmp_path, kind):
+    history = [(1, 1, 2.0, 100), (1, 1, 2.0, 100), (2, 1, 4.0, None)]
+    kind(ratings_frame(spark, history), str(tmp_path))
+    kind(ratings_frame(spark, history[::-1]).repartition(2), str(tmp_path))
+    with pytest.raises(ValueError, match="started from other data"):
+        kind(ratings_frame(spark, [(3, 1, 2.0, 100), (3, 1, 2.0, 100), history[2]]), str(tmp_path))
 
 
 def test_ingest_accounts_for_every_file_across_a_replayed_batch(spark, inbox, tmp_path):
