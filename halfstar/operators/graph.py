@@ -1,16 +1,18 @@
 """The ratings as a graph of users and movies: what is connected, and what is well supported."""
 
-from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import ENTITY_KEYS
-from halfstar.scale.frames import sums, union_all
-from halfstar.scale.scratch import SizedTable, materialize, measure
+from halfstar.scale.frames import named, side_by_side, sums, total, union_all
+from halfstar.scale.scratch import SizedTable, at_most, materialize
 from halfstar.scale.skew import KeyGroups, lookup
 
 MIN_PARTNERS = 5
+# So many tables of lowered counts are merged into one, which keeps the plans small.
+MAX_LEDGER_TABLES = 4
 # Further hops along a broadcast forest cost next to nothing, unlike further jobs.
 BROADCAST_HOPS = 4
 
@@ -18,39 +20,53 @@ BROADCAST_HOPS = 4
 def supported_core(rows: DataFrame, min_partners: int = MIN_PARTNERS) -> DataFrame:
     """`(kind, entity_id, n_partners)`: the largest set in which all have `min_partners` or more.
 
-    Weak users and weak movies are dropped in turn until no more movies go. The pairs stay cached
-    and grouped by user, and each step filters them by the list of movies dropped so far.
+    Weak users and weak movies are dropped in turn until none is left. Partners are counted once;
+    after that, a step only subtracts the pairs of those who have just been dropped.
     """
     partners, is_supported = F.count("*"), F.col("n_partners") >= min_partners
     distinct = KeyGroups.of(rows.select("user_id", "movie_id"), "user_id").distinct()
-    with ExitStack() as cache:
-        left = pairs = cache.enter_context(distinct.cached())
-        dropped, n_dropped = [], 0
-        while True:
-            kept = left.attach(n_partners=partners).where(is_supported)
-            counted = kept.groupBy("movie_id").agg(partners.alias("n_partners"))
-            movies = materialize(union_all([counted, *dropped]), weak=F.count_if(~is_supported))
-            if movies.totals["weak"] == n_dropped:
-                break
-            dropped, n_dropped = [movies.df.where(~is_supported)], movies.totals["weak"]
-            weak = measure(dropped[0].select("movie_id"))
-            left = pairs.transform(lookup, weak, "movie_id", "anti")
-            if not weak.is_small:
-                # Later steps drop few movies, and should not have to repeat this one's shuffles.
-                stored = left.regroup(materialize(left.rows()).df)
-                cache.close()
-                left = pairs = cache.enter_context(stored.cached())
-                dropped, n_dropped = [], 0
-        users = materialize(left.aggregate(n_partners=partners).where(is_supported))
+    of_supported_users = distinct.attach(n_partners=partners).where(is_supported)
+    pairs = materialize(of_supported_users.drop("n_partners")).df
+    is_dropped = ~is_supported & (F.col("before") >= min_partners)
+
+    def stored(counts: DataFrame) -> SizedTable:
+        return materialize(counts, dropped_pairs=total(F.when(is_dropped, F.col("n_pairs"))))
+
+    def first_counts(key: str) -> SizedTable:
+        counts = {"n_pairs": partners, "before": F.lit(min_partners), "n_partners": partners}
+        return stored(pairs.groupBy(key).agg(*named(counts)))
+
+    key, other_key = "movie_id", "user_id"
+    counting = [partial(first_counts, key), partial(first_counts, other_key)]
+    latest, users = side_by_side(rows.sparkSession, counting)
+    # Counts only fall, so a member's current one is its least in these tables.
+    ledgers = {key: [latest.df], other_key: [users.df]}
+    while n_pairs := latest.totals["dropped_pairs"]:
+        gone = lookup(pairs, latest.where(is_dropped).select(key), key, "semi")
+        key, other_key = other_key, key
+        losses = at_most(gone.groupBy(key).agg(partners.alias("lost")), n_pairs)
+        affected = lookup(union_all(ledgers[key]), losses, key, "inner")
+        lowered = {"before": F.col("n_partners"), "n_partners": F.col("n_partners") - F.col("lost")}
+        latest = stored(_current(affected, key, "lost").withColumns(lowered).drop("lost"))
+
+        first, *later = *ledgers[key], latest.df
+        if len(later) > MAX_LEDGER_TABLES:
+            later = [materialize(_current(union_all(later), key)).df]
+        ledgers[key] = [first, *later]
 
     return union_all(
-        members.df.select(
-            F.lit(kind).alias("kind"), F.col(ENTITY_KEYS[kind]).alias("entity_id"), "n_partners"
-        )
-        for kind, members in (("user", users), ("movie", movies.where(is_supported)))
+        _current(union_all(ledgers[key]), key)
+        .where(is_supported)
+        .select(F.lit(kind).alias("kind"), F.col(key).alias("entity_id"), "n_partners")
+        for kind, key in ENTITY_KEYS.items()
     )
 
 
+def _current(ledger: DataFrame, *keys: str) -> DataFrame:
+    counts = ("n_pairs", "before", "n_partners")
+    return ledger.groupBy(*keys).agg(*(F.min(name).alias(name) for name in counts))
+
+
 def connected_groups(rows: DataFrame) -> DataFrame:
     """`(group_id, n_users, n_movies, n_ratings)` of each group; its id is its least movie's.
 

@@ -127,6 +127,11 @@ def measure(df: DataFrame, **totals: Column) -> SizedTable:
     return _sized(df, **df.agg(*_size(df), *named(totals)).first().asDict())
 
 
+def at_most(df: DataFrame, n_rows: int) -> SizedTable:
+    """Bound the size of a DataFrame of fixed-width columns that has no more than `n_rows` rows."""
+    return SizedTable(df, n_rows, n_rows * (ROW_BYTES + FIELD_BYTES * len(df.columns)))
+
+
 def _wait_for(observation: Observation) -> dict[str, Any] | None:
     """Observed values come by an event that a busy application may drop, so do not wait long."""
     values = SimpleQueue()

@@ -41,6 +41,22 @@ def test_weakness_spreads_along_a_chain(spark, either_route):
     assert_same_rows(graph.supported_core(_frame(spark, pairs), 2), expected)
 
 
+def test_peeling_a_long_chain_leaves_the_counts_of_a_large_core_alone(spark, monkeypatch):
+    store, written = graph.materialize, []
+
+    def store_and_record(df, **totals):
+        table = store(df, **totals)
+        written.append(table.n_rows)
+        return table
+
+    monkeypatch.setattr(graph, "materialize", store_and_record)
+    core = [(user, (user + step) % 2000) for user in range(100, 2100) for step in range(3)]
+    pairs = [*core, *_chain(range(1999, 2011), first_user=0)]
+    found = graph.supported_core(_frame(spark, pairs), 2)
+    assert_same_rows(found, brute_force.supported_core(core, 2))
+    assert len(written) > 20 and max(written[3:]) <= 12
+
+
 def test_an_iteration_survives_losing_its_cache_and_its_shuffles(spark, sample_dir, monkeypatch):
     store, context = graph.materialize, spark.sparkContext._jsc
 
