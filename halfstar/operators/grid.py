@@ -102,12 +102,16 @@ def score_grid(
 def score_folds(rows: DataFrame, n_folds: int, grid: Sequence[GridPoint]) -> Curve:
     """The curve over all rows, each predicted without its `fold`, which counts from 0.
 
-    The rows get every fold's movie totals and are grouped by user once, for all the folds.
+    The rows are grouped by user once, for all the folds, with a hash in place of their genres.
     """
-    rows, fold = rows.select("user_id", "movie_id", "genres", "rating", "fold"), F.col("fold")
+    genres, fold = F.xxhash64("genres").alias("genres"), F.col("fold")
+    rows = rows.select("user_id", "movie_id", genres, "rating", fold)
     others = [fold != held for held in range(n_folds)]
     plain = fit_family(rows, [0.0] * n_folds, [MOVIE], subsets=others)
-    with KeyGroups.of(rows, "user_id").transform(plain.attach).cached() as by_user:
+    # Broadcast movie totals can join after the shuffle. Others would undo it, so they go before.
+    narrow, joins_late = KeyGroups.of(rows, "user_id"), plain.listings.is_small
+    with (narrow if joins_late else narrow.transform(plain.attach)).cached() as grouped:
+        by_user = grouped.transform(plain.attach) if joins_late else grouped
 
         def held_out(member: Member) -> Curve:
             part = F.when(fold == member.number, 1).otherwise(0)

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.scale.frames import total
+from halfstar.scale.frames import session_settings, total
+from halfstar.scale.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8%, so that 5% is six standard errors.
 DISTINCT_SKETCH_BITS = 14
@@ -16,6 +17,8 @@ QUANTILE_ACCURACY = 2_500
 POPULAR_SHARE = 0.002
 # The scan's sketches are first merged into this many, so that no task has to merge them all.
 MERGE_GROUPS = 512
+# A task sorts its rows once it has more groups than this. So many pairs of sketches take 128 MiB.
+_SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 
 
 def distinct_audience(rows: DataFrame) -> DataFrame:
@@ -28,6 +31,8 @@ def distinct_audience(rows: DataFrame) -> DataFrame:
         F.hll_sketch_agg("user_id", DISTINCT_SKETCH_BITS).alias("users"),
         F.hll_sketch_agg("movie_id", DISTINCT_SKETCH_BITS).alias("movies"),
     )
+    with session_settings(rows.sparkSession, _SKETCH_SETTINGS):
+        sketches = materialize(sketches).df
     overall = sketches.agg(
         total("n").alias("n"),
         F.hll_union_agg("users").alias("users"),
