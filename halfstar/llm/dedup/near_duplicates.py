@@ -9,6 +9,7 @@ there than it could spare in all cannot link with any other.
 import hashlib
 from functools import partial
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.dedup.set_join import linked_sets
-from halfstar.llm.dedup.sieve import group_count, one_text_per_owner, owner_id, sieve, split_shared
+from halfstar.llm.dedup.sieve import Sieve, group_count, one_text_per_owner, owner_id, split_shared
 from halfstar.llm.dedup.threshold import Threshold
-from halfstar.llm.support.arrays import offsets_of, row_sums, to_lists
+from halfstar.llm.support.arrays import offsets_of, records, row_sums, runs, to_lists
 from halfstar.llm.support.batches import with_computed
 from halfstar.llm.support.components import connected_components, to_roots
 from halfstar.llm.support.steps import attach, store, store_result, unused_name
@@ -109,15 +110,9 @@ def _described(texts: DataFrame, threshold: Threshold, width: int) -> DataFrame:
     share = min(1.0, 2 * (1 - threshold.numerator / threshold.denominator) + 0.02)
     highest = int(share * 2**64) - 1
     n_groups = group_count(texts.sparkSession, estimated_words(texts) * share)
-
-    def sift(held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        shared, unsettled = split_shared(held)
-        counts = np.unique(shared["owner"], return_counts=True)
-        return np.asarray(np.rec.fromarrays(counts, names="owner,n_shared")), unsettled
-
-    owned, extract = texts.select("owner", "text"), partial(_low_shingles, width, highest)
-    found = sieve(owned, _HELD, extract, lambda held: held["key"] % n_groups, sift)
-    shared = store(found.groupBy("owner").agg(*sums("n_shared"))).df
+    extract = partial(_low_shingles, width, highest)
+    sieve = Sieve(_HELD, extract, itemgetter("key"), _shared_shingles, _per_owner)
+    shared = store(sieve.findings(texts.select("owner", "text"), n_groups)).df
     described = with_computed(
         texts.join(shared, "owner", "left"),
         partial(_describe, threshold, width, highest),
@@ -137,8 +132,18 @@ def _low_shingles(width: int, highest: int, owners: pa.Array, texts: pa.Array) -
     owners, texts = one_text_per_owner(owners, texts)
     shingles, sizes = _shingles(texts, width)
     is_low = shingles <= highest
-    fields = [shingles[is_low], np.repeat(owners, sizes)[is_low]]
-    return np.asarray(np.rec.fromarrays(fields, _HELD))
+    return records(key=shingles[is_low], owner=np.repeat(owners, sizes)[is_low])
+
+
+def _shared_shingles(held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    shared, unsettled = split_shared(held)
+    return records(owner=shared["owner"], n_shared=np.ones(len(shared), np.int64)), unsettled
+
+
+def _per_owner(counts: np.ndarray) -> np.ndarray:
+    counts = counts.take(np.argsort(counts["owner"], kind="stable"))
+    starts, lengths = runs(counts["owner"])
+    return records(owner=counts["owner"][starts], n_shared=row_sums(counts["n_shared"], lengths))
 
 
 def _describe(

@@ -3,11 +3,13 @@
 A Spark row per record would cost more than the record, so they travel packed, in one parcel per
 group. Each piece of input is sifted on its own first and sends on only what it cannot settle, as
 a partial aggregation does. However many documents share a key, a piece sends it for one of them.
+Findings travel back to their owners in the same way, and become rows only once they are combined.
 """
 
 import math
-import zlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from halfstar.scale.frames import shuffle_partitions
 GROUP_SIZE = 2**20
 # The owner of a record that only testifies that its key is shared.
 _MANY = 0
+_PARCEL = "group BIGINT, records BINARY"
 
 Records = np.ndarray
 
@@ -32,46 +35,55 @@ def group_count(spark: SparkSession, n_records: float, group_size: int = GROUP_S
     return max(shuffle_partitions(spark), math.ceil(n_records / group_size))
 
 
-def sieve(
-    rows: DataFrame,
-    record: np.dtype,
-    extract: Callable[..., Records],
-    route: Callable[[Records], np.ndarray],
-    sift: Callable[[Records], tuple[Records, Records]],
-) -> DataFrame:
-    """A row for each finding among the records that `extract` makes from the columns of `rows`.
+@dataclass(frozen=True)
+class Sieve:
+    """A search among the records that `extract` makes from the columns of a table.
 
-    `route` gives each record's group. `sift` returns the findings among some records, and the
-    records that have yet to meet the rest of their group.
+    Records with the same `address` meet. `sift` returns the findings among some records, and those
+    records that have yet to meet the rest. Findings have an `owner`, and `combine` reduces them.
     """
 
-    def scatter(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            findings, unsettled = sift(extract(*piece.columns))
-            yield _parcels(unsettled, route(unsettled).astype(np.int64))
-            # Findings only pass through, in a negative group of their own.
-            yield _parcels(findings, np.full(len(findings), ~zlib.crc32(findings.tobytes())))
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, limit = [np.zeros(0, record)], 2 * GROUP_SIZE
-        for piece in pieces(batches):
-            packed, _ = from_strings(piece["records"])
-            if piece["group"][0].as_py() < 0:
-                yield _columns(packed.view(no_findings.dtype))
-                continue
-            held.append(packed.view(record))
-            if sum(map(len, held)) > limit:
-                findings, unsettled = sift(np.concatenate(held))
-                held, limit = [unsettled], len(unsettled) + GROUP_SIZE
-                yield _columns(findings)
-        yield _columns(sift(np.concatenate(held))[0])
-
-    no_findings, _ = sift(np.zeros(0, record))
-    # What a piece settles depends on its rows, so a repeated task must cut the same pieces.
-    ordered = rows.sortWithinPartitions("owner")
-    parcels = ordered.mapInArrow(scatter, "group BIGINT, records BINARY")
-    schema = from_arrow_schema(_columns(no_findings).schema)
-    return parcels.groupBy("group").applyInArrow(gather, schema)
+    record: np.dtype
+    extract: Callable[..., Records]
+    address: Callable[[Records], np.ndarray]
+    sift: Callable[[Records], tuple[Records, Records]]
+    combine: Callable[[Records], Records]
+
+    def findings(self, rows: DataFrame, n_groups: int) -> DataFrame:
+        """A row for each finding that is left when all those of an owner have been combined."""
+        no_findings, _ = self.sift(np.zeros(0, self.record))
+
+        def to_owners(findings: Records) -> pa.RecordBatch:
+            """Findings go to negative groups, in which the first exchange lets them pass."""
+            combined = self.combine(findings)
+            return _parcels(combined, ~((combined["owner"] >> 1) % n_groups))
+
+        def scatter(batches: Batches) -> Iterator[pa.RecordBatch]:
+            for piece in pieces(batches):
+                findings, unsettled = self.sift(self.extract(*piece.columns))
+                yield _parcels(unsettled, (self.address(unsettled) % n_groups).astype(np.int64))
+                yield to_owners(findings)
+
+        def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            first, unsettled = next(batches), np.zeros(0, self.record)
+            if first["group"][0].as_py() < 0:
+                yield from map(to_owners, _unpacked(chain([first], batches), no_findings.dtype))
+                return
+            for records in _unpacked(chain([first], batches), self.record):
+                findings, unsettled = self.sift(np.concatenate([unsettled, records]))
+                yield to_owners(findings)
+
+        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            combined = no_findings
+            for findings in _unpacked(batches, no_findings.dtype):
+                combined = self.combine(np.concatenate([combined, findings]))
+            yield _columns(combined)
+
+        # What a piece settles depends on its rows, so a repeated task must cut the same pieces.
+        scattered = rows.sortWithinPartitions("owner").mapInArrow(scatter, _PARCEL)
+        met = scattered.groupBy("group").applyInArrow(meet, _PARCEL)
+        schema = from_arrow_schema(_columns(no_findings).schema)
+        return met.groupBy("group").applyInArrow(gather, schema)
 
 
 def owner_id(*columns: str) -> Column:
@@ -103,12 +115,25 @@ def split_shared(records: Records) -> tuple[Records, Records]:
 
 def _parcels(records: Records, groups: np.ndarray) -> pa.RecordBatch:
     # The narrowest type lets NumPy sort by radix.
-    order = np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")
+    narrowest = np.min_scalar_type(np.abs(groups).max(initial=0))
+    order = np.argsort(groups.astype(narrowest), kind="stable")
     starts, _ = runs(groups[order])
     offsets = np.append(starts, len(records)) * records.itemsize
     packed = to_strings(records.take(order).view(np.uint8), offsets).cast(pa.binary())
     return pa.record_batch({"group": groups[order[starts]], "records": packed})
 
 
+def _unpacked(parcels: Batches, record: np.dtype) -> Iterator[Records]:
+    """The records of a group, about `GROUP_SIZE` at a time."""
+    held = []
+    for piece in pieces(parcels):
+        held.append(from_strings(piece["records"])[0].view(record))
+        if sum(map(len, held)) > GROUP_SIZE:
+            yield np.concatenate(held)
+            held = []
+    if held:
+        yield np.concatenate(held)
+
+
 def _columns(records: Records) -> pa.RecordBatch:
     return pa.record_batch({name: records[name].copy() for name in records.dtype.names})

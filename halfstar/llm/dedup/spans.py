@@ -9,6 +9,7 @@ from halfstar.llm.support.arrays import (
     list_lengths,
     offsets_of,
     ranges,
+    records,
     row_numbers,
     run_starts,
     to_strings,
@@ -16,10 +17,10 @@ from halfstar.llm.support.arrays import (
 from halfstar.llm.support.words import Words
 
 
-def merged_spans(start: np.ndarray, end: np.ndarray, **text: np.ndarray) -> np.ndarray:
-    """Join the spans that overlap or touch, among those that agree in the fields `text`."""
-    spans = np.rec.fromarrays([*text.values(), start, end], names=[*text, "start", "end"])
-    spans = np.asarray(spans).take(np.lexsort((start, *text.values())))
+def merged_spans(spans: np.ndarray) -> np.ndarray:
+    """Join the spans that overlap or touch, among those that agree in their other fields."""
+    text = [name for name in spans.dtype.names if name not in ("start", "end")]
+    spans = spans.take(np.lexsort([spans[name] for name in ("start", *text)]))
     shift = np.cumsum(run_starts(*(spans[name] for name in text))) << 32
     reach = np.maximum.accumulate(shift + spans["end"])
     is_first = np.ones(len(spans), bool)
@@ -32,7 +33,7 @@ def merged_spans(start: np.ndarray, end: np.ndarray, **text: np.ndarray) -> np.n
 def spans_by_row(lists: pa.ListArray) -> np.ndarray:
     """Merged `(row, start, end)` from each row's list of `(start, end)`, which may be null."""
     start, end = map(np.asarray, lists.flatten().flatten())
-    return merged_spans(start, end, row=row_numbers(list_lengths(lists)))
+    return merged_spans(records(row=row_numbers(list_lengths(lists)), start=start, end=end))
 
 
 def without_spans(texts: pa.Array, words: Words, spans: np.ndarray) -> pa.Array:

@@ -8,6 +8,7 @@ half their length, so a window whose anchor no other document has cannot be repe
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +17,23 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.dedup.sieve import (
     GROUP_SIZE,
+    Sieve,
     group_count,
     one_text_per_owner,
     owner_id,
-    sieve,
     split_shared,
 )
 from halfstar.llm.dedup.spans import merged_spans, spans_by_row, without_spans
 from halfstar.llm.dedup.suffix_trees import repeated_spans
-from halfstar.llm.support.arrays import offsets_of, ranges, row_numbers, runs, scramble, to_lists
+from halfstar.llm.support.arrays import (
+    offsets_of,
+    ranges,
+    records,
+    row_numbers,
+    runs,
+    scramble,
+    to_lists,
+)
 from halfstar.llm.support.batches import Batches, pieces, with_computed
 from halfstar.llm.support.steps import attach, quoted, store, store_result, unused_name
 from halfstar.llm.support.words import Words, doubling_widths, estimated_words
@@ -101,10 +110,10 @@ def _anchored_spans(texts: DataFrame, min_words: int) -> DataFrame:
 
     def sift(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         shared, unsettled = split_shared(anchors)
-        return merged_spans(shared["start"], shared["end"], owner=shared["owner"]), unsettled
+        return records(owner=shared["owner"], start=shared["start"], end=shared["end"]), unsettled
 
-    owned, extract = texts.select("owner", "text"), partial(_anchors, min_words)
-    return sieve(owned, _ANCHOR, extract, lambda anchors: anchors["key"] % n_groups, sift)
+    sieve = Sieve(_ANCHOR, partial(_anchors, min_words), itemgetter("key"), sift, merged_spans)
+    return sieve.findings(texts.select("owner", "text"), n_groups)
 
 
 def _anchors(min_words: int, owners: pa.Array, texts: pa.Array) -> np.ndarray:
@@ -123,8 +132,8 @@ def _anchors(min_words: int, owners: pa.Array, texts: pa.Array) -> np.ndarray:
     starts, lengths = runs(row, least[at])
     row, at = row[starts], at[starts]
     start = at - first_word[row]
-    fields = [least[at], owners[row], start, start + lengths + min_words - 1]
-    return np.asarray(np.rec.fromarrays(fields, _ANCHOR))
+    end = start + lengths + min_words - 1
+    return records(key=least[at], owner=owners[row], start=start, end=end).astype(_ANCHOR)
 
 
 def _passages(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.dedup.sieve import group_count, sieve
+from halfstar.llm.dedup.sieve import Sieve, group_count
 from halfstar.llm.dedup.spans import merged_spans
 from halfstar.llm.support.arrays import (
     from_lists,
     offsets_of,
     ranges,
+    records,
     row_numbers,
     run_starts,
     runs,
@@ -101,27 +102,28 @@ class SuffixTree:
         is_later = deep["doc_id"] > np.repeat(deep["doc_id"][starts], sizes)
 
         later = deep.compress(is_later)
-        whose = {name: later[name] for name in ("doc_id", "owner")}
-        spans = merged_spans(later["start"], later["start"] + self.depth, **whose)
+        places = {name: later[name] for name in ("doc_id", "owner", "start")}
+        spans = records(**places, end=later["start"] + self.depth)
         earliest = deep.compress(~is_later & run_starts(node, deep["owner"], deep["start"]))
         return spans, np.concatenate([np.delete(leaves, below), earliest])
 
 
 def repeated_spans(passages: DataFrame, n_words: int, depth: int, group_size: int) -> DataFrame:
-    """`(doc_id, owner, start, end)` covering each repeat that a smaller `doc_id` has as well.
+    """`(doc_id, owner, start, end)` of the maximal stretches that repeat smaller `doc_id`s.
 
     `passages` has `(doc_id, owner, start, words)`, with `n_words` fingerprints in all. The deep
-    nodes of a maximal repeat's successive suffixes lie in different subtrees, so their spans
-    overlap; merging them gives the maximal repeat.
+    nodes of a maximal repeat's successive suffixes lie in different subtrees, and their overlapping
+    spans are merged to give the whole of it.
     """
     n_groups = group_count(passages.sparkSession, n_words, group_size)
     largest = max(n_words / (n_groups * SUBTREES_PER_GROUP), group_size * NEGLIGIBLE_SHARE)
     tree = partitioned_tree(passages, depth, largest)
 
-    def route(leaves: np.ndarray) -> np.ndarray:
-        return tree.prefixes(leaves)[0] % n_groups
+    def subtree(leaves: np.ndarray) -> np.ndarray:
+        return tree.prefixes(leaves)[0]
 
-    return sieve(passages, tree.leaf, tree.leaves, route, tree.later_occurrences)
+    sieve = Sieve(tree.leaf, tree.leaves, subtree, tree.later_occurrences, merged_spans)
+    return sieve.findings(passages, n_groups)
 
 
 def partitioned_tree(passages: DataFrame, depth: int, largest: float) -> SuffixTree:

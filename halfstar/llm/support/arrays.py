@@ -59,6 +59,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def records(**fields: np.ndarray) -> np.ndarray:
+    """One array of packed records from an array for each of their fields."""
+    layout = [(name, values.dtype) for name, values in fields.items()]
+    packed = np.empty(max(map(len, fields.values())), layout)
+    for name, values in fields.items():
+        packed[name] = values
+    return packed
+
+
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """An Arrow list per row."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
