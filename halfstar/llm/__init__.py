@@ -1,4 +1,9 @@
-"""Preparing text and vectors for training language models. No other subpackage depends on this."""
+"""Preparing text and vectors for training language models. No other subpackage depends on this.
+
+Every operator reads whole texts, however long, and turns an empty table into an empty result.
+Columns that it does not name pass through or are ignored, whatever they are called. Most operators
+read their input more than once, so it must give the same rows each time.
+"""
 
 import sys
 

@@ -41,7 +41,8 @@ def with_classes(
     `similarity`. `component_id` is the least `doc_id` reachable over links, and `n_links` counts
     the rows linked directly, copies and repeated rows included. A shorter text is one shingle; a
     null or blank one has none and links with nothing. Each row is judged by its own text, even if
-    its `doc_id` is repeated or null; a class with only null ids has a null `component_id`.
+    its `doc_id` is repeated or null; a class with only null ids has a null `component_id`. Long
+    texts count whole, and an empty table gives no rows.
     """
     find = partial(_classes, docs, Threshold.of(similarity), width, count_links=True)
     classes = store_result(docs.sparkSession, find)

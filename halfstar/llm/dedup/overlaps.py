@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from halfstar.llm.dedup.threshold import Threshold
-from halfstar.llm.support.arrays import from_lists, row_numbers, steps
+from halfstar.llm.support.arrays import find, from_lists, row_numbers, steps
 from halfstar.llm.support.batches import Batches
 
 LINKS_SCHEMA = "set_id BIGINT, n_links BIGINT, anchor BIGINT"
@@ -44,12 +44,12 @@ class Tile:
 
     def corrections(self, ordered: np.ndarray) -> np.ndarray:
         """How many more of the `ordered` shingles each member has than the pivot."""
-        hits, _ = _find(self.shingles, ordered)
+        hits, _ = find(self.shingles, ordered)
         return np.bincount(self.changed[hits], self.signs[hits], minlength=len(self.set_ids))
 
     def changes(self, ordered: np.ndarray) -> np.ndarray:
         """The same for each of the shingles apart, as a matrix."""
-        hits, places = _find(self.shingles, ordered)
+        hits, places = find(self.shingles, ordered)
         matrix = np.zeros((len(self.set_ids), len(ordered)), np.float32)
         matrix[self.changed[hits], places] = self.signs[hits]
         return matrix
@@ -57,7 +57,7 @@ class Tile:
 
 def overlaps(one: Tile, other: Tile) -> np.ndarray:
     """The number of shingles that each member of `one` shares with each member of `other`."""
-    of_pivots = len(_find(one.pivot, other.pivot)[0])
+    of_pivots = len(find(one.pivot, other.pivot)[0])
     with_other_pivot = of_pivots + one.corrections(other.pivot)
     result = np.add.outer(with_other_pivot, other.corrections(one.pivot), dtype=np.float64)
     changed_in_both = np.intersect1d(one.shingles, other.shingles)
@@ -101,10 +101,3 @@ def _anchors(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if (reached == of_rows).all():
             return of_rows, of_columns
         of_rows = reached[reached]
-
-
-def _find(values: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of `values` the non-empty `ordered` holds, and where."""
-    places = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
-    hits = np.flatnonzero(ordered[places] == values)
-    return hits, places[hits]

@@ -60,6 +60,7 @@ def remove_repeats(
 
     A null text stays null. A document does not repeat itself, nor another row with its `doc_id`,
     so repeated rows are cut alike. A null `doc_id` neither loses words nor makes others lose any.
+    Long texts count whole, blank ones stay as they are, and an empty table gives no rows.
     """
     spans = unused_name()
     marked = _with_repeats(docs, spans, min_words, group_size)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.dedup.sieve import Sieve, group_count
 from halfstar.llm.dedup.spans import merged_spans
 from halfstar.llm.support.arrays import (
+    find,
     from_lists,
     offsets_of,
     ranges,
@@ -40,7 +41,7 @@ NEGLIGIBLE_SHARE = 1 / 256
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The shape of the tree: its `depth` in words, and the `crowded` prefixes at each edge."""
+    """The shape of the tree: its `depth` in words, and each edge's sorted `crowded` prefixes."""
 
     depth: int
     crowded: tuple[np.ndarray, ...] = ()
@@ -76,7 +77,7 @@ class SuffixTree:
         prefix, growing = np.zeros(len(leaves), np.uint64), np.arange(len(leaves))
         for edge, crowded in zip(self.edges, (None, *self.crowded), strict=False):
             if crowded is not None:
-                growing = growing[np.isin(prefix[growing], crowded)]
+                growing = growing[find(prefix[growing], crowded)[0]]
             prefix[growing] = scramble(prefix[growing] + leaves[edge][growing] + 1)
         return prefix, growing
 
@@ -137,7 +138,7 @@ def partitioned_tree(passages: DataFrame, depth: int, largest: float) -> SuffixT
         crowded = np.asarray(counts.toArrow()["prefix"]).view(np.uint64)
         if not len(crowded):
             break
-        tree = replace(tree, crowded=(*tree.crowded, crowded))
+        tree = replace(tree, crowded=(*tree.crowded, np.sort(crowded)))
     return tree
 
 

@@ -35,7 +35,7 @@ def judge_urls(
 
     A URL that is null or lacks `://` has an empty host and path, no aliases and the `default`.
     Rules and links with a null are ignored, and an unknown action is an error. Repeated rows each
-    get their verdict, and the new columns replace any of the same names.
+    get their verdict, an empty table gives no rows, and new columns replace their namesakes.
     """
     links = store(links.select("url", "target").dropna()).df
     ends = links.select(F.explode(F.array("url", "target")).alias("url"))

@@ -10,7 +10,7 @@ Tables of vectors and of queries have `vec_id` and `embedding`; other columns ar
 component `x` counts as `floor(scale * x)`. Vectors that are null, hold a null or non-finite
 component, or whose squared length reaches 2^62, so that scores might not fit 64 bits, take no
 part, nor do null ids. Zero vectors do. A repeated id counts once, with its greatest vector, and a
-short vector is filled up with zeros.
+short vector is filled up with zeros. Without vectors or without queries, nothing is found.
 """
 
 import math

@@ -44,6 +44,13 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(columns[0]))
 
 
+def find(values: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of `values` the non-empty `ordered` holds, and where."""
+    places = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
+    hits = np.flatnonzero(ordered[places] == values)
+    return hits, places[hits]
+
+
 def steps(length: int, step: int) -> Iterator[slice]:
     """Slices of at most `step` elements that cover `length` elements."""
     return (slice(start, start + step) for start in range(0, length, step))

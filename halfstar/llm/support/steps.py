@@ -1,13 +1,13 @@
 """Storing the steps of a long job, and bringing results back to the rows they are about."""
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.chance import uniform
+from halfstar.scale.frames import session_settings
 from halfstar.scale.scratch import SizedTable, materialize, scratch_path, scratch_scope
 
 _WHILE_STORING = {
@@ -26,7 +26,7 @@ def store(rows: DataFrame, **totals: Column) -> SizedTable:
     Spark splits the hot keys of a join only if neither side is aggregated in the same stage, so
     per-key aggregates are stored before they are joined back to their rows.
     """
-    with _storing(rows.sparkSession):
+    with session_settings(rows.sparkSession, _WHILE_STORING):
         return materialize(rows, **totals)
 
 
@@ -35,23 +35,11 @@ def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataF
     path = scratch_path(spark, "result")
     with scratch_scope(spark):
         result = compute()
-        with _storing(spark):
+        with session_settings(spark, _WHILE_STORING):
             result.write.parquet(path)
     return spark.read.schema(result.schema).parquet(path)
 
 
-@contextmanager
-def _storing(spark: SparkSession) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in _WHILE_STORING}
-    try:
-        for name, value in _WHILE_STORING.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def unused_name() -> str:
     """A name for a working column that none of a caller's columns has."""
     return f"_{uuid.uuid4().hex}"

@@ -105,7 +105,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, drop: Sequence[str] = ()) ->
     """Add `ids`, the tokens of the whole `text`, in place of any column of that name.
 
     A null or empty text has no ids, a special token's text is that token, and bytes that are not
-    UTF-8 count as U+FFFD. Every row is encoded on its own, whatever its other columns hold.
+    UTF-8 count as U+FFFD. Every row is encoded on its own, whatever its other columns hold, so
+    repeated rows all stay and an empty table gives no rows.
     """
     return with_computed(
         docs, lambda texts: [vocabulary.encode(texts)], ["text"], "ids ARRAY<INT>", drop

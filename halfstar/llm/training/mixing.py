@@ -75,7 +75,10 @@ def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def mix(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
-    """The mixture itself: each row of `docs`, unchanged, as often as `with_copies` says."""
+    """The mixture itself: each row of `docs`, unchanged, as often as `with_copies` says.
+
+    A blank text is repeated like the rest of its source, and an empty table gives no rows.
+    """
     name = unused_name()
     rated = attach(docs, plan.select("source", F.col("rate").alias(name)), source=F.col("source"))
     one_per_copy = F.array_repeat(F.lit(True), _copies(F.col(name), seed).cast("int"))

@@ -76,7 +76,7 @@ def format_preferences(
     Equal conversations are all prompt, and one without a partner is all completion. A null text
     is empty, a null role is the template's `missing_role`, and a null turn comes first. Repeated
     rows count once; different rows with one number follow each other by role and text. Rows
-    without a `conv_id` belong to no pair, and other columns are ignored.
+    without a `conv_id` belong to no pair, other columns are ignored, and empty tables give no rows.
     """
     parts = _parts(chosen, rejected, turns_per_part)
     differences = F.zip_with(*SIDES, lambda one, other: ~one.eqNullSafe(other))
