@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from halfstar.scale import skew
+from halfstar.scale.frames import session_settings
 from tests import odd_site
-from tests.helpers import settings
 
 
 @pytest.fixture(scope="session")
@@ -51,7 +51,7 @@ def at_scale(spark, monkeypatch):
     """Send small data down the routes of large data: no table is broadcast, and keys get hot."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 5)
     monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 
@@ -76,5 +76,5 @@ def plans(spark, monkeypatch):
     for name in ("collect", "toArrow"):
         monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
     monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         yield recorded

@@ -1,7 +1,6 @@
 """Building small frames and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import UTC, datetime
 
 import duckdb
@@ -63,21 +62,6 @@ def assert_matches_sql(df, data_dir: str, sql: str):
     assert_same_rows(df, rows)
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def executed_plan(df) -> str:
     """The physical plan as it ran."""
     df.collect()

@@ -25,18 +25,6 @@ UNSCALABLE = re.compile(
     r"|Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition"
 )
 
-# Between them, these use every kind of lookup that the others do.
-JOIN_HEAVY = [
-    "enrich_ratings",
-    "removed_rows",
-    "month_effect",
-    "best_and_worst_movies",
-    "predict_regularized",
-    "validation_report",
-    "stream_unknown_entities",
-    "stream_score_ratings",
-]
-
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_analysis_matches_its_sql(spark, sample_dir, odd_dir, name):
@@ -46,11 +34,6 @@ def test_analysis_matches_its_sql(spark, sample_dir, odd_dir, name):
     side_by_side(spark, [partial(check, sample_dir), partial(check, odd_dir)])
 
 
-@pytest.mark.parametrize("name", JOIN_HEAVY)
-def test_salted_joins_give_the_same_answer(spark, odd_dir, at_scale, name):
-    assert_matches_sql(ANALYSES[name](spark, odd_dir), odd_dir, STATEMENTS[name])
-
-
 def test_every_analysis_has_a_scalable_plan_and_copes_with_empty_tables(spark, tmp_path, plans):
     data_dir = odd_site.write(dict.fromkeys(odd_site.TABLES, []), tmp_path)
 
@@ -65,11 +48,15 @@ def test_every_analysis_has_a_scalable_plan_and_copes_with_empty_tables(spark, t
     assert not [plan for plan in plans if UNSCALABLE.search(plan)]
 
 
-def test_every_analysis_has_a_scalable_plan_when_nothing_can_be_broadcast(
+def test_every_analysis_is_right_and_scalable_when_nothing_can_be_broadcast(
     spark, odd_dir, at_scale, plans
 ):
     def check(name):
-        assert ANALYSES[name](spark, odd_dir).collect(), name
+        result = ANALYSES[name](spark, odd_dir)
+        if name in STATEMENTS:
+            assert_matches_sql(result, odd_dir, STATEMENTS[name])
+        else:
+            result.collect()
 
     side_by_side(spark, [partial(check, name) for name in ANALYSES])
     assert any("_salt" in plan for plan in plans)

@@ -37,6 +37,20 @@ def test_strata_and_sizes(spark, ratings):
     assert_a_tenth_of_each_stratum(ratings, [row.held_out for row in rows])
 
 
+@pytest.mark.parametrize(
+    "counts",
+    [
+        {1.0: 30, 3.0: 5, 5.0: 30},
+        {-1.0: 2, 0.5: 30, 5.0: 50, 10.0: 2},
+        {1.0: 10, 2.0: 10, 3.0: 10, 4.0: 10},
+        {2.0: 11, 3.75: 20, 4.0: 10},
+    ],
+    ids=["at the ends", "inside odd ends", "between two values", "on an odd value"],
+)
+def test_strata_wherever_the_quartiles_fall(spark, counts):
+    test_strata_and_sizes(spark, [rating for rating, n in counts.items() for _ in range(n)])
+
+
 def test_the_seed_and_the_share_are_parameters(spark):
     frame = ratings_frame(spark, [(user, 1, 3.0, 0) for user in range(100)])
     first, second = (

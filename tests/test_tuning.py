@@ -8,7 +8,7 @@ from halfstar.operators import grid, tuning
 from halfstar.operators.grid import Score, score_grid
 from halfstar.queries import shrinkage
 from halfstar.queries.inputs import Inputs
-from tests import helpers
+from halfstar.scale.frames import session_settings
 from tests.brute_force import HOLDOUT, TRAIN, TUNING, Model
 from tests.helpers import assert_same_rows, model_frame, rows_of
 
@@ -42,7 +42,7 @@ def test_the_longest_pass_generates_code_that_the_jit_compiles(spark, odd_dir, m
 
     monkeypatch.setattr(grid, "_scores", explained)
     data = Inputs(spark, odd_dir)
-    with helpers.settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         tuning.sweep(data.train, data.tuning, range(grid.MAX_SLOTS_PER_PASS), movies=data.movies)
     sizes = list(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
     assert 2000 < max(sizes) < JIT_LIMIT_BYTES
