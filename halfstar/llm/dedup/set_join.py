@@ -1,8 +1,9 @@
 """An exact Jaccard self-join that skips work by the relations between sets.
 
-After Wang et al., "Leveraging Set Relations in Exact Set Similarity Join" (VLDB 2017). Each set
-picks a highly similar pivot and is stored as its difference from it. The sets of one pivot form
-two families: a core, so close to the pivot that they must all link and need no comparison, and the
+After Wang et al., "Leveraging Set Relations in Exact Set Similarity Join" (VLDB 2017). Twins, sets
+of one size that differ only in shingles that no other set has, take their answers from one of them.
+That one picks a highly similar pivot and is stored as its difference from it. The sets of a pivot
+form two families: a core, so close to it that they must all link and need no comparison, and the
 rest. `skip_index` finds the families worth comparing, and `overlaps` derives their members' answers
 from the pivots'. Large families are cut into tiles, and no pair of sets ever becomes a row.
 """
@@ -16,6 +17,7 @@ from halfstar.llm.dedup.overlaps import LINKS_SCHEMA, compare_tiles
 from halfstar.llm.dedup.skip_index import candidate_families
 from halfstar.llm.dedup.threshold import Threshold
 from halfstar.llm.support.steps import every_slot, slot, store
+from halfstar.scale.frames import sums
 
 # A tile holds about this many changed shingles, with each member counting as `MEMBER_WEIGHT` more.
 TILE_WEIGHT = 2**16
@@ -32,6 +34,20 @@ def linked_sets(sets: DataFrame, threshold: Threshold, count_links: bool) -> Dat
     that links with its pivot is core, which spares a large group of near copies most comparisons.
     """
     ranked = _ranked(sets, threshold)
+    alike = (F.first(it).alias(it) for it in ranked.drop("twins", "set_id", "copies").columns)
+    proxies = ranked.groupBy("twins").agg(F.min("set_id").alias("set_id"), *sums("copies"), *alike)
+    proxies = store(proxies).df
+    links = _links_by_family(proxies, threshold, count_links)
+
+    answers = proxies.join(links.groupBy("set_id").agg(*sums("n_links")), "set_id", "left")
+    answers = answers.selectExpr("twins", "set_id AS anchor", "copies AS all_copies", "n_links")
+    n_links = "zeroifnull(n_links) + if(twins_link, all_copies - copies, 0) AS n_links"
+    inherited = ranked.join(answers, "twins").selectExpr("set_id", n_links, "anchor")
+    between_proxies = links.withColumn("n_links", F.lit(0))
+    return store(inherited.where("n_links > 0").unionByName(between_proxies)).df
+
+
+def _links_by_family(ranked: DataFrame, threshold: Threshold, count_links: bool) -> DataFrame:
     members = _members(ranked, threshold, count_links)
     weight = F.size("added") + F.size("removed") + MEMBER_WEIGHT
     families = members.groupBy("family").agg(
@@ -78,6 +94,8 @@ def _ranked(sets: DataFrame, threshold: Threshold) -> DataFrame:
         "size",
         "copies",
         shared["shingle"].alias("shingles"),
+        F.xxhash64(size, shared["shingle"]).alias("twins"),
+        threshold.links(n_shared, size, size).alias("twins_link"),
         F.slice(F.sort_array(typical["shingle"]), 1, LANDMARKS).alias("landmarks"),
         (support / F.sqrt(size)).alias("centrality"),
     )

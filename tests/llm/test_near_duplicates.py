@@ -24,7 +24,7 @@ from tests.llm.helpers import (
 
 
 def corpus() -> list[tuple]:
-    """Made up: a crowd of edited copies, a drifting chain, shuffled boilerplate and odd rows."""
+    """Made up: edited copies, a drifting chain, shuffled boilerplate, filled forms, odd rows."""
     rng = random.Random(0)
 
     def edited(words, n_edits):
@@ -36,12 +36,14 @@ def corpus() -> list[tuple]:
 
     original, drifting = invented_words(rng, 120), invented_words(rng, 80)
     lines = [invented_words(rng, 25) for _ in range(6)]
-    numbered = [f"w{n}" for n in range(104)]
+    numbered, forms = [f"w{n}" for n in range(104)], [invented_words(rng, 60) for _ in range(2)]
     sequences = [
         *(edited(original, rng.randint(0, 4)) for _ in range(150)),
         *(drifting := edited(drifting, 1) for _ in range(25)),
         *(sum(rng.sample(lines, rng.randint(2, 5)), []) for _ in range(80)),
         *(invented_words(rng, rng.randint(1, 60)) for _ in range(40)),
+        *(forms[0] + [f"a{n}.{at}" for at in range(rng.randint(1, 14))] for n in range(50)),
+        *(forms[1] + [f"b{n}.{at}" for at in range(9)] for n in range(10)),
         *(numbered[:length] for length in (104, 84, 67)),
         long := invented_words(rng, 60_000),
         edited(long, 300),

@@ -7,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from halfstar.llm.support.arrays import offsets_of
+from halfstar.llm.dedup.sieve import split_shared
+from halfstar.llm.support.arrays import offsets_of, records
 from halfstar.llm.support.batches import pieces, with_computed
 from halfstar.llm.support.components import connected_components
 from halfstar.llm.support.steps import bounded_sample, store
@@ -50,6 +51,16 @@ def test_pieces_are_bounded_and_lose_no_row():
     assert all(sum(len(it or "") for it in piece["text"].to_pylist()[:-1]) <= 100 for piece in cut)
 
 
+def test_a_key_that_many_own_travels_once_and_still_tells_its_other_owners():
+    owners = np.arange(1, 2001, 2)
+    piece = records(key=np.where(owners > 1, 7, 8), owner=owners)
+    shared, unsettled = split_shared(piece)
+    assert (len(shared), sorted(unsettled["key"])) == (999, [7, 8])
+
+    elsewhere = records(key=np.array([7, 8, 9]), owner=np.array([5001, 1, 5001]))
+    assert split_shared(np.concatenate([unsettled, elsewhere]))[0].tolist() == [(7, 5001)]
+
+
 def test_computed_columns_replace_their_namesakes_and_leave_the_rest(spark):
     rows = spark.sql("SELECT 'ab' AS text, 1 AS N, map('k', 2) AS `a.b`, 3 AS _0")
     counted = with_computed(rows, lambda texts: [Words.of(texts).counts], ["text"], "n BIGINT")
