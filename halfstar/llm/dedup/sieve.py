@@ -13,7 +13,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,7 +25,7 @@ from halfstar.scale.frames import shuffle_partitions
 GROUP_SIZE = 2**20
 # The owner of a record that only testifies that its key is shared.
 _MANY = 0
-_PARCEL = "group BIGINT, records BINARY"
+_PARCEL = "group INT, records BINARY"
 
 Records = np.ndarray
 
@@ -61,7 +61,7 @@ class Sieve:
         def scatter(batches: Batches) -> Iterator[pa.RecordBatch]:
             for piece in pieces(batches):
                 findings, unsettled = self.sift(self.extract(*piece.columns))
-                yield _parcels(unsettled, (self.address(unsettled) % n_groups).astype(np.int64))
+                yield _parcels(unsettled, self.address(unsettled) % n_groups)
                 yield to_owners(findings)
 
         def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,9 +81,9 @@ class Sieve:
 
         # What a piece settles depends on its rows, so a repeated task must cut the same pieces.
         scattered = rows.sortWithinPartitions("owner").mapInArrow(scatter, _PARCEL)
-        met = scattered.groupBy("group").applyInArrow(meet, _PARCEL)
+        met = _by_group(scattered, n_groups).applyInArrow(meet, _PARCEL)
         schema = from_arrow_schema(_columns(no_findings).schema)
-        return met.groupBy("group").applyInArrow(gather, schema)
+        return _by_group(met, n_groups).applyInArrow(gather, schema)
 
 
 def owner_id(*columns: str) -> Column:
@@ -113,6 +113,11 @@ def split_shared(records: Records) -> tuple[Records, Records]:
     return shared, np.concatenate([records.compress(~is_shared), witnesses])
 
 
+def _by_group(parcels: DataFrame, n_groups: int) -> GroupedData:
+    """A task for each group. Dealt by hash, some tasks would get several and some none."""
+    return parcels.repartitionById(n_groups, "group").groupBy("group")
+
+
 def _parcels(records: Records, groups: np.ndarray) -> pa.RecordBatch:
     # The narrowest type lets NumPy sort by radix.
     narrowest = np.min_scalar_type(np.abs(groups).max(initial=0))
@@ -120,7 +125,7 @@ def _parcels(records: Records, groups: np.ndarray) -> pa.RecordBatch:
     starts, _ = runs(groups[order])
     offsets = np.append(starts, len(records)) * records.itemsize
     packed = to_strings(records.take(order).view(np.uint8), offsets).cast(pa.binary())
-    return pa.record_batch({"group": groups[order[starts]], "records": packed})
+    return pa.record_batch({"group": groups[order[starts]].astype(np.int32), "records": packed})
 
 
 def _unpacked(parcels: Batches, record: np.dtype) -> Iterator[Records]:
