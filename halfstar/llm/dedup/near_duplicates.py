@@ -22,7 +22,7 @@ from halfstar.llm.dedup.threshold import Threshold
 from halfstar.llm.support.arrays import offsets_of, records, row_sums, runs, to_lists
 from halfstar.llm.support.batches import with_computed
 from halfstar.llm.support.components import connected_components, to_roots
-from halfstar.llm.support.steps import attach, store, store_result, unused_name
+from halfstar.llm.support.steps import attach, hashed, store, store_result, unused_name
 from halfstar.llm.support.words import LOWER_CASE, Words, estimated_words, shingle_sets
 from halfstar.scale.frames import named, sums
 
@@ -107,7 +107,7 @@ def _classes(docs: DataFrame, threshold: Threshold, width: int, count_links: boo
 
 def _described(texts: DataFrame, threshold: Threshold, width: int) -> DataFrame:
     """Each row's set: its `size`, its `fingerprint`, and its `shingles` unless it cannot link."""
-    # Twice the share that a set can spare, so a set that is more than half unique is ruled out.
+    # A little over twice the share that a set can spare, which rules out sets that are half unique.
     share = min(1.0, 2 * (1 - threshold.numerator / threshold.denominator) + 0.02)
     highest = int(share * 2**64) - 1
     n_groups = group_count(texts.sparkSession, estimated_words(texts) * share)
@@ -115,7 +115,7 @@ def _described(texts: DataFrame, threshold: Threshold, width: int) -> DataFrame:
     sieve = Sieve(_HELD, extract, itemgetter("key"), _shared_shingles, _per_owner)
     shared = store(sieve.findings(texts.select("owner", "text"), n_groups)).df
     described = with_computed(
-        texts.join(shared, "owner", "left"),
+        texts.join(hashed(shared), "owner", "left"),
         partial(_describe, threshold, width, highest),
         ["text", F.zeroifnull("n_shared")],
         "size BIGINT, fingerprint BINARY, shingles ARRAY<BIGINT>",

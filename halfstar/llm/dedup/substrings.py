@@ -35,14 +35,12 @@ from halfstar.llm.support.arrays import (
     to_lists,
 )
 from halfstar.llm.support.batches import Batches, pieces, with_computed
-from halfstar.llm.support.steps import attach, quoted, store, store_result, unused_name
+from halfstar.llm.support.steps import attach, hashed, quoted, store, store_result, unused_name
 from halfstar.llm.support.words import Words, doubling_widths, estimated_words
 from halfstar.scale.frames import named, total
 
 MIN_WORDS = 50
 
-# Spans grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
-_SPAN_JOIN = "shuffle_hash"
 _ANCHOR = np.dtype([("key", "u8"), ("owner", "i8"), ("start", "i4"), ("end", "i4")])
 _PASSAGE = "doc_id BIGINT, owner BIGINT, start INT, words ARRAY<BIGINT>"
 _RESULT = """
@@ -92,12 +90,12 @@ def _with_repeats(docs: DataFrame, column: str, min_words: int, group_size: int)
     identity = {"doc_id": F.col("doc_id").cast("bigint"), "owner": owner_id("doc_id", "text")}
     texts = docs.select(*named(identity), "text").dropna()
     repeats = store_result(docs.sparkSession, partial(_repeats, texts, min_words, group_size))
-    return attach(docs, repeats.withColumnRenamed("spans", column).hint(_SPAN_JOIN), **identity)
+    return attach(docs, hashed(repeats.withColumnRenamed("spans", column)), **identity)
 
 
 def _repeats(texts: DataFrame, min_words: int, group_size: int) -> DataFrame:
     anchored = store(_gathered(_anchored_spans(texts, min_words), "owner")).df
-    suspects = texts.join(anchored.hint(_SPAN_JOIN), "owner")
+    suspects = texts.join(hashed(anchored), "owner")
     passages = store(suspects.mapInArrow(_passages, _PASSAGE), n_words=total(F.size("words")))
     repeats = repeated_spans(passages.df, passages.totals["n_words"], min_words, group_size)
     return _gathered(repeats, "doc_id", "owner")

@@ -64,6 +64,11 @@ def attach(rows: DataFrame, results: DataFrame, **keys: Column) -> DataFrame:
     return rows.withColumns(own).join(packed, same, "left").withColumns(added).drop(name, *own)
 
 
+def hashed(per_document: DataFrame) -> DataFrame:
+    """Mark a narrow table for joining to texts: they are not sorted, and it is never broadcast."""
+    return per_document.hint("shuffle_hash")
+
+
 def slot(identity: Column | str, n_slots: Column | int) -> Column:
     """Deal rows evenly and repeatably to the slots from 0 to below `n_slots`."""
     return F.pmod(F.xxhash64(identity), F.lit(n_slots))
