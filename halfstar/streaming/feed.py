@@ -1,5 +1,6 @@
 """The rating feed as a stream, and what all jobs that follow it have in common."""
 
+import uuid
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
@@ -52,14 +53,16 @@ def paced(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
 def first_deliveries(events: DataFrame) -> DataFrame:
     """Each event once, in the batch that first brings it; for a stream in update mode.
 
-    An event is new if all its deliveries so far bear the same batch's time. There is no watermark,
-    because a copy may come however late. Unlike `dropDuplicates`, an aggregation combines copies
-    before the shuffle, so one event that floods the feed does no harm.
+    An event is new if all its deliveries so far bear the same batch's stamp: its time, and a mark
+    of this run, since a restart may come with another clock. There is no watermark, because a copy
+    may come however late. Unlike `dropDuplicates`, an aggregation combines copies before the
+    shuffle, so one event that floods the feed does no harm.
     """
-    batch_time = F.col("_batch_time")
-    stamped = events.withColumn("_batch_time", F.current_timestamp())
-    is_new = (F.min(batch_time) == F.max(batch_time)).alias("_is_new")
-    return stamped.groupBy(events.columns).agg(is_new).where("_is_new").drop("_is_new")
+    stamp = F.xxhash64(F.lit(uuid.uuid4().hex), F.current_timestamp())
+    is_new = (F.min("_stamp") == F.max("_stamp")).alias("_is_new")
+    content = (F.first(name).alias(name) for name in events.drop("event_id").columns)
+    by_id = events.withColumn("_stamp", stamp).groupBy("event_id").agg(is_new, *content)
+    return by_id.where("_is_new").select(events.columns)
 
 
 class FeedJob(ABC):

@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from halfstar.queries import streams
 from halfstar.queries.inputs import Inputs
@@ -112,8 +113,10 @@ def test_effects_are_current_before_and_after_each_batch(spark, new_job, inbox,
     assert 0 == counted[0] < counted[1] < counted[2]
 
 
-def test_a_flood_of_one_event_counts_once_however_late_it_returns(spark, inbox, tmp_path):
+def test_a_flood_of_one_event_counts_once_whenever_it_returns(spark, inbox, tmp_path, monkeypatch):
     received = datetime(2025, 1, 1, tzinfo=UTC)
+    # Every run finds the clock at the same reading.
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.lit(received))
     event = (1, 5, 6, 4.0, 0, received)
     lookalike = (2, 5, 6, 4.0, 0, received + timedelta(days=900))
     job = DailyRatingCounts(spark, str(tmp_path / "job"))
