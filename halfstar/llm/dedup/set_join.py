@@ -133,15 +133,18 @@ def _members(ranked: DataFrame, threshold: Threshold, count_links: bool) -> Data
         is_core = threshold.links(overlap - n_removed, size, size)
     else:
         is_core = threshold.links(overlap, size, pivot["size"]) | F.expr("set_id = pivot.set_id")
-    share_missable = f"{threshold.denominator - threshold.numerator} div {threshold.denominator}"
+    n_spare = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator)
     n_unique = size - F.size(shingles)
-    prefix_length = F.expr(f"size * {share_missable}") + 1 - n_unique
     members = changed.select(
-        *("set_id", "size", "copies", "added", "removed"),
+        "set_id",
+        "size",
+        "copies",
+        "added",
+        "removed",
         is_core.alias("is_core"),
         (2 * pivot["set_id"] + is_core.cast("int")).alias("family"),
         n_unique.alias("n_unique"),
-        F.slice(shingles, 1, prefix_length.cast("int")).alias("prefix"),
+        F.slice(shingles, 1, (n_spare + 1 - n_unique).cast("int")).alias("prefix"),
     )
     return store(members).df
 
