@@ -8,6 +8,7 @@ is shared by many tasks.
 Tables of vectors and of queries have `vec_id` and `embedding`; other columns are ignored. Vectors
 that are null, zero or hold a null or non-finite component take no part, nor do null ids. A
 repeated id counts once, with its greatest vector, and a short vector is filled up with zeros.
+Without vectors or without queries, nothing is found.
 """
 
 import math
@@ -54,7 +55,7 @@ class ListIndex:
 def build_index(
     vectors: DataFrame,
     max_sample: int = 32_768,
-    shard_size: int = 8192,
+    max_shard_size: int = 8192,
     block_width: int = 16,
     seed: int = 0,
 ) -> ListIndex:
@@ -78,6 +79,8 @@ def build_index(
     rows = store(with_computed(usable.df, filed, ["embedding"], ", ".join(fields))).df
     counts = dict(rows.groupBy("list_id").count().collect())
     sizes = np.array([counts.get(list_id, 0) for list_id in range(len(centroids))])
+    n_rows = max(usable.n_rows, 1)
+    shard_size = math.ceil(n_rows / math.ceil(n_rows / max_shard_size))
     start, size = (F.lit(it)[F.col("list_id")] for it in (offsets_of(sizes), sizes))
     shard = F.floor((start + slot("vec_id", size)) / shard_size)
     return ListIndex(space, centroids, sizes, shard_size, rows.withColumn("shard", shard))

@@ -16,6 +16,7 @@ from halfstar.llm.support.arrays import as_matrix, from_lists, row_numbers, step
 
 # Far more than single precision can get a squared distance between unit vectors wrong.
 _ROUNDING = 1e-4
+_QUERIES_AT_ONCE = 256
 _VECTORS_AT_ONCE = 256
 _NUMBERS_AT_ONCE = 2**20
 
@@ -62,6 +63,11 @@ def scan_lists(
     """The `k` best of `rows` for each query, among the others in the lists that it `probes`."""
     # The order of the scan decides what is abandoned, so it must not be left to the shuffle.
     rows = rows.sort_by("vec_id")
+    blocks = (queries[some] for some in steps(len(queries), _QUERIES_AT_ONCE))
+    return pa.concat_tables(_scan(space, shares, k, rows, block) for block in blocks)
+
+
+def _scan(space: Space, shares: np.ndarray, k: int, rows: pa.Table, queries: pa.Table) -> pa.Table:
     directions, query_lengths = space.place(queries["embedding"])
     asked = [np.ascontiguousarray(directions[:, block]) for block in space.blocks.values()]
     stored = [

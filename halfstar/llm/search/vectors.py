@@ -11,7 +11,8 @@ from halfstar.llm.support.arrays import ranges, runs
 from halfstar.llm.support.steps import every_slot, slot, store
 from halfstar.scale.scratch import SizedTable
 
-QUERIES_PER_BLOCK = 1024
+# About as many as a shard has vectors, which makes the fewest copies of the two sides together.
+QUERIES_PER_BLOCK = 8192
 
 
 def is_finite(vector: Column | str) -> Column:

@@ -71,7 +71,8 @@ def test_clusters_of_unequal_lengths_with_a_third_of_the_rows_being_copies(spark
     matrix *= rng.lognormal(sigma=0.5, size=(1500, 1))
     matrix[::3] = 5 * matrix[0]
     table = frame(spark, numbered(matrix))
-    index, queries = approximate.build_index(table, shard_size=100), table.where("vec_id % 10 = 0")
+    index = approximate.build_index(table, max_shard_size=100)
+    queries = table.where("vec_id % 10 = 0")
     result = approximate.search(index, queries, k=10)
     found, wanted = result.collect(), brute_force(numbered(matrix), 10, 10)
 
