@@ -190,7 +190,8 @@ def _learn_from_partners(
         trust = min(1.0, len(fitting.labels) / max(counts[view], 1))
         real = logistic.evidence(fitting.features[view], fitting.labels, own)
         both = real + trust * total[1:].reshape(real.shape)
-        improved[view] = logistic.newton_step(own, both, PENALTIES[view], fitting.features[view])
+        step = logistic.newton_step(own, both, PENALTIES[view])
+        improved[view] = own + logistic.cautious(step, fitting.features[view])
     return improved, counts
 
 

@@ -6,7 +6,7 @@ from halfstar.llm.support.arrays import steps
 
 MAX_STEPS = 100
 # Newton's quadratic picture of the loss is not trusted beyond this change of any row's log-odds.
-MAX_CHANGE = 8.0
+MAX_CHANGE = 4.0
 PRECISION = 1e-4
 _ROWS_AT_ONCE = 4096
 
@@ -31,21 +31,34 @@ def evidence(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> n
     return total
 
 
-def newton_step(
-    weights: np.ndarray, total: np.ndarray, penalty: float, features: np.ndarray, prior=0.0
-) -> np.ndarray:
-    """Better weights by the `total` evidence, moving no row of `features` too far."""
-    curvature = total[:-1] + penalty * np.eye(len(weights))
-    step = np.linalg.solve(curvature, total[-1] - penalty * (weights - prior))
-    return weights + step * MAX_CHANGE / np.abs(features @ step).max(initial=MAX_CHANGE)
+def newton_step(penalised: np.ndarray, total: np.ndarray, penalty: float) -> np.ndarray:
+    """What to add to the weights, given their `total` evidence and their `penalised` part."""
+    curvature = total[:-1] + penalty * np.eye(len(penalised))
+    return np.linalg.solve(curvature, total[-1] - penalty * penalised)
+
+
+def cautious(step: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Shorten a step whose loss cannot be tried out, so that it moves no row too far."""
+    return step * MAX_CHANGE / np.abs(features @ step).max(initial=MAX_CHANGE)
 
 
 def fit(features: np.ndarray, labels: np.ndarray, penalty: float, prior=0.0) -> np.ndarray:
     """The weights for a sample in memory. They are drawn to `prior`, and equal it without rows."""
+
+    def loss(weights: np.ndarray) -> float:
+        total = penalty * np.sum((weights - prior) ** 2) / 2
+        for some in steps(len(labels), _ROWS_AT_ONCE):
+            log_odds = features[some] @ weights
+            total += np.logaddexp(0, np.where(labels[some], -log_odds, log_odds)).sum()
+        return total
+
     weights = np.zeros(features.shape[1]) + prior
     for _ in range(MAX_STEPS):
-        before = weights
-        weights = newton_step(before, evidence(features, labels, before), penalty, features, prior)
-        if np.abs(weights - before).max() < PRECISION:
+        step = newton_step(weights - prior, evidence(features, labels, weights), penalty)
+        current = loss(weights)
+        while np.abs(step).max() >= PRECISION and loss(weights + step) >= current:
+            step /= 2
+        weights = weights + step
+        if np.abs(step).max() < PRECISION:
             return weights
     raise ArithmeticError(f"logistic regression did not converge in {MAX_STEPS} steps")

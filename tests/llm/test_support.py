@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from halfstar.llm.dedup.sieve import split_shared
+from halfstar.llm.support import logistic
 from halfstar.llm.support.arrays import offsets_of, records
 from halfstar.llm.support.batches import pieces, with_computed
 from halfstar.llm.support.components import connected_components
@@ -61,6 +62,16 @@ def test_a_key_that_many_own_travels_once_and_still_tells_its_other_owners():
     assert split_shared(np.concatenate([unsettled, elsewhere]))[0].tolist() == [(7, 5001)]
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.floats(-80, 80), st.booleans()), max_size=6), st.integers(1, 500))
+def test_logistic_regression_finds_its_optimum_from_an_overconfident_start(rows, copies):
+    log_odds, labels = np.array(rows * copies).reshape(-1, 2).T
+    features = logistic.with_intercept(log_odds)
+    weights = logistic.fit(features, labels, 1.0, prior=(0, 1))
+    slope = features.T @ (labels - logistic.sigmoid(features @ weights)) - (weights - (0, 1))
+    assert np.abs(slope).max() <= 1e-3 * max(len(labels), 1)
+
+
 def test_computed_columns_replace_their_namesakes_and_leave_the_rest(spark):
     rows = spark.sql("SELECT 'ab' AS text, 1 AS N, map('k', 2) AS `a.b`, 3 AS _0")
     counted = with_computed(rows, lambda texts: [Words.of(texts).counts], ["text"], "n BIGINT")
