@@ -5,6 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_ORIGIN = r"^([^/?#]*//[^/?#]*)"
 # Query parameters that only say where a visitor came from.
 _TRACKING = r"^(utm_\w*|fbclid|gclid)(=|$)"
 # Comments and scripts are matched too, so that tags inside them are passed over.
@@ -60,7 +61,7 @@ def _attribute(tag: Column, name: str) -> Column:
 
 
 def _absolute(target: Column, base: Column) -> Column:
-    origin = _part(base, r"^([^/?#]*//[^/?#]*)")
+    origin = _part(base, _ORIGIN)
     folder = F.concat(origin, _part(path(base), r"(?s)^(.*)/"), F.lit("/"))
     start = (
         F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), "")
@@ -83,4 +84,5 @@ def _without_dot_segments(url: Column) -> Column:
 
     closed = F.regexp_replace(path(url), r"(/\.\.?)$", "$1/")
     plain = F.aggregate(F.regexp_extract_all(closed, F.lit(r"(/[^/]*)")), F.lit(""), step)
-    return F.concat(_part(url, r"^([^/?#]*//[^/?#]*)"), plain, _part(url, r"(?s)([?#].*)"))
+    rebuilt = F.concat(_part(url, _ORIGIN), plain, _part(url, r"(?s)([?#].*)"))
+    return F.when(url.contains("/."), rebuilt).otherwise(url)
