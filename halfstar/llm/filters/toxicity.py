@@ -1,7 +1,7 @@
 """Scoring toxicity on text that `deobfuscation` has first restored.
 
-The score is a logistic regression on how densely a text has each marker. Markers are the words and
-word beginnings that go most significantly with the toxic label; no word list is built in.
+The score is a logistic regression on how densely a text has each marker. Markers are all the words
+and word beginnings that go significantly with the toxic label; no word list is built in.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,23 +13,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.llm.dedup.near_duplicates import with_classes
 from halfstar.llm.filters.characters import CharacterModel
 from halfstar.llm.filters.deobfuscation import restore
 from halfstar.llm.filters.labels import MAX_LABELLED, label_sample
-from halfstar.llm.support import logistic
+from halfstar.llm.support import logistic, sparse_logistic
 from halfstar.llm.support.arrays import (
-    as_matrix,
-    matrix_rows,
+    from_lists,
     offsets_of,
     ranges,
     row_numbers,
     row_sums,
     run_starts,
+    runs,
+    to_lists,
 )
 from halfstar.llm.support.batches import Batches, pieces, with_computed
+from halfstar.llm.support.sparse import SparseRows
 from halfstar.llm.support.steps import store
 from halfstar.llm.support.words import Words
-from halfstar.scale.frames import sums, total
+from halfstar.scale.frames import sums
 from halfstar.scale.scratch import SizedTable, scratch_scope
 
 # The lengths, in bytes, of the word beginnings that can be markers.
@@ -52,31 +55,17 @@ class ToxicityModel:
     weights: np.ndarray
 
 
-def train(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, max_markers: int = 256
-) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Learn characters from all `docs`, and markers from at most `max_labelled` `toxic` labels.
 
-    A repeated `doc_id` is one example, with its greatest text. Without labels, all score one half.
+    A repeated `doc_id` is one example, with its greatest text. Exact and near copies that have the
+    same label together count as one. Without labels, all score one half.
     """
     characters = CharacterModel.learn(docs)
     with scratch_scope(docs.sparkSession):
-        sample = label_sample(labels, "toxic", max_labelled)
-        labelled = docs.select("doc_id", "text").join(sample, "doc_id")
-        distinct = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-        restored = with_restored(distinct, characters, drop=["doc_id", "text"])
-        examples = store(restored, n_toxic=total("label"))
-        markers = _markers(examples, max_markers)
-
-        def densities(texts: pa.Array) -> list[pa.Array]:
-            return [matrix_rows(_densities(texts, markers))]
-
-        rows = with_computed(
-            examples.df, densities, ["restored"], "features ARRAY<FLOAT>", drop=["restored"]
-        ).toArrow()
-    features = as_matrix(rows["features"], 1 + len(markers), np.float32)
-    weights = logistic.fit(features, np.asarray(rows["label"]), PENALTY)
-    return ToxicityModel(characters, markers, weights)
+        examples = _examples(docs, label_sample(labels, "toxic", max_labelled), characters)
+        markers = _markers(examples)
+        return ToxicityModel(characters, markers, _weights(examples, markers))
 
 
 def with_restored(docs: DataFrame, model: CharacterModel, drop: Sequence[str] = ()) -> DataFrame:
@@ -93,13 +82,31 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, drop: Sequence[str] = (
 
     def score(texts: pa.Array) -> list[np.ndarray]:
         features = _densities(restore(texts, model.characters), model.markers)
-        return [logistic.sigmoid(features @ model.weights)]
+        return [logistic.sigmoid(sparse_logistic.log_odds(features, model.weights))]
 
     return with_computed(docs, score, [F.make_valid_utf8("text")], "score DOUBLE", drop)
 
 
+def _examples(docs: DataFrame, sample: DataFrame, characters: CharacterModel) -> SizedTable:
+    """Each `restored` text and its `label`; copies with one label have equal `share`s of 1."""
+    labelled = docs.select("doc_id", "text").join(sample, "doc_id")
+    distinct = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    restored = store(with_restored(distinct, characters, drop=["text"])).df
+    texts = restored.withColumnRenamed("restored", "text")
+    classed = store(with_classes(texts).select("doc_id", "component_id", "label")).df
+    copies = classed.groupBy("component_id", "label").agg((1 / F.count("*")).alias("share"))
+    shares = classed.join(F.broadcast(copies), ["component_id", "label"]).select("doc_id", "share")
+    examples = restored.join(F.broadcast(shares), "doc_id").drop("doc_id")
+    toxic = F.col("share") * F.col("label")
+    clean = F.col("share") - toxic
+    return store(examples, n_toxic=F.zeroifnull(F.sum(toxic)), n_clean=F.zeroifnull(F.sum(clean)))
+
+
 def _occurrences(words: Words, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the fingerprint of every word and word beginning, or of those `among` some."""
+    """The text and the fingerprint of every word and word beginning.
+
+    Given `among`, only those found there count, and their place in it stands for the fingerprint.
+    """
     form, hashes = pd.factorize(words.hashes())
     example = np.zeros(len(hashes), np.int64)
     example[form] = np.arange(len(form))
@@ -111,34 +118,34 @@ def _occurrences(words: Words, among: np.ndarray | None = None) -> tuple[np.ndar
     stems = ~words.span_hashes(starts, starts + ranges(SHORTEST_STEM, n_stems))
     of_forms, counts = np.insert(stems, offsets_of(n_stems)[:-1], hashes), n_stems + 1
     if among is not None:
-        is_wanted = pd.Index(among).get_indexer(of_forms) >= 0
-        of_forms, counts = of_forms[is_wanted], row_sums(is_wanted, counts)
+        places = pd.Index(among).get_indexer(of_forms)
+        of_forms, counts = places[places >= 0], row_sums(places >= 0, counts)
     at = ranges(offsets_of(counts)[form], counts[form])
     return np.repeat(row_numbers(words.counts), counts[form]), of_forms[at]
 
 
-def _densities(restored: pa.Array, markers: np.ndarray) -> np.ndarray:
+def _densities(restored: pa.Array, markers: np.ndarray) -> SparseRows:
     words = Words.of(restored, _ONLY_LETTERS)
     text, marker = _occurrences(words, markers)
-    counts = np.zeros((len(restored), len(markers)))
-    np.add.at(counts, (text, np.searchsorted(markers, marker)), 1)
-    densities = counts * DENSITY_WORDS / (words.counts[:, None] + DENSITY_WORDS / 2)
-    return logistic.with_intercept(np.log1p(densities)).astype(np.float32)
+    pairs = np.sort(text * len(markers) + marker)
+    firsts, counts = runs(pairs)
+    text, marker = np.divmod(pairs[firsts], len(markers))
+    densities = counts * DENSITY_WORDS / (words.counts[text] + DENSITY_WORDS / 2)
+    lengths = np.bincount(text, minlength=len(restored))
+    return SparseRows(marker.astype(np.int32), np.log1p(densities).astype(np.float32), lengths)
 
 
-def _markers(examples: SizedTable, max_markers: int) -> np.ndarray:
-    """The words and beginnings that toxic texts have more often, best by the G-test."""
-    n_toxic = examples.totals["n_toxic"]
-    n_clean = examples.n_rows - n_toxic
+def _markers(examples: SizedTable) -> np.ndarray:
+    """All words and beginnings that toxic texts have more often, by the G-test."""
+    n_toxic, n_clean = examples.totals["n_toxic"], examples.totals["n_clean"]
     toxic, clean = F.col("toxic"), F.col("clean")
-    counted = examples.df.mapInArrow(_count_texts, "marker BIGINT, toxic BIGINT, clean BIGINT")
+    counted = examples.df.mapInArrow(_count_texts, "marker BIGINT, toxic DOUBLE, clean DOUBLE")
     counts = counted.groupBy("marker").agg(*sums("toxic", "clean"))
 
     apart = _log_likelihood(toxic, n_toxic) + _log_likelihood(clean, n_clean)
-    evidence = apart - _log_likelihood(toxic + clean, examples.n_rows)
+    evidence = apart - _log_likelihood(toxic + clean, n_toxic + n_clean)
     telling = counts.where((toxic * n_clean > clean * n_toxic) & (evidence > MIN_EVIDENCE))
-    best = telling.orderBy(F.desc(evidence), "marker").take(max_markers)
-    return np.sort(np.array([row.marker for row in best], np.int64).view(np.uint64))
+    return np.sort(telling.select("marker").toArrow()["marker"].to_numpy().view(np.uint64))
 
 
 def _count_texts(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -147,12 +154,29 @@ def _count_texts(batches: Batches) -> Iterator[pa.RecordBatch]:
         number, markers = pd.factorize(marker)
         pairs = np.sort(number * len(piece) + text)
         number, text = np.divmod(pairs[run_starts(pairs)], len(piece))
-        labels = np.asarray(piece["label"])[text]
-        cells = np.bincount(2 * number + labels, minlength=2 * len(markers))
-        clean, toxic = cells.reshape(-1, 2).T.copy()
+        labels, shares = np.asarray(piece["label"])[text], np.asarray(piece["share"])[text]
+        cells = np.bincount(2 * number + labels, shares, minlength=2 * len(markers))
+        clean, toxic = cells.reshape(-1, 2).T.astype(np.float64, order="C")
         yield pa.record_batch({"marker": markers.view(np.int64), "toxic": toxic, "clean": clean})
 
 
-def _log_likelihood(hits: Column, n: int) -> Column:
+def _log_likelihood(hits: Column, n: float) -> Column:
     """Of `hits` among `n` texts, at the rate that suits them best."""
     return sum(F.when(it > 0, it * F.log(it / max(n, 1))).otherwise(0.0) for it in (hits, n - hits))
+
+
+def _weights(examples: SizedTable, markers: np.ndarray) -> np.ndarray:
+    """The intercept and a weight for each marker. Only the markers that a text has take memory."""
+
+    def densities(texts: pa.Array) -> list[pa.Array]:
+        found = _densities(texts, markers)
+        return [to_lists(found.columns, found.lengths), to_lists(found.values, found.lengths)]
+
+    fields = "markers ARRAY<INT>, densities ARRAY<FLOAT>"
+    rows = with_computed(examples.df, densities, ["restored"], fields, drop=["restored"]).toArrow()
+    blocks = [
+        SparseRows(from_lists(piece["markers"])[0], *from_lists(piece["densities"]))
+        for piece in pieces(rows.to_batches())
+    ]
+    labels, shares = np.asarray(rows["label"]), np.asarray(rows["share"])
+    return sparse_logistic.fit(blocks, len(markers), labels, shares, PENALTY)

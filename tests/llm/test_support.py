@@ -8,10 +8,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from halfstar.llm.dedup.sieve import split_shared
-from halfstar.llm.support import logistic
+from halfstar.llm.support import logistic, sparse_logistic
 from halfstar.llm.support.arrays import offsets_of, records
 from halfstar.llm.support.batches import pieces, with_computed
 from halfstar.llm.support.components import connected_components
+from halfstar.llm.support.sparse import SparseRows
 from halfstar.llm.support.steps import bounded_sample, store
 from halfstar.llm.support.words import Words, shingle_sets
 from halfstar.scale.frames import small_frame
@@ -98,3 +99,18 @@ def test_components_of_a_shuffled_chain_a_star_and_odd_edges(spark):
     found = connected_components(small_frame(spark, edges, "a BIGINT, b BIGINT")).collect()
     wanted = dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 400), 999], 100) | {61: 60}
     assert sorted(map(tuple, found)) == sorted(wanted.items())
+
+
+@pytest.mark.parametrize("width", [0, 3, 400])
+def test_a_sparse_fit_with_shares_equals_a_dense_fit_on_repeated_rows(width):
+    rng = np.random.default_rng(width)
+    dense = rng.random((200, width)) * (rng.random((200, width)) < 0.1)
+    labels, shares = rng.integers(0, 2, 200), rng.integers(1, 4, 200)
+    blocks = [
+        SparseRows(np.nonzero(it)[1], it[it != 0], np.count_nonzero(it, axis=1))
+        for it in np.split(dense, [1, 120])
+    ]
+    repeated = logistic.with_intercept(dense).repeat(shares, axis=0)
+    wanted = logistic.fit(repeated, labels.repeat(shares), 0.3)
+    found = sparse_logistic.fit(blocks, width, labels, shares, 0.3)
+    assert found == pytest.approx(wanted, abs=1e-3)

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -112,6 +113,19 @@ def test_disguised_insults_are_caught_without_having_been_seen(spark):
     assert_clashing_columns_survive(found)
 
 
+def test_every_telling_word_counts_however_many_there_are(spark):
+    # Made-up insults of three letters, too short to have a beginning that is a marker.
+    insults = ["".join(letters) for letters in itertools.permutations("cjqxyzkw", 3)]
+    texts = [f"bade {insult} nopu {insult}" for insult in insults] * 5 + ["bade nopu"] * 3000
+    # A number keeps the texts from being copies, and cannot be a marker itself.
+    rows = [(n, f"{text} {n}") for n, text in enumerate(texts)]
+    labels = [(n, int(n < 5 * len(insults))) for n, _ in rows]
+    model = toxicity.train(texts_frame(spark, rows), small_frame(spark, labels, LABELS))
+    unseen = texts_frame(spark, [(1, f"{it} {it}") for it in insults] + [(0, "bade nopu")])
+    found = toxicity.with_toxicity(unseen, model).collect()
+    assert [row.text for row in found if (row.score >= 0.5) != row.doc_id] == []
+
+
 def test_an_empty_corpus_gives_a_model_that_knows_nothing(spark):
     model = toxicity.train(texts_frame(spark, []), small_frame(spark, [], LABELS))
     assert toxicity.with_toxicity(texts_frame(spark, [(1, "1d10t")]), model).first().score == 0.5
@@ -124,3 +138,26 @@ def test_held_out_sample_documents_are_classified(spark, sample_dirs):
     outcomes = Counter((labels.get(row.doc_id), row.predicted) for row in rows if row.held_out)
     assert outcomes[1, 1] >= 9 * outcomes[1, 0]
     assert outcomes[0, 0] >= 99 * outcomes[0, 1]
+
+
+def test_copies_of_one_toxic_text_do_not_hide_the_others(spark, sample_dirs, tmp_path):
+    docs, labels = (table_rows(sample_dirs / "sf0.1", table) for table in ("documents", "labels"))
+    toxic = {row["doc_id"]: row["toxic"] for row in labels}
+    words = next(row["text"] for row in docs if row["doc_id"] == 6220).split()
+    assert toxic[6220] == 1
+    # Made-up copies, every other one with a word replaced, become a third of the labels.
+    rng = random.Random(2)
+    for n in range(len(labels) // 2):
+        copy = list(words)
+        if n % 2:
+            copy[rng.randrange(len(copy))] = rng.choice(words)
+        docs.append({"doc_id": 10**9 + n, "text": " ".join(copy)})
+        labels.append({"doc_id": 10**9 + n, "toxic": 1})
+    pq.write_table(pa.Table.from_pylist(docs), tmp_path / "documents.parquet")
+    schema = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
+    pq.write_table(pa.Table.from_pylist(labels, schema), tmp_path / "labels.parquet")
+
+    rows = toxicity_scores(spark, str(tmp_path)).collect()
+    outcomes = Counter((toxic.get(row.doc_id), row.predicted) for row in rows if row.held_out)
+    assert outcomes[1, 1] >= 9 * outcomes[1, 0]
+    assert outcomes[0, 0] >= 99 * outcomes[0, 1]
