@@ -47,11 +47,11 @@ class CharacterModel:
             chances = (seen + variety * chances) / (seen.sum(axis=-1, keepdims=True) + variety)
         return cls(-np.log(chances).astype(np.float32).ravel())
 
-    def worst_costs(self, texts: pa.Array) -> np.ndarray:
-        """The cost of the least likely character of each text, none of which may be null."""
+    def total_costs(self, texts: pa.Array) -> np.ndarray:
+        """The cost of all characters of each text, none of which may be null."""
         starts = offsets_of(np.asarray(pc.utf8_length(texts)) + 1)[:-1]
         grams = _grams(texts)
-        return np.maximum.reduceat(self.costs[grams] * (grams != BOUNDARY), starts)
+        return np.add.reduceat(self.costs[grams] * (grams != BOUNDARY), starts, dtype=np.float64)
 
 
 def count_grams(texts: pa.Array) -> np.ndarray:

@@ -2,12 +2,13 @@
 
 Each character seen may stand for several that were meant, or for none, which makes a lattice. The
 Viterbi algorithm finds the path with the least sum of the channel's costs and the character
-model's. A word that shows no trace of the channel has only its own path and is not searched.
+model's. A word is searched if it has a leet sign beside a letter, letters kept apart, or a doubled
+letter, unless dropping that letter provably saves less than it costs. Other words stay as they are.
 Costs are minus natural logarithms of chances.
 """
 
 import re
-from string import ascii_lowercase, whitespace
+from string import whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -39,13 +40,12 @@ STRAY_SIGN_COST = 11.0
 FURTHER_SIGN_COST = 5.0
 # Between single characters a separator is rarely meant; between longer parts it mostly is.
 UNUSUAL_SEPARATOR_COST = 4.0
-# A double letter is mostly meant, unless a third follows or the letter before was repeated too.
+# A double letter is mostly meant, unless a third follows or the double before it was not meant.
 DOUBLING_COST = 5.0
 FURTHER_REPEAT_COST = 0.1
-# A double letter is suspect in a word that has a character this unlikely.
-SUSPECT_COST = 8.0
 
 _SENTENCE_MARKS = "!,.:;?"
+_REPEATED_LETTER = re.compile(r"([^\W\d_])(?=\1)")
 
 
 def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
@@ -61,33 +61,41 @@ def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
 
 
 def most_likely(noisy: str, model: CharacterModel) -> str:
-    """The cheapest path through the lattice of `noisy`; a path's state is its model context."""
+    """The cheapest path through the lattice of `noisy`.
+
+    A path's state is its model context, and whether it dropped each of the last two characters.
+    """
     core, costs = noisy.rstrip(whitespace + _SENTENCE_MARKS), memoryview(model.costs)
     if not any(map(str.isalpha, core)):
         return noisy
-    paths = {0: (0.0, None)}
+    paths = {(0, False, False): (0.0, None)}
     for at in range(len(core)):
-        reached = {}
-        for meant, channel_cost in readings(core, at):
-            symbol = symbol_of(meant) if meant else None
-            for context, (cost, trail) in paths.items():
-                state, cost = context, cost + channel_cost
-                if meant and (gram := context * N_SYMBOLS + symbol):
-                    state, cost = 0 if symbol == BOUNDARY else gram % N_CONTEXTS, cost + costs[gram]
+        reached, usual_arcs = {}, readings(core, at)
+        for (context, dropped_earlier, dropped_last), (so_far, trail) in paths.items():
+            for meant, channel_cost in readings(core, at, True) if dropped_earlier else usual_arcs:
+                after, cost = context, so_far + channel_cost
+                if meant and (gram := context * N_SYMBOLS + (symbol := symbol_of(meant))):
+                    after, cost = 0 if symbol == BOUNDARY else gram % N_CONTEXTS, cost + costs[gram]
+                state = after, dropped_last, not meant
                 if state not in reached or cost < reached[state][0]:
                     reached[state] = cost, (meant, trail)
         paths = reached
 
-    last = min(paths, key=lambda it: paths[it][0] + (costs[it * N_SYMBOLS + BOUNDARY] if it else 0))
-    backwards, trail = [], paths[last][1]
+    def final_cost(state: tuple[int, bool, bool]) -> float:
+        return paths[state][0] + (costs[state[0] * N_SYMBOLS + BOUNDARY] if state[0] else 0)
+
+    backwards, trail = [], paths[min(paths, key=final_cost)][1]
     while trail:
         meant, trail = trail
         backwards.append(meant)
     return "".join(reversed(backwards)) + noisy[len(core) :]
 
 
-def readings(noisy: str, at: int) -> list[tuple[str, float]]:
-    """The arcs of the lattice: what the character `at` may stand for, and the channel's cost."""
+def readings(noisy: str, at: int, dropped_earlier: bool = False) -> list[tuple[str, float]]:
+    """The arcs of the lattice: what the character `at` may stand for, and the channel's cost.
+
+    `dropped_earlier` says whether the path has dropped the character two places before.
+    """
     seen, behind, ahead = noisy[at], noisy[max(at - 3, 0) : at][::-1], noisy[at + 1 : at + 3]
     before, after = behind[:1], ahead[:1]
     if seen in SEPARATORS and before and after:
@@ -102,7 +110,7 @@ def readings(noisy: str, at: int) -> list[tuple[str, float]]:
         arcs = [(seen, FURTHER_SIGN_COST if before in LEET else STRAY_SIGN_COST)]
         arcs += [(letter, LEET_COST) for letter in LEET[seen]]
     if seen == before:
-        is_habit = after == seen or (len(behind) > 1 and behind[1] in (seen, behind[2:]))
+        is_habit = seen in (after, behind[1:2]) or (dropped_earlier and behind[1] == behind[2:])
         arcs.append(("", FURTHER_REPEAT_COST if is_habit else DOUBLING_COST))
     return arcs
 
@@ -120,12 +128,19 @@ def _units(words: Words) -> tuple[pa.Array, np.ndarray]:
 def _shows_traces(units: pa.Array, model: CharacterModel) -> np.ndarray:
     """Whether the channel may have changed each unit."""
     signs = re.escape("".join(LEET).replace("!", ""))
-    doubled, tripled = ("|".join(n * letter for letter in ascii_lowercase) for n in (2, 3))
     leet = rf"[{signs}!]\pL|\pL[{signs}]"
     spaced = rf"[\pL{signs}][*._-]+[\pL{signs}]|\S\s+\S\s+\S"
-    is_noisy, has_double = (
-        np.array(pc.match_substring_regex(units, pattern))
-        for pattern in (f"{leet}|{spaced}|{tripled}", doubled)
-    )
-    is_noisy[has_double] |= model.worst_costs(units.filter(has_double)) > SUSPECT_COST
-    return is_noisy
+    is_noisy = np.array(pc.match_substring_regex(units, f"{leet}|{spaced}"))
+    return is_noisy | _may_drop_a_letter(units, model)
+
+
+def _may_drop_a_letter(units: pa.Array, model: CharacterModel) -> np.ndarray:
+    """Whether each unit repeats a letter that its cheapest path may leave out."""
+    shortened = pa.array([_REPEATED_LETTER.sub("", it) for it in units.to_pylist()], pa.string())
+    n_repeats = np.asarray(pc.utf8_length(units)) - np.asarray(pc.utf8_length(shortened))
+    is_plain = np.array(pc.utf8_is_alpha(pc.utf8_rtrim(units, whitespace + _SENTENCE_MARKS)))
+    # Nothing but letters, with one double, makes just two paths: they are compared outright.
+    may_drop, has_two = n_repeats > 0, is_plain & (n_repeats == 1)
+    kept, dropped = (model.total_costs(it.filter(has_two)) for it in (units, shortened))
+    may_drop[has_two] = dropped + DOUBLING_COST <= kept
+    return may_drop

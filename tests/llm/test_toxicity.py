@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from halfstar.llm.filters import toxicity
@@ -79,11 +79,22 @@ def test_the_chances_after_every_context_add_up_to_one():
     assert chances.sum(axis=1) == pytest.approx(1, abs=1e-5)
 
 
+def all_paths(noisy):
+    paths = [[]]
+    for at in range(len(noisy)):
+        paths = [
+            [*it, arc] for it in paths for arc in readings(noisy, at, at > 1 and not it[-2][0])
+        ]
+    return paths
+
+
 @settings(deadline=None)
 @given(st.text("io1*0.t", max_size=5))
+@example("iioot")
+@example("1100t")
 def test_viterbi_finds_the_cheapest_of_all_paths(start):
     noisy, cheapest = start + "d", {}
-    for path in itertools.product(*(readings(noisy, at) for at in range(len(noisy)))):
+    for path in all_paths(noisy):
         meant = "".join(text for text, _ in path)
         cost = sum(cost for _, cost in path) + MODEL.costs[list(grams_of(meant))].sum()
         cheapest[meant] = min(cost, cheapest.get(meant, cost))
@@ -98,6 +109,18 @@ def test_disguises_are_undone_and_plain_text_is_left_alone():
     assert restored == ["", "", "", *plain, *meant]
 
 
+def test_every_word_with_a_doubled_letter_takes_its_cheapest_path():
+    words = {*INSULTS, "imbécile", "blöd", *" ".join(made_up_texts()[:20]).lower().split()}
+    doubled = [word[: at + 1] + word[at:] for word in sorted(words) for at in range(len(word))]
+    restored = restore(pa.array(doubled), MODEL).to_pylist()
+    assert restored == [most_likely(word, MODEL) for word in doubled]
+
+
+def test_a_double_that_is_meant_does_not_make_the_next_one_cheap_to_drop():
+    restored = restore(pa.array(["tiinno", "depuurra", "mmooron"]), MODEL).to_pylist()
+    assert restored == ["tiinno", "depuurra", "moron"]
+
+
 def test_disguised_insults_are_caught_without_having_been_seen(spark):
     rng, rows = random.Random(1), list(enumerate(made_up_texts()))
     labels = [(n, int(n % 4 == 0)) for n in range(400)] + [(0, 0), (None, 1), (500, None), (501, 0)]
