@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from functools import reduce
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
@@ -19,6 +20,10 @@ MAX_PARALLEL_ACTIONS = 5
 MIN_ROWS_PER_TASK = 20_000
 USUAL_ROWS_PER_TASK = 1_000_000
 
+# For each changed setting, its old value under None, and then the value of each open block.
+_held_settings: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_settings_lock = Lock()
+
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few report rows. Going through Arrow spares it a Python worker."""
@@ -66,19 +71,41 @@ def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> l
 
 
 @contextmanager
-def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change some of the session's settings for the actions of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
+def session_settings(
+    spark: SparkSession, values: dict[str, str], *, unless_set: bool = False
+) -> Iterator[None]:
+    """Change some of the session's settings for the actions of a block.
+
+    Blocks of several threads may overlap: a setting has the value of the latest block that is still
+    open, and gets its old one back when the last ends. With `unless_set`, a setting that has a
+    value is held at that value instead.
+    """
+    block = object()
     try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
+        with _settings_lock:
+            for name, value in values.items():
+                now = spark.conf.get(name, None)
+                holders = _held_settings.setdefault((spark, name), {None: now})
+                holders[block] = now if unless_set and now is not None else value
+                spark.conf.set(name, holders[block])
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _settings_lock:
+            for name in values:
+                _release(spark, name, block)
+
+
+def _release(spark: SparkSession, name: str, block: object) -> None:
+    holders = _held_settings.get((spark, name), {})
+    if holders.pop(block, None) is None:
+        return
+    if len(holders) == 1:
+        del _held_settings[spark, name]
+    value = next(reversed(holders.values()))
+    if value is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

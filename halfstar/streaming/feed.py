@@ -37,12 +37,20 @@ def batch_limit(files_per_batch: int | None) -> dict[str, int]:
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The stream of events in a folder that Parquet files arrive in, or in a single such file."""
+    return _read_events(spark, path, batch_limit(files_per_batch))
+
+
+def read_stored_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The same for a table whose files follow no order: all that is there comes in one batch."""
+    return _read_events(spark, path, {})
+
+
+def _read_events(spark: SparkSession, path: str, options: dict[str, int]) -> DataFrame:
     if files.is_file(spark, path):
         # The file source wants a folder or a pattern, so name the file by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{files.literal_pattern(folder)}{slash}{{{files.literal_pattern(name)}}}"
-    reader = spark.readStream.schema(FEED_SCHEMA).options(**batch_limit(files_per_batch))
-    return reader.parquet(path)
+    return spark.readStream.schema(FEED_SCHEMA).options(**options).parquet(path)
 
 
 def paced(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
@@ -99,10 +107,8 @@ class FeedJob(ABC):
         if self.needs_distinct_events:
             events = first_deliveries(events)
         writer = events.writeStream.outputMode("update").foreachBatch(self._take_in)
-        spark = feed.sparkSession
         # The session's own choices stand. A query copies the settings when it starts.
-        chosen = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
-        with session_settings(spark, chosen):
+        with session_settings(feed.sparkSession, STATE_SETTINGS, unless_set=True):
             return paced(writer, every).option("checkpointLocation", self._checkpoint).start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
