@@ -1,4 +1,7 @@
-"""Feed jobs that apply a fitted model, which the events never change."""
+"""Feed jobs that apply a fitted model, which the events never change.
+
+Each job records which model it started with, and refuses to be restarted with another.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +10,7 @@ from halfstar.functions.dates import day_of_timestamp
 from halfstar.operators.catalog import GenreCatalog
 from halfstar.operators.model import EffectsModel
 from halfstar.scale.frames import sums
+from halfstar.scale.identity import fingerprint
 from halfstar.streaming.feed import FeedJob
 from halfstar.streaming.running import RunningTable
 
@@ -22,6 +26,7 @@ class FeedScorer(FeedJob):
             "genres STRING, prediction DOUBLE, fallback BOOLEAN"
         )
         super().__init__(RunningTable(movies.sparkSession, folder, schema))
+        self._table.start_from(_origin(model))
         self._model, self._catalog = model, GenreCatalog(movies)
 
     def changes(self, events: DataFrame) -> DataFrame:
@@ -36,6 +41,7 @@ class DailyErrorMonitor(FeedJob):
     def __init__(self, model: EffectsModel, movies: DataFrame, folder: str) -> None:
         schema = "received_day DATE, n BIGINT, n_missing BIGINT, squared_error DOUBLE"
         super().__init__(RunningTable(movies.sparkSession, folder, schema, self._merge))
+        self._table.start_from(_origin(model))
         self._model, self._catalog = model, GenreCatalog(movies)
 
     def changes(self, events: DataFrame) -> DataFrame:
@@ -54,3 +60,8 @@ class DailyErrorMonitor(FeedJob):
     @staticmethod
     def _merge(errors: DataFrame) -> DataFrame:
         return errors.groupBy("received_day").agg(*sums("n", "n_missing", "squared_error"))
+
+
+def _origin(model: EffectsModel) -> str:
+    tables = (f"{effect.name}: {fingerprint(model.table(effect))}" for effect in model.tables)
+    return "; ".join([f"mean {model.mu!r}", *tables])

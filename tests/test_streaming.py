@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from halfstar.operators.effects import fit_family
 from halfstar.queries import streams
 from halfstar.queries.inputs import Inputs
 from halfstar.streaming.feed import STATE_SETTINGS, read_feed
@@ -95,8 +96,8 @@ def test_a_stop_around_storing_a_batch_loses_and_repeats_nothing(
 def test_effects_are_current_before_and_after_each_batch(spark, new_job, inbox, tmp_path):
     job = new_job(MovieEffectTracker, str(tmp_path / "job"))
     query = job.start(read_feed(spark, str(inbox)), every="100 milliseconds")
-    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
     try:
+        assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
         counted = []
         for part in range(3):
             totals = job.current().selectExpr("sum(n_new)", "sum(b_movie * (n + 5))")
@@ -146,6 +147,16 @@ def test_a_tracker_refuses_to_restart_on_another_history(spark, tmp_path, kind):
         kind(ratings_frame(spark, [(3, 1, 2.0, 100), (3, 1, 2.0, 100), history[2]]), str(tmp_path))
 
 
+@pytest.mark.parametrize("kind", [FeedScorer, DailyErrorMonitor])
+def test_a_scoring_job_refuses_to_restart_with_another_model(spark, odd_dir, tmp_path, kind):
+    data = Inputs(spark, odd_dir)
+    family = fit_family(data.train, [5, 4], movies=data.movies)
+    kind(family.model(0), data.movies, str(tmp_path))
+    kind(family.model(0), data.movies, str(tmp_path))
+    with pytest.raises(ValueError, match="started from other data"):
+        kind(family.model(1), data.movies, str(tmp_path))
+
+
 def test_ingest_accounts_for_every_file_across_a_replayed_batch(spark, inbox, tmp_path):
     files = {"a b.dat": odd_site.RATING_LINES, "junk.dat": ["", "x"], "c.dat": ["1::2::4.5::3"] * 2}
     ingest = RatingFileIngest(spark, str(tmp_path / "job"))
