@@ -1,7 +1,7 @@
 """Joins and per-key work that stay balanced when one movie or user holds much of the data."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -61,17 +61,20 @@ def lookup(
     *,
     match_nulls: bool = False,
     keys_from: DataFrame | None = None,
+    only_if: Column | None = None,
 ) -> DataFrame:
     """Join `rows` to `table` on `key`; `how` is `left`, `inner`, `semi` or `anti`.
 
     A table whose measured size allows it is broadcast. A larger one is joined by a shuffle in
     which hot keys are salted, after cutting it down to the keys needed if `rows` are few.
     `keys_from` names a DataFrame with the same keys as `rows` that is cheaper to read.
+    `only_if` is a further condition for a match.
     """
     side = table.df.withColumnRenamed(key, "_key")
     same = F.col(key).eqNullSafe(F.col("_key")) if match_nulls else F.col(key) == F.col("_key")
+    matches = same if only_if is None else same & only_if
     if table.is_small:
-        return rows.join(F.broadcast(side), same, how).drop("_key")
+        return rows.join(F.broadcast(side), matches, how).drop("_key")
 
     keys = (rows if keys_from is None else keys_from).select(key)
     load = key_load(keys, key)
@@ -84,8 +87,29 @@ def lookup(
         last_salt = F.when(load.is_hot("_key"), salts - 1).otherwise(0)
         rows = rows.withColumn("_salt", salt)
         side = side.withColumn("_side_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        same &= F.col("_salt") == F.col("_side_salt")
-    return rows.join(side, same, how).drop("_key", "_salt", "_side_salt")
+        matches &= F.col("_salt") == F.col("_side_salt")
+    return rows.join(side, matches, how).drop("_key", "_salt", "_side_salt")
+
+
+def lookup_by(
+    rows: DataFrame,
+    table: SizedTable,
+    keys: Sequence[str],
+    how: str = "left",
+    only_if: Column | None = None,
+) -> DataFrame:
+    """A `lookup` on several columns of any type, the same on both sides. Nulls match each other.
+
+    A hash of the columns routes the rows, and the columns themselves decide what matches.
+    """
+    route = {"_route": F.xxhash64(*keys)}
+    theirs = {key: f"_their_{key}" for key in keys}
+    matches = F.lit(True) if only_if is None else only_if
+    for own, other in theirs.items():
+        matches &= F.col(own).eqNullSafe(F.col(other))
+    side = table.derive(table.df.withColumns(route).withColumnsRenamed(theirs))
+    joined = lookup(rows.withColumns(route), side, "_route", how, only_if=matches)
+    return joined.drop("_route", *theirs.values())
 
 
 def lookup_all(rows: DataFrame, table: SizedTable, key: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from halfstar.scale import skew
+from halfstar.scale import scans, skew
 from halfstar.scale.frames import session_settings
 from tests import odd_site
 
@@ -51,6 +51,7 @@ def at_scale(spark, monkeypatch):
     """Send small data down the routes of large data: no table is broadcast, and keys get hot."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 5)
     monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
+    monkeypatch.setattr(scans, "MIN_RANGE_ROWS", 5)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
@@ -61,6 +62,13 @@ def either_route(request):
         request.getfixturevalue("at_scale")
 
 
+@pytest.fixture
+def fixed_partitions(spark):
+    """Keep Spark from merging or splitting partitions, so that a test sees how rows were dealt."""
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield
+
+
 @pytest.fixture
 def plans(spark, monkeypatch):
     """Records the physical plan of every result that is collected or written anywhere."""

@@ -4,6 +4,7 @@ import math
 from datetime import UTC, datetime
 
 import duckdb
+from pyspark.sql import functions as F
 
 from halfstar.scale.frames import small_frame
 from halfstar.sources.tables import RATING_SCHEMA, SCHEMAS
@@ -66,3 +67,10 @@ def executed_plan(df) -> str:
     """The physical plan as it ran."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def largest_task_share(df, work: str = "1") -> float:
+    """The most that one partition holds of all rows, or of the SQL expression `work` over them."""
+    per_task = df.selectExpr("spark_partition_id() AS task", f"{work} AS work").groupBy("task")
+    loads = [load for _, load in per_task.agg(F.sum("work")).collect()]
+    return max(loads) / sum(loads)
