@@ -25,6 +25,11 @@ class Inputs(DataFolder):
     def holdout(self) -> DataFrame:
         return usable(self.read("holdout_ratings"))
 
+    @cached_property
+    def events(self) -> DataFrame:
+        """The usable events of the feed, once each."""
+        return usable(self.read("rating_feed")).distinct()
+
     @cached_property
     def movies(self) -> DataFrame:
         return self.read("movies")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.plans.audits import remove_leaks
 from halfstar.plans.refresh import refresh_model
 from halfstar.plans.report import report_figures
 from halfstar.plans.scoring import save_tuned_model, score_ratings
@@ -14,6 +15,7 @@ from halfstar.queries.sql_parts import (
     RMSE,
     SHRUNKEN,
     TUNED,
+    USABLE,
     fitted,
     predicted,
     with_genres,
@@ -94,3 +96,26 @@ REFRESH_MODEL_FROM_FEED_SQL = " UNION ALL ".join(
     )"""
     for name, table in (("before", "ratings"), ("after", _HISTORY_AND_FEED))
 )
+
+
+def audit_split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tuning and hold-out ratings repeat a known pair, and how that distorts the error."""
+    data = Inputs(spark, data_dir)
+    tables = data.read_each("ratings", "movies", "tuning_ratings", "holdout_ratings")
+    return remove_leaks(*tables, scratch_path(spark, "leaks"))
+
+
+AUDIT_SPLIT_LEAKAGE_SQL = f"WITH {fitted(SHRUNKEN)}" + " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS dataset, count(*) AS n, count(leak) AS n_leaked, {RMSE} AS rmse_all,
+           sqrt(avg((rating - prediction) ^ 2) FILTER (leak)) AS rmse_leaked,
+           sqrt(avg((rating - prediction) ^ 2) FILTER (leak IS NULL)) AS rmse_clean
+    FROM {predicted(with_genres(f"{name}_ratings"))}
+    LEFT JOIN (SELECT DISTINCT user_id, movie_id, true AS leak FROM {earlier} WHERE {USABLE})
+    USING (user_id, movie_id)
+    """
+    for name, earlier in (
+        ("tuning", "ratings"),
+        ("holdout", "(FROM ratings UNION ALL FROM tuning_ratings)"),
+    )
+)

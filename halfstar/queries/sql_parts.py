@@ -7,6 +7,7 @@ none of the shortcuts that the Spark code takes.
 USABLE = "user_id IS NOT NULL AND movie_id IS NOT NULL AND isfinite(rating)"
 UTC_DAY = "CASE WHEN ts BETWEEN 0 AND 253402300799 THEN DATE '1970-01-01' + (ts // 86400)::INT END"
 DISTINCT_EVENTS = "(SELECT DISTINCT * FROM rating_feed)"
+USABLE_EVENTS = f"(SELECT DISTINCT * FROM rating_feed WHERE {USABLE})"
 RMSE = "sqrt(avg((rating - prediction) ^ 2))"
 N_MISSING = "count(*) FILTER (fallback)"
 
@@ -62,7 +63,7 @@ def fitted_on_grid(grid: str, train: str = TRAIN) -> str:
 def predicted(rows: str) -> str:
     """After `fitted`: the rows at each `lam`, with their effects, `prediction` and `fallback`."""
     return f"""(
-        SELECT r.*, n_movie, b_movie, n_user, b_user, b_genre,
+        SELECT r.*, n_movie, b_movie, n_user, b_user, n_genre, b_genre,
                coalesce(mu + b_movie + b_user + b_genre, mu) AS prediction,
                b_movie + b_user + b_genre IS NULL AS fallback
         FROM (SELECT * FROM {rows}, mean, grid) r
