@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.operators import explore, graph, sketches
+from halfstar.operators import cube, explore, graph, sketches
 from halfstar.operators.catalog import enrich
 from halfstar.queries.inputs import Inputs
 from halfstar.queries.loading import ENRICH_RATINGS_SQL
-from halfstar.queries.sql_parts import TRAIN
+from halfstar.queries.sql_parts import TRAIN, UTC_DAY
 
 
 def _catalogued_counts(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
@@ -190,3 +190,22 @@ def well_supported_core(spark: SparkSession, data_dir: str) -> DataFrame:
 def connected_rating_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of users and movies that share no rating; effects compare only within one."""
     return graph.connected_groups(Inputs(spark, data_dir).train)
+
+
+def well_supported_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings by genres, year and user activity, with all subtotals, where there are 100."""
+    return cube.rating_slices(Inputs(spark, data_dir).model_rows("ratings"))
+
+
+WELL_SUPPORTED_SLICES_SQL = f"""
+    SELECT grouping(genres) = 1 AS all_genres, grouping(rating_year) = 1 AS all_years,
+           grouping(activity) = 1 AS all_activity, genres, rating_year, activity, count(*) AS n,
+           count(DISTINCT user_id) AS n_users, avg(rating) AS mean_rating,
+           stddev_samp(rating) AS sd_rating
+    FROM (
+        SELECT *, year({UTC_DAY})::INT AS rating_year,
+               (10 ^ floor(log10(count(*) OVER (PARTITION BY user_id) + 0.5)))::BIGINT AS activity
+        FROM {TRAIN}
+    )
+    GROUP BY CUBE (genres, rating_year, activity) HAVING n >= 100
+"""
