@@ -10,13 +10,15 @@ from halfstar.queries.sql_parts import (
     RMSE,
     SHRUNKEN,
     USABLE,
+    USABLE_EVENTS,
     UTC_DAY,
     fitted,
     predicted,
     with_genres,
 )
 from halfstar.scale.scratch import scratch_path
-from halfstar.streaming.feed import FeedJob, read_feed
+from halfstar.streaming.behaviour import RatingSessions, ReratedPairs
+from halfstar.streaming.feed import FeedJob, read_feed, read_stored_feed
 from halfstar.streaming.scoring import DailyErrorMonitor, FeedScorer
 from halfstar.streaming.trackers import (
     DailyRatingCounts,
@@ -123,3 +125,45 @@ STREAM_DAILY_RMSE_SQL = f"""
            {N_MISSING} AS n_missing, {RMSE} AS rmse
     FROM {predicted(with_genres(DISTINCT_EVENTS))} GROUP BY 1
 """
+
+
+def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's runs of ratings at most half an hour apart, and each untimely event alone."""
+    feed = read_stored_feed(spark, Inputs(spark, data_dir).path("rating_feed"))
+    return RatingSessions(spark, scratch_path(spark, "sessions")).catch_up(feed)
+
+
+_JUDGED_EVENTS = f"""(
+    SELECT *, coalesce(ts BETWEEN received - 86400 AND received + 3600, false) AS timely
+    FROM (SELECT *, epoch(date_trunc('second', received_at))::BIGINT AS received
+          FROM {USABLE_EVENTS})
+)"""
+STREAM_RATING_SESSIONS_SQL = f"""
+    WITH gaps AS (
+        SELECT *, CASE WHEN timely THEN ts - lag(ts) OVER in_order > 1800 ELSE true END AS is_start
+        FROM {_JUDGED_EVENTS}
+        WINDOW in_order AS (PARTITION BY user_id, timely ORDER BY ts, event_id)
+    ),
+    numbered AS (
+        SELECT *, count(*) FILTER (is_start) OVER in_order AS session
+        FROM gaps WINDOW in_order AS (PARTITION BY user_id, timely ORDER BY ts, event_id)
+    )
+    SELECT min(event_id) AS min_event_id, user_id, timely, min(ts) AS start_ts, max(ts) AS end_ts,
+           count(*) AS n, count(DISTINCT movie_id) AS n_movies, avg(rating) AS mean_rating
+    FROM numbered GROUP BY user_id, timely, session
+"""
+
+
+def stream_rerated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two timely events in which one user rates one movie within a day."""
+    feed = read_stored_feed(spark, Inputs(spark, data_dir).path("rating_feed"))
+    return ReratedPairs(spark, scratch_path(spark, "rerated-pairs")).catch_up(feed)
+
+
+STREAM_RERATED_PAIRS_SQL = f"""
+    WITH timely AS (FROM {_JUDGED_EVENTS} WHERE timely)
+    SELECT a.event_id AS first_event_id, b.event_id AS second_event_id, user_id, movie_id,
+           a.rating AS first_rating, b.rating AS second_rating, a.ts AS first_ts, b.ts AS second_ts
+    FROM timely a JOIN timely b USING (user_id, movie_id)
+    WHERE (a.ts, a.event_id) < (b.ts, b.event_id) AND b.ts - a.ts <= 86400
+"""
