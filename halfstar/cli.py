@@ -7,8 +7,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators.splits import DEFAULT_SEED
+from halfstar.plans.audits import publish_bursts, remove_leaks
 from halfstar.plans.explore import explore_dataset
 from halfstar.plans.prepare import prepare_dataset
+from halfstar.plans.recommendations import compare_top_lists, publish_similar_movies
 from halfstar.plans.refresh import refresh_model
 from halfstar.plans.report import report_figures
 from halfstar.plans.scoring import save_tuned_model, score_ratings
@@ -16,6 +18,8 @@ from halfstar.plans.train import train_tune_validate
 from halfstar.queries.index import analyses
 from halfstar.sources.models import load_model
 from halfstar.sources.tables import MOVIE_SCHEMA, RATING_SCHEMA, DataFolder
+from halfstar.streaming.behaviour import RatingSessions, ReratedPairs
+from halfstar.streaming.event_time import EventTimeJob
 from halfstar.streaming.feed import FeedJob, read_feed
 from halfstar.streaming.ingest import RatingFileIngest, read_arriving_lines
 from halfstar.streaming.scoring import DailyErrorMonitor, FeedScorer
@@ -102,6 +106,32 @@ def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     return refresh_model(*DataFolder(spark, args.data).read_each(*names), args.output)
 
 
+@_command("--ratings", "--output")
+def similar(spark: SparkSession, args: Namespace) -> DataFrame:
+    """store each movie's ten most similar movies"""
+    return publish_similar_movies(_ratings(spark, args), args.output)
+
+
+@_command("--data", "--output")
+def compare_lists(spark: SparkSession, args: Namespace) -> DataFrame:
+    """store top tens by three methods, and test them on the hold-out ratings"""
+    tables = DataFolder(spark, args.data).read_each("ratings", "holdout_ratings")
+    return compare_top_lists(*tables, args.output)
+
+
+@_command("--ratings", "--output")
+def bursts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """store each movie's bursts of activity and the ratings inside them"""
+    return publish_bursts(_ratings(spark, args), args.output)
+
+
+@_command("--data", "--output")
+def audit_leaks(spark: SparkSession, args: Namespace) -> DataFrame:
+    """store the tuning and hold-out sets without the pairs that an earlier set has"""
+    names = ("ratings", "movies", "tuning_ratings", "holdout_ratings")
+    return remove_leaks(*DataFolder(spark, args.data).read_each(*names), args.output)
+
+
 @_command("name", "--data", "--save-as")
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """run one of the ready-made analyses"""
@@ -159,6 +189,18 @@ def score_feed(spark: SparkSession, args: Namespace) -> DataFrame:
     return _follow(job, spark, args)
 
 
+@_command("--feed", "--output", "--every")
+def track_sessions(spark: SparkSession, args: Namespace) -> DataFrame:
+    """append each user's rating sessions to a table as they end"""
+    return _follow(RatingSessions(spark, args.output), spark, args)
+
+
+@_command("--feed", "--output", "--every")
+def track_reratings(spark: SparkSession, args: Namespace) -> DataFrame:
+    """append each case of a user rating a movie again within a day"""
+    return _follow(ReratedPairs(spark, args.output), spark, args)
+
+
 def _ratings(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(RATING_SCHEMA).parquet(args.ratings)
 
@@ -167,7 +209,7 @@ def _movies(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(MOVIE_SCHEMA).parquet(args.movies)
 
 
-def _follow(job: FeedJob, spark: SparkSession, args: Namespace) -> DataFrame:
+def _follow(job: FeedJob | EventTimeJob, spark: SparkSession, args: Namespace) -> DataFrame:
     job.start(read_feed(spark, args.feed), args.every).awaitTermination()
     return job.current()
 

@@ -11,14 +11,27 @@ from halfstar.queries import (
     jobs,
     loading,
     prediction,
+    recommending,
     shrinkage,
     splitting,
     streams,
+    timelines,
 )
 
 Analysis = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (loading, exploration, splitting, fitting, prediction, shrinkage, jobs, streams)
+TOPICS = (
+    loading,
+    exploration,
+    splitting,
+    fitting,
+    prediction,
+    shrinkage,
+    recommending,
+    timelines,
+    jobs,
+    streams,
+)
 
 
 def analyses() -> dict[str, Analysis]:
