@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.chance import uniform
 from halfstar.scale.frames import session_settings
 from halfstar.scale.scratch import SizedTable, materialize, scratch_path, scratch_scope
+from halfstar.scale.skew import lookup
 
 _WHILE_STORING = {
     # The stored table takes the place of the shuffles that made it, so their disk space is freed.
@@ -64,6 +65,18 @@ def attach(rows: DataFrame, results: DataFrame, **keys: Column) -> DataFrame:
     return rows.withColumns(own).join(packed, same, "left").withColumns(added).drop(name, *own)
 
 
+def looked_up(rows: DataFrame, table: SizedTable, key: str, how: str = "left") -> DataFrame:
+    """A skew-safe `lookup`, whatever the rows' columns are called. Null keys match each other.
+
+    The table's other columns replace those of the same names.
+    """
+    prefix = unused_name()
+    kept = rows.drop(*table.df.drop(key).columns)
+    hidden = {name: f"{prefix}{at}" for at, name in enumerate(kept.columns) if name != key}
+    joined = lookup(kept.withColumnsRenamed(hidden), table, key, how, match_nulls=True)
+    return joined.withColumnsRenamed({alias: name for name, alias in hidden.items()})
+
+
 def hashed(per_document: DataFrame) -> DataFrame:
     """Mark a narrow table for joining to texts: they are not sorted, and it is never broadcast."""
     return per_document.hint("shuffle_hash")
