@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "labels": "doc_id BIGINT, quality INT, toxic INT",
-    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
+    "benchmark": "item_id BIGINT, text STRING",
     "pages": "page_id BIGINT, url STRING, html STRING",
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
 }

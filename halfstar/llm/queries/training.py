@@ -1,4 +1,4 @@
-"""The mixture and the token ids of the `documents`."""
+"""The selection, the mixture, the shards and the token ids of the `documents`."""
 
 import os
 from pathlib import Path
@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.queries.tables import read
 from halfstar.llm.support.words import word_count
-from halfstar.llm.training import bpe, mixing
+from halfstar.llm.training import bpe, importance, mixing, sharding
+from halfstar.scale.scratch import scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (3, 1, 2)
 VOLUME = 1.5
 MAX_REPEATS = 2
+N_SHARDS = 24
+# What a record takes in a shard beyond its text.
+RECORD_BYTES = 8
 
 
 def standard_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
@@ -44,3 +48,27 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     copied = mixing.with_copies(docs, standard_mixture(docs)).withColumn("size", word_count())
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return copied.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents to 24 shards of equal counts, and list what the files hold."""
+    sharded = sharding.shard_files(read(spark, data_dir, "documents"), N_SHARDS)
+    stored = sharding.write_shards(sharded, scratch_path(spark, "shards"))
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    return stored.select(
+        "doc_id",
+        (F.length(content).cast("bigint") + RECORD_BYTES).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the `benchmark` by single words, and the tenth that is drawn."""
+    docs, target = (read(spark, data_dir, table) for table in ("documents", "benchmark"))
+    weights = importance.importance_weights(docs, target, importance.Features(longest=1))
+    drawn = importance.draw(weights, share=0.1, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
