@@ -1,4 +1,4 @@
-"""What both searches share: usable vectors, blocks of queries against shards, and ranking."""
+"""What the searches share: usable vectors, blocks of queries against shards, and ranking."""
 
 from collections.abc import Callable
 
@@ -7,12 +7,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.support.arrays import ranges, runs
+from halfstar.llm.support.arrays import ranges, runs, steps
 from halfstar.llm.support.steps import every_slot, slot, store
 from halfstar.scale.scratch import SizedTable
 
 # About as many as a shard has vectors, which makes the fewest copies of the two sides together.
 QUERIES_PER_BLOCK = 8192
+# Far more than double precision can lose, as a share of the product of two lengths.
+ROUNDING = 1e-9
+_NUMBERS_AT_ONCE = 2**18
 
 
 def is_finite(vector: Column | str) -> Column:
@@ -21,6 +24,36 @@ def is_finite(vector: Column | str) -> Column:
     return F.coalesce(finite, F.lit(False))
 
 
+def length_of(vector: Column | str) -> Column:
+    """The Euclidean length, in double precision."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda so_far, it: so_far + 1.0 * it * it))
+
+
+def in_whole_numbers(vectors: DataFrame, scale: float) -> DataFrame:
+    """The usable rows, with each component `x` of their `embedding` as `floor(scale * x)`.
+
+    A usable vector is finite and, once scaled, shorter than 2^31, so that scores fit 64 bits.
+    """
+    usable = vectors.where(is_finite("embedding") & (length_of("embedding") * abs(scale) < 2**31))
+    floored = F.transform("embedding", lambda component: F.floor(component.cast("double") * scale))
+    return usable.withColumn("embedding", floored)
+
+
+def may_reach(floor: Column, length: str, other_length: str) -> Column:
+    """False if vectors of these lengths are sure to score below `floor`, which may be null."""
+    return F.isnull(floor) | (F.col(length) * F.col(other_length) * (1 + ROUNDING) >= floor)
+
+
+def exact_scores(
+    asked: np.ndarray, vectors: np.ndarray, query: np.ndarray, vector: np.ndarray
+) -> np.ndarray:
+    """The integer inner product of each listed row of `asked` with its listed row of `vectors`."""
+    scores = np.zeros(len(query), np.int64)
+    for some in steps(len(query), _NUMBERS_AT_ONCE // asked.shape[1] + 1):
+        scores[some] = np.einsum("ij,ij->i", asked[query[some]], vectors[vector[some]])
+    return scores
+
+
 def one_per_id(vectors: DataFrame) -> SizedTable:
     """Store `(vec_id, embedding)` with the greatest vector of each id, and note the `dimension`."""
     named = vectors.where(F.isnotnull("vec_id"))
