@@ -6,13 +6,12 @@ each side is its completion, with a mask of the characters that count towards th
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.scale.frames import union_all
 
 SIDES = ("chosen", "rejected")
-TURNS_PER_PART = 1024
 
 
 @dataclass(frozen=True)
@@ -36,17 +35,14 @@ class ChatTemplate:
         They count code points from 0, without the end. They come from the turns' lengths, so a
         text that imitates the template's markers cannot move them.
         """
+        lengths = F.transform(turns, lambda it: F.length(self._head(it)) + F.length(self._body(it)))
 
-        def advance(so_far: Column, turn: Column) -> Column:
-            start = so_far["length"] + F.length(self._head(turn))
-            end = start + F.length(self._body(turn))
-            more = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
-            spans = F.when(turn["role"] == self.trained_role, more).otherwise(so_far["spans"])
-            return F.struct(end.alias("length"), spans.alias("spans"))
+        def span(turn: Column, end: Column) -> Column:
+            start = end - F.length(self._body(turn))
+            is_trained = turn["role"] == self.trained_role
+            return F.when(is_trained, F.struct(start.alias("start"), end.alias("end")))
 
-        no_spans = F.array().cast("array<struct<start: int, end: int>>")
-        nothing = F.struct(F.lit(0).alias("length"), no_spans.alias("spans"))
-        return F.aggregate(turns, nothing, advance)["spans"]
+        return F.array_compact(F.zip_with(turns, _running_sums(lengths), span))
 
     def _head(self, turn: Column) -> Column:
         role = F.coalesce(turn["role"], F.lit(self.missing_role))
@@ -60,49 +56,42 @@ CHATML = ChatTemplate()
 
 
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
-    template: ChatTemplate = CHATML,
-    turns_per_part: int = TURNS_PER_PART,
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = CHATML
 ) -> DataFrame:
-    """Pair two tables of `(conv_id, turn, role, text)` by `conv_id`, and format each pair.
+    """Pair two tables of `(conv_id, turn, role, text)` by `conv_id`, and format each pair as a row.
 
-    Returns `conv_id`, `part`, `n_prompt_turns`, `prompt`, `chosen`, `chosen_mask`, `rejected`,
+    Returns `conv_id`, `n_prompt_turns`, `prompt`, `chosen`, `chosen_mask`, `rejected`,
     `rejected_mask` and `is_trainable`, which says that both masks cover something.
 
-    Turns are numbered from 0 and may have gaps. So that no row is unbounded, a pair gets one row,
-    its `part`, for each `turns_per_part` turn numbers; its texts are its parts' texts in order.
+    `turn` only puts each side in order. The sides are then compared place by place, however they
+    are numbered and however long they are.
 
     Equal conversations are all prompt, and one without a partner is all completion. A null text
     is empty, a null role is the template's `missing_role`, and a null turn comes first. Repeated
     rows count once; different rows with one number follow each other by role and text. Rows
     without a `conv_id` belong to no pair, other columns are ignored, and empty tables give no rows.
     """
-    parts = _parts(chosen, rejected, turns_per_part)
     differences = F.zip_with(*SIDES, lambda one, other: ~one.eqNullSafe(other))
     n_common = F.array_position(F.array_append(differences, True), True).cast("int") - 1
-    n_prompt = F.col("n_prompt_turns")
-    split = parts.join(_parts_after_fork(parts), ["conv_id", "part"], "left").withColumn(
-        "n_prompt_turns", F.when(F.col("is_after_fork"), 0).otherwise(n_common)
-    )
+    split = _paired(chosen, rejected).withColumn("n_prompt_turns", n_common)
 
+    n_prompt = F.col("n_prompt_turns")
     columns = [template.render(F.slice("chosen", 1, n_prompt)).alias("prompt")]
     for side in SIDES:
         completion = F.slice(side, n_prompt + 1, F.size(side))
         columns.append(template.render(completion).alias(side))
         columns.append(template.mask(completion).alias(f"{side}_mask"))
-    formatted = split.select("conv_id", "part", n_prompt, *columns)
+    formatted = split.select("conv_id", n_prompt, *columns)
     return formatted.withColumn(
         "is_trainable", F.least(*(F.size(f"{side}_mask") for side in SIDES)) > 0
     )
 
 
-def _parts(chosen: DataFrame, rejected: DataFrame, turns_per_part: int) -> DataFrame:
-    """`(conv_id, part, chosen, rejected)` with each side as an ordered array of `(role, text)`."""
+def _paired(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+    """`(conv_id, chosen, rejected)` with each side as an ordered array of `(role, text)`."""
     turns = union_all(
         rows.where(F.isnotnull("conv_id")).select(
             "conv_id",
-            F.expr(f"coalesce(turn, 0) div {turns_per_part:d}").alias("part"),
             F.struct("turn", "role", F.coalesce("text", F.lit("")).alias("text")).alias("said"),
             F.lit(side).alias("side"),
         )
@@ -113,14 +102,15 @@ def _parts(chosen: DataFrame, rejected: DataFrame, turns_per_part: int) -> DataF
         numbered = F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("said"))))
         return F.transform(numbered, lambda said: said.dropFields("turn")).alias(side)
 
-    return turns.groupBy("conv_id", "part").agg(*map(in_order, SIDES))
+    return turns.groupBy("conv_id").agg(*map(in_order, SIDES))
+
+
+def _running_sums(numbers: Column) -> Column:
+    """Each pass adds the array to itself at twice the distance, so long ones stay cheap."""
 
+    def add_shifted(so_far: Column, power: Column) -> Column:
+        distance = F.pow(2, power).cast("int")
+        return F.transform(so_far, lambda it, at: F.coalesce(it + F.get(so_far, at - distance), it))
 
-def _parts_after_fork(parts: DataFrame) -> DataFrame:
-    """The parts that follow one in which the sides differ. Only a flag per part is windowed."""
-    in_order = Window.partitionBy("conv_id").orderBy("part")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    flags = parts.selectExpr("conv_id", "part", "chosen <> rejected AS differs")
-    is_after_fork = F.bool_or("differs").over(earlier).alias("is_after_fork")
-    flagged = flags.select("conv_id", "part", is_after_fork)
-    return flagged.where("is_after_fork")
+    powers = F.sequence(F.lit(0), F.log2(F.size(numbers) + 1).cast("int"))
+    return F.aggregate(powers, numbers, add_shifted)

@@ -1,4 +1,6 @@
+import random
 import re
+from itertools import takewhile
 
 from halfstar.llm.training.preference import ChatTemplate, format_preferences
 from halfstar.scale.frames import small_frame
@@ -11,10 +13,10 @@ OPENING = [("system", "Be brief"), ("user", "Hi 👋"), ("assistant", "Hello"),
 PROMPT = "[system:Be brief][user:Hi 👋][assistant:Hello][user:2+2?]"
 
 
-def formatted(spark, chosen, rejected, **options):
+def formatted(spark, chosen, rejected):
     schema = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
     sides = (with_clashing_columns(small_frame(spark, rows, schema)) for rows in (chosen, rejected))
-    return format_preferences(*sides, TEMPLATE, **options).orderBy("conv_id", "part")
+    return format_preferences(*sides, TEMPLATE).orderBy("conv_id")
 
 
 def numbered(conv_id, turns):
@@ -60,12 +62,32 @@ def test_nulls_repeats_ties_and_a_long_text(spark):
     assert formatted(spark, [], []).collect() == []
 
 
-def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
-    chosen = [(("user", "assistant")[n % 2], f"turn {n}") for n in range(50)]
-    rejected = [*chosen[:19], ("assistant", "worse"), *chosen[20:]]
-    sides = numbered(1, chosen), numbered(1, rejected)
-    [whole], parts = (formatted(spark, *sides, turns_per_part=n).collect() for n in (64, 8))
-    assert (len(parts), sum(part.n_prompt_turns for part in parts)) == (7, 19)
-    for column in ("prompt", "chosen", "rejected"):
-        assert "".join(part[column] for part in parts) == whole[column]
-    assert [it for part in parts for it in trained(part, "chosen")] == trained(whole, "chosen")
+def plainly_formatted(conv_id, chosen, rejected):
+    def rendered(turns):
+        text, mask = "", []
+        for role, said in turns:
+            text += f"[{role}:{said}]"
+            mask += [(len(text) - len(said) - 1, len(text))] * (role == "assistant")
+        return text, mask
+
+    n = len(list(takewhile(lambda it: it[0] == it[1], zip(chosen, rejected, strict=False))))
+    good, bad = rendered(chosen[n:]), rendered(rejected[n:])
+    return conv_id, n, rendered(chosen[:n])[0], *good, *bad, bool(good[1] and bad[1])
+
+
+def test_a_pair_is_one_row_however_long_it_is_and_however_its_turns_are_numbered(spark):
+    rng = random.Random(0)
+
+    def turns(count):
+        return [(rng.choice(["user", "assistant"]), "é" * rng.randrange(3)) for _ in range(count)]
+
+    chosen, rejected, wanted = [], [], []
+    shapes = [(1, 1, 1023, 1023), (1, 1, 0, 2000), (3000, 2000, 0, -7)]
+    shapes += [(rng.randrange(4), n_own, 0, 0) for n_own in range(20)]
+    for conv_id, (n_common, n_own, first_chosen, first_rejected) in enumerate(shapes):
+        common = turns(n_common)
+        good, bad = common + turns(n_own), common + turns(n_own)
+        chosen += [(conv_id, number, *it) for number, it in enumerate(good, first_chosen)]
+        rejected += [(conv_id, number, *it) for number, it in enumerate(bad, first_rejected)]
+        wanted.append(plainly_formatted(conv_id, good, bad))
+    assert formatted(spark, chosen[::-1], rejected).collect() == wanted
