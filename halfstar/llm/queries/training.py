@@ -45,7 +45,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the standard mixture takes, beside its source's target."""
     docs = read(spark, data_dir, "documents")
-    copied = mixing.with_copies(docs, standard_mixture(docs)).withColumn("size", word_count())
+    copied = mixing.with_copies(docs.withColumn("size", word_count()), standard_mixture(docs))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return copied.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 

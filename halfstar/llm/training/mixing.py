@@ -2,7 +2,8 @@
 
 Words are summed per source, each source gets a target and from it a repetition rate, and every
 document is emitted `floor(rate)` times, plus once more if its hashed draw falls below the rate's
-fraction. The documents are never grouped or sorted, so a dominant source costs nothing extra.
+fraction. The rates are broadcast to the documents if they are measured to be few enough. If not,
+the documents are shuffled to them, and those of a dominant source are dealt to many tasks.
 """
 
 import math
@@ -12,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.chance import uniform
-from halfstar.llm.support.steps import attach, store, unused_name
+from halfstar.llm.support.steps import looked_up, store, unused_name
 from halfstar.llm.support.words import word_count
 from halfstar.scale.frames import total
 from halfstar.scale.ordering import number_rows
+from halfstar.scale.scratch import measure
 
 
 def source_sizes(docs: DataFrame, size: Column | None = None) -> DataFrame:
@@ -70,8 +72,7 @@ def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     They replace columns of the same names. A source that the plan lacks gets no copies. The draw
     depends on `doc_id`, `text` and `seed` alone, so reruns agree and repeated rows draw alike.
     """
-    planned = attach(docs, plan, source=F.col("source"))
-    return planned.withColumn("copies", _copies(F.col("rate"), seed))
+    return _with_copies(docs, plan, "rate", "copies", seed)
 
 
 def mix(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
@@ -80,11 +81,15 @@ def mix(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     A blank text is repeated like the rest of its source, and an empty table gives no rows.
     """
     name = unused_name()
-    rated = attach(docs, plan.select("source", F.col("rate").alias(name)), source=F.col("source"))
-    one_per_copy = F.array_repeat(F.lit(True), _copies(F.col(name), seed).cast("int"))
+    rated = _with_copies(docs, plan.select("source", F.col("rate").alias(name)), name, name, seed)
+    one_per_copy = F.array_repeat(F.lit(True), F.col(name).cast("int"))
     return rated.withColumn(name, F.explode(one_per_copy)).drop(name)
 
 
-def _copies(rate: Column, seed: int) -> Column:
-    is_lucky = uniform("doc_id", "text", F.lit(seed).cast("bigint")) < rate % 1
-    return F.coalesce(F.floor(rate) + is_lucky.cast("int"), F.lit(0))
+def _with_copies(docs: DataFrame, plan: DataFrame, rate: str, copies: str, seed: int) -> DataFrame:
+    """The draw comes before the join, so that a text which is needed for nothing else stays put."""
+    draw = unused_name()
+    drawn = docs.withColumn(draw, uniform("doc_id", "text", F.lit(seed).cast("bigint")))
+    n_copies = F.floor(rate) + (F.col(draw) < F.col(rate) % 1).cast("int")
+    planned = looked_up(drawn, measure(plan), "source")
+    return planned.withColumn(copies, F.coalesce(n_copies, F.lit(0))).drop(draw)

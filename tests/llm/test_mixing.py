@@ -1,11 +1,13 @@
+import random
 from collections import Counter
+from itertools import cycle
 
 import pytest
 
 from halfstar.llm.queries.training import source_mixture, standard_mixture
 from halfstar.llm.training import mixing
-from halfstar.scale.frames import small_frame
-from tests.helpers import assert_same_rows
+from halfstar.scale.frames import session_settings, small_frame
+from tests.helpers import assert_same_rows, largest_task_share
 from tests.llm.helpers import (
     assert_clashing_columns_survive,
     table_rows,
@@ -25,6 +27,44 @@ def test_excess_is_shared_again_until_no_source_is_above_its_limit(spark):
     assert_same_rows(plan, [*wanted, ("c", 390, 440.0, 44 / 39), (None, 300, 440.0, 44 / 30)])
 
 
+def plain_targets(sizes, weights):
+    full = {}
+    while True:
+        left = 1.5 * sum(sizes.values()) - sum(full.values())
+        sharing = {source: weight for source, weight in weights.items() if source not in full}
+        shares = {source: left * it / sum(sharing.values()) for source, it in sharing.items()}
+        over = {it: 2 * sizes[it] for it, share in shares.items() if share > 2 * sizes[it]}
+        if not over:
+            return full | shares
+        full |= over
+
+
+def test_targets_equal_sharing_the_excess_round_by_round(spark):
+    rng = random.Random(0)
+    sizes = {f"host{n}": int(rng.lognormvariate(3, 2)) for n in range(200)}
+    weights = {source: rng.uniform(0.1, 3) for source in sizes}
+    sources = small_frame(spark, [(it, sizes[it], weights[it]) for it in sizes], SOURCES)
+    found = dict(mixing.plan_mixture(sources, 1.5, 2).select("source", "target").collect())
+    assert found == pytest.approx(plain_targets(sizes, weights))
+
+
+def test_a_dominant_source_is_dealt_to_many_tasks(spark, at_scale, fixed_partitions):
+    docs = spark.range(0, 32_000, 1, 64).selectExpr(
+        "id AS doc_id", "'word' AS text", "if(id % 10 > 0, 'big', string(id % 70)) AS source"
+    )
+    plan = small_frame(spark, [("big", 1.0), ("10", 1.0)], "source STRING, rate DOUBLE")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        assert largest_task_share(mixing.mix(docs, plan)) < 0.2
+
+
+def test_the_sample_mixture_shuffles_no_text_without_broadcasts(
+    spark, sample_dir, at_scale, fixed_partitions, capsys
+):
+    source_mixture(spark, sample_dir).explain("formatted")
+    exchanges = [node for node in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in node]
+    assert exchanges and not any("text" in node for node in exchanges)
+
+
 def test_sources_without_weight_get_nothing_even_if_the_others_are_full(spark):
     sources = small_frame(spark, [("a", 10, 1.0), ("b", 50, 0.0), ("c", 50, None)], SOURCES)
     plan = mixing.plan_mixture(sources, 1.0, 2).select("source", "target")
@@ -72,3 +112,6 @@ def test_the_sample_mixture_counts_every_word(spark, sample_dir):
     assert all(row.target <= 2 * row.source_size for row in found)
     targets = {row.source: row.target for row in found}
     assert sum(targets.values()) == pytest.approx(1.5 * sum(sizes.values()))
+    of_sources = dict(sorted({(row.source, row.source_size) for row in found}))
+    weights = dict(zip(of_sources, cycle((3, 1, 2))))
+    assert targets == pytest.approx(plain_targets(of_sources, weights))
