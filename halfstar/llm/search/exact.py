@@ -1,66 +1,57 @@
-"""Exact top-k search by integer inner product, score at a time over an impact-ordered index.
+"""Exact top-k search by integer inner product, over the impact-ordered shards of `postings`.
 
-Each shard files the non-zero components of its vectors as postings, in one segment per dimension
-and quantised value. A block of queries takes the segments in descending order of impact and adds
-them to its accumulators. What a score still lacks is at most the query's length times the length
-of the vector's unread remainder. Reading stops only when that proves all but a few vectors to be
-outside the top `k`; those possible members are then rescored from the whole vectors.
+Shards hold equally many vectors, the longest first. Every query searches the first shard, and its
+`k`-th score there is a floor for the rest: shards whose vectors are too short to reach it are not
+visited, and the others have it to prove against from their first posting on.
 
 Tables of vectors and of queries have `vec_id` and `embedding`; other columns are ignored. Each
 component `x` counts as `floor(scale * x)`. Vectors that are null, hold a null or non-finite
-component, or whose squared length reaches 2^62, so that scores might not fit 64 bits, take no
-part, nor do null ids. Zero vectors do. A repeated id counts once, with its greatest vector, and a
-short vector is filled up with zeros. Without vectors or without queries, nothing is found.
+component, or whose length reaches 2^31, so that scores might not fit 64 bits, take no part, nor do
+null ids. Zero vectors do. A repeated id counts once, with its greatest vector, and a short vector
+is filled up with zeros. Without vectors or without queries, nothing is found.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.search.vectors import best_pairs, is_finite, one_per_id, ranked, scan_shards
-from halfstar.llm.support.arrays import as_matrix, from_lists, runs, steps, to_lists
-from halfstar.llm.support.steps import every_slot, slot, store
-from halfstar.scale.scratch import SizedTable
-
-# An impact keeps this many leading bits of a component.
-IMPACT_BITS = 4
-# Rescoring this share of a shard costs about as much as reading on to the next attempt at a proof.
-RESCORED_SHARE = 1 / 16
-
-_SHARD_SCHEMA = """
-    shard BIGINT, vec_ids ARRAY<BIGINT>, components ARRAY<BIGINT>,
-    segments ARRAY<STRUCT<impact: BIGINT, dimension: BIGINT, postings: ARRAY<INT>>>
-"""
-_QUERIES_AT_ONCE = 256
-_NUMBERS_AT_ONCE = 2**18
-# Far more than double precision can lose, as a share of the product of two lengths.
-_ROUNDING = 1e-9
+from halfstar.llm.search.postings import SHARD_SCHEMA, inverted, scan_shard
+from halfstar.llm.search.vectors import (
+    floors,
+    in_whole_numbers,
+    length_of,
+    may_reach,
+    one_per_id,
+    ranked,
+    scan_shards,
+)
+from halfstar.llm.support.steps import every_slot, store
+from halfstar.scale.ordering import number_rows
+from halfstar.scale.scratch import SizedTable, at_most
+from halfstar.scale.skew import lookup
 
 
 @dataclass(frozen=True)
 class ImpactIndex:
-    """`shards` has a row for each shard: its ids, its whole vectors and its ordered segments."""
+    """`shards` has a row for each shard: its ids, its whole vectors and its segments."""
 
     scale: float
     dimension: int
-    n_shards: int
-    shards: DataFrame
+    shards: SizedTable
 
 
 def build_index(vectors: DataFrame, scale: float, components_per_shard: int = 2**18) -> ImpactIndex:
-    """Index every vector. Shards are dealt by id, so copies of one vector spread evenly."""
-    usable = _whole_numbers(vectors, scale)
+    """Index every vector. Copies of one vector fill as many shards as they need."""
+    usable = one_per_id(in_whole_numbers(vectors, scale))
     dimension = usable.totals["dimension"]
-    n_shards = max(1, math.ceil(usable.n_rows * dimension / components_per_shard))
-    dealt = usable.df.withColumn("shard", slot("vec_id", n_shards)).groupBy("shard")
-    shards = dealt.applyInArrow(lambda rows: _inverted(rows, dimension), _SHARD_SCHEMA)
-    return ImpactIndex(scale, dimension, n_shards, store(shards).df)
+    numbered = number_rows(_with_length(usable), [F.desc("length"), "vec_id"], "number").df
+    shard = F.expr(f"(number - 1) div {math.ceil(components_per_shard / dimension)}")
+    dealt = numbered.withColumn("shard", shard).groupBy("shard")
+    shards = dealt.applyInArrow(lambda rows: inverted(dimension, rows), SHARD_SCHEMA)
+    return ImpactIndex(scale, dimension, store(shards))
 
 
 def search(index: ImpactIndex, queries: DataFrame, k: int) -> DataFrame:
@@ -68,109 +59,23 @@ def search(index: ImpactIndex, queries: DataFrame, k: int) -> DataFrame:
 
     Ties go to the smaller id. With fewer candidates, all are returned.
     """
-    routed = _whole_numbers(queries, index.scale).df.withColumn("shard", every_slot(index.n_shards))
-    scan = partial(_scan_shard, index.dimension, k)
-    return ranked(scan_shards(index.shards, routed, scan, "BIGINT"), k)
-
-
-def _whole_numbers(vectors: DataFrame, scale: float) -> SizedTable:
-    scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda so_far, it: so_far + it * it)
-    usable = vectors.where(is_finite("embedding") & (squared_length < 2.0**62))
-    floored = F.transform(scaled, lambda component: F.floor(component))
-    return one_per_id(usable.select("vec_id", floored.alias("embedding")))
-
-
-def _inverted(rows: pa.Table, dimension: int) -> pa.Table:
-    rows = rows.sort_by("vec_id")
-    matrix = as_matrix(rows["embedding"], dimension, np.int64)
-    vector, column = np.nonzero(matrix)
-    size, sign = np.abs(matrix[vector, column]), np.sign(matrix[vector, column])
-    step = 2 ** np.maximum(_bit_lengths(size) - IMPACT_BITS, 0)
-    impact = sign * (size - size % step + step // 2)
-
-    order = np.lexsort((column, sign, -np.abs(impact)))
-    impact, column = impact[order], column[order]
-    starts, lengths = runs(impact, column)
-    segments = pa.StructArray.from_arrays(
-        [impact[starts], column[starts], to_lists(vector[order].astype(np.int32), lengths)],
-        ["impact", "dimension", "postings"],
-    )
-    vec_ids = np.asarray(rows["vec_id"])
-    parts = {"vec_ids": vec_ids, "components": matrix.ravel(), "segments": segments}
-    in_one_row = {name: to_lists(values, np.array([len(values)])) for name, values in parts.items()}
-    return pa.table({"shard": rows["shard"][:1]} | in_one_row)
-
-
-def _bit_lengths(sizes: np.ndarray) -> np.ndarray:
-    return np.frexp(sizes)[1].astype(np.int64)
-
-
-def _scan_shard(dimension: int, k: int, shard: pa.Table, queries: pa.Table) -> pa.Table:
-    vec_ids, _ = from_lists(shard["vec_ids"])
-    vectors = from_lists(shard["components"])[0].reshape(-1, dimension)
-    bands = list(_bands(shard["segments"].combine_chunks().flatten(), vectors))
-    query_ids = np.asarray(queries["vec_id"])
-    asked = as_matrix(queries["embedding"], dimension, np.int64)
-
-    found = []
-    for some in steps(len(asked), _QUERIES_AT_ONCE):
-        # One place more is proved, because the query itself may hold one of them.
-        query, vector = np.nonzero(possible_members(asked[some], vectors, bands, k + 1))
-        others = query_ids[some][query] != vec_ids[vector]
-        query, vector = query[others], vector[others]
-        scores = _exact_scores(asked[some], vectors, query, vector)
-        found.append(best_pairs(query_ids[some][query], vec_ids[vector], scores, k))
-    return pa.concat_tables(found)
-
-
-def _bands(
-    segments: pa.StructArray, vectors: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Runs of segments whose impacts have the same bit length; a proof is attempted after each.
-
-    Yields their postings as a matrix, and the length of what each vector has left after them.
-    """
-    remainder = vectors.astype(np.float64)
-    levels = _bit_lengths(np.asarray(segments.field("impact")))
-    for start, length in zip(*runs(levels), strict=True):
-        impact, column, postings = segments.slice(start, length).flatten()
-        vector, n_postings = from_lists(postings)
-        band = np.zeros(vectors.shape)
-        band[vector, np.repeat(column, n_postings)] = np.repeat(impact, n_postings)
-        remainder -= band
-        yield band, np.linalg.norm(remainder, axis=1)
-
-
-def possible_members(
-    asked: np.ndarray, vectors: np.ndarray, bands: list[tuple[np.ndarray, np.ndarray]], k: int
-) -> np.ndarray:
-    """For each query and vector, false if the vector is proved to score below `k` others."""
-    possible = np.ones((len(asked), len(vectors)), bool)
-    if len(vectors) <= k:
-        return possible
-    weights = asked.astype(np.float64)
-    query_lengths = np.linalg.norm(weights, axis=1)
-    slack = _ROUNDING * np.linalg.norm(vectors.astype(np.float64), axis=1)
-
-    reading, accumulators = np.arange(len(asked)), np.zeros(possible.shape)
-    for band, unread in bands:
-        accumulators += weights[reading] @ band.T
-        leaders = np.argpartition(accumulators, -k)[:, -k:]
-        scores = _exact_scores(asked, vectors, np.repeat(reading, k), leaders.ravel())
-        ceilings = accumulators + np.outer(query_lengths[reading], unread + slack)
-        possible[reading] &= ceilings >= scores.reshape(-1, k).min(axis=1, keepdims=True)
-        unproved = possible[reading].sum(axis=1) > max(k, RESCORED_SHARE * len(vectors))
-        if not unproved.any():
-            break
-        reading, accumulators = reading[unproved], accumulators[unproved]
-    return possible
-
-
-def _exact_scores(
-    asked: np.ndarray, vectors: np.ndarray, query: np.ndarray, vector: np.ndarray
-) -> np.ndarray:
-    scores = np.zeros(len(query), np.int64)
-    for some in steps(len(query), _NUMBERS_AT_ONCE // asked.shape[1] + 1):
-        scores[some] = np.einsum("ij,ij->i", asked[query[some]], vectors[vector[some]])
-    return scores
+
+    def visit(routed: DataFrame) -> DataFrame:
+        sent = routed.select("shard", "vec_id", "embedding", "floor")
+        return scan_shards(index.shards.df, sent, partial(scan_shard, index.dimension, k), "BIGINT")
+
+    asking = _with_length(one_per_id(in_whole_numbers(queries, index.scale)))
+    first = visit(asking.selectExpr("*", "0L AS shard", "bigint(NULL) AS floor"))
+    if index.shards.n_rows < 2:
+        return ranked(first, k)
+
+    first = store(first).df
+    raised = asking.join(floors(first, k).withColumnRenamed("query_id", "vec_id"), "vec_id", "left")
+    routed = raised.withColumn("shard", every_slot(index.shards.n_rows)).where("shard > 0")
+    lengths = at_most(index.shards.df.select("shard", "longest"), index.shards.n_rows)
+    hopeful = lookup(routed, lengths, "shard").where(may_reach(F.col("floor"), "length", "longest"))
+    return ranked(first.union(visit(hopeful)), k)
+
+
+def _with_length(vectors: SizedTable) -> DataFrame:
+    return vectors.df.withColumn("length", length_of("embedding"))

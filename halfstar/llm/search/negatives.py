@@ -21,7 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.search.length_buckets import BUCKET_SCHEMA, bucketed, scan_shard
-from halfstar.llm.search.vectors import in_whole_numbers, length_of, may_reach, ranked, scan_shards
+from halfstar.llm.search.vectors import (
+    floors,
+    in_whole_numbers,
+    length_of,
+    may_reach,
+    ranked,
+    scan_shards,
+)
 from halfstar.llm.support.steps import store
 from halfstar.scale.frames import named, side_by_side
 from halfstar.scale.ordering import number_rows
@@ -139,8 +146,8 @@ def _best(
     first = store(visit(bands, F.col("pilot"), F.lit(True))).df
     if index.shards.n_rows < 2:
         return ranked(first, k)
-    floors = first.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
-    raised = bands.join(floors, "query_id", "left").withColumn("low", F.greatest("low", "floor"))
+    raised = bands.join(floors(first, k), "query_id", "left")
+    raised = raised.withColumn("low", F.greatest("low", "floor"))
     # The shards strictly inside a label's run hold no other label.
     may_hold_any = F.lit(same_label) | F.expr("shard <= first_own OR shard >= last_own")
     is_due = (F.col("shard") != F.col("pilot")) & may_hold_any

@@ -89,6 +89,12 @@ def scan_shards(
     return left.cogroup(right).applyInArrow(lambda rows, queries: scan(rows, queries), schema)
 
 
+def floors(found: DataFrame, k: int) -> DataFrame:
+    """`(query_id, floor)`: the least score of each query for which one shard has given all `k`."""
+    by_query = found.groupBy("query_id").agg(F.min("score").alias("floor"), F.count("*").alias("n"))
+    return by_query.where(F.col("n") == k).drop("n")
+
+
 def ranked(found: DataFrame, k: int) -> DataFrame:
     """`(query_id, rank, vec_id, score)` for the `k` best of all that was found for each query."""
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -11,6 +11,7 @@ from halfstar.llm.queries.search import (
 )
 from halfstar.llm.search import approximate, exact, vectors
 from halfstar.llm.search.dimension_scan import Space, surviving_pairs
+from halfstar.llm.search.postings import Shard
 from halfstar.scale.frames import small_frame
 from tests.helpers import assert_same_rows
 from tests.llm.helpers import assert_matches_sql, table_rows, with_clashing_columns
@@ -114,6 +115,7 @@ def test_searching_an_empty_table_finds_nothing(spark):
     assert approximate.search(approximate.build_index(nothing), query, 3).collect() == []
     assert exact.search(exact.build_index(nothing, 256), query, 3).collect() == []
     assert approximate.search(approximate.build_index(query), nothing, 3).collect() == []
+    assert exact.search(exact.build_index(query, 256), nothing, 3).collect() == []
 
 
 def test_exact_neighbours_of_the_sample(spark, sample_dirs):
@@ -135,10 +137,26 @@ def test_exact_search_with_ties_zeros_and_wide_ranges(spark, monkeypatch, compon
     assert_same_rows(found, brute_force(whole, 10, 5))
 
 
-def test_reading_stops_once_the_highest_impacts_prove_the_result():
+def built_shard(spark, matrix):
+    shards = exact.build_index(frame(spark, numbered(matrix)), scale=1).shards.df.toArrow()
+    return Shard.read(shards, matrix.shape[1])
+
+
+def test_reading_stops_once_the_highest_impacts_prove_the_result(spark):
     whole = np.random.default_rng(3).integers(-3, 4, size=(500, 8))
-    whole[:3, 0] = 1024
-    highest = np.where(whole == 1024, 1024.0, 0.0)
-    bands = [(highest, np.linalg.norm(whole - highest, axis=1)), (None, None)]
-    possible = exact.possible_members(np.array([[9, 1, 1, 0, 0, 0, 0, -1]]), whole, bands, 3)
-    assert np.flatnonzero(possible).tolist() == [0, 1, 2]
+    whole[:3, 0], whole[3:6, 1] = 1024, 4096
+    shard = built_shard(spark, whole)
+    # The largest components are not the highest impacts, since the query hardly weighs them.
+    members, n_read = shard.possible_members(np.array([99, 1, 1, 0, 0, 0, 0, -1]), k=3)
+    assert (members.tolist(), n_read) == ([0, 1, 2], 3)
+
+
+def test_a_higher_floor_leaves_more_postings_unread(spark):
+    whole = np.random.default_rng(5).normal(0, 30, size=(2000, 64)).astype(np.int64)
+    shard, scores = built_shard(spark, whole), whole @ whole[0]
+    shares = []
+    for floor in (-math.inf, scores[0], 9 * scores[0]):
+        members, n_read = shard.possible_members(whole[0], 5, floor)
+        assert {it for it in np.argsort(-scores)[:5] if scores[it] >= floor} <= set(members)
+        shares.append(n_read / np.count_nonzero(whole))
+    assert 0.85 > shares[0] > shares[1] > shares[2] == 0
