@@ -1,53 +1,51 @@
-"""A quality classifier co-trained on two views of a document (Blum and Mitchell, COLT 1998).
+"""A quality classifier co-trained on two `views` of a document (Blum and Mitchell, COLT 1998).
 
-One logistic regression sees what the text says, through `text_signals`. The other sees only the
-page's metadata: where it is from, its language, its size and how it is broken into lines. Both
-start from the labelled sample. In each exchange, each labels all other documents that it is
-confident of, and its partner learns from those. Both are calibrated, and finally combined, on a
-part of the labelled sample that neither was fitted on.
+One logistic regression sees what the text says, and the other only the page's metadata. Both start
+from the labelled sample. In each exchange, each labels all other documents that it is confident of,
+and its partner learns from those. Both are calibrated, and finally combined, on a part of the
+labelled sample that neither was fitted on.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.llm.filters import views
+from halfstar.llm.filters.characters import CharacterModel
 from halfstar.llm.filters.labels import MAX_LABELLED, label_sample
-from halfstar.llm.filters.text_signals import text_signals
+from halfstar.llm.filters.view_model import CALIBRATION_PENALTY, ViewModel
+from halfstar.llm.filters.views import N_SLOTS, View
 from halfstar.llm.support import logistic
-from halfstar.llm.support.arrays import as_matrix, matrix_rows
 from halfstar.llm.support.batches import summed, with_computed
-from halfstar.llm.support.steps import store, unused_name
-from halfstar.llm.support.words import WORD
+from halfstar.llm.support.steps import store_result, unused_name
 from halfstar.scale.scratch import scratch_scope
 
 # The content view's features are small shares; the page view's are flags and logarithms.
-PENALTIES = {"content": 0.01, "page": 3.0}
-CALIBRATION_PENALTY = 1.0
+PENALTIES = {"content": 0.1, "page": 3.0}
 # One labelled document in this many is kept for calibration.
 CALIBRATION_EVERY = 4
 STEPS_PER_EXCHANGE = 2
-METADATA_SLOTS = 64
 
 _PARTNER = {"content": "page", "page": "content"}
-_N_LAYOUT = 4
 
-PerView = dict[str, np.ndarray]
+Models = dict[str, ViewModel]
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Each view's calibrated `weights`, and the `blend` of a constant and their two log-odds.
+    """Each view's calibrated model, and the `blend` of a constant and their two log-odds.
 
     `pseudo_labels` tells how many labels each view was given in each exchange.
     """
 
     metadata: tuple[str, ...]
-    weights: PerView
+    characters: CharacterModel
+    of_views: Models
     blend: np.ndarray
     pseudo_labels: list[dict[str, int]]
 
@@ -62,33 +60,37 @@ def train(
 ) -> QualityModel:
     """Co-train on all `docs`, from the `quality` of at most `max_labelled` of those in `labels`.
 
-    `metadata` names columns of categories, in which null is one too. A repeated `doc_id` is one
-    labelled example. Without any label, every text scores one half.
+    `metadata` names columns of categories, in which null is one too; other columns are ignored.
+    Texts count whole, and null as empty. A repeated `doc_id` is one labelled example. Without any
+    label, or without documents, the model gives every text one half.
     """
+    spark, characters = docs.sparkSession, CharacterModel.learn(docs)
     viewed = with_computed(
-        docs.select("doc_id", "text", _page(metadata).alias("page")),
-        lambda *columns: [matrix_rows(view) for view in _views(*columns).values()],
+        docs.select("doc_id", *views.sources(metadata)).toDF("doc_id", "text", "page"),
+        partial(views.extract, characters),
         ["text", "page"],
-        "content ARRAY<FLOAT>, page ARRAY<FLOAT>",
+        views.STORED_VIEWS,
         drop=["text"],
     )
-    with scratch_scope(docs.sparkSession):
-        viewed = store(viewed.join(label_sample(labels, "quality", max_labelled), "doc_id", "left"))
-        return _co_train(viewed.df, tuple(metadata), exchanges, confidence)
+    with scratch_scope(spark):
+        sample = label_sample(labels, "quality", max_labelled)
+        stored = store_result(spark, lambda: viewed.join(sample, "doc_id", "left"))
+        return QualityModel(tuple(metadata), characters, *_co_train(stored, exchanges, confidence))
 
 
 def with_quality(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
     """Add, or replace, `column`: the chance that the whole document is good.
 
-    A text that is null or has no words scores 0. Equal rows score alike.
+    A text that is null or has no words scores 0. Equal rows score alike, all other columns pass
+    through, and an empty table gives no rows.
     """
 
     def score(texts: pa.Array, pages: pa.StructArray) -> list[np.ndarray]:
-        log_odds = [view @ model.weights[name] for name, view in _views(texts, pages).items()]
-        chance = logistic.sigmoid(logistic.with_intercept(*log_odds) @ model.blend)
+        seen = _read(views.extract(model.characters, texts, pages))
+        chance = logistic.sigmoid(_log_odds(model.of_views, seen) @ model.blend)
         return [chance * np.asarray(pages.field("has_words"))]
 
-    return with_computed(docs, score, ["text", _page(model.metadata)], f"`{column}` DOUBLE")
+    return with_computed(docs, score, views.sources(model.metadata), f"`{column}` DOUBLE")
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
@@ -97,119 +99,90 @@ def keep_good(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> D
     return with_quality(docs, model, score).where(F.col(score) >= min_score).drop(score)
 
 
+@dataclass(frozen=True)
+class _Labelled:
+    seen: dict[str, View]
+    labels: np.ndarray
+
+    def calibrated(self, models: Models) -> Models:
+        return {name: it.calibrated(self.seen[name], self.labels) for name, it in models.items()}
+
+    def blend(self, models: Models) -> np.ndarray:
+        """Starts from independent views, whose log-odds add up less those of the base rate."""
+        base_rate = np.log((self.labels.sum() + 1) / ((1 - self.labels).sum() + 1))
+        log_odds = _log_odds(models, self.seen)
+        return logistic.fit(log_odds, self.labels, CALIBRATION_PENALTY, (-base_rate, 1, 1))
+
+
 def _co_train(
-    viewed: DataFrame, metadata: tuple[str, ...], exchanges: int, confidence: float
-) -> QualityModel:
+    viewed: DataFrame, exchanges: int, confidence: float
+) -> tuple[Models, np.ndarray, list[dict[str, int]]]:
     unlabelled = viewed.where(F.isnull("label")).select(*PENALTIES)
     fitting, calibrating = _labelled_parts(viewed)
 
-    weights = {
-        view: logistic.fit(fitting.features[view], fitting.labels, penalty)
-        for view, penalty in PENALTIES.items()
+    models = {
+        name: ViewModel.fit(fitting.seen[name], fitting.labels, penalty, views.PRIOR_WEIGHTS[name])
+        for name, penalty in PENALTIES.items()
     }
     pseudo_labels = []
     for _ in range(exchanges):
-        teach = partial(_pseudo_evidence, calibrating.calibrated(weights), confidence)
+        teachers = calibrating.calibrated(models)
         for _ in range(STEPS_PER_EXCHANGE):
-            weights, counts = _learn_from_partners(weights, teach, fitting, unlabelled)
+            models, counts = _learn_from_partners(models, teachers, confidence, fitting, unlabelled)
         pseudo_labels.append(counts)
-    weights = calibrating.calibrated(weights)
-    return QualityModel(metadata, weights, calibrating.blend(weights), pseudo_labels)
+    models = calibrating.calibrated(models)
+    return models, calibrating.blend(models), pseudo_labels
 
 
-@dataclass(frozen=True)
-class _Labelled:
-    features: PerView
-    labels: np.ndarray
+def _read(columns: Sequence[pa.StructArray]) -> dict[str, View]:
+    return {name: View.read(name, stored) for name, stored in zip(PENALTIES, columns, strict=True)}
 
-    def calibrated(self, weights: PerView) -> PerView:
-        """Platt scaling: shift and stretch each view's log-odds to fit these labels."""
-        calibrated = {}
-        for view, own in weights.items():
-            log_odds = logistic.with_intercept(self.features[view] @ own)
-            shift, stretch = logistic.fit(log_odds, self.labels, CALIBRATION_PENALTY, (0, 1))
-            calibrated[view] = stretch * own
-            calibrated[view][0] += shift
-        return calibrated
-
-    def blend(self, weights: PerView) -> np.ndarray:
-        """Starts from independent views, whose log-odds add up less those of the base rate."""
-        base_rate = np.log((self.labels.sum() + 1) / ((1 - self.labels).sum() + 1))
-        of_views = (self.features[view] @ own for view, own in weights.items())
-        log_odds = logistic.with_intercept(*of_views)
-        return logistic.fit(log_odds, self.labels, CALIBRATION_PENALTY, (-base_rate, 1, 1))
 
-
-def _page(metadata: Sequence[str]) -> Column:
-    text = F.coalesce("text", F.lit(""))
-    lines = F.transform(F.split(text, "\n"), lambda line: F.octet_length(line))
-    size, longest = F.octet_length(text), F.array_max(lines)
-    layout = F.array(F.log1p(size), F.log1p(F.size(lines)), F.log1p(longest), longest / (size + 1))
-    slots = (F.pmod(F.xxhash64(F.lit(name), name), F.lit(METADATA_SLOTS)) for name in metadata)
-    return F.struct(
-        layout.alias("layout"),
-        F.array(*slots).cast("array<int>").alias("slots"),
-        text.rlike(WORD).alias("has_words"),
-    )
-
-
-def _views(texts: pa.Array, pages: pa.StructArray) -> PerView:
-    flags, slots = np.zeros((len(pages), METADATA_SLOTS)), pages.field("slots")
-    flags[np.asarray(slots.value_parent_indices()), np.asarray(slots.flatten())] = 1
-    page = logistic.with_intercept(as_matrix(pages.field("layout"), _N_LAYOUT), flags)
-    content = logistic.with_intercept(text_signals(texts))
-    return {"content": content.astype(np.float32), "page": page.astype(np.float32)}
+def _log_odds(models: Models, seen: dict[str, View]) -> np.ndarray:
+    return logistic.with_intercept(*(model.log_odds(seen[name]) for name, model in models.items()))
 
 
 def _labelled_parts(viewed: DataFrame) -> list[_Labelled]:
     """The labelled sample, as a part for fitting and a part for calibrating."""
     example = F.max(F.struct("label", *PENALTIES)).alias("example")
     examples = viewed.dropna(subset="label").groupBy("doc_id").agg(example)
-    drawn = examples.select(F.xxhash64("doc_id").alias("draw"), "example.*")
-    sample = drawn.toArrow().sort_by("draw")
-    n_signals = text_signals(pa.array([], pa.string())).shape[1]
-    widths = {"content": 1 + n_signals, "page": 1 + _N_LAYOUT + METADATA_SLOTS}
+    sample = examples.select(F.xxhash64("doc_id").alias("draw"), "example.*").toArrow()
+    order = np.argsort(sample["draw"].to_numpy())
     calibrates = np.arange(1, len(sample) + 1) % CALIBRATION_EVERY == 0
 
     def labelled(part: pa.Table) -> _Labelled:
-        features = {view: as_matrix(part[view], width) for view, width in widths.items()}
-        return _Labelled(features, np.asarray(part["label"]))
+        seen = _read([part[name].combine_chunks() for name in PENALTIES])
+        return _Labelled(seen, np.asarray(part["label"]))
 
-    return [labelled(sample.filter(~calibrates)), labelled(sample.filter(calibrates))]
+    return [labelled(sample.take(order[~calibrates])), labelled(sample.take(order[calibrates]))]
 
 
 def _learn_from_partners(
-    weights: PerView, teach: Callable[..., np.ndarray], fitting: _Labelled, unlabelled: DataFrame
-) -> tuple[PerView, dict[str, int]]:
-    """One Newton step for both views, from one pass. Pseudo-labels never outweigh the real ones."""
-    sizes = [1 + (len(own) + 1) * len(own) for own in weights.values()]
-    totals = summed(unlabelled, partial(teach, weights), sum(sizes))
+    models: Models, teachers: Models, confidence: float, fitting: _Labelled, unlabelled: DataFrame
+) -> tuple[Models, dict[str, int]]:
+    """One step for both views, from one pass. Pseudo-labels never outweigh the real ones."""
+    taught = partial(_pseudo_evidence, models, teachers, confidence)
+    totals = summed(unlabelled, taught, len(models) * (1 + 2 * N_SLOTS))
     improved, counts = {}, {}
-    for (view, own), total in zip(weights.items(), np.split(totals, sizes[:1]), strict=True):
-        counts[view] = int(total[0])
-        trust = min(1.0, len(fitting.labels) / max(counts[view], 1))
-        real = logistic.evidence(fitting.features[view], fitting.labels, own)
-        both = real + trust * total[1:].reshape(real.shape)
-        step = logistic.newton_step(own, both, PENALTIES[view])
-        improved[view] = own + logistic.cautious(step, fitting.features[view])
+    for (name, model), total in zip(models.items(), np.split(totals, len(models)), strict=True):
+        counts[name] = int(total[0])
+        trust = min(1.0, len(fitting.labels) / max(counts[name], 1))
+        real = model.evidence(fitting.seen[name], fitting.labels)
+        improved[name] = model.improved(real + trust * total[1:].reshape(real.shape))
     return improved, counts
 
 
 def _pseudo_evidence(
-    teachers: PerView, confidence: float, weights: PerView, *columns: pa.Array
+    models: Models, teachers: Models, confidence: float, *columns: pa.StructArray
 ) -> np.ndarray:
-    """For each view, how many labels its partner gives it, and their `logistic.evidence`."""
-    features = {
-        view: as_matrix(rows, len(own))
-        for (view, own), rows in zip(weights.items(), columns, strict=True)
-    }
-    chances = {view: logistic.sigmoid(features[view] @ teachers[view]) for view in weights}
+    """For each view, how many labels its partner gives it, and their evidence."""
+    seen = _read(columns)
+    chances = {name: logistic.sigmoid(it.log_odds(seen[name])) for name, it in teachers.items()}
     # 1 for surely good, -1 for surely bad, else 0.
-    votes = {view: 1 * (it >= confidence) - (it <= 1 - confidence) for view, it in chances.items()}
+    votes = {name: 1 * (it >= confidence) - (it <= 1 - confidence) for name, it in chances.items()}
     parts = []
-    for view, own in weights.items():
-        vote = votes[_PARTNER[view]]
-        given = (vote != 0) & (vote != -votes[view])
-        evidence = logistic.evidence(features[view][given], vote[given] > 0, own)
-        parts += [[given.sum()], evidence.ravel()]
+    for name, model in models.items():
+        vote = votes[_PARTNER[name]]
+        given = (vote != 0) & (vote != -votes[name])
+        parts += [[given.sum()], model.evidence(seen[name], vote > 0, given).ravel()]
     return np.concatenate(parts)

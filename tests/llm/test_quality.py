@@ -1,8 +1,11 @@
 import random
+import re
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from halfstar.llm.filters import quality
+from halfstar.llm.filters import quality, views
 from halfstar.llm.queries.filters import quality_scores
 from halfstar.scale.frames import small_frame
 from tests.llm.helpers import (
@@ -72,3 +75,125 @@ def test_without_labels_every_text_scores_one_half(spark):
     model = quality.train(docs, small_frame(spark, [], LABELS), exchanges=1)
     scores = [row.score for row in quality.with_quality(docs, model).orderBy("doc_id").collect()]
     assert scores == pytest.approx([0.5, 0.0])
+
+
+def test_an_empty_corpus_trains_and_scores_nothing(spark):
+    docs = small_frame(spark, [], DOCS)
+    model = quality.train(docs, small_frame(spark, [(1, 1)], LABELS), exchanges=1)
+    assert quality.with_quality(docs, model).collect() == []
+
+
+def held_out_accuracy(spark, make_row):
+    """Train on 600 rows `(text, source)` made for alternating labels, and score 200 new ones."""
+    rows = [(n, *make_row(n % 2), "en") for n in range(800)]
+    labels = small_frame(spark, [(n, n % 2) for n in range(600)], LABELS)
+    model = quality.train(small_frame(spark, rows[:600], DOCS), labels, exchanges=0)
+    scored = quality.with_quality(small_frame(spark, rows[600:], DOCS), model).collect()
+    return np.mean([(row.score >= 0.5) == row.doc_id % 2 for row in scored])
+
+
+def scrambled(rng, text):
+    """Made-up gibberish with the shape of the text."""
+    return re.sub("[a-z]", lambda _: rng.choice("bcdfghjklmnpqrstvwxz"), text)
+
+
+def test_a_label_that_depends_only_on_which_words_occur_is_learnt(spark):
+    rng, telling = random.Random(2), [["bademigo", "kalefiti"], ["gomideba", "tifileka"]]
+
+    def make_row(label):
+        return f"{prose(rng, 30)} {rng.choice(telling[label])} {prose(rng, 30)}", "a"
+
+    assert held_out_accuracy(spark, make_row) >= 0.98
+
+
+def test_scrambled_letters_are_rejected_once_some_are_labelled(spark):
+    rng = random.Random(3)
+
+    def make_row(label):
+        return prose(rng, 60) if label else scrambled(rng, prose(rng, 60)), "a"
+
+    assert held_out_accuracy(spark, make_row) >= 0.98
+
+
+def test_many_hosts_are_told_apart(spark):
+    rng = random.Random(4)
+
+    def make_row(label):
+        return "The same text.", f"host{2 * rng.randrange(40) + label}.example"
+
+    assert held_out_accuracy(spark, make_row) >= 0.98
+
+
+def sigmoid(log_odds):
+    return 1 / (1 + np.exp(-log_odds))
+
+
+def newton(features, labels, penalty, prior=0.0):
+    weights = np.zeros(features.shape[1])
+    for _ in range(60):
+        chance = sigmoid(features @ weights)
+        curvature = (features.T * chance * (1 - chance)) @ features + penalty * np.eye(len(weights))
+        slope = (labels - chance) @ features - penalty * (weights - prior)
+        weights += np.linalg.solve(curvature, slope) / 2
+    return weights
+
+
+def plainly_co_trained(seen, labels, fits, calibrates, exchanges):
+    """Everyone's score, from dense matrices and with each view's log-odds as a plain vector."""
+    ones, unlabelled, of_slots, log_odds = np.ones(len(labels)), ~(fits | calibrates), {}, {}
+
+    def refitted(columns, rows, penalty, prior=0.0):
+        features = np.column_stack(columns)
+        return features @ newton(features[rows], labels[rows], penalty, prior)
+
+    def calibrated():
+        return [refitted([ones, it], calibrates, 1, [0, 1]) for it in log_odds.values()]
+
+    for name, view in seen.items():
+        penalty, (used, at) = quality.PENALTIES[name], np.unique_inverse(view.slots.columns)
+        of_slots[name] = np.zeros((len(labels), len(used)))
+        of_slots[name][np.repeat(range(len(labels)), view.slots.lengths), at] = view.slots.values
+        by_numbers = refitted([view.numbers], fits, penalty, views.PRIOR_WEIGHTS[name])
+        features = np.column_stack([ones, by_numbers, of_slots[name]])
+        weights = newton(features[fits], labels[fits], penalty)
+        of_slots[name], log_odds[name] = (of_slots[name], weights[2:]), features @ weights
+
+    for _ in range(exchanges):
+        votes = [np.sign(it) * (sigmoid(np.abs(it)) >= 0.9) for it in calibrated()]
+        for name, own, partner in zip(seen, votes, votes[::-1], strict=True):
+            (features, weights), penalty = of_slots[name], quality.PENALTIES[name]
+            given = unlabelled & (partner != 0) & (partner != -own)
+            counts = fits + given * min(1, fits.sum() / max(given.sum(), 1))
+            for _ in range(quality.STEPS_PER_EXCHANGE):
+                now = log_odds[name]
+                slope = counts * (np.where(fits, labels, partner > 0) - sigmoid(now)) @ features
+                bound = counts * np.tanh(now / 2) / (2 * now) * features.sum(axis=1) @ features
+                step = (slope - penalty * weights) / (bound + penalty)
+                weights += step
+                log_odds[name] = now + features @ step
+
+    base_rate = np.log((labels[calibrates].sum() + 1) / ((1 - labels[calibrates]).sum() + 1))
+    return sigmoid(refitted([ones, *calibrated()], calibrates, 1, [-base_rate, 1, 1]))
+
+
+def test_scores_equal_co_training_on_dense_matrices(spark):
+    rng = random.Random(5)
+    words, truth = invented_words(rng, 40), np.arange(400) % 2
+
+    def make_row(n, label):
+        text = " ".join(rng.choices(words, [1 + label] * 20 + [2 - label] * 20, k=20))
+        return n, text, rng.choices("abc", [1, 3, 20] if label else [20, 3, 1])[0], None
+
+    docs = small_frame(spark, [make_row(*it) for it in enumerate(truth)], DOCS).repartition(3)
+    labels = small_frame(spark, [(n, n % 2) for n in range(160)], LABELS)
+    model = quality.train(docs, labels, exchanges=2, confidence=0.9)
+    assert min(model.pseudo_labels[0].values()) > 10
+
+    table = docs.orderBy("doc_id").select(F.xxhash64("doc_id"), *views.sources(model.metadata))
+    draws, *sources = (it.combine_chunks() for it in table.toDF("a", "b", "c").toArrow().columns)
+    stored = zip(quality.PENALTIES, views.extract(model.characters, *sources), strict=True)
+    seen = {name: views.View.read(name, column) for name, column in stored}
+    calibrates = np.isin(range(400), np.argsort(draws[:160])[3::4])
+    wanted = plainly_co_trained(seen, truth, (np.arange(400) < 160) & ~calibrates, calibrates, 2)
+    found = quality.with_quality(docs, model).orderBy("doc_id").collect()
+    assert [row.score for row in found] == pytest.approx(wanted, abs=1e-3)
