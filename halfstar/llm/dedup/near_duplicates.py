@@ -52,6 +52,18 @@ def with_classes(
     return attach(docs, results, **_identity())
 
 
+def class_ids(
+    docs: DataFrame, similarity: float = SIMILARITY, width: int = SHINGLE_WORDS
+) -> DataFrame:
+    """Only the `(doc_id, component_id)` of `with_classes`, once for each distinct id and text.
+
+    Links are not counted, which spares most comparisons within a class.
+    """
+    find = partial(_classes, docs, Threshold.of(similarity), width, count_links=False)
+    classes = store_result(docs.sparkSession, find)
+    return classes.select("doc_id", F.col("first.doc_id").alias("component_id"))
+
+
 def drop_near_duplicates(
     docs: DataFrame, similarity: float = SIMILARITY, width: int = SHINGLE_WORDS
 ) -> DataFrame:

@@ -3,25 +3,35 @@
 Each character seen may stand for several that were meant, or for none, which makes a lattice. The
 Viterbi algorithm finds the path with the least sum of the channel's costs and the character
 model's. A word is searched if it has a leet sign beside a letter, letters kept apart, or a doubled
-letter, unless dropping that letter provably saves less than it costs. Other words stay as they are.
-Costs are minus natural logarithms of chances.
+letter. Costs are minus natural logarithms of chances.
+
+The character model knows only short runs of letters, and would respell real words that look odd. So
+the corpus's own word counts have the last say on whether a word was disguised at all.
 """
 
 import re
+from collections.abc import Callable
+from enum import IntFlag, auto
 from string import whitespace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from halfstar.llm.filters.characters import (
-    BOUNDARY,
-    N_CONTEXTS,
-    N_SYMBOLS,
-    CharacterModel,
-    symbol_of,
+from halfstar.llm.filters.characters import CharacterModel, symbol_of
+from halfstar.llm.filters.lattices import NOTHING, Lattices
+from halfstar.llm.filters.lexicon import Lexicon
+from halfstar.llm.support.arrays import (
+    offsets_of,
+    ranges,
+    row_numbers,
+    row_sums,
+    run_starts,
+    to_lists,
+    to_strings,
 )
-from halfstar.llm.support.arrays import row_numbers, row_sums, run_starts, to_lists, to_strings
+from halfstar.llm.support.batches import pieces
 from halfstar.llm.support.words import Words
 
 # The letters that each sign stands for in leetspeak.
@@ -43,78 +53,155 @@ UNUSUAL_SEPARATOR_COST = 4.0
 # A double letter is mostly meant, unless a third follows or the double before it was not meant.
 DOUBLING_COST = 5.0
 FURTHER_REPEAT_COST = 0.1
+# From this count on, a spelling is established; no longer string is looked for in other spellings.
+MIN_SIGHTINGS = 5
+LONGEST_WORD = 24
 
 _SENTENCE_MARKS = "!,.:;?"
-_REPEATED_LETTER = re.compile(r"([^\W\d_])(?=\1)")
+_TRAILING = whitespace + _SENTENCE_MARKS
+_DOUBLED_LETTER = re.compile(r"([^\W\d_])\1")
+_ORDINARY_SPELLING = re.compile(r"(?:([^\W\d_])(?!\1\1))+")
+# A lattice takes a few hundred bytes for each character.
+_LATTICE_BYTES = 2**18
+
+
+class _Setting(IntFlag):
+    """All that the channel needs to know of a character's neighbours."""
 
+    INNER = auto()
+    AMONG_SINGLES = auto()
+    BETWEEN_LETTERS = auto()
+    AFTER_SIGN = auto()
+    REPEATED = auto()
+    ONE_OF_THREE = auto()
+    AFTER_DOUBLE = auto()
 
-def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
+
+def restore(texts: pa.Array, model: CharacterModel, lexicon: Lexicon | None = None) -> pa.Array:
     """Each whole text as it was most likely meant, trimmed and in lower case; null is empty."""
     units, counts = _units(Words.of(pc.utf8_lower(texts)))
     coded = units.dictionary_encode()
     distinct = coded.dictionary
-    is_noisy = _shows_traces(distinct, model)
-    meant = [most_likely(unit, model) for unit in distinct.filter(is_noisy).to_pylist()]
-    restored = pc.replace_with_mask(distinct, is_noisy, pa.array(meant, pa.string()))
+    is_noisy = _shows_traces(distinct)
+    noisy = distinct.filter(is_noisy)
+    meant = most_likely(noisy, model)
+    if lexicon is not None:
+        differs = pc.not_equal(noisy, meant)
+        seen, decoded = noisy.filter(differs), meant.filter(differs)
+        decoded = _in_usual_spelling(seen, decoded, lexicon)
+        checked = pc.if_else(_is_genuine(seen, decoded, lexicon), seen, decoded)
+        meant = pc.replace_with_mask(meant, differs, checked)
+    restored = pc.replace_with_mask(distinct, is_noisy, meant)
     by_text = to_lists(restored.take(coded.indices), counts)
     return pc.ascii_rtrim_whitespace(pc.binary_join(by_text, ""))
 
 
-def most_likely(noisy: str, model: CharacterModel) -> str:
-    """The cheapest path through the lattice of `noisy`.
-
-    A path's state is its model context, and whether it dropped each of the last two characters.
-    """
-    core, costs = noisy.rstrip(whitespace + _SENTENCE_MARKS), memoryview(model.costs)
-    if not any(map(str.isalpha, core)):
+def most_likely(noisy: pa.Array, model: CharacterModel) -> pa.Array:
+    """The cheapest path through the lattice of each string. Trailing marks stay as they are."""
+    if not len(noisy):
         return noisy
-    paths = {(0, False, False): (0.0, None)}
-    for at in range(len(core)):
-        reached, usual_arcs = {}, readings(core, at)
-        for (context, dropped_earlier, dropped_last), (so_far, trail) in paths.items():
-            for meant, channel_cost in readings(core, at, True) if dropped_earlier else usual_arcs:
-                after, cost = context, so_far + channel_cost
-                if meant and (gram := context * N_SYMBOLS + (symbol := symbol_of(meant))):
-                    after, cost = 0 if symbol == BOUNDARY else gram % N_CONTEXTS, cost + costs[gram]
-                state = after, dropped_last, not meant
-                if state not in reached or cost < reached[state][0]:
-                    reached[state] = cost, (meant, trail)
-        paths = reached
-
-    def final_cost(state: tuple[int, bool, bool]) -> float:
-        return paths[state][0] + (costs[state[0] * N_SYMBOLS + BOUNDARY] if state[0] else 0)
-
-    backwards, trail = [], paths[min(paths, key=final_cost)][1]
-    while trail:
-        meant, trail = trail
-        backwards.append(meant)
-    return "".join(reversed(backwards)) + noisy[len(core) :]
-
-
-def readings(noisy: str, at: int, dropped_earlier: bool = False) -> list[tuple[str, float]]:
-    """The arcs of the lattice: what the character `at` may stand for, and the channel's cost.
-
-    `dropped_earlier` says whether the path has dropped the character two places before.
-    """
-    seen, behind, ahead = noisy[at], noisy[max(at - 3, 0) : at][::-1], noisy[at + 1 : at + 3]
-    before, after = behind[:1], ahead[:1]
-    if seen in SEPARATORS and before and after:
-        is_spacing = not (behind[1:2] + ahead[1:]).strip(SEPARATORS + _SENTENCE_MARKS)
-        usual, unusual = ("", seen) if is_spacing else (seen, "")
-        hidden = VOWELS if seen == "*" and before.isalpha() and after.isalpha() else ""
-        vowels = [(vowel, HIDDEN_VOWEL_COST) for vowel in hidden]
-        return [(usual, 0.0), (unusual, UNUSUAL_SEPARATOR_COST), *vowels]
-
-    arcs = [(seen, 0.0)]
+    cores = pa.record_batch({"core": pc.utf8_rtrim(noisy, _TRAILING)})
+    decoded = [_decoded(piece["core"], model) for piece in pieces([cores], _LATTICE_BYTES)]
+    pairs = zip(noisy.to_pylist(), pc.utf8_length(cores["core"]).to_pylist(), strict=True)
+    tails = pa.array([whole[length:] for whole, length in pairs])
+    return pc.binary_join_element_wise(pa.concat_arrays(decoded), tails, "")
+
+
+def _decoded(cores: pa.Array, model: CharacterModel) -> pa.Array:
+    n_places = np.asarray(pc.utf8_length(cores), np.int64)
+    seen = np.frombuffer("".join(cores.to_pylist()).encode("utf-32-le"), np.int32)
+    if not len(seen):
+        return cores
+    # The arcs are worked out once for each character in each setting.
+    kind, kinds = pd.factorize(seen * 2 ** len(_Setting) + _settings(seen, n_places))
+    of_kinds = (divmod(it, 2 ** len(_Setting)) for it in kinds.tolist())
+    readings = [_readings(chr(character), _Setting(setting)) for character, setting in of_kinds]
+    meant, *costs = zip(*(arc for arcs in readings for arc in arcs), strict=True)
+    symbols = np.array([symbol_of(it) if it else NOTHING for it in meant])
+
+    n_arcs = np.array(list(map(len, readings)))
+    arcs = ranges(offsets_of(n_arcs)[kind], n_arcs[kind])
+    lattices = Lattices(n_places, n_arcs[kind], symbols[arcs], np.column_stack(costs)[arcs])
+    spelled = pa.array(meant).take(arcs[lattices.cheapest_paths(model)])
+    return pc.binary_join(to_lists(spelled, n_places), "")
+
+
+def _settings(seen: np.ndarray, n_places: np.ndarray) -> np.ndarray:
+    place, length = ranges(0, n_places), np.repeat(n_places, n_places)
+
+    def at(distance: int, values: np.ndarray = seen, beyond: int = -1) -> np.ndarray:
+        is_inside = (place + distance >= 0) & (place + distance < length)
+        return np.where(is_inside, np.roll(values, -distance), beyond)
+
+    number, characters = pd.factorize(seen)
+    kinds = [
+        (it.isalpha(), it in LEET, it in SEPARATORS + _SENTENCE_MARKS)
+        for it in map(chr, characters.tolist())
+    ]
+    is_letter, is_sign, is_gap = np.array(kinds)[number].T
+    holds = {
+        _Setting.INNER: (place > 0) & (place < length - 1),
+        _Setting.AMONG_SINGLES: at(-2, is_gap, True) & at(2, is_gap, True),
+        _Setting.BETWEEN_LETTERS: at(-1, is_letter, False) & at(1, is_letter, False),
+        _Setting.AFTER_SIGN: at(-1, is_sign, False),
+        _Setting.REPEATED: seen == at(-1),
+        _Setting.ONE_OF_THREE: (seen == at(-2)) | (seen == at(1)),
+        _Setting.AFTER_DOUBLE: (at(-2) == at(-3)) & (place > 2),
+    }
+    return sum(flag.value * where for flag, where in holds.items())
+
+
+def _readings(seen: str, setting: _Setting) -> list[tuple[str, float, float]]:
+    """The arcs of one place: what the character may stand for, with the costs of `Lattices`."""
+    if seen in SEPARATORS and _Setting.INNER in setting:
+        usual, unusual = ("", seen) if _Setting.AMONG_SINGLES in setting else (seen, "")
+        hidden = VOWELS if seen == "*" and _Setting.BETWEEN_LETTERS in setting else ""
+        costs = {usual: 0.0, unusual: UNUSUAL_SEPARATOR_COST}
+        costs |= dict.fromkeys(hidden, HIDDEN_VOWEL_COST)
+        return [(meant, cost, cost) for meant, cost in costs.items()]
+
+    costs = {seen: 0.0}
     if seen in LEET:
-        arcs = [(seen, FURTHER_SIGN_COST if before in LEET else STRAY_SIGN_COST)]
-        arcs += [(letter, LEET_COST) for letter in LEET[seen]]
-    if seen == before:
-        is_habit = seen in (after, behind[1:2]) or (dropped_earlier and behind[1] == behind[2:])
-        arcs.append(("", FURTHER_REPEAT_COST if is_habit else DOUBLING_COST))
+        costs[seen] = FURTHER_SIGN_COST if _Setting.AFTER_SIGN in setting else STRAY_SIGN_COST
+        costs |= dict.fromkeys(LEET[seen], LEET_COST)
+    arcs = [(meant, cost, cost) for meant, cost in costs.items()]
+    if _Setting.REPEATED in setting:
+        usually = FURTHER_REPEAT_COST if _Setting.ONE_OF_THREE in setting else DOUBLING_COST
+        as_habit = FURTHER_REPEAT_COST if _Setting.AFTER_DOUBLE in setting else usually
+        arcs.append(("", usually, as_habit))
     return arcs
 
 
+def _in_usual_spelling(noisy: pa.Array, meant: pa.Array, lexicon: Lexicon) -> pa.Array:
+    """Give each decoded unit one of its doubled letters back, if that makes a commoner word."""
+
+    def spellings(seen: str, word: str) -> list[str]:
+        doubled = _DOUBLED_LETTER.findall(seen) if len(word.rstrip()) <= LONGEST_WORD else []
+        return [word, *(word[: at + 1] + word[at:] for at, it in enumerate(word) if it in doubled)]
+
+    options = pa.array(map(spellings, noisy.to_pylist(), meant.to_pylist()), pa.list_(pa.string()))
+    n_seen = lexicon.sightings(pc.utf8_rtrim(options.flatten(), _TRAILING))
+    commonest_first = np.lexsort((-n_seen, options.value_parent_indices()))
+    return options.flatten().take(commonest_first[np.asarray(options.offsets)[:-1]])
+
+
+def _is_genuine(noisy: pa.Array, meant: pa.Array, lexicon: Lexicon) -> np.ndarray:
+    """Whether each unit is a word of its own rather than a disguise of what it would become.
+
+    An ordinary spelling gives way only to a word that is many times commoner. One with signs or a
+    tripled letter stays only if it is established, and at least as common.
+    """
+    noisy, meant = (pc.utf8_rtrim(units, _TRAILING) for units in (noisy, meant))
+    n_seen, n_meant = lexicon.sightings(noisy), lexicon.sightings(meant)
+    is_established = n_seen >= MIN_SIGHTINGS
+    is_one_word = ~np.array(pc.match_substring_regex(noisy, r"[\s,.:;?]"))
+    return np.where(
+        _matches(_ORDINARY_SPELLING.fullmatch, noisy),
+        n_meant < (n_seen + 1) * np.where(is_established, np.exp(DOUBLING_COST), MIN_SIGHTINGS),
+        is_established & is_one_word & (n_seen >= n_meant),
+    )
+
+
 def _units(words: Words) -> tuple[pa.Array, np.ndarray]:
     """The words with the white space after them; a run of single characters is one unit."""
     n_bytes = words.ends - words.starts
@@ -125,22 +212,16 @@ def _units(words: Words) -> tuple[pa.Array, np.ndarray]:
     return units.cast(pa.binary()).view(pa.string()), row_sums(starts_unit, words.counts)
 
 
-def _shows_traces(units: pa.Array, model: CharacterModel) -> np.ndarray:
-    """Whether the channel may have changed each unit."""
+def _shows_traces(units: pa.Array) -> np.ndarray:
+    """Whether each unit has a letter, and the channel may have changed it."""
     signs = re.escape("".join(LEET).replace("!", ""))
     leet = rf"[{signs}!]\pL|\pL[{signs}]"
     spaced = rf"[\pL{signs}][*._-]+[\pL{signs}]|\S\s+\S\s+\S"
     is_noisy = np.array(pc.match_substring_regex(units, f"{leet}|{spaced}"))
-    return is_noisy | _may_drop_a_letter(units, model)
-
-
-def _may_drop_a_letter(units: pa.Array, model: CharacterModel) -> np.ndarray:
-    """Whether each unit repeats a letter that its cheapest path may leave out."""
-    shortened = pa.array([_REPEATED_LETTER.sub("", it) for it in units.to_pylist()], pa.string())
-    n_repeats = np.asarray(pc.utf8_length(units)) - np.asarray(pc.utf8_length(shortened))
-    is_plain = np.array(pc.utf8_is_alpha(pc.utf8_rtrim(units, whitespace + _SENTENCE_MARKS)))
-    # Nothing but letters, with one double, makes just two paths: they are compared outright.
-    may_drop, has_two = n_repeats > 0, is_plain & (n_repeats == 1)
-    kept, dropped = (model.total_costs(it.filter(has_two)) for it in (units, shortened))
-    may_drop[has_two] = dropped + DOUBLING_COST <= kept
-    return may_drop
+    is_noisy[is_noisy] = np.array(pc.match_substring_regex(units.filter(is_noisy), r"\pL"))
+    return is_noisy | _matches(_DOUBLED_LETTER.search, units)
+
+
+def _matches(find: Callable[[str], re.Match | None], units: pa.Array) -> np.ndarray:
+    """For the patterns with back references, which Arrow's own engine lacks."""
+    return np.fromiter(map(bool, map(find, units.to_numpy(False))), bool)

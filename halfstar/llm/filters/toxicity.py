@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.dedup.near_duplicates import with_classes
-from halfstar.llm.filters.characters import CharacterModel
+from halfstar.llm.dedup.near_duplicates import class_ids
+from halfstar.llm.filters.characters import N_CONTEXTS, N_SYMBOLS, CharacterModel, count_grams
 from halfstar.llm.filters.deobfuscation import restore
 from halfstar.llm.filters.labels import MAX_LABELLED, label_sample
+from halfstar.llm.filters.lexicon import N_COUNTERS, Lexicon, count_words
 from halfstar.llm.support import logistic, sparse_logistic
 from halfstar.llm.support.arrays import (
     from_lists,
@@ -28,7 +29,7 @@ from halfstar.llm.support.arrays import (
     runs,
     to_lists,
 )
-from halfstar.llm.support.batches import Batches, pieces, with_computed
+from halfstar.llm.support.batches import Batches, pieces, summed, with_computed
 from halfstar.llm.support.sparse import SparseRows
 from halfstar.llm.support.steps import store
 from halfstar.llm.support.words import Words
@@ -46,11 +47,34 @@ DENSITY_WORDS = 200
 _ONLY_LETTERS = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256))
 
 
+@dataclass(frozen=True)
+class Spelling:
+    """How the corpus spells: the chances of its characters, and the counts of its words."""
+
+    characters: CharacterModel
+    lexicon: Lexicon
+
+    @classmethod
+    def learn(cls, docs: DataFrame) -> "Spelling":
+        """Count both in one pass over every `text`."""
+
+        def count(texts: pa.Array) -> np.ndarray:
+            return np.append(count_words(texts), count_grams(texts))
+
+        texts = docs.select(F.make_valid_utf8("text"))
+        counts = summed(texts, count, N_COUNTERS + N_CONTEXTS * N_SYMBOLS)
+        of_words, of_grams = np.split(counts, [N_COUNTERS])
+        return cls(CharacterModel.from_counts(of_grams), Lexicon(of_words.astype(np.float32)))
+
+    def restore(self, texts: pa.Array) -> pa.Array:
+        return restore(texts, self.characters, self.lexicon)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The model that restores text, the sorted fingerprints of the markers, and their weights."""
 
-    characters: CharacterModel
+    spelling: Spelling
     markers: np.ndarray
     weights: np.ndarray
 
@@ -59,41 +83,43 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     """Learn characters from all `docs`, and markers from at most `max_labelled` `toxic` labels.
 
     A repeated `doc_id` is one example, with its greatest text. Exact and near copies that have the
-    same label together count as one. Without labels, all score one half.
+    same label together count as one. A null text is empty, and other columns are ignored. Without
+    labels, or without documents, the model gives every text one half.
     """
-    characters = CharacterModel.learn(docs)
+    spelling = Spelling.learn(docs)
     with scratch_scope(docs.sparkSession):
-        examples = _examples(docs, label_sample(labels, "toxic", max_labelled), characters)
+        examples = _examples(docs, label_sample(labels, "toxic", max_labelled), spelling)
         markers = _markers(examples)
-        return ToxicityModel(characters, markers, _weights(examples, markers))
+        return ToxicityModel(spelling, markers, _weights(examples, markers))
 
 
-def with_restored(docs: DataFrame, model: CharacterModel, drop: Sequence[str] = ()) -> DataFrame:
+def with_restored(docs: DataFrame, spelling: Spelling, drop: Sequence[str] = ()) -> DataFrame:
     """Add, or replace, `restored`: the `text` as it was most likely meant."""
     text = F.make_valid_utf8("text")
-    return with_computed(docs, lambda it: [restore(it, model)], [text], "restored STRING", drop)
+    return with_computed(docs, lambda it: [spelling.restore(it)], [text], "restored STRING", drop)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, drop: Sequence[str] = ()) -> DataFrame:
     """Add, or replace, `score`: the chance that the whole `text` is toxic. Nothing else counts.
 
-    A null or empty text scores like any other without markers, and equal texts score alike.
+    A null or empty text scores like any other without markers, and equal texts score alike. Other
+    columns pass through, and an empty table gives no rows.
     """
 
     def score(texts: pa.Array) -> list[np.ndarray]:
-        features = _densities(restore(texts, model.characters), model.markers)
+        features = _densities(model.spelling.restore(texts), model.markers)
         return [logistic.sigmoid(sparse_logistic.log_odds(features, model.weights))]
 
     return with_computed(docs, score, [F.make_valid_utf8("text")], "score DOUBLE", drop)
 
 
-def _examples(docs: DataFrame, sample: DataFrame, characters: CharacterModel) -> SizedTable:
+def _examples(docs: DataFrame, sample: DataFrame, spelling: Spelling) -> SizedTable:
     """Each `restored` text and its `label`; copies with one label have equal `share`s of 1."""
     labelled = docs.select("doc_id", "text").join(sample, "doc_id")
     distinct = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    restored = store(with_restored(distinct, characters, drop=["text"])).df
+    restored = store(with_restored(distinct, spelling, drop=["text"])).df
     texts = restored.withColumnRenamed("restored", "text")
-    classed = store(with_classes(texts).select("doc_id", "component_id", "label")).df
+    classed = store(class_ids(texts).join(restored.select("doc_id", "label"), "doc_id")).df
     copies = classed.groupBy("component_id", "label").agg((1 / F.count("*")).alias("share"))
     shares = classed.join(F.broadcast(copies), ["component_id", "label"]).select("doc_id", "share")
     examples = restored.join(F.broadcast(shares), "doc_id").drop("doc_id")

@@ -5,6 +5,7 @@ import re
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -59,3 +60,18 @@ def assert_matches_sql(df, data_dir, sql: str):
     result = connection.sql(sql)
     assert df.columns[: len(result.columns)] == result.columns
     assert_same_rows(df.select(result.columns), result.fetchall())
+
+
+def sigmoid(log_odds):
+    return 1 / (1 + np.exp(-log_odds))
+
+
+def newton(features, labels, penalty, prior=0.0):
+    """Ridge-penalised logistic regression on a dense matrix, in half steps."""
+    weights = np.zeros(features.shape[1])
+    for _ in range(60):
+        chance = sigmoid(features @ weights)
+        curvature = (features.T * chance * (1 - chance)) @ features + penalty * np.eye(len(weights))
+        slope = (labels - chance) @ features - penalty * (weights - prior)
+        weights += np.linalg.solve(curvature, slope) / 2
+    return weights

@@ -11,7 +11,9 @@ from halfstar.scale.frames import small_frame
 from tests.llm.helpers import (
     assert_clashing_columns_survive,
     invented_words,
+    newton,
     prose,
+    sigmoid,
     table_rows,
     with_clashing_columns,
 )
@@ -124,20 +126,6 @@ def test_many_hosts_are_told_apart(spark):
     assert held_out_accuracy(spark, make_row) >= 0.98
 
 
-def sigmoid(log_odds):
-    return 1 / (1 + np.exp(-log_odds))
-
-
-def newton(features, labels, penalty, prior=0.0):
-    weights = np.zeros(features.shape[1])
-    for _ in range(60):
-        chance = sigmoid(features @ weights)
-        curvature = (features.T * chance * (1 - chance)) @ features + penalty * np.eye(len(weights))
-        slope = (labels - chance) @ features - penalty * (weights - prior)
-        weights += np.linalg.solve(curvature, slope) / 2
-    return weights
-
-
 def plainly_co_trained(seen, labels, fits, calibrates, exchanges):
     """Everyone's score, from dense matrices and with each view's log-odds as a plain vector."""
     ones, unlabelled, of_slots, log_odds = np.ones(len(labels)), ~(fits | calibrates), {}, {}

@@ -1,5 +1,7 @@
 import itertools
+import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,7 +11,8 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from halfstar.llm.filters import toxicity
+from halfstar.llm.filters import deobfuscation as channel
+from halfstar.llm.filters import lattices, toxicity
 from halfstar.llm.filters.characters import (
     N_CONTEXTS,
     N_SYMBOLS,
@@ -17,12 +20,15 @@ from halfstar.llm.filters.characters import (
     count_grams,
     symbol_of,
 )
-from halfstar.llm.filters.deobfuscation import most_likely, readings, restore
+from halfstar.llm.filters.deobfuscation import LEET, SEPARATORS, most_likely, restore
+from halfstar.llm.filters.lexicon import Lexicon, count_words
 from halfstar.llm.queries.filters import toxicity_scores
 from halfstar.scale.frames import small_frame
 from tests.llm.helpers import (
     assert_clashing_columns_survive,
+    newton,
     prose,
+    sigmoid,
     table_rows,
     texts_frame,
     with_clashing_columns,
@@ -79,6 +85,26 @@ def test_the_chances_after_every_context_add_up_to_one():
     assert chances.sum(axis=1) == pytest.approx(1, abs=1e-5)
 
 
+def readings(noisy, at, dropped_earlier):
+    """The channel, stated for one character of a string."""
+    seen, behind, ahead = noisy[at], noisy[max(at - 3, 0) : at][::-1], noisy[at + 1 : at + 3]
+    before, after = behind[:1], ahead[:1]
+    if seen in SEPARATORS and before and after:
+        is_spacing = not (behind[1:2] + ahead[1:]).strip(SEPARATORS + "!,.:;?")
+        usual, unusual = ("", seen) if is_spacing else (seen, "")
+        hidden = "aeiou" if seen == "*" and before.isalpha() and after.isalpha() else ""
+        vowels = [(vowel, channel.HIDDEN_VOWEL_COST) for vowel in hidden]
+        return [(usual, 0.0), (unusual, channel.UNUSUAL_SEPARATOR_COST), *vowels]
+    arcs = [(seen, 0.0)]
+    if seen in LEET:
+        arcs = [(seen, channel.FURTHER_SIGN_COST if before in LEET else channel.STRAY_SIGN_COST)]
+        arcs += [(letter, channel.LEET_COST) for letter in LEET[seen]]
+    if seen == before:
+        is_habit = seen in (after, behind[1:2]) or (dropped_earlier and behind[1] == behind[2:])
+        arcs.append(("", channel.FURTHER_REPEAT_COST if is_habit else channel.DOUBLING_COST))
+    return arcs
+
+
 def all_paths(noisy):
     paths = [[]]
     for at in range(len(noisy)):
@@ -98,7 +124,29 @@ def test_viterbi_finds_the_cheapest_of_all_paths(start):
         meant = "".join(text for text, _ in path)
         cost = sum(cost for _, cost in path) + MODEL.costs[list(grams_of(meant))].sum()
         cheapest[meant] = min(cost, cheapest.get(meant, cost))
-    assert cheapest[most_likely(noisy, MODEL)] == pytest.approx(min(cheapest.values()), abs=1e-4)
+    _, found, _ = most_likely(pa.array(["l0ss", noisy, "1"]), MODEL).to_pylist()
+    assert cheapest[found] == pytest.approx(min(cheapest.values()), abs=1e-4)
+
+
+def test_lattices_take_the_same_paths_in_step_as_one_by_one(monkeypatch):
+    rng = random.Random(3)
+    # Unrelated costs, so that no two paths tie.
+    model = CharacterModel(np.random.default_rng(0).uniform(0, 9, MODEL.costs.shape))
+    noisy = pa.array("".join(rng.choices("aabdeé013 .*", k=rng.randrange(400))) for _ in range(60))
+    found = []
+    for limit in (0, 1000):
+        monkeypatch.setattr(lattices, "MAX_LENGTH_IN_STEP", limit)
+        found.append(most_likely(noisy, model))
+    assert found[0] == found[1] != noisy
+
+
+def test_real_words_that_look_disguised_are_left_alone():
+    seen = ["mp3", "b2b", "e-mail", "looser", "class"] * 5 + ["idiooooot", "1d10t"] * 20
+    lexicon = Lexicon(count_words(pa.array([*made_up_texts(), ", ".join(seen), "stuppid"])))
+    assert restore(pa.array(["claaaass"]), MODEL, lexicon).to_pylist() == ["class"]
+    odd = pa.array(["mp3.", "b2b", "e-mail", "looser", "good", "class", "coffee", "worthless!"])
+    assert restore(odd, MODEL, lexicon) == odd != restore(odd, MODEL)
+    assert restore(pa.array(list(DISGUISES)), MODEL, lexicon).to_pylist() == [*DISGUISES.values()]
 
 
 def test_disguises_are_undone_and_plain_text_is_left_alone():
@@ -113,7 +161,7 @@ def test_every_word_with_a_doubled_letter_takes_its_cheapest_path():
     words = {*INSULTS, "imbécile", "blöd", *" ".join(made_up_texts()[:20]).lower().split()}
     doubled = [word[: at + 1] + word[at:] for word in sorted(words) for at in range(len(word))]
     restored = restore(pa.array(doubled), MODEL).to_pylist()
-    assert restored == [most_likely(word, MODEL) for word in doubled]
+    assert restored == most_likely(pa.array(doubled), MODEL).to_pylist()
 
 
 def test_a_double_that_is_meant_does_not_make_the_next_one_cheap_to_drop():
@@ -149,6 +197,35 @@ def test_every_telling_word_counts_however_many_there_are(spark):
     assert [row.text for row in found if (row.score >= 0.5) != row.doc_id] == []
 
 
+def test_markers_and_scores_equal_a_plain_version(spark):
+    texts, labels = made_up_texts(), np.arange(400) % 4 == 0
+    labelled = small_frame(spark, enumerate(labels.astype(int).tolist()), LABELS)
+    docs = texts_frame(spark, enumerate(texts))
+    model = toxicity.train(docs, labelled)
+
+    def terms(word):
+        return [word, *(f"{word[:length]}-" for length in range(3, min(len(word), 13)))]
+
+    def likelihood(hits, n):
+        return sum(it * math.log(it / n) for it in (hits, n - hits) if it)
+
+    def is_marker(bad, good):
+        gain = likelihood(bad, 100) + likelihood(good, 300) - likelihood(bad + good, 400)
+        return bad / 100 > good / 300 and gain > toxicity.MIN_EVIDENCE
+
+    words = [re.findall("[a-z]+", it) for it in model.spelling.restore(pa.array(texts)).to_pylist()]
+    counts = [Counter(term for word in own for term in terms(word)) for own in words]
+    holding = Counter((term, bad) for own, bad in zip(counts, labels, strict=True) for term in own)
+    markers = [it for it, bad in holding if bad and is_marker(holding[it, 1], holding[it, 0])]
+    per_word = np.array([[own[it] for it in markers] for own in counts]).T * 200
+    features = np.vstack([np.ones(400), np.log1p(per_word / [len(it) + 100 for it in words])]).T
+    wanted = sigmoid(features @ newton(features, labels, toxicity.PENALTY))
+
+    assert len(model.markers) == len(markers)
+    found = toxicity.with_toxicity(docs, model).orderBy("doc_id").collect()
+    assert [row.score for row in found] == pytest.approx(wanted, abs=1e-4)
+
+
 def test_an_empty_corpus_gives_a_model_that_knows_nothing(spark):
     model = toxicity.train(texts_frame(spark, []), small_frame(spark, [], LABELS))
     assert toxicity.with_toxicity(texts_frame(spark, [(1, "1d10t")]), model).first().score == 0.5
@@ -163,6 +240,14 @@ def test_held_out_sample_documents_are_classified(spark, sample_dirs):
     assert outcomes[0, 0] >= 99 * outcomes[0, 1]
 
 
+def test_the_sample_corpus_keeps_its_words_and_sees_through_their_disguises(sample_dirs):
+    texts = pq.read_table(sample_dirs / "sf0.1/documents.parquet")["text"].combine_chunks()
+    model, lexicon = CharacterModel.from_counts(count_grams(texts)), Lexicon(count_words(texts))
+    noisy = "worthless worthleess w0rthless sstupid paathetic looser loserr"
+    [restored] = restore(pa.array([noisy]), model, lexicon).to_pylist()
+    assert restored == "worthless worthless worthless stupid pathetic loser loser"
+
+
 def test_copies_of_one_toxic_text_do_not_hide_the_others(spark, sample_dirs, tmp_path):
     docs, labels = (table_rows(sample_dirs / "sf0.1", table) for table in ("documents", "labels"))
     toxic = {row["doc_id"]: row["toxic"] for row in labels}
