@@ -37,11 +37,13 @@ from halfstar.llm.support.words import doubling_widths, widening_hashes
 SUBTREES_PER_GROUP = 4
 # A subtree below this share of a task's memory is not worth another pass to split it.
 NEGLIGIBLE_SHARE = 1 / 256
+# Prefixes are counted in so many slots. One that only shares a crowded slot is lengthened too.
+PREFIX_SLOTS = 2**18
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The shape of the tree: its `depth` in words, and each edge's sorted `crowded` prefixes."""
+    """The shape of the tree: its `depth` in words, and each edge's sorted `crowded` slots."""
 
     depth: int
     crowded: tuple[np.ndarray, ...] = ()
@@ -77,7 +79,7 @@ class SuffixTree:
         prefix, growing = np.zeros(len(leaves), np.uint64), np.arange(len(leaves))
         for edge, crowded in zip(self.edges, (None, *self.crowded), strict=False):
             if crowded is not None:
-                growing = growing[find(prefix[growing], crowded)[0]]
+                growing = growing[find(prefix[growing] % PREFIX_SLOTS, crowded)[0]]
             prefix[growing] = scramble(prefix[growing] + leaves[edge][growing] + 1)
         return prefix, growing
 
@@ -130,12 +132,12 @@ def repeated_spans(passages: DataFrame, n_words: int, depth: int, group_size: in
 def partitioned_tree(passages: DataFrame, depth: int, largest: float) -> SuffixTree:
     """Lengthen prefixes, an edge per pass, until none starts more than `largest` suffixes.
 
-    Only crowded prefixes are collected: at each length, fewer than all suffixes over `largest`.
+    Only the crowded slots are collected, at most `PREFIX_SLOTS` a pass however large the corpus.
     """
     tree = SuffixTree(depth)
     for _ in range(len(tree.edges) - 1):
         counts = _prefix_counts(passages, tree).where(F.col("n") > largest)
-        crowded = np.asarray(counts.toArrow()["prefix"]).view(np.uint64)
+        crowded = np.asarray(counts.toArrow()["slot"]).view(np.uint64)
         if not len(crowded):
             break
         tree = replace(tree, crowded=(*tree.crowded, np.sort(crowded)))
@@ -143,15 +145,15 @@ def partitioned_tree(passages: DataFrame, depth: int, largest: float) -> SuffixT
 
 
 def _prefix_counts(passages: DataFrame, tree: SuffixTree) -> DataFrame:
-    """Suffixes per longest prefix. Equal ones in a piece count once, as they will travel once."""
+    """Suffixes per slot of the longest prefixes. Equal ones in a piece count, and travel, once."""
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             leaves = tree.leaves(*piece.columns)
             prefix, longest = tree.prefixes(leaves)
             _, distinct = np.unique(leaves["last_low"][longest], return_index=True)
-            prefixes, counts = np.unique(prefix[longest[distinct]], return_counts=True)
-            yield pa.record_batch({"prefix": prefixes.view(np.int64), "n": counts})
+            slots, counts = np.unique(prefix[longest[distinct]] % PREFIX_SLOTS, return_counts=True)
+            yield pa.record_batch({"slot": slots.view(np.int64), "n": counts})
 
-    counted = passages.mapInArrow(count, "prefix BIGINT, n BIGINT")
-    return counted.groupBy("prefix").agg(F.sum("n").alias("n"))
+    counted = passages.mapInArrow(count, "slot BIGINT, n BIGINT")
+    return counted.groupBy("slot").agg(F.sum("n").alias("n"))

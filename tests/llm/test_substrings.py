@@ -84,6 +84,10 @@ def test_other_text_stays_as_it_is_and_spent_documents_go(spark):
     assert_same_rows(kept, [(" a b c\n", 1), ("é  y ", 2), (None, 4), (" ", 5), ("a b", 6)])
 
 
+def test_an_empty_table_has_no_repeats(spark):
+    assert remove_repeats(texts_frame(spark, [])).collect() == []
+
+
 def test_prefixes_grow_until_every_subtree_is_small_enough(spark):
     rng = random.Random(0)
     words = [[rng.choice([1, 1, rng.getrandbits(60)]) for _ in range(200)] for _ in range(40)]
