@@ -104,6 +104,10 @@ def test_one_row_of_each_class_stays(spark, small_tiles_and_lists):
     assert all(rows[n][0] == results[n][3] for n in places)
 
 
+def test_an_empty_table_has_no_classes(spark):
+    assert with_classes(texts_frame(spark, [])).collect() == []
+
+
 def test_classes_of_the_sample_documents(spark, sample_dirs):
     data_dir = str(sample_dirs / "sf0.01")
     classes = near_duplicate_classes(spark, data_dir)

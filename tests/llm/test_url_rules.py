@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from halfstar.llm.filters.url_rules import judge_urls, rule_table
@@ -66,6 +68,28 @@ def test_a_block_reaches_every_alias_unless_an_allow_goes_first(spark):
     assert {row.url: (row.verdict, row.decided_by) for row in rows} == wanted
 
 
+def test_verdicts_on_a_random_link_graph_equal_union_find(spark):
+    rng, actions = random.Random(0), {"bad": "block", "good": "allow"}
+    hosts = rng.choices(["bad", "good", "plain"], [3, 1, 16], k=400)
+    action_of = {f"http://{host}.test/{n}": actions.get(host) for n, host in enumerate(hosts)}
+    links, parent = [rng.sample(list(action_of), 2) for _ in range(190)], {}
+
+    def root(url):
+        return root(parent[url]) if url in parent else url
+
+    for one, other in links:
+        if root(one) != root(other):
+            parent[root(one)] = root(other)
+
+    def verdict(url):
+        of_class = {action for other, action in action_of.items() if root(other) == root(url)}
+        return action_of[url] or ("block" if of_class == {None, "block"} else "allow")
+
+    pages, rules = list(action_of)[:300], [(it, f"{host}.test/") for host, it in actions.items()]
+    found = {row.url: row.verdict for row in judged(spark, pages, rules, links)}
+    assert found == {url: verdict(url) for url in pages}
+
+
 def test_empty_tables_and_unknown_actions(spark):
     assert judged(spark, [], []) == []
     with pytest.raises(ValueError, match="allow or block"):
