@@ -1,8 +1,8 @@
 """From raw documents to the token ids of a training mixture.
 
 Each stage takes `(spark, docs, sf_dir)`: the documents that the stage before it kept, and the
-folder of the corpus's tables. All but the last return the columns that they were given. What
-becomes of nulls, blank texts and repeated rows is stated by the operator that each one calls.
+folder of the corpus's tables. All but the last return the columns that they were given. Every
+stage reads whole texts, ignores columns that it does not name, and turns no rows into no rows.
 """
 
 import argparse
@@ -20,27 +20,43 @@ from halfstar.llm.training import bpe, mixing
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Co-train on the documents and the folder's `labels`, and drop those that score below half."""
+    """Co-train on the documents and the folder's `labels`, and drop those that score below half.
+
+    Null and blank texts go. A null source or language is a category, and equal rows fare alike.
+    """
     return quality.keep_good(docs, quality.train(docs, read(spark, sf_dir, "labels")))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% of their 5-word shingles, keep the one with the least id."""
+    """Of documents linked by 80% of their 5-word shingles, keep the one with the least id.
+
+    A null id comes last, a repeated row stays once, and null or blank texts link with nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut 50-word runs that an earlier document has; a document that loses every word goes."""
-    return without_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Cut 50-word runs that an earlier document has; a document that loses every word goes.
+
+    `n_chars`, if there, is kept right. Null or blank texts and rows without an id stay as they are,
+    and repeated rows are cut alike.
+    """
+    cut = without_repeats(docs)
+    if "n_chars" not in cut.columns:
+        return cut
+    return cut.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source to its target. A document taken twice is two equal rows."""
+    """Repeat or thin each source to its target. A document taken twice is two equal rows.
+
+    Null is a source too, a null or blank text has no words, and repeated rows draw alike.
+    """
     return mixing.mix(docs, standard_mixture(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`(doc_id, source, ids, n_tokens)` for each row of the mixture."""
+    """`(doc_id, source, ids, n_tokens)` for each row, repeated or not; a null text is empty."""
     encoded = bpe.encode(docs.select("doc_id", "source", "text"), standard_vocabulary(), ["text"])
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
