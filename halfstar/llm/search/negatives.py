@@ -36,6 +36,9 @@ from halfstar.scale.scratch import SizedTable
 from halfstar.scale.skew import lookup
 
 COMPONENTS_PER_SHARD = 2**19
+# Up to that size, shards grow with the root of all rows, so that small tables make several tasks.
+SHARD_ROWS_PER_ROOT = 16
+MIN_SHARD_ROWS = 2048
 
 
 @dataclass(frozen=True)
@@ -56,7 +59,8 @@ def build_index(
     rows = _usable(vectors, scale)
     dimension = rows.totals["dimension"]
     numbered = number_rows(rows.df, ["label", F.desc("length"), "vec_id"], "number").df
-    shard_rows = math.ceil(components_per_shard / dimension)
+    shard_rows = max(SHARD_ROWS_PER_ROOT * math.isqrt(rows.n_rows), MIN_SHARD_ROWS)
+    shard_rows = min(shard_rows, math.ceil(components_per_shard / dimension))
     dealt = numbered.withColumn("shard", F.expr(f"(number - 1) div {shard_rows}"))
 
     own_shards = {"first_own": F.min("shard"), "last_own": F.max("shard")}
