@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import day_of_epoch
 from halfstar.scale.frames import named, total, union_all
 from halfstar.scale.scratch import SizedTable, materialize
-from halfstar.scale.skew import lookup, lookup_by
+from halfstar.scale.skew import KeyGroups, lookup_by
 
 MIN_SLICE_ROWS = 100
 # The dimensions of a slice of the ratings, and the flag that says that it takes all their values.
@@ -81,13 +81,14 @@ def rating_slices(rows: DataFrame, min_rows: int = MIN_SLICE_ROWS) -> DataFrame:
     `rows` are usable ratings with their genres. `rating_year` is in UTC, and null for an unusable
     `ts`. `activity` is the user's number of rows, rounded down to a power of ten.
     """
-    n_digits = F.length(F.count("*").cast("string"))
-    activity = F.rpad(F.lit("1"), n_digits, "0").cast("bigint").alias("activity")
-    users = materialize(rows.groupBy("user_id").agg(activity))
     year = F.year(day_of_epoch("ts")).alias("rating_year")
-    described = lookup(rows.select("user_id", "rating", "genres", year), users, "user_id")
+    by_user = KeyGroups.of(rows.select("user_id", "rating", "genres", year), "user_id")
+    n_digits = F.length(F.col("activity").cast("string"))
+    rounded_down = F.rpad(F.lit("1"), n_digits, "0").cast("bigint")
+    # Stored user by user, so that each task can count a user once per cell before the shuffle.
+    stored = materialize(by_user.attach(activity=F.count("*")).withColumn("activity", rounded_down))
     return iceberg_cube(
-        described if users.is_small else materialize(described).df,
+        stored.df,
         SLICE_DIMENSIONS,
         min_rows,
         n=F.count("*"),

@@ -64,22 +64,22 @@ def in_ranges(table: SizedTable, key: str, order: Sequence[str]) -> DataFrame:
     """Add `_range`, which rises along `order`, and `_is_cut`: whether the key has any cuts."""
     most_cuts = RANGES_PER_PARTITION * shuffle_partitions(table.df.sparkSession)
     range_rows = max(table.n_rows / most_cuts, MIN_RANGE_ROWS)
-    position = F.struct(*order)
-    sampled = table.df.where(uniform(key, *order) * range_rows < 1)
+    placed = table.df.withColumn("_position", F.struct(*order))
+    sampled = placed.where(uniform(key, *order) * range_rows < 1)
     by_key = sampled.groupBy(F.col(key).alias("_cut_key"))
     cuts = materialize(
-        by_key.agg(F.sort_array(F.collect_set(position)).alias("_cuts")),
+        by_key.agg(F.sort_array(F.collect_set("_position")).alias("_cuts")),
         longest=F.max(F.size("_cuts")),
     )
 
-    ranged = table.df.join(F.broadcast(cuts.df), F.col(key).eqNullSafe(F.col("_cut_key")), "left")
+    ranged = placed.join(F.broadcast(cuts.df), F.col(key).eqNullSafe(F.col("_cut_key")), "left")
     ranged = ranged.withColumns({"_range": F.lit(0), "_is_cut": F.isnotnull("_cuts")})
     # A binary search for the number of cuts up to the row, unrolled to stay in generated code.
     for bit in reversed(range((cuts.totals["longest"] or 0).bit_length())):
         further = F.col("_range") + 2**bit
-        has_passed = F.get("_cuts", further - 1) <= position
+        has_passed = F.get("_cuts", further - 1) <= F.col("_position")
         ranged = ranged.withColumn("_range", F.when(has_passed, further).otherwise(F.col("_range")))
-    return ranged.drop("_cut_key", "_cuts")
+    return ranged.drop("_position", "_cut_key", "_cuts")
 
 
 def _or_zero(value: Column) -> Column:
