@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from halfstar.llm.support.arrays import offsets_of
 from halfstar.llm.support.words import Words
 
-N_COUNTERS = 2**21
+N_COUNTERS = 2**20
 
 _WITHOUT_MARKS = bytes.maketrans(b",.:;?", b"     ")
 
