@@ -6,10 +6,11 @@ import numpy as np
 
 from halfstar.llm.filters.views import N_SLOTS, View
 from halfstar.llm.support import logistic, sparse_logistic
-from halfstar.llm.support.arrays import offsets_of
+from halfstar.llm.support.arrays import offsets_of, steps
 from halfstar.llm.support.sparse import SparseRows
 
 CALIBRATION_PENALTY = 1.0
+_ROWS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -24,17 +25,26 @@ class ViewModel:
     def fit(cls, view: View, labels: np.ndarray, penalty: float, prior: list[float]) -> "ViewModel":
         """Fit the few, correlated numbers exactly, and then the slots beside their log-odds."""
         of_numbers, slots = logistic.fit(view.numbers, labels, penalty, prior), view.slots
-        used, columns = np.unique(slots.columns, return_inverse=True)
-        starts = offsets_of(slots.lengths)[:-1]
-        rows = SparseRows(
-            np.insert(columns.astype(np.int32), starts, len(used)),
-            np.insert(slots.values, starts, view.numbers @ of_numbers),
-            slots.lengths + 1,
-        )
-        weights = sparse_logistic.fit([rows], len(used) + 1, labels, np.ones(len(labels)), penalty)
-        of_numbers, of_slots = weights[-1] * of_numbers, np.zeros(N_SLOTS)
+        is_used = np.zeros(N_SLOTS, bool)
+        is_used[slots.columns] = True
+        column_of, offsets = np.cumsum(is_used, dtype=np.int32), offsets_of(slots.lengths)
+
+        def block(some: slice) -> SparseRows:
+            """Column 0 has the numbers' log-odds, and the slots in use follow."""
+            starts = offsets_of(slots.lengths[some])
+            cells = slice(offsets[some.start], offsets[some.start] + starts[-1])
+            return SparseRows(
+                np.insert(column_of[slots.columns[cells]], starts[:-1], 0),
+                np.insert(slots.values[cells], starts[:-1], view.numbers[some] @ of_numbers),
+                slots.lengths[some] + 1,
+            )
+
+        blocks = list(map(block, steps(len(labels), _ROWS_AT_ONCE)))
+        shares = np.ones(len(labels))
+        weights = sparse_logistic.fit(blocks, is_used.sum() + 1, labels, shares, penalty)
+        of_numbers, of_slots = weights[1] * of_numbers, np.zeros(N_SLOTS, np.float32)
         of_numbers[0] += weights[0]
-        of_slots[used] = weights[1:-1]
+        of_slots[is_used] = weights[2:]
         return cls(of_numbers, of_slots, penalty)
 
     def log_odds(self, view: View) -> np.ndarray:
@@ -46,7 +56,7 @@ class ViewModel:
         shift, stretch = logistic.fit(log_odds, labels, CALIBRATION_PENALTY, (0, 1))
         of_numbers = stretch * self.of_numbers
         of_numbers[0] += shift
-        return replace(self, of_numbers=of_numbers, of_slots=stretch * self.of_slots)
+        return replace(self, of_numbers=of_numbers, of_slots=float(stretch) * self.of_slots)
 
     def evidence(self, view: View, labels: np.ndarray, counts: np.ndarray | int = 1) -> np.ndarray:
         """For each slot, the likelihood's slope and a bound on its curvature. It adds over rows.
@@ -64,4 +74,4 @@ class ViewModel:
         """One step for the slots: the words and hosts that a labelled sample is too small for."""
         slope, curvature = evidence
         step = (slope - self.penalty * self.of_slots) / (curvature + self.penalty)
-        return replace(self, of_slots=self.of_slots + step)
+        return replace(self, of_slots=self.of_slots + step.astype(np.float32))
