@@ -65,7 +65,7 @@ def search(index: ImpactIndex, queries: DataFrame, k: int) -> DataFrame:
         return scan_shards(index.shards.df, sent, partial(scan_shard, index.dimension, k), "BIGINT")
 
     asking = _with_length(one_per_id(in_whole_numbers(queries, index.scale)))
-    first = visit(asking.selectExpr("*", "0L AS shard", "bigint(NULL) AS floor"))
+    first = visit(asking.select("*", every_slot(1).alias("shard"), F.expr("bigint(NULL) AS floor")))
     if index.shards.n_rows < 2:
         return ranked(first, k)
 
