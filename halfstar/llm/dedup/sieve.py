@@ -81,9 +81,9 @@ class Sieve:
 
         # What a piece settles depends on its rows, so a repeated task must cut the same pieces.
         scattered = rows.sortWithinPartitions("owner").mapInArrow(scatter, _PARCEL)
-        met = _by_group(scattered, n_groups).applyInArrow(meet, _PARCEL)
+        met = by_group(scattered, n_groups).applyInArrow(meet, _PARCEL)
         schema = from_arrow_schema(_columns(no_findings).schema)
-        return _by_group(met, n_groups).applyInArrow(gather, schema)
+        return by_group(met, n_groups).applyInArrow(gather, schema)
 
 
 def owner_id(*columns: str) -> Column:
@@ -113,7 +113,7 @@ def split_shared(records: Records) -> tuple[Records, Records]:
     return shared, np.concatenate([records.compress(~is_shared), witnesses])
 
 
-def _by_group(parcels: DataFrame, n_groups: int) -> GroupedData:
+def by_group(parcels: DataFrame, n_groups: int) -> GroupedData:
     """A task for each group. Dealt by hash, some tasks would get several and some none."""
     return parcels.repartitionById(n_groups, "group").groupBy("group")
 

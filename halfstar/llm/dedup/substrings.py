@@ -12,7 +12,8 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.dedup.sieve import (
@@ -24,7 +25,7 @@ from halfstar.llm.dedup.sieve import (
     split_shared,
 )
 from halfstar.llm.dedup.spans import merged_spans, spans_by_row, without_spans
-from halfstar.llm.dedup.suffix_trees import repeated_spans
+from halfstar.llm.dedup.suffix_trees import maximal_spans, repeated_spans
 from halfstar.llm.support.arrays import (
     offsets_of,
     ranges,
@@ -38,11 +39,12 @@ from halfstar.llm.support.batches import Batches, pieces, with_computed
 from halfstar.llm.support.steps import attach, hashed, quoted, store, store_result, unused_name
 from halfstar.llm.support.words import Words, doubling_widths, estimated_words
 from halfstar.scale.frames import named, total
+from halfstar.scale.scratch import SizedTable
 
 MIN_WORDS = 50
 
 _ANCHOR = np.dtype([("key", "u8"), ("owner", "i8"), ("start", "i4"), ("end", "i4")])
-_PASSAGE = "doc_id BIGINT, owner BIGINT, start INT, words ARRAY<BIGINT>"
+_PASSAGE = "bundle BIGINT, doc_id BIGINT, owner BIGINT, start INT, words ARRAY<BIGINT>"
 _RESULT = """
     text STRING, n_words BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start: INT, end: INT>>
 """
@@ -83,22 +85,49 @@ def without_repeats(
     return shortened.where(~F.col(is_spent)).select(*map(quoted, docs.columns))
 
 
+def maximal_repeats(
+    docs: DataFrame, min_words: int = MIN_WORDS, group_size: int = GROUP_SIZE
+) -> DataFrame:
+    """`(doc_id, start, n_words, n_occurrences)` for each passage that several documents share.
+
+    A passage has at least `min_words` words, and a further word on either side would cost it an
+    occurrence. It is given by its first occurrence, with `start` counting words from 0. Passages
+    may lie inside each other, and every suffix that begins one travels whole. So a large group of
+    near copies costs the square of their length here, which it does not in `remove_repeats`.
+
+    Rows with a null `doc_id` or text take no part, a repeated row adds to `n_occurrences` but
+    shares nothing with itself, other columns are ignored, and an empty table gives no rows.
+    """
+
+    def repeats() -> DataFrame:
+        spans = maximal_spans(_suspect_passages(docs, min_words), min_words, group_size)
+        return spans.selectExpr("doc_id", "start", "end - start AS n_words", "n AS n_occurrences")
+
+    return store_result(docs.sparkSession, repeats)
+
+
 def _with_repeats(docs: DataFrame, column: str, min_words: int, group_size: int) -> DataFrame:
     """Add `column`: overlapping spans that cover the words to remove, or null."""
-    if min_words < 1:
-        raise ValueError(f"a repeat must have at least one word, not {min_words}")
-    identity = {"doc_id": F.col("doc_id").cast("bigint"), "owner": owner_id("doc_id", "text")}
-    texts = docs.select(*named(identity), "text").dropna()
-    repeats = store_result(docs.sparkSession, partial(_repeats, texts, min_words, group_size))
-    return attach(docs, hashed(repeats.withColumnRenamed("spans", column)), **identity)
+
+    def repeats() -> DataFrame:
+        spans = repeated_spans(_suspect_passages(docs, min_words), min_words, group_size)
+        return _gathered(spans, "doc_id", "owner").withColumnRenamed("spans", column)
+
+    return attach(docs, hashed(store_result(docs.sparkSession, repeats)), **_identity())
 
 
-def _repeats(texts: DataFrame, min_words: int, group_size: int) -> DataFrame:
+def _identity() -> dict[str, Column]:
+    return {"doc_id": F.col("doc_id").cast("bigint"), "owner": owner_id("doc_id", "text")}
+
+
+def _suspect_passages(docs: DataFrame, min_words: int) -> SizedTable:
+    """The stretches of text, as fingerprints of words, outside of which nothing is shared."""
+    if min_words < 1:
+        raise ValueError(f"a repeat must have at least one word, not {min_words}")
+    texts = docs.select(*named(_identity()), "text").dropna()
     anchored = store(_gathered(_anchored_spans(texts, min_words), "owner")).df
     suspects = texts.join(hashed(anchored), "owner")
-    passages = store(suspects.mapInArrow(_passages, _PASSAGE), n_words=total(F.size("words")))
-    repeats = repeated_spans(passages.df, passages.totals["n_words"], min_words, group_size)
-    return _gathered(repeats, "doc_id", "owner")
+    return store(suspects.mapInArrow(_passages, _PASSAGE), n_words=total(F.size("words")))
 
 
 def _gathered(spans: DataFrame, *keys: str) -> DataFrame:
@@ -139,13 +168,15 @@ def _anchors(min_words: int, owners: pa.Array, texts: pa.Array) -> np.ndarray:
 
 
 def _passages(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches):
+    """The passages of one piece of input make a bundle, which therefore fits in memory."""
+    for number, piece in enumerate(pieces(batches), start=TaskContext.get().partitionId() << 32):
         words, spans = Words.of(piece["text"]), spans_by_row(piece["spans"])
         row, start = spans["row"].copy(), spans["start"].copy()
         lengths = np.maximum(np.minimum(spans["end"], words.counts[row]) - start, 0)
         at = ranges(offsets_of(words.counts)[row] + start, lengths)
         hashes = words.span_hashes(words.starts[at], words.ends[at]).view(np.int64)
-        whose = {name: piece[name].take(row) for name in ("doc_id", "owner")}
+        whose = {"bundle": scramble(np.full(len(row), number, np.uint64)).view(np.int64)}
+        whose |= {name: piece[name].take(row) for name in ("doc_id", "owner")}
         yield pa.record_batch(whose | {"start": start, "words": to_lists(hashes, lengths)})
 
 

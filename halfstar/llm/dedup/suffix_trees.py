@@ -1,159 +1,203 @@
 """A generalised suffix tree over words, built as independent subtrees that each fit in memory.
 
-As in Mansour et al., "ERA" (VLDB 2011), suffixes are counted by prefix, and a prefix that too
-many of them share is lengthened until none does. The subtrees under these prefixes are dealt to
-groups, and each group is built top-down by one task.
+The subtrees under the prefixes of `suffixes` are dealt to groups. A task sorts a group's suffixes,
+and the lengths of their common prefixes give the internal nodes of its compacted subtrees, each
+with a depth of its own (Abouelhoda et al., "Replacing suffix trees with enhanced suffix arrays").
 
-Two things keep a suffix at 40 bytes. Edges have elastic ranges, ending after 1, 2, 4, ... words,
-and are labelled with a fingerprint of the path so far. And the tree stops at the depth from which
-a repeat counts, since nodes below it only tell apart suffixes that are already known to repeat.
+Nodes above the prefixes, on the trunk, have leaves in several groups. Each group prunes its
+subtrees to stubs that say what hangs from the trunk, and the stubs of a root are joined in a second
+tree. So a passage that a third of all documents share is never gathered in one task.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from halfstar.llm.dedup.sieve import Sieve, group_count
-from halfstar.llm.dedup.spans import merged_spans
+from halfstar.llm.dedup.sieve import by_group, group_count
+from halfstar.llm.dedup.suffixes import LEAF, SEVERAL, WORD_BYTES, common_word, suffixes, to_paths
 from halfstar.llm.support.arrays import (
-    find,
-    from_lists,
+    from_strings,
     offsets_of,
     ranges,
-    records,
     row_numbers,
     run_starts,
     runs,
-    scramble,
 )
-from halfstar.llm.support.batches import Batches, pieces
-from halfstar.llm.support.words import doubling_widths, widening_hashes
+from halfstar.llm.support.batches import pieces
+from halfstar.llm.support.steps import store
+from halfstar.scale.frames import total
+from halfstar.scale.scratch import SizedTable
 
-# A group is made of at least this many subtrees, so that dealing them by hash comes out even.
-SUBTREES_PER_GROUP = 4
-# A subtree below this share of a task's memory is not worth another pass to split it.
-NEGLIGIBLE_SHARE = 1 / 256
-# Prefixes are counted in so many slots. One that only shares a crowded slot is lengthened too.
-PREFIX_SLOTS = 2**18
+# A leaf takes about as much memory as so many words of its path.
+WORDS_PER_LEAF = 4
 
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """The shape of the tree: its `depth` in words, and each edge's sorted `crowded` slots."""
-
-    depth: int
-    crowded: tuple[np.ndarray, ...] = ()
-
-    @property
-    def edges(self) -> dict[str, type]:
-        """The labels along a path. The last edge decides equality, so it has 64 bits, in halves."""
-        inner = dict.fromkeys((f"to_{it}" for it in doubling_widths(self.depth)[:-1]), np.uint16)
-        return inner | {"last_low": np.uint32, "last_high": np.uint32}
-
-    @property
-    def leaf(self) -> np.dtype:
-        place = {"doc_id": np.int64, "owner": np.int64, "start": np.int32}
-        return np.dtype(list((self.edges | place).items()))
-
-    def leaves(
-        self, doc_ids: pa.Array, owners: pa.Array, starts: pa.Array, words: pa.Array
-    ) -> np.ndarray:
-        """A leaf for each suffix of the passages that is at least `depth` words long."""
-        hashes, lengths = from_lists(words)
-        counts = np.maximum(lengths - self.depth + 1, 0)
-        at = ranges(offsets_of(lengths)[:-1], counts)
-        paths = [path[at] for path in widening_hashes(hashes.view(np.uint64), self.depth)]
-        leaves = np.zeros(len(at), self.leaf)
-        for edge, label in zip(self.edges, [*paths, paths[-1] >> 32], strict=True):
-            leaves[edge] = label
-        leaves["doc_id"], leaves["owner"] = np.repeat(doc_ids, counts), np.repeat(owners, counts)
-        leaves["start"] = ranges(np.asarray(starts), counts)
-        return leaves
-
-    def prefixes(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each leaf's shortest prefix that is not crowded, and the leaves with the longest ones."""
-        prefix, growing = np.zeros(len(leaves), np.uint64), np.arange(len(leaves))
-        for edge, crowded in zip(self.edges, (None, *self.crowded), strict=False):
-            if crowded is not None:
-                growing = growing[find(prefix[growing] % PREFIX_SLOTS, crowded)[0]]
-            prefix[growing] = scramble(prefix[growing] + leaves[edge][growing] + 1)
-        return prefix, growing
-
-    def deep_nodes(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The leaves below an internal node of full depth, and the number of each one's node.
-
-        Each edge splits the nodes by their leaves' labels. A leaf left alone is not read further.
-        """
-        below, node = np.arange(len(leaves)), np.zeros(len(leaves), np.int64)
-        for edge in self.edges:
-            child = node << 32 | leaves[edge][below]
-            order = np.argsort(child, kind="stable")
-            _, sizes = runs(child[order])
-            below, node = below[order[np.repeat(sizes > 1, sizes)]], row_numbers(sizes[sizes > 1])
-        return below, node
-
-    def later_occurrences(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Spans for the leaves whose deep node has an earlier document, and the other leaves."""
-        below, node = self.deep_nodes(leaves)
-        deep = leaves.take(below)
-        deep = deep.take(np.lexsort((deep["start"], deep["owner"], deep["doc_id"], node)))
-        starts, sizes = runs(node)
-        is_later = deep["doc_id"] > np.repeat(deep["doc_id"][starts], sizes)
-
-        later = deep.compress(is_later)
-        places = {name: later[name] for name in ("doc_id", "owner", "start")}
-        spans = records(**places, end=later["start"] + self.depth)
-        earliest = deep.compress(~is_later & run_starts(node, deep["owner"], deep["start"]))
-        return spans, np.concatenate([np.delete(leaves, below), earliest])
-
-
-def repeated_spans(passages: DataFrame, n_words: int, depth: int, group_size: int) -> DataFrame:
-    """`(doc_id, owner, start, end)` of the maximal stretches that repeat smaller `doc_id`s.
-
-    `passages` has `(doc_id, owner, start, words)`, with `n_words` fingerprints in all. The deep
-    nodes of a maximal repeat's successive suffixes lie in different subtrees, and their overlapping
-    spans are merged to give the whole of it.
-    """
-    n_groups = group_count(passages.sparkSession, n_words, group_size)
-    largest = max(n_words / (n_groups * SUBTREES_PER_GROUP), group_size * NEGLIGIBLE_SHARE)
-    tree = partitioned_tree(passages, depth, largest)
-
-    def subtree(leaves: np.ndarray) -> np.ndarray:
-        return tree.prefixes(leaves)[0]
-
-    sieve = Sieve(tree.leaf, tree.leaves, subtree, tree.later_occurrences, merged_spans)
-    return sieve.findings(passages, n_groups)
+_PLACE = ("doc_id", "owner", "start")
+_OCCURRENCE = "doc_id BIGINT, owner BIGINT, start INT, n BIGINT, depth BIGINT"
 
 
-def partitioned_tree(passages: DataFrame, depth: int, largest: float) -> SuffixTree:
-    """Lengthen prefixes, an edge per pass, until none starts more than `largest` suffixes.
+@dataclass(frozen=True)
+class Subtrees:
+    """Sorted `leaves`, their paths' `words` and `offsets`, and the internal nodes above them.
 
-    Only the crowded slots are collected, at most `PREFIX_SLOTS` a pass however large the corpus.
+    A node has a `depth`, counted in the words of a path, and `size` leaves from its `first` on.
     """
-    tree = SuffixTree(depth)
-    for _ in range(len(tree.edges) - 1):
-        counts = _prefix_counts(passages, tree).where(F.col("n") > largest)
-        crowded = np.asarray(counts.toArrow()["slot"]).view(np.uint64)
-        if not len(crowded):
-            break
-        tree = replace(tree, crowded=(*tree.crowded, np.sort(crowded)))
-    return tree
-
-
-def _prefix_counts(passages: DataFrame, tree: SuffixTree) -> DataFrame:
-    """Suffixes per slot of the longest prefixes. Equal ones in a piece count, and travel, once."""
 
-    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
+    leaves: pa.RecordBatch
+    words: np.ndarray
+    offsets: np.ndarray
+    depth: np.ndarray
+    first: np.ndarray
+    size: np.ndarray
+
+    @classmethod
+    def of(cls, batches: list[pa.RecordBatch]) -> "Subtrees":
+        leaves = pa.concat_batches(batches).sort_by("path")
+        data, offsets = from_strings(leaves["path"])
+        words, offsets = data.view(np.int64), offsets // WORD_BYTES
+        nodes = np.fromiter(_nodes(_common_lengths(words, offsets)), np.dtype((np.int64, 3)))
+        return cls(leaves, words, offsets, *nodes.T)
+
+    def later_occurrences(self) -> pa.RecordBatch:
+        """Each leaf with the deepest node above it that has a leaf of an earlier document."""
+        node, leaf, starts = self._descendants()
+        doc_ids = self._field("doc_id")[leaf]
+        later = np.flatnonzero(doc_ids > np.minimum.reduceat(doc_ids, starts)[node])
+        # Nodes come before their ancestors, so the first of a leaf is its deepest.
+        deepest = later[np.unique(leaf[later], return_index=True)[1]]
+        return self._occurrences(leaf[deepest], node[deepest], self._field("n")[leaf[deepest]])
+
+    def maximal_repeats(self) -> pa.RecordBatch:
+        """The earliest leaf of each node below the trunk that several documents reach.
+
+        Its leaves must differ both in the word before and in the word after the node's path.
+        """
+        node, leaf, starts = self._descendants()
+        doc_ids = self._field("doc_id")
+        is_maximal = (
+            (self.depth > self._field("trunk")[self.first])
+            & (common_word(self._field("before")[leaf], starts) == SEVERAL)
+            & (common_word(self._word_at(leaf, self.depth[node]), starts) == SEVERAL)
+        )
+        earliest = leaf[np.lexsort((self._field("start")[leaf], doc_ids[leaf], node))[starts]]
+        is_shared = np.maximum.reduceat(doc_ids[leaf], starts) > doc_ids[earliest]
+        found = np.flatnonzero(is_maximal & is_shared)
+        n_leaves = np.add.reduceat(self._field("n")[leaf], starts)
+        return self._occurrences(earliest[found], found, n_leaves[found])
+
+    def stubs(self) -> pa.RecordBatch:
+        """The leaves cut back to their trunks, with their root as prefix.
+
+        Of those that are then equal, the earliest document's stay, since another group may have a
+        still earlier one. One leaf of the latest document carries the count of them all.
+        """
+        leaf = np.flatnonzero(self._field("trunk"))
+        trunk, at = self._field("trunk")[leaf], self.offsets[leaf]
+        paths = to_paths(self.words[ranges(at, trunk)], trunk)
+        path = np.asarray(pc.dictionary_encode(paths).indices)
+        place = [self._field(name)[leaf] for name in _PLACE]
+        order = np.lexsort((*reversed(place), path))
+        leaf, trunk, path, *place = (values[order] for values in (leaf, trunk, path, *place))
+
+        starts, sizes = runs(path)
+        is_earliest = (place[0] == np.repeat(place[0][starts], sizes)) & run_starts(path, *place)
+        kept = np.concatenate([starts + sizes - 1, np.flatnonzero(is_earliest)])
+        counts = np.add.reduceat(self._field("n")[leaf], starts)
+        return pa.record_batch({
+            "prefix": self.words[self.offsets[leaf[kept]]],
+            "path": paths.take(order[kept]),
+            "trunk": trunk[kept],
+            **{name: values[kept] for name, values in zip(_PLACE, place, strict=True)},
+            "before": common_word(self._field("before")[leaf], starts)[path[kept]],
+            "after": common_word(self._word_at(leaf, trunk), starts)[path[kept]],
+            "n": np.pad(counts, (0, len(kept) - len(counts))),
+        })
+
+    def _field(self, name: str) -> np.ndarray:
+        return np.asarray(self.leaves[name])
+
+    def _descendants(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each node with each of its leaves, at most a pair per word, and where nodes start."""
+        return row_numbers(self.size), ranges(self.first, self.size), offsets_of(self.size)[:-1]
+
+    def _word_at(self, leaf: np.ndarray, depth: np.ndarray) -> np.ndarray:
+        at = self.offsets[leaf] + depth
+        inside = self.words.take(at, mode="clip")
+        return np.where(at < self.offsets[leaf + 1], inside, self._field("after")[leaf])
+
+    def _occurrences(self, leaf: np.ndarray, node: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        place = {name: self._field(name)[leaf] for name in _PLACE}
+        return pa.record_batch(place | {"n": n, "depth": self.depth[node]})
+
+
+def _common_lengths(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many words each path shares with the one before it; 0 before and after them all."""
+    lengths = np.diff(offsets)
+    common = np.minimum(lengths[:-1], lengths[1:])
+    differs = words[ranges(offsets[:-2], common)] != words[ranges(offsets[1:-1], common)]
+    bounds = offsets_of(common)
+    mismatches = np.append(np.flatnonzero(differs), bounds[-1])
+    agreed = mismatches[np.searchsorted(mismatches, bounds[:-1])] - bounds[:-1]
+    return np.pad(np.minimum(agreed, common), 1)
+
+
+def _nodes(common: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """The depth, first leaf and number of leaves of each internal node, children first."""
+    changes, unfinished = np.flatnonzero(run_starts(common)), [(0, 0)]
+    for leaf, shared in zip(changes.tolist(), common[changes].tolist(), strict=True):
+        first = leaf - 1
+        while shared < unfinished[-1][0]:
+            depth, first = unfinished.pop()
+            yield depth, first, leaf - first
+        if shared > unfinished[-1][0]:
+            unfinished.append((shared, first))
+
+
+def repeated_spans(passages: SizedTable, width: int, group_size: int) -> DataFrame:
+    """`(doc_id, owner, start, end)` of overlapping spans that cover all repeats of smaller ids."""
+    leaves = suffixes(passages, width, group_size, whole=False)
+    return _read_tree(leaves, Subtrees.later_occurrences, width, group_size).drop("n")
+
+
+def maximal_spans(passages: SizedTable, width: int, group_size: int) -> DataFrame:
+    """`(doc_id, owner, start, n, end)` of the first of each maximal repeat's `n` occurrences."""
+    leaves = suffixes(passages, width, group_size, whole=True)
+    return _read_tree(leaves, Subtrees.maximal_repeats, width, group_size)
+
+
+def _read_tree(
+    leaves: DataFrame, read: Callable[[Subtrees], pa.RecordBatch], width: int, group_size: int
+) -> DataFrame:
+    """What `read` finds in each group of subtrees, and then in each root's trunk."""
+    stored = store(leaves, size=total(F.length("path") / WORD_BYTES + WORDS_PER_LEAF))
+    n_groups = group_count(leaves.sparkSession, stored.totals["size"], group_size)
+    leaf = to_arrow_schema(leaves.schema)
+
+    def grouped(rows: DataFrame) -> GroupedData:
+        group = F.pmod("prefix", F.lit(n_groups)).cast("int")
+        return by_group(rows.select(*leaf.names, group.alias("group")), n_groups)
+
+    def below_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = Subtrees.of([batch.select(leaf.names) for batch in batches])
+        parts = [pa.table(tree.stubs()), pa.table(read(tree))]
+        yield from pa.concat_tables(parts, promote_options="default").to_batches()
+
+    def on_trunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stubs = pa.RecordBatch.from_pylist([], leaf)
         for piece in pieces(batches):
-            leaves = tree.leaves(*piece.columns)
-            prefix, longest = tree.prefixes(leaves)
-            _, distinct = np.unique(leaves["last_low"][longest], return_index=True)
-            slots, counts = np.unique(prefix[longest[distinct]] % PREFIX_SLOTS, return_counts=True)
-            yield pa.record_batch({"slot": slots.view(np.int64), "n": counts})
-
-    counted = passages.mapInArrow(count, "slot BIGINT, n BIGINT")
-    return counted.groupBy("slot").agg(F.sum("n").alias("n"))
+            tree = Subtrees.of([stubs, piece.select(leaf.names).cast(leaf)])
+            yield read(tree)
+            stubs = tree.stubs()
+        # All leaves have been seen, so no node is left for a later tree to finish.
+        no_trunk = pa.array(np.zeros(len(stubs), np.int32))
+        yield read(Subtrees.of([stubs.set_column(leaf.names.index("trunk"), "trunk", no_trunk)]))
+
+    lower = store(grouped(stored.df).applyInArrow(below_prefixes, f"{LEAF}, depth BIGINT")).df
+    upper = grouped(lower.where("depth IS NULL")).applyInArrow(on_trunk, _OCCURRENCE)
+    found = lower.where("depth IS NOT NULL").select(upper.columns).union(upper)
+    return found.withColumn("end", F.expr(f"int(start + depth + {width - 1})")).drop("depth")

@@ -1,14 +1,15 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.llm.dedup import sieve
-from halfstar.llm.dedup.substrings import remove_repeats, without_repeats
-from halfstar.llm.dedup.suffix_trees import partitioned_tree
+from halfstar.llm.dedup.substrings import maximal_repeats, remove_repeats, without_repeats
+from halfstar.llm.dedup.suffixes import SUBTREES_PER_GROUP, WORD_BYTES, suffixes
 from halfstar.llm.queries.dedup import REPEATED_PASSAGES_SQL, repeated_passages
 from halfstar.scale.frames import small_frame
+from halfstar.scale.scratch import measure
 from tests.helpers import assert_same_rows
 from tests.llm.helpers import (
     assert_clashing_columns_survive,
@@ -86,17 +87,55 @@ def test_other_text_stays_as_it_is_and_spent_documents_go(spark):
 
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(texts_frame(spark, [])).collect() == []
-
-
-def test_prefixes_grow_until_every_subtree_is_small_enough(spark):
-    rng = random.Random(0)
-    words = [[rng.choice([1, 1, rng.getrandbits(60)]) for _ in range(200)] for _ in range(40)]
-    schema = "doc_id BIGINT, owner BIGINT, start INT, words ARRAY<BIGINT>"
-    passages = small_frame(spark, [(n, n, 0, it) for n, it in enumerate(words)], schema)
-    tree = partitioned_tree(passages, depth=50, largest=100)
-    prefixes, _ = tree.prefixes(tree.leaves(*passages.toArrow().columns))
-    assert len(tree.crowded) >= 3
-    assert np.unique(prefixes, return_counts=True)[1].max() <= 100
+    assert maximal_repeats(texts_frame(spark, [])).collect() == []
+
+
+def plain_maximal_repeats(rows, width):
+    """Follow the occurrences of each run of `width` words to the right, a word at a time."""
+    texts = [(doc_id, words_of(text)) for doc_id, text in rows if doc_id is not None]
+    places = defaultdict(list)
+    for doc_id, words in texts:
+        for at in range(len(words) - width + 1):
+            places[tuple(words[at : at + width])].append((doc_id, at, words))
+
+    growing = [(width, found) for found in places.values()]
+    while growing:
+        length, found = growing.pop()
+        before = {words[at - 1] if at else object() for _, at, words in found}
+        if len(before) == 1 or len({doc_id for doc_id, _, _ in found}) == 1:
+            continue
+        longer = defaultdict(list)
+        for doc_id, at, words in found:
+            if at + length < len(words):
+                longer[words[at + length]].append((doc_id, at, words))
+        if all(len(rest) < len(found) for rest in longer.values()):
+            yield *min(found)[:2], length, len(found)
+        growing += [(length + 1, rest) for rest in longer.values()]
+
+
+@pytest.mark.parametrize(("width", "group_size"), [(1, 40), (7, 500), (50, 8000)])
+def test_nodes_give_the_maximal_repeats_with_their_lengths(spark, width, group_size):
+    wanted = list(plain_maximal_repeats(corpus(width), width))
+    assert len({length for _, _, length, _ in wanted}) > 2
+    docs = with_clashing_columns(texts_frame(spark, corpus(width)))
+    assert_same_rows(maximal_repeats(docs, width, group_size), wanted)
+
+
+@pytest.mark.parametrize("whole", [False, True])
+def test_prefixes_grow_until_every_subtree_is_small_enough(spark, whole):
+    rng, header = random.Random(0), list(range(1, 81))
+    endings = [[rng.choice([1, 1, rng.getrandbits(60)]) for _ in range(40)] for _ in range(200)]
+    words = [header + ending for ending in endings] + [header] * 100
+    schema = "bundle BIGINT, doc_id BIGINT, owner BIGINT, start INT, words ARRAY<BIGINT>"
+    rows = small_frame(spark, [(n % 7 << 40, n, n, 0, it) for n, it in enumerate(words)], schema)
+    passages = measure(rows, n_words=F.sum(F.size("words")))
+
+    sizes, leaves = Counter(), suffixes(passages, 50, group_size=800, whole=whole).collect()
+    for leaf in leaves:
+        sizes[leaf.prefix] += len(leaf.path) // WORD_BYTES
+    assert len({leaf.trunk for leaf in leaves}) >= 3
+    assert max(sizes.values()) <= 800 / SUBTREES_PER_GROUP
+    assert sizes.total() == sum(len(it) - 49 for it in words)
 
 
 def test_repeats_of_the_sample_documents(spark, sample_dirs):
