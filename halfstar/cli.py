@@ -6,11 +6,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.operators.neighbours import gain_by_evidence
 from halfstar.operators.splits import DEFAULT_SEED
 from halfstar.plans.audits import publish_bursts, remove_leaks
 from halfstar.plans.explore import explore_dataset
 from halfstar.plans.prepare import prepare_dataset
-from halfstar.plans.recommendations import compare_top_lists, publish_similar_movies
+from halfstar.plans.recommendations import (
+    compare_top_lists,
+    publish_personal_predictions,
+    publish_similar_movies,
+)
 from halfstar.plans.refresh import refresh_model
 from halfstar.plans.report import report_figures
 from halfstar.plans.scoring import save_tuned_model, score_ratings
@@ -112,6 +117,13 @@ def similar(spark: SparkSession, args: Namespace) -> DataFrame:
     return publish_similar_movies(_ratings(spark, args), args.output)
 
 
+@_command("--data", "--output")
+def personalise(spark: SparkSession, args: Namespace) -> DataFrame:
+    """store hold-out predictions that similar movies correct, and report the gain"""
+    tables = DataFolder(spark, args.data).read_each("ratings", "tuning_ratings", "holdout_ratings")
+    return gain_by_evidence(publish_personal_predictions(*tables, args.output))
+
+
 @_command("--data", "--output")
 def compare_lists(spark: SparkSession, args: Namespace) -> DataFrame:
     """store top tens by three methods, and test them on the hold-out ratings"""

@@ -1,13 +1,16 @@
 """The tables that a site's recommendations are served from, and a test of their worth."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from halfstar.operators.catalog import usable
 from halfstar.operators.effects import DEFAULT_SHRINKAGE, fit
 from halfstar.operators.model import MOVIE, USER
+from halfstar.operators.neighbours import best_damping, corrected, damping_curve, with_evidence
 from halfstar.operators.ranking_quality import Likes, list_quality, top_lists
 from halfstar.operators.similarity import similar_movies
-from halfstar.scale.scratch import scratch_scope
+from halfstar.scale.frames import union_all
+from halfstar.scale.scratch import materialize, scratch_scope
 from halfstar.sources.versions import Content, Version, VersionedFolder
 
 
@@ -20,6 +23,31 @@ def publish_similar_movies(ratings: DataFrame, output: str) -> DataFrame:
     return published.read("similar_movies")
 
 
+def publish_personal_predictions(
+    ratings: DataFrame, tuning: DataFrame, holdout: DataFrame, output: str
+) -> DataFrame:
+    """Publish `similar_movies`, `damping_curve` and `predictions` in subfolders; return the last.
+
+    Each usable hold-out rating gets `n_neighbours`, the effects' `baseline` and the corrected
+    `prediction`. Only `ratings` teach the model, and only `tuning` chooses the damping.
+    """
+    train, columns = usable(ratings), ["user_id", "movie_id", "rating", "ts"]
+    rows = union_all(
+        usable(part).select(*columns, F.lit(is_tuning).alias("is_tuning"))
+        for part, is_tuning in ((tuning, True), (holdout, False))
+    )
+    with scratch_scope(ratings.sparkSession):
+        model = fit(train, DEFAULT_SHRINKAGE, (MOVIE, USER))
+        similar = _publish(output, "similar_movies", similar_movies(model, train))
+        scored = materialize(with_evidence(rows, model, train, similar.read("similar_movies"))).df
+        errors = damping_curve(scored.where("is_tuning"))
+        curve = _publish(output, "damping_curve", errors, similar.name)
+        prediction = corrected(best_damping(curve.read("damping_curve"))).alias("prediction")
+        held_out = scored.where("NOT is_tuning")
+        predictions = held_out.select(*columns, "n_neighbours", "baseline", prediction)
+        return _publish(output, "predictions", predictions, curve.name).read("predictions")
+
+
 def compare_top_lists(ratings: DataFrame, holdout: DataFrame, output: str) -> DataFrame:
     """Publish `lists` and then their `quality`, in subfolders of those names; return the latter.
 
@@ -27,12 +55,13 @@ def compare_top_lists(ratings: DataFrame, holdout: DataFrame, output: str) -> Da
     those users, the hold-out ratings have no say in the lists.
     """
     spark, train = ratings.sparkSession, usable(ratings)
-
-    def publish(name: str, table: DataFrame, made_from: str | None = None) -> Version:
-        return VersionedFolder(spark, f"{output}/{name}").publish(Content({name: table}), made_from)
-
     with scratch_scope(spark):
         likes = Likes(usable(holdout), train)
-        lists = publish("lists", top_lists(train, likes.users.df))
-        quality = publish("quality", list_quality(lists.read("lists"), likes), lists.name)
+        lists = _publish(output, "lists", top_lists(train, likes.users.df))
+        quality = _publish(output, "quality", list_quality(lists.read("lists"), likes), lists.name)
     return quality.read("quality")
+
+
+def _publish(output: str, name: str, table: DataFrame, made_from: str | None = None) -> Version:
+    folder = VersionedFolder(table.sparkSession, f"{output}/{name}")
+    return folder.publish(Content({name: table}), made_from)
