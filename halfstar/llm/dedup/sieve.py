@@ -4,15 +4,20 @@ A Spark row per record would cost more than the record, so they travel packed, i
 group. Each piece of input is sifted on its own first and sends on only what it cannot settle, as
 a partial aggregation does. However many documents share a key, a piece sends it for one of them.
 Findings travel back to their owners in the same way, and become rows only once they are combined.
+
+A large corpus has millions of groups, and a parcel for each would hold a single record. So nobody
+sends to more than `MAX_FAN_OUT` of them: beyond that, records get to their group in several hops,
+as in a butterfly network. Every stop holds a group's worth of records and sifts them as well.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -23,6 +28,10 @@ from halfstar.scale.frames import shuffle_partitions
 
 # The number of records that one task works on at a time.
 GROUP_SIZE = 2**20
+# Two hops of this many reach the 16 million groups of about 100 TB of text.
+MAX_FAN_OUT = 2**12
+# Beyond this many groups, a task takes several of them in turn.
+MAX_TASKS = 2**16
 # The owner of a record that only testifies that its key is shared.
 _MANY = 0
 _PARCEL = "group INT, records BINARY"
@@ -52,38 +61,69 @@ class Sieve:
     def findings(self, rows: DataFrame, n_groups: int) -> DataFrame:
         """A row for each finding that is left when all those of an owner have been combined."""
         no_findings, _ = self.sift(np.zeros(0, self.record))
+        widest, *narrower = strides(n_groups)
+        n_groups = math.ceil(n_groups / widest) * widest
+
+        def onward(unsettled: Records, here: int, stride: int) -> pa.RecordBatch:
+            return _parcels(unsettled, next_stop(self.address(unsettled) % n_groups, here, stride))
 
-        def to_owners(findings: Records) -> pa.RecordBatch:
-            """Findings go to negative groups, in which the first exchange lets them pass."""
+        def to_owners(findings: Records, here: int, stride: int = widest) -> pa.RecordBatch:
+            """Findings go to negative groups, in which the records' exchanges let them pass."""
             combined = self.combine(findings)
-            return _parcels(combined, ~((combined["owner"] >> 1) % n_groups))
+            return _parcels(combined, ~next_stop((combined["owner"] >> 1) % n_groups, here, stride))
+
+        def all_combined(parcels: Batches) -> Records:
+            combined = no_findings
+            for findings in _unpacked(parcels, no_findings.dtype):
+                combined = self.combine(np.concatenate([combined, findings]))
+            return combined
 
         def scatter(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for piece in pieces(batches):
+            for here, piece in enumerate(pieces(batches), start=TaskContext.get().partitionId()):
                 findings, unsettled = self.sift(self.extract(*piece.columns))
-                yield _parcels(unsettled, self.address(unsettled) % n_groups)
-                yield to_owners(findings)
-
-        def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            first, unsettled = next(batches), np.zeros(0, self.record)
-            if first["group"][0].as_py() < 0:
-                yield from map(to_owners, _unpacked(chain([first], batches), no_findings.dtype))
-                return
-            for records in _unpacked(chain([first], batches), self.record):
-                findings, unsettled = self.sift(np.concatenate([unsettled, records]))
-                yield to_owners(findings)
+                yield onward(unsettled, here, widest)
+                yield to_owners(findings, here)
+
+        def hop(parcels: DataFrame, of_records: int | None, of_findings: int) -> DataFrame:
+            """Sift each group, and send on by these strides. Records without one have all met."""
+
+            def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                first, unsettled = next(batches), np.zeros(0, self.record)
+                here, arrived = first["group"][0].as_py(), chain([first], batches)
+                if here < 0:
+                    yield to_owners(all_combined(arrived), ~here, of_findings)
+                    return
+                for records in _unpacked(arrived, self.record):
+                    findings, unsettled = self.sift(np.concatenate([unsettled, records]))
+                    yield to_owners(findings, here)
+                if of_records:
+                    yield onward(unsettled, here, of_records)
+
+            return by_group(parcels, n_groups).applyInArrow(meet, _PARCEL)
 
         def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            combined = no_findings
-            for findings in _unpacked(batches, no_findings.dtype):
-                combined = self.combine(np.concatenate([combined, findings]))
-            yield _columns(combined)
+            yield _columns(all_combined(batches))
 
         # What a piece settles depends on its rows, so a repeated task must cut the same pieces.
-        scattered = rows.sortWithinPartitions("owner").mapInArrow(scatter, _PARCEL)
-        met = by_group(scattered, n_groups).applyInArrow(meet, _PARCEL)
+        parcels = rows.sortWithinPartitions("owner").mapInArrow(scatter, _PARCEL)
+        for stride in [*narrower, None]:
+            parcels = hop(parcels, of_records=stride, of_findings=widest)
+        for stride in narrower:
+            parcels = hop(parcels, of_records=None, of_findings=stride)
         schema = from_arrow_schema(_columns(no_findings).schema)
-        return by_group(met, n_groups).applyInArrow(gather, schema)
+        return by_group(parcels, n_groups).applyInArrow(gather, schema)
+
+
+def strides(n_groups: int) -> list[int]:
+    """For the fewest hops within `MAX_FAN_OUT`: to how many groups each narrows a record's way."""
+    n_hops = next(n for n in count(1) if MAX_FAN_OUT**n >= n_groups)
+    fan_out = next(n for n in count(1) if n**n_hops >= n_groups)
+    return [fan_out**power for power in reversed(range(n_hops))]
+
+
+def next_stop(goals: np.ndarray, here: int, stride: int) -> np.ndarray:
+    """The group in each goal's run of `stride` groups that has the place of `here` in its own."""
+    return goals - goals % stride + here % stride
 
 
 def owner_id(*columns: str) -> Column:
@@ -114,8 +154,8 @@ def split_shared(records: Records) -> tuple[Records, Records]:
 
 
 def by_group(parcels: DataFrame, n_groups: int) -> GroupedData:
-    """A task for each group. Dealt by hash, some tasks would get several and some none."""
-    return parcels.repartitionById(n_groups, "group").groupBy("group")
+    """Equally many groups for each task. Dealt by hash, some would get several and some none."""
+    return parcels.repartitionById(min(n_groups, MAX_TASKS), "group").groupBy("group")
 
 
 def _parcels(records: Records, groups: np.ndarray) -> pa.RecordBatch:
