@@ -12,7 +12,9 @@ from halfstar.plans.audits import publish_bursts, remove_leaks
 from halfstar.plans.explore import explore_dataset
 from halfstar.plans.prepare import prepare_dataset
 from halfstar.plans.recommendations import (
+    compare_personal_lists,
     compare_top_lists,
+    publish_personal_lists,
     publish_personal_predictions,
     publish_similar_movies,
 )
@@ -124,6 +126,19 @@ def personalise(spark: SparkSession, args: Namespace) -> DataFrame:
     return gain_by_evidence(publish_personal_predictions(*tables, args.output))
 
 
+@_command("--ratings", "--output")
+def recommend(spark: SparkSession, args: Namespace) -> DataFrame:
+    """store every user's top ten by their own tastes, with the rated movie behind each choice"""
+    return publish_personal_lists(_ratings(spark, args), args.output)
+
+
+@_command("--data", "--output")
+def compare_personal(spark: SparkSession, args: Namespace) -> DataFrame:
+    """test the top tens of `recommend` on the hold-out ratings, beside those by movie effect"""
+    tables = DataFolder(spark, args.data).read_each("ratings", "holdout_ratings")
+    return compare_personal_lists(*tables, args.output)
+
+
 @_command("--data", "--output")
 def compare_lists(spark: SparkSession, args: Namespace) -> DataFrame:
     """store top tens by three methods, and test them on the hold-out ratings"""

@@ -1,16 +1,23 @@
 """The tables that a site's recommendations are served from, and a test of their worth."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.catalog import usable
 from halfstar.operators.effects import DEFAULT_SHRINKAGE, fit
-from halfstar.operators.model import MOVIE, USER
+from halfstar.operators.model import MOVIE, USER, EffectsModel
 from halfstar.operators.neighbours import best_damping, corrected, damping_curve, with_evidence
+from halfstar.operators.personal_lists import personal_lists
 from halfstar.operators.ranking_quality import Likes, list_quality, top_lists
+from halfstar.operators.recommend import recommend
 from halfstar.operators.similarity import similar_movies
 from halfstar.scale.frames import union_all
+from halfstar.scale.identity import fingerprint
 from halfstar.scale.scratch import materialize, scratch_scope
+from halfstar.scale.skew import lookup
 from halfstar.sources.versions import Content, Version, VersionedFolder
 
 
@@ -48,6 +55,37 @@ def publish_personal_predictions(
         return _publish(output, "predictions", predictions, curve.name).read("predictions")
 
 
+def publish_personal_lists(ratings: DataFrame, output: str) -> DataFrame:
+    """Publish `similar_movies` and every user's `personal_lists` in subfolders; return the lists.
+
+    A rerun on the same ratings reuses whichever of the two an earlier run has finished.
+    """
+    train = usable(ratings)
+    with scratch_scope(ratings.sparkSession):
+        model = fit(train, DEFAULT_SHRINKAGE, (MOVIE, USER))
+        return _personal_lists(model, train, output).read("personal_lists")
+
+
+def compare_personal_lists(ratings: DataFrame, holdout: DataFrame, output: str) -> DataFrame:
+    """`publish_personal_lists`, then publish and return `personal_quality`, their `list_quality`.
+
+    The method `personal` stands beside `shrunk`, the same model without the similar movies. Both
+    are judged on the users who like an unseen movie in `holdout`, which has no say in the lists.
+    """
+    train = usable(ratings)
+    with scratch_scope(ratings.sparkSession):
+        model, likes = fit(train, DEFAULT_SHRINKAGE, (MOVIE, USER)), Likes(usable(holdout), train)
+        personal = _personal_lists(model, train, output)
+        by_method = {"shrunk": recommend(model, train), "personal": personal.read("personal_lists")}
+        lists = union_all(
+            each.select(F.lit(method).alias("method"), "user_id", "place", "movie_id")
+            for method, each in by_method.items()
+        )
+        judged = materialize(lookup(lists, likes.users, "user_id", "semi")).df
+        quality = list_quality(judged, likes, list(by_method))
+        return _publish(output, "personal_quality", quality, personal.name).read("personal_quality")
+
+
 def compare_top_lists(ratings: DataFrame, holdout: DataFrame, output: str) -> DataFrame:
     """Publish `lists` and then their `quality`, in subfolders of those names; return the latter.
 
@@ -62,6 +100,17 @@ def compare_top_lists(ratings: DataFrame, holdout: DataFrame, output: str) -> Da
     return quality.read("quality")
 
 
+def _personal_lists(model: EffectsModel, train: DataFrame, output: str) -> Version:
+    def stage(name: str, made_from: str, compute: Callable[[], DataFrame]) -> Version:
+        folder = VersionedFolder(train.sparkSession, f"{output}/{name}")
+        return folder.reuse_or_publish(made_from, lambda: Content({name: compute()}))
+
+    origin = fingerprint(train.select("user_id", "movie_id", "rating"))
+    similar = stage("similar_movies", origin, partial(similar_movies, model, train))
+    neighbours = similar.read("similar_movies")
+    return stage("personal_lists", similar.name, partial(personal_lists, model, train, neighbours))
+
+
 def _publish(output: str, name: str, table: DataFrame, made_from: str | None = None) -> Version:
     folder = VersionedFolder(table.sparkSession, f"{output}/{name}")
     return folder.publish(Content({name: table}), made_from)

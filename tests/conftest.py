@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "3g")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Far from UTC, so that any date taken in the session's zone shows up as a failure.
         .config("spark.sql.session.timeZone", "Pacific/Kiritimati")
         # Thousands of tiny jobs: small memory pages, and generated code kept for reuse.
