@@ -5,9 +5,10 @@ with the same genres string have the same names, so the regression runs on one r
 """
 
 import math
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import genre_names
@@ -18,6 +19,8 @@ from halfstar.scale.skew import lookup
 
 PRECISION = 1e-9
 MAX_STEPS = 500
+# Sizes the preconditioner, and so decides how many steps are needed but not where they end.
+FREQUENT_NAMES = 128
 
 
 def single_genre_effects(model: EffectsModel, max_steps: int = MAX_STEPS) -> DataFrame:
@@ -38,7 +41,7 @@ def single_genre_effects(model: EffectsModel, max_steps: int = MAX_STEPS) -> Dat
     links = members.drop("residual").repartition(n_partitions, "genres")
     links = links.sortWithinPartitions("genres").persist()
     try:
-        return _solve(links, names, lam, max_steps)
+        return _solve(links, names, _Preconditioner.of(strings.df, names.df, lam), max_steps)
     finally:
         links.unpersist()
 
@@ -58,17 +61,51 @@ def with_single_genres(model: EffectsModel, movies: DataFrame) -> EffectsModel:
     return replace(model, tables=model.tables | {GENRE: materialize(summed)})
 
 
-def _solve(links: DataFrame, names: SizedTable, lam: float, max_steps: int) -> DataFrame:
-    """Preconditioned conjugate gradients on a table with one row per name; no matrix is formed.
+@dataclass(frozen=True)
+class _Preconditioner:
+    """The normal matrix as a whole `block` among the `frequent` names, and else just its diagonal.
+
+    Frequent names overlap most, and that is what takes conjugate gradients many steps to untangle.
+    """
+
+    frequent: list[str]
+    block: np.ndarray
+    lam: float
+
+    @classmethod
+    def of(cls, strings: DataFrame, names: DataFrame, lam: float) -> "_Preconditioner":
+        frequent = [row.genre for row in names.orderBy(F.desc("n"), "genre").take(FREQUENT_NAMES)]
+        own = F.array_intersect(genre_names(), F.lit(frequent).cast("array<string>"))
+        pairs = strings.withColumn("one", F.explode(own)).withColumn("other", F.explode(own))
+        block, place = lam * np.eye(len(frequent)), {name: at for at, name in enumerate(frequent)}
+        for one, other, n in pairs.groupBy("one", "other").agg(F.sum("n")).collect():
+            block[place[one], place[other]] += n
+        return cls(frequent, block, lam)
+
+    def descent(self, state: DataFrame) -> Column:
+        """For each name of `state`, its part of this matrix's inverse times the `residual`."""
+        genre, residual = F.col("genre"), F.col("residual")
+        left = dict(state.where(genre.isin(self.frequent)).select(genre, residual).collect())
+        solved = np.linalg.solve(self.block, [left[name] for name in self.frequent])
+        of_frequent = F.map_from_arrays(
+            F.lit(self.frequent).cast("array<string>"), F.lit(solved.tolist()).cast("array<double>")
+        )
+        return F.coalesce(F.try_element_at(of_frequent, genre), residual / (F.col("n") + self.lam))
+
+
+def _solve(
+    links: DataFrame, names: SizedTable, preconditioner: _Preconditioner, max_steps: int
+) -> DataFrame:
+    """Conjugate gradients on a table with one row per name; the whole matrix is never formed.
 
     In the form of Chronopoulos and Gear, both sums that a step needs come from one pass. `descent`
     is the preconditioned residual, and an `image` is the normal matrix times a vector.
     """
-    residual, descent = F.col("residual"), F.col("descent")
+    residual, descent, lam = F.col("residual"), F.col("descent"), preconditioner.lam
     at_rest = dict.fromkeys(["b_genre", "direction", "direction_image"], F.lit(0.0))
     state, size, step = names.df.withColumns(at_rest), math.inf, 1.0
     for _ in range(max_steps):
-        state = state.withColumn("descent", residual / (F.col("n") + lam))
+        state = state.withColumn("descent", preconditioner.descent(state))
         probed = materialize(
             _with_descent_image(links, names.derive(state), lam),
             size=total(residual * descent),

@@ -90,21 +90,31 @@ def test_single_genre_effects_are_a_ridge_regression(spark, odd_dir):
     assert_same_rows(fitting.single_genre_effects(spark, odd_dir), _single_genre_effects(TRAIN))
 
 
-@pytest.mark.parametrize("n_names", [20, 300])
-def test_few_and_many_genre_names_match_a_dense_ridge_solve(spark, n_names):
+def _rows_with_names(n_names):
     chance, names = random.Random(n_names), [f"Genre {number}" for number in range(n_names)]
-    rows = [
+    return [
         row._replace(genres="|".join([name, *chance.sample(names, chance.randrange(3))]))
         for row, name in zip(TRAIN, cycle(names))
     ]
+
+
+@pytest.mark.parametrize("n_names", [20, 300])
+def test_few_and_many_genre_names_match_a_dense_ridge_solve(spark, n_names):
+    rows = _rows_with_names(n_names)
     expected = _single_genre_effects(rows)
     assert len(expected) == n_names
     assert_same_rows(genre_names.single_genre_effects(fit(model_frame(spark, rows), 5)), expected)
 
 
+def test_a_usual_number_of_genre_names_is_solved_and_confirmed_in_two_steps(spark):
+    effects = genre_names.single_genre_effects(fit(model_frame(spark, TRAIN), 5), max_steps=2)
+    assert_same_rows(effects, _single_genre_effects(TRAIN))
+
+
 def test_unfinished_genre_effects_are_an_error(spark):
+    model = fit(model_frame(spark, _rows_with_names(300)), 5)
     with pytest.raises(ArithmeticError, match="did not converge"):
-        genre_names.single_genre_effects(fit(model_frame(spark, TRAIN), 5), max_steps=2)
+        genre_names.single_genre_effects(model, max_steps=2)
 
 
 def test_single_genres_predict_by_adding_up_their_names(spark, odd_dir):
