@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.scale.frames import shuffle_partitions, total
+from halfstar.scale.frames import named, shuffle_partitions, total
 from halfstar.scale.scratch import materialize
 
 ROW_ID = "_row_id"
 # A row with more copies than this is stored once, and written out in slices when it is read.
 MAX_COPIES_AT_ONCE = 10_000
+_FINGERPRINT = "{} rows, sum of hashes {}"
 
 
 @dataclass(frozen=True)
@@ -26,8 +27,15 @@ class IdentifiedRows:
 
 def fingerprint(rows: DataFrame) -> str:
     """Changes if a row is added, dropped or altered, but not with row order or file layout."""
-    added = F.sum(_content_hash(rows.columns).cast("decimal(20, 0)"))
-    return "{} rows, sum of hashes {}".format(*rows.agg(F.count("*"), added).first())
+    return _FINGERPRINT.format(*rows.agg(F.count("*"), _sum_of_hashes(rows)).first())
+
+
+def fingerprinted_groups(rows: DataFrame, key: str, **aggregates: Column) -> tuple[str, DataFrame]:
+    """The `fingerprint` of the rows and their stored `aggregates` by `key`, from a single scan."""
+    parts = {"_n": F.count("*"), "_hashes": _sum_of_hashes(rows)}
+    groups = rows.groupBy(key).agg(*named(aggregates | parts))
+    stored = materialize(groups, n=total("_n"), hashes=F.sum("_hashes"))
+    return _FINGERPRINT.format(stored.totals["n"], stored.totals["hashes"]), stored.df.drop(*parts)
 
 
 def identify(rows: DataFrame, **conditions: Column) -> IdentifiedRows:
@@ -65,6 +73,10 @@ def identify(rows: DataFrame, **conditions: Column) -> IdentifiedRows:
     return IdentifiedRows(identified.drop("_copies"), stored.totals["n"], counts)
 
 
+def _sum_of_hashes(rows: DataFrame) -> Column:
+    return F.sum(_content_hash(rows.columns).cast("decimal(20, 0)"))
+
+
 def _content_hash(columns: Sequence[str], *more: str) -> Column:
     # The hash function skips nulls, so it is also told where they are.
     return F.xxhash64(*columns, *map(F.isnull, columns), *more)

@@ -22,6 +22,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Si
     """Add the column `name` that counts 1, 2, 3, ... along `order`, which must have no ties.
 
     Each partition of a range sort numbers its own rows; only the partitions' sizes are collected.
+    A column of that name is replaced.
     """
     table = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_NUMBER_BITS).cast("int")
@@ -29,7 +30,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Si
     earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     starts = F.expr(f"array({', '.join(f'{n}L' for n in accumulate(earlier, initial=1))})")
     number = starts[partition] + F.col(name).bitwiseAND(2**_ROW_NUMBER_BITS - 1)
-    return table.select(*rows.columns, number.alias(name))
+    return table.derive(table.df.withColumn(name, number))
 
 
 @dataclass(frozen=True)
