@@ -120,10 +120,11 @@ def draw(weights: DataFrame, share: float, seed: int = 0, min_words: int = MIN_W
 
     Of the rows with at least `min_words` words, that `share`, rounded down, is drawn: the highest
     scores, and of equal ones the smaller id. A row without a `doc_id` has no score and no part.
+    Both replace columns of their names, such as those of an earlier draw; all others pass through.
     """
     if not 0 <= share <= 1:
         raise ValueError(f"the share must lie between 0 and 1, not {share}")
-    scored = weights.withColumn("score", F.col("weight") + _gumbel_noise(seed))
+    scored = weights.drop("rank").withColumn("score", F.col("weight") + _gumbel_noise(seed))
     takes_part = (F.col("n_words") >= min_words) & F.isnotnull("score")
 
     def last_drawn(n_rows: int) -> list[int]:

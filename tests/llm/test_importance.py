@@ -98,6 +98,14 @@ def test_a_tie_at_the_last_place_goes_to_the_smaller_id(spark):
     assert {row["rank"] for row in importance.draw(weights, share=0.2).collect()} == {None}
 
 
+def test_a_second_draw_keeps_no_rank_of_the_first_but_all_other_columns(spark):
+    rows = [(doc_id, 20, -doc_id - noise(0, doc_id)) for doc_id in range(4)]
+    weights = small_frame(spark, rows, "doc_id BIGINT, n_words BIGINT, weight BIGINT")
+    again = importance.draw(importance.draw(with_clashing_columns(weights), share=1), share=0.5)
+    assert_same_rows(again.select("doc_id", "rank"), [(0, 1), (1, 2), (2, None), (3, None)])
+    assert_clashing_columns_survive(again.collect())
+
+
 def test_the_sample_is_of_the_documents_that_resemble_the_target(spark):
     rng, topic = random.Random(1), "orbit comet lunar solar rocket crater".split()
     texts = (prose(rng, 40) if n % 10 else " ".join(rng.choices(topic, k=40)) for n in range(200))
