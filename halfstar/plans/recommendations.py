@@ -70,11 +70,13 @@ def compare_personal_lists(ratings: DataFrame, holdout: DataFrame, output: str)
     """`publish_personal_lists`, then publish and return `personal_quality`, their `list_quality`.
 
     The method `personal` stands beside `shrunk`, the same model without the similar movies. Both
-    are judged on the users who like an unseen movie in `holdout`, which has no say in the lists.
+    are judged on the model's users who like an unseen movie in `holdout`, which has no say in the
+    lists.
     """
     train = usable(ratings)
     with scratch_scope(ratings.sparkSession):
-        model, likes = fit(train, DEFAULT_SHRINKAGE, (MOVIE, USER)), Likes(usable(holdout), train)
+        model = fit(train, DEFAULT_SHRINKAGE, (MOVIE, USER))
+        likes = Likes(lookup(usable(holdout), model.tables[USER], "user_id", "semi"), train)
         personal = _personal_lists(model, train, output)
         by_method = {"shrunk": recommend(model, train), "personal": personal.read("personal_lists")}
         lists = union_all(
