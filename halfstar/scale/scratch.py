@@ -114,7 +114,11 @@ class SizedTable:
 
 def materialize(df: DataFrame, **totals: Column) -> SizedTable:
     """Write `df` to a scratch table, taking its size and the aggregates `totals` on the way."""
-    path = scratch_path(df.sparkSession, "table")
+    return write_measured(df, scratch_path(df.sparkSession, "table"), **totals)
+
+
+def write_measured(df: DataFrame, path: str, /, **totals: Column) -> SizedTable:
+    """`materialize` to a new Parquet folder of the caller's choice."""
     observation = Observation()
     df.observe(observation, *_size(df), *named(totals)).write.parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)

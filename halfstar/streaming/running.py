@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from halfstar.scale.frames import small_frame, union_all
-from halfstar.scale.scratch import measure
+from halfstar.scale.scratch import measure, write_measured
 from halfstar.sources import files
 from halfstar.sources.versions import Content, Version, VersionedFolder
 
@@ -177,8 +177,10 @@ class RunningTable:
         bucket = F.pmod(F.xxhash64(*self._keys), F.lit(BUCKETS)) if self._keys else F.lit(0)
         bucketed = rows.select(*self._columns, bucket.cast("int").alias("_bucket"))
         # Sorted, so that a scan for some buckets can skip the others by Parquet's statistics.
-        bucketed.sortWithinPartitions("_bucket").write.parquet(f"{self.path}/parts/{name}")
-        counts = dict(self._scan(name).groupBy("_bucket").count().collect())
+        part = write_measured(bucketed.sortWithinPartitions("_bucket"), f"{self.path}/parts/{name}")
+        if not self._keys:
+            return _Part(name, [part.n_rows], tier)
+        counts = dict(part.df.groupBy("_bucket").count().collect())
         return _Part(name, [counts.get(bucket, 0) for bucket in self._buckets], tier)
 
 

@@ -11,7 +11,7 @@ from halfstar.functions.ratings import ENTITY_KEYS, is_finite
 from halfstar.operators.catalog import usable
 from halfstar.operators.effects import DEFAULT_SHRINKAGE
 from halfstar.scale.frames import sums, union_all
-from halfstar.scale.identity import fingerprint
+from halfstar.scale.identity import fingerprint, fingerprinted_groups
 from halfstar.scale.scratch import materialize
 from halfstar.scale.skew import lookup
 from halfstar.sources.tables import RATING_SCHEMA
@@ -51,11 +51,13 @@ class MovieEffectTracker(FeedJob):
     def __init__(self, history: DataFrame, folder: str, lam: float = DEFAULT_SHRINKAGE) -> None:
         schema = "movie_id BIGINT, n BIGINT, n_new BIGINT, stars DOUBLE"
         super().__init__(RunningTable(history.sparkSession, folder, schema, self._merge))
-        self._table.start_from(_origin(history), self._totals(usable(history), is_new=False))
+        totals = {"n": F.count("*"), "n_new": F.lit(0).cast("bigint"), "stars": F.sum("rating")}
+        self._table.start_from(*fingerprinted_groups(_basis(history), "movie_id", **totals))
         self._lam = lam
 
     def changes(self, events: DataFrame) -> DataFrame:
-        return self._totals(events, is_new=True)
+        ones = {"n": F.lit(1), "n_new": F.lit(1), "stars": F.col("rating")}
+        return self._merge(events.withColumns(ones))
 
     def current(self) -> DataFrame:
         totals = self._table.read()
@@ -63,10 +65,6 @@ class MovieEffectTracker(FeedJob):
         effect = (F.col("stars") - F.col("n") * mu) / (F.col("n") + self._lam)
         return totals.select("movie_id", "n", "n_new", effect.alias("b_movie"))
 
-    def _totals(self, rows: DataFrame, is_new: bool) -> DataFrame:
-        ones = {"n": F.lit(1), "n_new": F.lit(int(is_new)), "stars": F.col("rating")}
-        return self._merge(rows.withColumns(ones))
-
     @staticmethod
     def _merge(totals: DataFrame) -> DataFrame:
         return totals.groupBy("movie_id").agg(*sums("n", "n_new", "stars"))
@@ -83,7 +81,7 @@ class UnknownEntityTracker(FeedJob):
             "first_received TIMESTAMP, last_received TIMESTAMP"
         )
         super().__init__(RunningTable(history.sparkSession, folder, schema, self._merge))
-        self._table.start_from(_origin(history))
+        self._table.start_from(fingerprint(_basis(history)))
         self._known = {
             key: materialize(usable(history).select(key).distinct()) for key in ENTITY_KEYS.values()
         }
@@ -123,7 +121,7 @@ class LatestRatings(FeedJob):
     def __init__(self, history: DataFrame, folder: str) -> None:
         spark, pair = history.sparkSession, ("user_id", "movie_id")
         super().__init__(RunningTable(spark, folder, RATING_SCHEMA, self.changes, keys=pair))
-        self._table.start_from(_origin(history, "ts"), self.changes(usable(history)))
+        self._table.start_from(fingerprint(_basis(history, "ts")), self.changes(usable(history)))
 
     def changes(self, events: DataFrame) -> DataFrame:
         newest = F.max(F.struct("ts", "rating")).alias("newest")
@@ -131,5 +129,6 @@ class LatestRatings(FeedJob):
         return latest.select("user_id", "movie_id", "newest.rating", "newest.ts")
 
 
-def _origin(history: DataFrame, *more_columns: str) -> str:
-    return fingerprint(usable(history).select("user_id", "movie_id", "rating", *more_columns))
+def _basis(history: DataFrame, *more_columns: str) -> DataFrame:
+    """The part of the history on which a job depends."""
+    return usable(history).select("user_id", "movie_id", "rating", *more_columns)
