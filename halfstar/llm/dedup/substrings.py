@@ -3,6 +3,8 @@
 The repeats come from the deep nodes of `suffix_trees`. Most suffixes could only be leaves near the
 root, and are proved so beforehand: equal windows have the same anchor, their least-hashed run of
 half their length, so a window whose anchor no other document has cannot be repeated.
+
+A text is shuffled once, into `BucketedRows`. Its shared anchors and its repeats come to it there.
 """
 
 from collections.abc import Iterator
@@ -36,7 +38,8 @@ from halfstar.llm.support.arrays import (
     to_lists,
 )
 from halfstar.llm.support.batches import Batches, pieces, with_computed
-from halfstar.llm.support.steps import attach, hashed, quoted, store, store_result, unused_name
+from halfstar.llm.support.buckets import BucketedRows
+from halfstar.llm.support.steps import quoted, store, store_result, unused_name
 from halfstar.llm.support.words import Words, doubling_widths, estimated_words
 from halfstar.scale.frames import named, total
 from halfstar.scale.scratch import SizedTable
@@ -98,9 +101,11 @@ def maximal_repeats(
     Rows with a null `doc_id` or text take no part, a repeated row adds to `n_occurrences` but
     shares nothing with itself, other columns are ignored, and an empty table gives no rows.
     """
+    _check_length(min_words)
 
     def repeats() -> DataFrame:
-        spans = maximal_spans(_suspect_passages(docs, min_words), min_words, group_size)
+        passages = _suspect_passages(_bucketed(docs.select("doc_id", "text")), min_words)
+        spans = maximal_spans(passages, min_words, group_size)
         return spans.selectExpr("doc_id", "start", "end - start AS n_words", "n AS n_occurrences")
 
     return store_result(docs.sparkSession, repeats)
@@ -108,25 +113,35 @@ def maximal_repeats(
 
 def _with_repeats(docs: DataFrame, column: str, min_words: int, group_size: int) -> DataFrame:
     """Add `column`: overlapping spans that cover the words to remove, or null."""
+    _check_length(min_words)
+    bucketed = _bucketed(docs)
 
     def repeats() -> DataFrame:
-        spans = repeated_spans(_suspect_passages(docs, min_words), min_words, group_size)
+        spans = repeated_spans(_suspect_passages(bucketed, min_words), min_words, group_size)
         return _gathered(spans, "doc_id", "owner").withColumnRenamed("spans", column)
 
-    return attach(docs, hashed(store_result(docs.sparkSession, repeats)), **_identity())
+    return bucketed.attach(store_result(docs.sparkSession, repeats), *_identity())
+
+
+def _check_length(min_words: int) -> None:
+    if min_words < 1:
+        raise ValueError(f"a repeat must have at least one word, not {min_words}")
+
+
+def _bucketed(docs: DataFrame) -> BucketedRows:
+    return BucketedRows.of(docs, **_identity())
 
 
 def _identity() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id").cast("bigint"), "owner": owner_id("doc_id", "text")}
 
 
-def _suspect_passages(docs: DataFrame, min_words: int) -> SizedTable:
+def _suspect_passages(docs: BucketedRows, min_words: int) -> SizedTable:
     """The stretches of text, as fingerprints of words, outside of which nothing is shared."""
-    if min_words < 1:
-        raise ValueError(f"a repeat must have at least one word, not {min_words}")
-    texts = docs.select(*named(_identity()), "text").dropna()
+    columns = [*named(_identity()), "text"]
+    texts = docs.rows.select(*columns).dropna()
     anchored = store(_gathered(_anchored_spans(texts, min_words), "owner")).df
-    suspects = texts.join(hashed(anchored), "owner")
+    suspects = docs.attach(anchored, "owner", how="inner").select(*columns, "spans").dropna()
     return store(suspects.mapInArrow(_passages, _PASSAGE), n_words=total(F.size("words")))
 
 

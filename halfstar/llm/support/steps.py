@@ -11,7 +11,7 @@ from halfstar.scale.frames import session_settings
 from halfstar.scale.scratch import SizedTable, materialize, scratch_path, scratch_scope
 from halfstar.scale.skew import lookup
 
-_WHILE_STORING = {
+WHILE_STORING = {
     # The stored table takes the place of the shuffles that made it, so their disk space is freed.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A join's hot partitions are split even where the next step could have used them as they are.
@@ -27,7 +27,7 @@ def store(rows: DataFrame, **totals: Column) -> SizedTable:
     Spark splits the hot keys of a join only if neither side is aggregated in the same stage, so
     per-key aggregates are stored before they are joined back to their rows.
     """
-    with session_settings(rows.sparkSession, _WHILE_STORING):
+    with session_settings(rows.sparkSession, WHILE_STORING):
         return materialize(rows, **totals)
 
 
@@ -36,7 +36,7 @@ def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataF
     path = scratch_path(spark, "result")
     with scratch_scope(spark):
         result = compute()
-        with session_settings(spark, _WHILE_STORING):
+        with session_settings(spark, WHILE_STORING):
             result.write.parquet(path)
     return spark.read.schema(result.schema).parquet(path)
 

@@ -77,6 +77,13 @@ def test_removed_words_equal_brute_force_with_many_small_subtrees(spark, monkeyp
     assert found == Counter(brute_force(corpus(width), width))
 
 
+def test_the_same_words_go_when_fingerprints_travel_in_several_hops(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "MAX_FAN_OUT", 3)
+    rows = remove_repeats(texts_frame(spark, corpus(7)), 7).collect()
+    found = Counter((row.doc_id, tuple(words_of(row.text))) for row in rows)
+    assert found == Counter((doc_id, kept) for doc_id, *_, kept in brute_force(corpus(7), 7))
+
+
 def test_other_text_stays_as_it_is_and_spent_documents_go(spark):
     texts = [" a b c\n", "é  a\tb c\n\ny a b c", "a b c", None, " ", "a b"]
     rows = list(enumerate(texts, start=1))
