@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import SECONDS_PER_DAY, day_of_epoch
 from halfstar.operators.temporal import activity_spans, as_of_join, range_join, trailing_counts
-from halfstar.scale.frames import named, sums
-from halfstar.scale.scratch import materialize
+from halfstar.scale.frames import named, short_tasks, sums
+from halfstar.scale.scratch import materialize, measure
 
 SECONDS_PER_WEEK = 7 * SECONDS_PER_DAY
 AUDIENCE_DAYS = 30
@@ -78,7 +78,8 @@ def rolling_audience(ratings: DataFrame, days: int = AUDIENCE_DAYS) -> DataFrame
     the window. Each such run adds one and takes it back, so a running sum counts distinct users.
     """
     daily = ratings.withColumn("day", F.unix_date(day_of_epoch("ts")))
-    last_day = daily.agg(F.max("day")).scalar()
+    sized = measure(daily.select("day"), last_day=F.max("day"))
+    last_day = F.lit(sized.totals["last_day"]).cast("int")
     visits = activity_spans(daily, ["movie_id", "user_id"], "day", days)
     arrivals = f"stack(2, first, 1, last + {days:d}, -1) AS (day, newcomers)"
     entries = f"stack(2, day, 1, rating, day + {days:d}, 0, NULL) AS (day, n, stars)"
@@ -97,7 +98,9 @@ def rolling_audience(ratings: DataFrame, days: int = AUDIENCE_DAYS) -> DataFrame
         "n_users": F.sum("newcomers").over(so_far),
         "mean_rating": F.try_divide(stars, n),
     }
-    return changes.select("movie_id", *named(columns))
+    # A rating makes up to two rows, of the day on which it enters and of that on which it leaves.
+    with short_tasks(ratings.sparkSession, 2 * sized.n_rows):
+        return materialize(changes.select("movie_id", *named(columns))).df
 
 
 def with_previous_rating(events: DataFrame, ratings: DataFrame) -> DataFrame:
