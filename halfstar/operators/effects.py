@@ -7,8 +7,8 @@ effects that rest on few ratings towards zero, and `lam = 0` gives plain means.
 
 import math
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import replace
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +20,15 @@ from halfstar.operators.model import (
     MONTH,
     MOVIE,
     STANDARD_EFFECTS,
+    USER,
     Effect,
     EffectsModel,
     Member,
     ModelFamily,
 )
-from halfstar.scale.frames import named, total
-from halfstar.scale.scratch import SizedTable, materialize
-from halfstar.scale.skew import lookup
+from halfstar.scale.frames import named, short_tasks, total
+from halfstar.scale.scratch import SizedTable, at_most, materialize
+from halfstar.scale.skew import KeyGroups, lookup
 
 DEFAULT_SHRINKAGE = 5.0
 
@@ -86,15 +87,10 @@ def fit_family(
 
     keys = [effect.key for effect in effects if movies is None or effect != GENRE]
     centred = {_residual(it): labels[it.number] - it.mean for it in family.members}
-    residuals, latest = rows.select(*keys, *named(centred)), family.listings
-    for done, effect in pairwise(effects):
-        residuals = _take_out(residuals, done, latest, family.members)
-        if effect != effects[-1] and not latest.is_small:
-            # Several effects are still to come, and none of them should repeat that shuffle.
-            residuals = materialize(residuals).df
-        latest = _fit_next(residuals, effect, family.members)
-        family = replace(family, tables=family.tables | {effect: latest})
-    return family
+    n_rows = max(member.n_train for member in family.members)
+    with short_tasks(rows.sparkSession, n_rows):
+        later = _fit_later(at_most(rows.select(*keys, *named(centred)), n_rows), effects, family)
+    return replace(family, tables=family.tables | later)
 
 
 def check_shrinkages(lams: Sequence[float]) -> None:
@@ -142,21 +138,65 @@ def _residual(member: Member) -> str:
     return f"_residual{member.number}"
 
 
+def _fit_later(
+    rows: SizedTable, effects: Sequence[Effect], family: ModelFamily
+) -> dict[Effect, SizedTable]:
+    """The tables of the effects after the first.
+
+    Many rows may have too many users to broadcast. They are then grouped by user once, and that
+    one shuffle serves both to fit the user effects and to take them out for the effects to come.
+    """
+    members, residuals, tables = family.members, rows.df, {}
+    # The effect that the residuals still hold, if any, and its values.
+    held, values = effects[0], _values(family.listings, effects[0], members)
+    with ExitStack() as caches:
+        for effect in effects[1:]:
+            is_last = effect == effects[-1]
+            if effect == USER and not is_last and not rows.is_small:
+                step, groups = (_take_out, held, values, members), KeyGroups.of(residuals, USER.key)
+                # Broadcast values can join after the shuffle. Others would undo it.
+                groups = groups if values.is_small else groups.transform(*step)
+                groups = caches.enter_context(groups.cached())
+                groups = groups.transform(*step) if values.is_small else groups
+                fitted = groups.aggregate(**_fitted(groups.ordinary, effect, members))
+                tables[effect] = materialize(fitted)
+                joined = groups.joined(_values(tables[effect], effect, members).df).rows()
+                residuals, held = _subtract(joined, effect, members), None
+                continue
+            if held:
+                residuals = _take_out(residuals, held, values, members)
+                if not is_last and not values.is_small:
+                    # Several effects are still to come, and none should repeat that shuffle.
+                    residuals = materialize(residuals).df
+            fitted = residuals.groupBy(effect.key).agg(*named(_fitted(residuals, effect, members)))
+            tables[effect] = materialize(fitted)
+            held, values = effect, _values(tables[effect], effect, members)
+    return tables
+
+
+def _values(table: SizedTable, effect: Effect, members: Sequence[Member]) -> SizedTable:
+    return table.derive(table.df.drop(*(it.count_column(effect) for it in members)))
+
+
 def _take_out(
-    residuals: DataFrame, effect: Effect, table: SizedTable, members: Sequence[Member]
+    residuals: DataFrame, effect: Effect, values: SizedTable, members: Sequence[Member]
 ) -> DataFrame:
+    joined = lookup(residuals, values, effect.key, match_nulls=effect.nullable)
+    return _subtract(joined, effect, members)
+
+
+def _subtract(joined: DataFrame, effect: Effect, members: Sequence[Member]) -> DataFrame:
     """Subtract a fitted effect from each member's residual, and drop its key."""
-    values = table.derive(table.df.drop(*(it.count_column(effect) for it in members)))
     reduced = {_residual(it): F.col(_residual(it)) - F.col(it.column(effect)) for it in members}
-    joined = lookup(residuals, values, effect.key, match_nulls=effect.nullable)
     return joined.withColumns(reduced).drop(effect.key, *(it.column(effect) for it in members))
 
 
-def _fit_next(residuals: DataFrame, effect: Effect, members: Sequence[Member]) -> SizedTable:
+def _fitted(residuals: DataFrame, effect: Effect, members: Sequence[Member]) -> dict[str, Column]:
+    """Aggregates over the rows of one key: each member's count and effect."""
     weight, columns = weight_of(residuals), {}
     for member in members:
         residual = F.col(_residual(member))
         n, left = F.sum(F.when(residual.isNotNull(), weight)), F.sum(weight * residual)
         columns[member.count_column(effect)] = n
         columns[member.column(effect)] = shrunken(left, n, member.lam)
-    return materialize(residuals.groupBy(effect.key).agg(*named(columns)))
+    return columns
