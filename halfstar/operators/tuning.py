@@ -16,7 +16,7 @@ from halfstar.operators.effects import DEFAULT_SHRINKAGE, fit_family
 from halfstar.operators.evaluation import compare
 from halfstar.operators.grid import TRAIN, Curve, Score, Shrinkage, score_folds, score_grid
 from halfstar.operators.splits import DEFAULT_SEED, DEFAULT_SHARE, time_cut
-from halfstar.scale.frames import small_frame
+from halfstar.scale.frames import short_tasks, small_frame
 from halfstar.scale.identity import ROW_ID, identify
 
 # The shrinkages that are tried: 0, 0.25, ..., 10.
@@ -133,7 +133,8 @@ def cross_validate(
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, not {folds}")
     drawn = with_chance(rows, seed).withColumn("fold", F.floor(F.col("chance") * folds))
-    pooled = score_folds(drawn, folds, grid)
+    with short_tasks(rows.sparkSession, drawn.count()):
+        pooled = score_folds(drawn, folds, grid)
     best = best_shrinkage(pooled)
     return small_frame(
         rows.sparkSession,

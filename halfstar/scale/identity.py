@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.scale.frames import named, shuffle_partitions, total
+from halfstar.scale.frames import named, short_tasks, shuffle_partitions, total
 from halfstar.scale.scratch import materialize
 
 ROW_ID = "_row_id"
@@ -55,12 +55,14 @@ def identify(rows: DataFrame, **conditions: Column) -> IdentifiedRows:
     is_huge = copies > MAX_COPIES_AT_ONCE
     stands_for = F.when(is_huge, copies).otherwise(one)
     counted = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    stored = materialize(
-        written_out(counted, one, F.when(is_huge, one).otherwise(copies)),
-        n=total(stands_for),
-        most=F.max(F.when(is_huge, copies)),
-        **{name: total(F.when(holds, stands_for)) for name, holds in conditions.items()},
-    )
+    # Most rows have no copy, so counting holds nearly all rows of a task in memory.
+    with short_tasks(rows.sparkSession, rows.count()):
+        stored = materialize(
+            written_out(counted, one, F.when(is_huge, one).otherwise(copies)),
+            n=total(stands_for),
+            most=F.max(F.when(is_huge, copies)),
+            **{name: total(F.when(holds, stands_for)) for name, holds in conditions.items()},
+        )
     identified = stored.df
     if most := stored.totals["most"]:
         step = math.isqrt(most)
