@@ -40,8 +40,8 @@ def identify_enriched(
     joined = lookup_all(narrow.df, catalog, "movie_id")
     joined = joined.withColumn(ROW_ID, F.xxhash64(ROW_ID, "_listing_id")).drop("_listing_id")
     counts = {name: F.count_if(holds) for name, holds in conditions.items()}
-    # A draw reads the rows several times, and should not repeat a join that takes a shuffle.
-    sized = (measure if catalog.is_small else materialize)(joined, **counts)
+    # A draw reads the rows many times, and each reading would shuffle or broadcast the catalog.
+    sized = materialize(joined, **counts)
     return IdentifiedRows(sized.df, sized.n_rows, sized.totals)
 
 
