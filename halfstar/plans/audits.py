@@ -33,20 +33,22 @@ def remove_leaks(
     """
     spark, train = ratings.sparkSession, usable(ratings)
 
-    def marked(dataset: str, rows: DataFrame, *earlier: DataFrame) -> DataFrame:
-        leaks = mark_leaks(usable(rows), usable(union_all(earlier)))
-        return leaks.withColumn("dataset", F.lit(dataset))
+    def marked() -> DataFrame:
+        """Both sets meet the history together, so that its pairs are shuffled only once."""
+        sets = {
+            "tuning": usable(tuning).withColumn("is_leaked", F.lit(False)),
+            "holdout": mark_leaks(usable(holdout), usable(tuning)),
+        }
+        both = union_all(rows.withColumn("dataset", F.lit(name)) for name, rows in sets.items())
+        leaks = mark_leaks(both.withColumnRenamed("is_leaked", "_in_tuning"), train)
+        is_leaked = F.col("is_leaked") | F.col("_in_tuning")
+        return materialize(leaks.withColumn("is_leaked", is_leaked).drop("_in_tuning")).df
 
     with scratch_scope(spark):
-        model, *sets = side_by_side(
-            spark,
-            [
-                lambda: fit(train, DEFAULT_SHRINKAGE, movies=movies),
-                lambda: marked("tuning", tuning, ratings),
-                lambda: marked("holdout", holdout, ratings, tuning),
-            ],
+        model, rows = side_by_side(
+            spark, [lambda: fit(train, DEFAULT_SHRINKAGE, movies=movies), marked]
         )
-        rows, datasets = materialize(union_all(sets)).df, ["tuning", "holdout"]
+        datasets = ["tuning", "holdout"]
         tables = {
             "report": error_by_leak(model, GenreCatalog(movies).model_rows(rows), datasets),
             "quarantine": rows.where("is_leaked").drop("is_leaked"),
