@@ -28,6 +28,9 @@ def cost_of(spark) -> Iterator[Cost]:
     jvm_context.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, jvm_context.statusTracker().getJobIdsForTag(tag))
     for number in {number for job in jobs for number in job.stageIds}:
+        # A long session forgets its skipped stages first, and those cost nothing.
+        if context.statusTracker().getStageInfo(number) is None:
+            continue
         stage = jvm_context.statusStore().lastStageAttempt(number)
         cost.shuffled_rows += stage.shuffleWriteRecords()
         cost.written_rows += stage.outputRecords()
