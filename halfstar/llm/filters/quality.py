@@ -22,6 +22,7 @@ from halfstar.llm.filters.view_model import CALIBRATION_PENALTY, ViewModel
 from halfstar.llm.filters.views import N_SLOTS, View
 from halfstar.llm.support import logistic
 from halfstar.llm.support.batches import summed, with_computed
+from halfstar.llm.support.memory import release_freed_memory
 from halfstar.llm.support.steps import store_result, unused_name
 from halfstar.scale.scratch import scratch_scope
 
@@ -75,7 +76,10 @@ def train(
     with scratch_scope(spark):
         sample = label_sample(labels, "quality", max_labelled)
         stored = store_result(spark, lambda: viewed.join(sample, "doc_id", "left"))
-        return QualityModel(tuple(metadata), characters, *_co_train(stored, exchanges, confidence))
+        model = QualityModel(tuple(metadata), characters, *_co_train(stored, exchanges, confidence))
+    # The labelled sample is gone, and later steps of the application need the room that it took.
+    release_freed_memory()
+    return model
 
 
 def with_quality(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:

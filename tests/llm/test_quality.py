@@ -185,3 +185,11 @@ def test_scores_equal_co_training_on_dense_matrices(spark):
     wanted = plainly_co_trained(seen, truth, (np.arange(400) < 160) & ~calibrates, calibrates, 2)
     found = quality.with_quality(docs, model).orderBy("doc_id").collect()
     assert [row.score for row in found] == pytest.approx(wanted, abs=1e-3)
+
+
+def test_training_gives_back_the_memory_of_its_sample(spark, monkeypatch):
+    released, release = [], quality.release_freed_memory
+    monkeypatch.setattr(quality, "release_freed_memory", lambda: released.append(release()))
+    docs = small_frame(spark, [(1, prose(random.Random(0), 30), "web", "en")], DOCS)
+    quality.train(docs, small_frame(spark, [(1, 1)], LABELS), exchanges=0)
+    assert len(released) == 1
