@@ -130,7 +130,11 @@ class ModelFamily:
 
 
 def _look_up_effects(rows: DataFrame, tables: dict[Effect, SizedTable]) -> DataFrame:
-    attached = rows
-    for effect, table in tables.items():
-        attached = lookup(attached, table, effect.key, match_nulls=effect.nullable, keys_from=rows)
-    return attached
+    """Tables that need a shuffle join first, so that no broadcast values travel with the rows."""
+    attached, in_turn = rows, sorted(tables, key=lambda effect: tables[effect].is_small)
+    for it in in_turn:
+        attached = lookup(attached, tables[it], it.key, match_nulls=it.nullable, keys_from=rows)
+    if in_turn == list(tables):
+        return attached
+    added = (name for it, table in tables.items() for name in table.df.columns if name != it.key)
+    return attached.select(rows["*"], *added)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 @dataclass
 class Cost:
     shuffled_rows: int = 0
+    shuffled_bytes: int = 0
     written_rows: int = 0
     # The greatest mean, over the tasks of one stage, of the rows that they read. A stage that only
     # takes totals holds none of its rows, and does not count.
@@ -33,6 +34,7 @@ def cost_of(spark) -> Iterator[Cost]:
             continue
         stage = jvm_context.statusStore().lastStageAttempt(number)
         cost.shuffled_rows += stage.shuffleWriteRecords()
+        cost.shuffled_bytes += stage.shuffleWriteBytes()
         cost.written_rows += stage.outputRecords()
         if stage.shuffleWriteRecords() + stage.outputRecords() > stage.numTasks():
             n_read = stage.inputRecords() + stage.shuffleReadRecords()
