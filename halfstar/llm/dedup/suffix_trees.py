@@ -7,10 +7,14 @@ with a depth of its own (Abouelhoda et al., "Replacing suffix trees with enhance
 Nodes above the prefixes, on the trunk, have leaves in several groups. Each group prunes its
 subtrees to stubs that say what hangs from the trunk, and the stubs of a root are joined in a second
 tree. So a passage that a third of all documents share is never gathered in one task.
+
+Every edit in one of many near copies starts a suffix in all the others. So for removal, the leaves
+of a bundle first make a tree of their own. Those that it shows to be repeats in full are joined
+into spans there, and only the rest enter the common tree.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from halfstar.llm.dedup.sieve import by_group, group_count
+from halfstar.llm.dedup.spans import merged_spans
 from halfstar.llm.dedup.suffixes import LEAF, SEVERAL, WORD_BYTES, common_word, suffixes, to_paths
 from halfstar.llm.support.arrays import (
     from_strings,
     offsets_of,
     ranges,
+    records,
     row_numbers,
     run_starts,
     runs,
@@ -39,6 +45,8 @@ WORDS_PER_LEAF = 4
 
 _PLACE = ("doc_id", "owner", "start")
 _OCCURRENCE = "doc_id BIGINT, owner BIGINT, start INT, n BIGINT, depth BIGINT"
+# Only occurrences have a depth.
+_LEAF_OR_OCCURRENCE = f"{LEAF}, depth BIGINT"
 
 
 @dataclass(frozen=True)
@@ -65,12 +73,25 @@ class Subtrees:
 
     def later_occurrences(self) -> pa.RecordBatch:
         """Each leaf with the deepest node above it that has a leaf of an earlier document."""
-        node, leaf, starts = self._descendants()
-        doc_ids = self._field("doc_id")[leaf]
-        later = np.flatnonzero(doc_ids > np.minimum.reduceat(doc_ids, starts)[node])
-        # Nodes come before their ancestors, so the first of a leaf is its deepest.
-        deepest = later[np.unique(leaf[later], return_index=True)[1]]
-        return self._occurrences(leaf[deepest], node[deepest], self._field("n")[leaf[deepest]])
+        leaf, node = self._later_leaves()
+        return self._occurrences(leaf, node, self._field("n")[leaf])
+
+    def split_repeated(self) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+        """The leaves whose whole path no earlier document has, and the others as occurrences.
+
+        Those that follow each other in a text make one occurrence. No other leaf needs them, since
+        whatever it shares with one of them it shares with the earlier document too.
+        """
+        leaf, node = self._later_leaves()
+        lengths = np.diff(self.offsets)
+        is_repeated = np.zeros(len(self.leaves), bool)
+        is_repeated[leaf] = self.depth[node] == lengths[leaf]
+
+        place = {name: self._field(name)[is_repeated] for name in _PLACE}
+        spans = merged_spans(records(**place, end=place["start"] + lengths[is_repeated]))
+        found = {name: spans[name].copy() for name in _PLACE}
+        found |= {"n": np.ones(len(spans), np.int64), "depth": spans["end"] - spans["start"]}
+        return self.leaves.filter(~is_repeated), pa.record_batch(found)
 
     def maximal_repeats(self) -> pa.RecordBatch:
         """The earliest leaf of each node below the trunk that several documents reach.
@@ -125,6 +146,15 @@ class Subtrees:
         """Each node with each of its leaves, at most a pair per word, and where nodes start."""
         return row_numbers(self.size), ranges(self.first, self.size), offsets_of(self.size)[:-1]
 
+    def _later_leaves(self) -> tuple[np.ndarray, np.ndarray]:
+        """The leaves that share a node with an earlier document, and the deepest such of each."""
+        node, leaf, starts = self._descendants()
+        doc_ids = self._field("doc_id")[leaf]
+        later = np.flatnonzero(doc_ids > np.minimum.reduceat(doc_ids, starts)[node])
+        # Nodes come before their ancestors, so the first of a leaf is its deepest.
+        deepest = later[np.unique(leaf[later], return_index=True)[1]]
+        return leaf[deepest], node[deepest]
+
     def _word_at(self, leaf: np.ndarray, depth: np.ndarray) -> np.ndarray:
         at = self.offsets[leaf] + depth
         inside = self.words.take(at, mode="clip")
@@ -160,23 +190,48 @@ def _nodes(common: np.ndarray) -> Iterator[tuple[int, int, int]]:
 
 def repeated_spans(passages: SizedTable, width: int, group_size: int) -> DataFrame:
     """`(doc_id, owner, start, end)` of overlapping spans that cover all repeats of smaller ids."""
-    leaves = suffixes(passages, width, group_size, whole=False)
-    return _read_tree(leaves, Subtrees.later_occurrences, width, group_size).drop("n")
+
+    def combine(leaves: pa.RecordBatch) -> list[pa.RecordBatch]:
+        return _mixed(*Subtrees.of([leaves]).split_repeated())
+
+    rows = _stored(suffixes(passages, width, group_size, False, combine, _LEAF_OR_OCCURRENCE))
+    leaves, settled = _unmixed(rows.df)
+    found = _read_tree(replace(rows, df=leaves), Subtrees.later_occurrences, group_size)
+    return _as_spans(settled.union(found), width).drop("n")
 
 
 def maximal_spans(passages: SizedTable, width: int, group_size: int) -> DataFrame:
     """`(doc_id, owner, start, n, end)` of the first of each maximal repeat's `n` occurrences."""
-    leaves = suffixes(passages, width, group_size, whole=True)
-    return _read_tree(leaves, Subtrees.maximal_repeats, width, group_size)
+    leaves = _stored(suffixes(passages, width, group_size, whole=True))
+    return _as_spans(_read_tree(leaves, Subtrees.maximal_repeats, group_size), width)
+
+
+def _stored(leaves: DataFrame) -> SizedTable:
+    return store(leaves, size=total(F.length("path") / WORD_BYTES + WORDS_PER_LEAF))
+
+
+def _mixed(leaves: pa.RecordBatch, occurrences: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """Both as rows of `_LEAF_OR_OCCURRENCE`."""
+    parts = [pa.table(leaves), pa.table(occurrences)]
+    return pa.concat_tables(parts, promote_options="default").to_batches()
+
+
+def _unmixed(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The leaves and the occurrences among rows of `_LEAF_OR_OCCURRENCE`."""
+    is_leaf = F.isnull("depth")
+    return rows.where(is_leaf).drop("depth"), rows.where(~is_leaf).select(*_PLACE, "n", "depth")
+
+
+def _as_spans(found: DataFrame, width: int) -> DataFrame:
+    return found.withColumn("end", F.expr(f"int(start + depth + {width - 1})")).drop("depth")
 
 
 def _read_tree(
-    leaves: DataFrame, read: Callable[[Subtrees], pa.RecordBatch], width: int, group_size: int
+    leaves: SizedTable, read: Callable[[Subtrees], pa.RecordBatch], group_size: int
 ) -> DataFrame:
     """What `read` finds in each group of subtrees, and then in each root's trunk."""
-    stored = store(leaves, size=total(F.length("path") / WORD_BYTES + WORDS_PER_LEAF))
-    n_groups = group_count(leaves.sparkSession, stored.totals["size"], group_size)
-    leaf = to_arrow_schema(leaves.schema)
+    n_groups = group_count(leaves.df.sparkSession, leaves.totals["size"], group_size)
+    leaf = to_arrow_schema(leaves.df.schema)
 
     def grouped(rows: DataFrame) -> GroupedData:
         group = F.pmod("prefix", F.lit(n_groups)).cast("int")
@@ -184,8 +239,7 @@ def _read_tree(
 
     def below_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = Subtrees.of([batch.select(leaf.names) for batch in batches])
-        parts = [pa.table(tree.stubs()), pa.table(read(tree))]
-        yield from pa.concat_tables(parts, promote_options="default").to_batches()
+        yield from _mixed(tree.stubs(), read(tree))
 
     def on_trunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stubs = pa.RecordBatch.from_pylist([], leaf)
@@ -197,7 +251,6 @@ def _read_tree(
         no_trunk = pa.array(np.zeros(len(stubs), np.int32))
         yield read(Subtrees.of([stubs.set_column(leaf.names.index("trunk"), "trunk", no_trunk)]))
 
-    lower = store(grouped(stored.df).applyInArrow(below_prefixes, f"{LEAF}, depth BIGINT")).df
-    upper = grouped(lower.where("depth IS NULL")).applyInArrow(on_trunk, _OCCURRENCE)
-    found = lower.where("depth IS NOT NULL").select(upper.columns).union(upper)
-    return found.withColumn("end", F.expr(f"int(start + depth + {width - 1})")).drop("depth")
+    lower = store(grouped(leaves.df).applyInArrow(below_prefixes, _LEAF_OR_OCCURRENCE))
+    stubs, found = _unmixed(lower.df)
+    return found.union(grouped(stubs).applyInArrow(on_trunk, _OCCURRENCE))

@@ -11,7 +11,7 @@ word, for as long as that window is crowded. The part of a path before the first
 crowded is its trunk. No table of prefixes is needed, and nothing is collected.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from operator import itemgetter
@@ -51,12 +51,21 @@ SUBTREES_PER_GROUP = 4
 _WINDOW = np.dtype([("key", "i8"), ("owner", "i8"), ("before", "i8"), ("load", "i4")])
 
 
-def suffixes(passages: SizedTable, width: int, group_size: int, whole: bool) -> DataFrame:
+def suffixes(
+    passages: SizedTable,
+    width: int,
+    group_size: int,
+    whole: bool,
+    combine: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]] = lambda leaves: [leaves],
+    schema: str = LEAF,
+) -> DataFrame:
     """A `LEAF` for each suffix that starts with a root; a `prefix` has a small part of a group.
 
     `passages` has `(bundle, doc_id, owner, start, words)` and the total `n_words`; a bundle must
     fit in memory. Unless they are to be `whole`, suffixes hand over to the next one of their
     passage as soon as that has `width` words. Every word then travels once.
+
+    `combine` turns each batch of a bundle's leaves into rows of `schema`, in the same task.
     """
     n_groups = group_count(passages.df.sparkSession, passages.totals["n_words"], group_size)
     sift = partial(_marks, group_size // SUBTREES_PER_GROUP)
@@ -66,10 +75,11 @@ def suffixes(passages: SizedTable, width: int, group_size: int, whole: bool) ->
     def of_bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.concat_batches(list(batches))
         is_mark = np.asarray(rows["key"].is_valid())
-        yield from _leaves(rows.filter(~is_mark), rows.filter(is_mark), width, whole)
+        for leaves in _leaves(rows.filter(~is_mark), rows.filter(is_mark), width, whole):
+            yield from combine(leaves)
 
     both = passages.df.unionByName(marks.withColumnRenamed("owner", "bundle"), True)
-    return both.repartition(n_groups, "bundle").groupBy("bundle").applyInArrow(of_bundle, LEAF)
+    return both.repartition(n_groups, "bundle").groupBy("bundle").applyInArrow(of_bundle, schema)
 
 
 def common_word(words: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from halfstar.llm.dedup.suffixes import SUBTREES_PER_GROUP, WORD_BYTES, suffixes
 from halfstar.llm.queries.dedup import REPEATED_PASSAGES_SQL, repeated_passages
 from halfstar.scale.frames import small_frame
 from halfstar.scale.scratch import measure
+from tests.costs import cost_of
 from tests.helpers import assert_same_rows
 from tests.llm.helpers import (
     assert_clashing_columns_survive,
@@ -84,6 +85,20 @@ def test_the_same_words_go_when_fingerprints_travel_in_several_hops(spark, monke
     assert found == Counter((doc_id, kept) for doc_id, *_, kept in brute_force(corpus(7), 7))
 
 
+def test_near_copies_cost_rows_in_proportion_to_their_number(spark):
+    original, costs = invented_words(random.Random(0), 1000), []
+    for n_copies in (50, 200):
+        # Made up: each copy has a word of its own, at a place of its own.
+        copies = [[*original[: 4 * n], f"edit{n}", *original[4 * n + 1 :]] for n in range(n_copies)]
+        texts = list(enumerate(map(" ".join, copies)))
+        with cost_of(spark) as cost:
+            rows = remove_repeats(texts_frame(spark, texts)).collect()
+        found = {row.doc_id: tuple(words_of(row.text)) for row in rows}
+        assert found == {doc_id: kept for doc_id, *_, kept in brute_force(texts, 50)}
+        costs.append(cost.shuffled_rows + cost.written_rows)
+    assert costs[1] < 5 * costs[0]
+
+
 def test_other_text_stays_as_it_is_and_spent_documents_go(spark):
     texts = [" a b c\n", "é  a\tb c\n\ny a b c", "a b c", None, " ", "a b"]
     rows = list(enumerate(texts, start=1))
